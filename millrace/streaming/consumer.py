@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
@@ -17,6 +18,9 @@ from millrace.topic import codec
 # A sink may see a batch again after a restart, so writing the same rows twice must change nothing.
 Sink = Callable[[DataFrame], None]
 
+# Spark remembers only a query's last hundred batches, so a watcher must look more often than that.
+WATCH_SECONDS = 30
+
 STREAM_SETTINGS = {
     # Keeps open windows off the heap, and saves only each batch's changes to the checkpoint.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -78,11 +82,18 @@ class Consumer:
             return writer.start()
 
 
-def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def run_to_end(*queries: StreamingQuery, watch: Callable[[], None] = lambda: None) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    ``watch`` is called every `WATCH_SECONDS` and once at the end.
+    """
+    watched = time.monotonic()
     try:
         while not all([query.awaitTermination(1) for query in queries]):
-            pass
+            if time.monotonic() - watched >= WATCH_SECONDS:
+                watch()
+                watched = time.monotonic()
     finally:
         for query in queries:
             query.stop()
+        watch()

@@ -16,9 +16,6 @@ from millrace.sources.tables import KeyedTable
 from millrace.streaming.clock import event_time_at
 from millrace.streaming.consumer import Consumer
 
-# Spark remembers a query's last hundred batches, so this must stay below a hundred triggers.
-FLUSH_SECONDS = 30
-
 PROGRESS = Layout(
     columns={
         "query_id": "string",
@@ -37,21 +34,12 @@ PROGRESS = Layout(
 )
 
 
-def log_progress(query: StreamingQuery, consumer: Consumer, log: KeyedTable) -> None:
-    """Record every batch of an event-time window query in ``log`` until the query ends.
+def record_progress(query: StreamingQuery, consumer: Consumer, log: KeyedTable) -> None:
+    """Add to ``log`` the batches of an event-time window query that it does not have yet.
 
     Spark drops late data after combining it, so ``late_rows_dropped`` counts window summaries, not
     messages. `millrace.topic.lateness` gives exact figures per message.
     """
-    ended = False
-    while not ended:
-        try:
-            ended = query.awaitTermination(FLUSH_SECONDS)
-        finally:
-            _flush(query, consumer, log)
-
-
-def _flush(query: StreamingQuery, consumer: Consumer, log: KeyedTable) -> None:
     logged = log.read().where(F.col("query_id") == query.id)
     last_batch, consumed = logged.agg(
         F.coalesce(F.max("batch_id"), F.lit(-1)), F.coalesce(F.sum("input_rows"), F.lit(0))

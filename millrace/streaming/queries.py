@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,7 +127,7 @@ def stream_progress_log(spark: SparkSession, data_dir: str, *, batches: int = 4)
     work, consumer = _batched_trial(spark, data_dir, batches)
     aggregates, log = work.table("aggregates", AGGREGATES), work.table("log", monitoring.PROGRESS)
     query = windows.start_event_windows(consumer, SLIDING_MINUTES, aggregates)
-    monitoring.log_progress(query, consumer, log)
+    run_to_end(query, watch=partial(monitoring.record_progress, query, consumer, log))
     return log.read().drop("query_id", "started_at", "duration_ms")
 
 

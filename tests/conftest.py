@@ -11,8 +11,8 @@ from millrace.operators.blocks import BLOCK_ROWS_SETTING
 from millrace.operators.sizes import BROADCAST_BYTES_SETTING
 from millrace.session import build_session, session_defaults
 from millrace.sources.snapshot import Workspace
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +38,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def plant_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def workspace(spark) -> Workspace:
     return Workspace(spark)

@@ -1,17 +1,73 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from millrace.schemas import Layout
 from millrace.sources.snapshot import TABLES
 
+START = datetime(2025, 6, 9)
+ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
+}
+
+
+def at(seconds: float) -> datetime:
+    return START + timedelta(seconds=seconds)
+
+
+def reading(time: datetime, device: int = 1, value: float | None = 1.0, sensor: str = "probe") -> tuple:
+    return time, device, "Lathe", sensor, value, "Hall A"
+
+
+def message_text(
+    device: int, sensor: str, value: float | None, time: datetime, location: str | None = "Hall A"
+) -> str:
+    return json.dumps(
+        {
+            "device_id": device,
+            "device_type": "Lathe",
+            "sensor_type": sensor,
+            "sensor_val": value,
+            "location": location,
+            "time": time.isoformat(),
+        }
+    )
+
+
+def arrow_table(layout: Layout, rows: Iterable[Sequence]) -> pa.Table:
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in layout.columns.items()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, layout: Layout | str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame with the columns of a layout, or of a text such as "a int, b string"."""
+    if isinstance(layout, str):
+        layout = Layout(dict(column.split() for column in layout.split(",")))
+    return spark.createDataFrame(arrow_table(layout, rows), layout.ddl)
+
+
+def write_snapshot(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write a snapshot folder; the tables that are not given are empty."""
+    for name, layout in TABLES.items():
+        pq.write_table(arrow_table(layout, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a snapshot folder."""

@@ -9,6 +9,12 @@ STATED = {name: query for name, query in all_queries().items() if defining_sql(q
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_plant_data(spark, data_root, name):
-    folder, query = data_root / "sf0.01", STATED[name]
-    assert_matches_sql(query(spark, str(folder)), folder, defining_sql(query))
+def test_plant_data(spark, plant_dir, name):
+    query = STATED[name]
+    assert_matches_sql(query(spark, plant_dir), plant_dir, defining_sql(query))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_data_on_the_paths_for_huge_inputs(spark, awkward_dir, as_if_huge, name):
+    query = STATED[name]
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, defining_sql(query))
