@@ -10,25 +10,28 @@ from datetime import UTC, datetime
 from functools import partial
 
 from millrace import commands
-from millrace.catalog import all_queries
+from millrace.catalog import Query, all_queries
 from millrace.config import ConfigError, Plant, load_settings, spark_settings
 from millrace.session import build_session
 from millrace.streaming.consumer import run_to_end
 from millrace.streaming.monitoring import PROGRESS, ProgressLog
 
-
-def utc_time(text: str) -> datetime:
-    """An ISO 8601 time as zone-less UTC."""
-    time = datetime.fromisoformat(text)
-    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
-
-
-# How each keyword argument of a job is offered as an option.
-OPTIONS = {
-    "now": {"type": utc_time, "help": "the time of the run, in UTC (default: the present)"},
-    "days": {"type": int, "help": "the number of days (default: %(default)s)"},
-    "strict": {"action": "store_true", "help": "fail on a bad message instead of quarantining it"},
-    "zero_seeded": {"action": "store_true", "help": "start minima and maxima from zero"},
+# The help text for each keyword argument of a job or query that is offered as an option.
+OPTION_HELP = {
+    "now": "the time of the run",
+    "days": "the number of days",
+    "strict": "fail on a bad message instead of quarantining it",
+    "zero_seeded": "start minima and maxima from zero",
+    "statement": "the SQL to run",
+    "output": "the new folder",
+    "start": "the first time of the range",
+    "end": "the time just after the range",
+    "split": "the time that divides earlier from recent readings",
+    "day": "the midnight at which the forecast starts",
+    "joined_at": "when the consumer joins the topic",
+    "history_end": "the time up to which baselines are learned",
+    "batches": "the number of batches in which the topic is replayed",
+    "seed": "the seed of the random choices",
 }
 
 
@@ -52,27 +55,54 @@ def build_parser() -> argparse.ArgumentParser:
     for job in commands.BATCH_JOBS:
         _add_job(choices, job, _run_batch)
 
-    query = choices.add_parser("query", help="Run a ready-made query on a snapshot folder.")
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="the snapshot folder")
-    query.add_argument("--output", help="a new folder for the result (default: show 20 rows)")
-    query.set_defaults(run=_run_query)
-    choices.add_parser("list", help="List the ready-made queries.").set_defaults(run=_list_queries)
+    query_command = choices.add_parser("query", help="Run a ready-made query on a snapshot folder.")
+    queries = query_command.add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        command = _add_command(queries, name, query)
+        command.add_argument("--data", required=True, help="the snapshot folder")
+        command.add_argument("--output", help="a new folder for the result (default: show 20 rows)")
+        command.set_defaults(run=partial(_run_query, query))
     return parser
 
 
+def utc_time(text: str) -> datetime:
+    """An ISO 8601 time as zone-less UTC."""
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def _add_job(choices, job: Callable, runner: Callable) -> argparse.ArgumentParser:
     name = job.__name__.replace("_", "-")
-    command = choices.add_parser(name, help=job.__doc__, description=job.__doc__)
+    command = _add_command(choices, name, job)
     command.add_argument("--config", required=True, help="the plant's TOML file")
-    for option, parameter in inspect.signature(job).parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            default = datetime.now(UTC).isoformat() if option == "now" else parameter.default
-            command.add_argument("--" + option.replace("_", "-"), default=default, **OPTIONS[option])
     command.set_defaults(run=partial(runner, job, name))
     return command
 
 
+def _add_command(choices, name: str, function: Callable) -> argparse.ArgumentParser:
+    """A subcommand that is described by ``function`` and offers its keyword arguments."""
+    description = inspect.getdoc(function)
+    command = choices.add_parser(name, help=description.splitlines()[0], description=description)
+    for option, parameter in inspect.signature(function, eval_str=True).parameters.items():
+        if parameter.kind is parameter.KEYWORD_ONLY and option in OPTION_HELP:
+            command.add_argument("--" + option.replace("_", "-"), **_option(parameter))
+    return command
+
+
+def _option(parameter: inspect.Parameter) -> dict:
+    """The ``argparse`` settings for a keyword argument. A time without a default is the present."""
+    text, kind, default = OPTION_HELP[parameter.name], parameter.annotation, parameter.default
+    if kind is bool:
+        return {"action": "store_true", "help": text}
+    if kind is datetime:
+        text, kind = f"{text}, in UTC", utc_time
+        if default is parameter.empty:
+            default = datetime.now(UTC).isoformat(timespec="seconds")
+    if default is parameter.empty:
+        return {"type": kind, "required": True, "help": text}
+    return {"type": kind, "default": default, "help": f"{text} (default: %(default)s)"}
+
+
 def _open_plant(name: str, config: str) -> Plant:
     settings = load_settings(config)
     return Plant(build_session(f"millrace {name}", spark_settings(settings)), settings)
@@ -89,14 +119,9 @@ def _run_batch(job: Callable, name: str, config: str, **options) -> None:
     job(_open_plant(name, config), **options)
 
 
-def _run_query(name: str, data: str, output: str | None) -> None:
-    result = all_queries()[name](build_session(f"millrace {name}"), data)
+def _run_query(query: Query, data: str, output: str | None, **options) -> None:
+    result = query(build_session(f"millrace {query.__name__}"), data, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show()
-
-
-def _list_queries() -> None:
-    for name, query in all_queries().items():
-        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")

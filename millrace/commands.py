@@ -1,17 +1,19 @@
 """The jobs that the command line offers, each wired to the topic and tables of a `Plant`.
 
-A job's keyword arguments become its command-line options, and its docstring its help text.
+A job's keyword arguments become its command-line options, and its docstring its help text. A
+stream job starts its queries and returns them; a batch job runs to its end.
 """
 
 from datetime import datetime
-from functools import partial
+
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.condition.baselines import BASELINES, history_baselines
 from millrace.config import Plant
 from millrace.functions.times import DAY
 from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES
 from millrace.plans import lake, nightly, publish, retention, rollups
-from millrace.schemas import AGGREGATES, LAKE, MACHINES, QUARANTINE, READINGS, SPECS
+from millrace.schemas import AGGREGATES, FAULTS, LAKE, MACHINES, QUARANTINE, READINGS, SPECS
 from millrace.sources.console import log_preview
 from millrace.streaming import (
     dashboards,
@@ -19,92 +21,96 @@ from millrace.streaming import (
     ingest,
     jobs,
     limit_alerts,
-    monitoring,
     scoring,
     silence_alerts,
     windows,
 )
-from millrace.streaming.consumer import Consumer, run_to_end
+from millrace.streaming.consumer import Consumer
 from millrace.topic import codec, lateness, quarantine
 
+Queries = list[StreamingQuery]
+
 
 def sliding_windows(
     plant: Plant, consumer: Consumer, *, strict: bool = False, zero_seeded: bool = False
-) -> None:
+) -> Queries:
     """Store raw readings, and 60-second aggregates that slide every 10 seconds."""
     raw, aggregates = plant.target("raw", READINGS), plant.target("aggregates", AGGREGATES)
     rejects = plant.target("quarantine", QUARANTINE)
-    log = plant.target("progress", monitoring.PROGRESS)
-    storing, sliding = jobs.start_sliding_job(
+    return jobs.start_sliding_job(
         consumer, raw, aggregates, rejects, strict=strict, zero_seeded=zero_seeded
     )
-    run_to_end(storing, sliding, watch=partial(monitoring.record_progress, sliding, consumer, log))
 
 
-def arrival_windows(plant: Plant, consumer: Consumer) -> None:
+def arrival_windows(plant: Plant, consumer: Consumer) -> Queries:
     """Upsert aggregates per minute of arrival time."""
     aggregates = plant.target("aggregates", AGGREGATES)
-    run_to_end(*jobs.start_tumbling_job(consumer, aggregates, plant.target("unusable", QUARANTINE)))
+    return jobs.start_tumbling_job(consumer, aggregates, plant.target("unusable", QUARANTINE))
 
 
-def event_minutes(plant: Plant, consumer: Consumer) -> None:
+def event_minutes(plant: Plant, consumer: Consumer) -> Queries:
     """Store aggregates per minute of event time."""
     aggregates = plant.target("event_minutes", AGGREGATES)
-    run_to_end(windows.start_event_windows(consumer, TUMBLING_MINUTES, aggregates))
+    return [windows.start_event_windows(consumer, TUMBLING_MINUTES, aggregates)]
 
 
-def wall_clock_minutes(plant: Plant, consumer: Consumer) -> None:
+def wall_clock_minutes(plant: Plant, consumer: Consumer) -> Queries:
     """Store aggregates per minute of the real clock, each when its minute ends."""
     aggregates = plant.target("wall_clock_minutes", AGGREGATES)
-    run_to_end(windows.start_wall_clock_windows(consumer, aggregates))
+    return [windows.start_wall_clock_windows(consumer, aggregates)]
 
 
-def raw_ingest(plant: Plant, consumer: Consumer, *, strict: bool = False) -> None:
+def raw_ingest(plant: Plant, consumer: Consumer, *, strict: bool = False) -> Queries:
     """Store raw readings only."""
     raw, rejects = plant.target("raw", READINGS), plant.target("quarantine", QUARANTINE)
-    run_to_end(ingest.start_raw_ingest(consumer, raw, rejects, strict=strict))
+    return [ingest.start_raw_ingest(consumer, raw, rejects, strict=strict)]
 
 
-def live_dashboards(plant: Plant, consumer: Consumer) -> None:
+def live_dashboards(plant: Plant, consumer: Consumer) -> Queries:
     """Keep the latest values, operating sessions and levels by location current."""
     latest = plant.target("latest_readings", dashboards.LATEST_READINGS)
-    located = plant.target("located_readings", dashboards.LOCATED_READINGS)
+    located = plant.folder("located_readings", dashboards.LOCATED_READINGS)
     minutes = plant.target("location_minutes", dashboards.LOCATION_MINUTES)
     machines = plant.source("machines", MACHINES).read()
-    run_to_end(
+    return [
         dashboards.start_latest_readings(consumer, latest),
         dashboards.start_sessions(consumer, plant.target("sessions", dashboards.SESSIONS)),
         dashboards.start_location_minutes(consumer, machines, located, minutes),
-    )
+    ]
 
 
-def live_alerts(plant: Plant, consumer: Consumer) -> None:
+def live_alerts(plant: Plant, consumer: Consumer) -> Queries:
     """Raise alerts for limits, silences, heat after vibration and departures from baselines."""
-    specs, target = plant.source("specs", SPECS).read(), plant.target
-    run_to_end(
+    specs = plant.source("specs", SPECS).read()
+    return [
         limit_alerts.start_limit_alerts(
             consumer,
             specs,
-            target("limit_states", limit_alerts.LIMIT_STATES),
-            target("limit_alerts", limit_alerts.LIMIT_ALERTS),
+            plant.target("limit_states", limit_alerts.LIMIT_STATES),
+            plant.target("limit_alerts", limit_alerts.LIMIT_ALERTS),
         ),
         silence_alerts.start_silence_alerts(
             consumer,
-            target("last_heard", silence_alerts.LAST_HEARD),
-            target("silences", silence_alerts.SILENCES),
+            plant.target("last_heard", silence_alerts.LAST_HEARD),
+            plant.target("silences", silence_alerts.SILENCES),
         ),
         heat_alerts.start_heat_alerts(
             consumer,
             specs,
-            target("high_readings", heat_alerts.HIGH_READINGS),
-            target("heat_alerts", heat_alerts.HEAT_ALERTS),
+            plant.folder("high_readings", heat_alerts.HIGH_READINGS),
+            plant.target("heat_alerts", heat_alerts.HEAT_ALERTS),
         ),
         scoring.start_baseline_scoring(
             consumer,
-            target("baselines", BASELINES),
-            target("flagged_readings", scoring.FLAGGED_READINGS),
+            plant.target("baselines", BASELINES),
+            plant.target("flagged_readings", scoring.FLAGGED_READINGS),
         ),
-    )
+    ]
+
+
+def live_sql(plant: Plant, consumer: Consumer, *, statement: str) -> Queries:
+    """Run SQL over the streaming table live_readings, and log what each batch changes."""
+    return [windows.start_live_sql(consumer, statement, log_preview)]
 
 
 def nightly_flow(plant: Plant) -> None:
@@ -116,14 +122,14 @@ def export_lake(plant: Plant) -> None:
     """Replace the lake by the raw table, without verification."""
     raw = plant.table("raw", READINGS)
     raw.check_reachable()
-    nightly.export(raw.read(), plant.table("lake", LAKE))
+    nightly.export(raw.extract(), plant.table("lake", LAKE))
 
 
 def topic_to_lake(plant: Plant, *, now: datetime, days: int = retention.RETENTION_DAYS) -> None:
     """Ingest the waiting messages, apply retention, then export and verify the lake."""
     raw, rejects = plant.target("raw", READINGS), plant.target("quarantine", QUARANTINE)
     consumer = plant.consumer("topic-to-lake", keep_running=False)
-    nightly.topic_to_lake(consumer, raw, rejects, plant.table("lake", LAKE), now, days)
+    log_preview(nightly.topic_to_lake(consumer, raw, rejects, plant.table("lake", LAKE), now, days))
 
 
 def merge_lake(plant: Plant) -> None:
@@ -134,7 +140,7 @@ def merge_lake(plant: Plant) -> None:
 def repair_lake(plant: Plant) -> None:
     """Rewrite the lake without repeated, incomplete and contradictory rows."""
     table = plant.table("lake", LAKE)
-    lake.repair_lake(table.read(), table, plant.target("lake_quarantine", lake.LAKE_QUARANTINE))
+    lake.repair_lake(table.read(), table, plant.folder("lake_quarantine", lake.LAKE_QUARANTINE))
 
 
 def apply_retention(plant: Plant, *, now: datetime, days: int = retention.RETENTION_DAYS) -> None:
@@ -149,6 +155,14 @@ def archive_expired(plant: Plant, *, now: datetime, days: int = retention.RETENT
     retention.archive_and_expire(plant.table("raw", READINGS), archive, now, days)
 
 
+def compact_tables(plant: Plant) -> None:
+    """Merge the small files of the raw, aggregate and quarantine tables that are folders."""
+    layouts = {"raw": READINGS, "aggregates": AGGREGATES, "quarantine": QUARANTINE}
+    for name, layout in layouts.items():
+        if plant.is_folder(name):
+            plant.folder(name, layout).compact()
+
+
 def publish_history(plant: Plant, *, now: datetime, days: int = publish.HISTORY_DAYS) -> None:
     """Send the last days of the raw table to the topic."""
     readings = plant.table("raw", READINGS).read_between(now - days * DAY, now)
@@ -170,7 +184,35 @@ def repair_late_windows(plant: Plant) -> None:
 
 def redrive_quarantine(plant: Plant) -> None:
     """Move quarantined messages that can be repaired into the raw table."""
-    quarantine.redrive(plant.target("quarantine", QUARANTINE), plant.target("raw", READINGS))
+    quarantine.redrive(plant.folder("quarantine", QUARANTINE), plant.target("raw", READINGS))
+
+
+def learn_baselines(plant: Plant, *, now: datetime) -> None:
+    """Store each sensor's normal level, which live-alerts scores new readings against."""
+    learned = history_baselines(plant.table("raw", READINGS).read(), now)
+    plant.target("baselines", BASELINES).upsert(learned)
+
+
+def take_snapshot(plant: Plant, *, output: str) -> None:
+    """Copy the topic and all tables to a new folder that the ready-made queries can read."""
+    tables = {
+        "machine_readings": plant.topic,
+        "machine_sensors": plant.target("raw", READINGS),
+        "sensor_aggregates": plant.target("aggregates", AGGREGATES),
+        "lake_readings": plant.target("lake", LAKE),
+        "machines": plant.source("machines", MACHINES),
+        "sensor_specs": plant.source("specs", SPECS),
+        "machine_faults": plant.source("faults", FAULTS),
+    }
+    for name, table in tables.items():
+        table.read().write.parquet(f"{output}/{name}.parquet")
+
+
+def sql(plant: Plant, *, statement: str) -> None:
+    """Run SQL over the views machine_sensors and sensor_aggregates, and show the result."""
+    plant.table("raw", READINGS).read().createOrReplaceTempView("machine_sensors")
+    plant.table("aggregates", AGGREGATES).read().createOrReplaceTempView("sensor_aggregates")
+    plant.spark.sql(statement).show(truncate=False)
 
 
 STREAM_JOBS = (
@@ -181,6 +223,7 @@ STREAM_JOBS = (
     raw_ingest,
     live_dashboards,
     live_alerts,
+    live_sql,
 )
 BATCH_JOBS = (
     nightly_flow,
@@ -190,8 +233,12 @@ BATCH_JOBS = (
     repair_lake,
     apply_retention,
     archive_expired,
+    compact_tables,
     publish_history,
     backfill_windows,
     repair_late_windows,
     redrive_quarantine,
+    learn_baselines,
+    take_snapshot,
+    sql,
 )

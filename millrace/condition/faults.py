@@ -38,7 +38,8 @@ def lead_up(faults: DataFrame, readings: DataFrame, span: timedelta = 6 * HOUR)
         "last": ("max", F.struct("event_time", value)),
     }
     found = trailing_aggregates(probes, values, SERIES, span, aggregates, include_end=False)
-    return moments.join(found.dropna(subset="reading_count"), ["fault_id", "device_id"], "left").select(
+    found = found.dropna(subset="reading_count")
+    return moments.join(found, ["fault_id", "device_id"], "left").select(
         "fault_id",
         "sensor_type",
         "device_id",

@@ -64,7 +64,7 @@ def _accumulate(offsets: np.ndarray, state: State) -> tuple[np.ndarray, State]:
 
 
 def distribution_distances(readings: DataFrame, split: datetime, min_values: int = 20) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between each series' values before and after ``split``."""
+    """The exact Kolmogorov-Smirnov distance between each series before and after ``split``."""
     values = finite_readings(readings)
     is_earlier = F.col("event_time") < moment(split)
     earlier, recent = F.count_if(is_earlier), F.count_if(~is_earlier)
@@ -73,7 +73,9 @@ def distribution_distances(readings: DataFrame, split: datetime, min_values: int
         .agg(earlier.alias("earlier_count"), recent.alias("recent_count"))
         .where(F.least("earlier_count", "recent_count") >= min_values)
     )
-    steps = values.groupBy(*SERIES, "sensor_val").agg(earlier.alias("earlier"), recent.alias("recent"))
+    steps = values.groupBy(*SERIES, "sensor_val").agg(
+        earlier.alias("earlier"), recent.alias("recent")
+    )
     reached = split_groups(steps, SERIES, ["sensor_val"], like=values).running(
         {side: ("sum", F.col(side)) for side in ("earlier", "recent")}
     )

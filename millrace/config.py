@@ -25,6 +25,9 @@ from millrace.sources.topics import FolderTopic, KafkaTopic, Topic
 from millrace.streaming.consumer import Consumer
 
 FILE_FORMATS = {"parquet": ParquetTable, "delta": DeltaTable}
+DEFAULT_INTERVAL = "1 second"
+
+StoredTable = ParquetTable | DatabaseTable | DeltaTable
 
 
 class ConfigError(ValueError):
@@ -32,6 +35,7 @@ class ConfigError(ValueError):
 
 
 def load_settings(path: str | Path) -> dict[str, Any]:
+    """Read a TOML file, with its environment variables filled in."""
     return _expand(tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
 
@@ -43,6 +47,8 @@ def spark_settings(settings: Mapping[str, Any]) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Plant:
+    """Opens the topic and the tables that ``settings`` describe."""
+
     spark: SparkSession
     settings: Mapping[str, Any] = field(repr=False)
 
@@ -53,24 +59,38 @@ class Plant:
 
     def consumer(self, job: str, *, keep_running: bool) -> Consumer:
         """The topic with the progress that belongs to ``job``."""
-        interval = self.settings.get("interval", "1 second") if keep_running else None
+        interval = self.settings.get("interval", DEFAULT_INTERVAL) if keep_running else None
         return Consumer(self.topic, f"{self._required('checkpoints')}/{job}", interval)
 
-    def table(self, name: str, layout: Layout) -> ParquetTable | DatabaseTable | DeltaTable:
+    def table(self, name: str, layout: Layout) -> StoredTable:
         """The table ``[tables.<name>]``; without such a section, a folder in the warehouse."""
         options = self._table_options(name)
         if "table" in options:
             database = Database(**self._required("database"))
             names = options.get("columns")
             return DatabaseTable(self.spark, database, options["table"], layout, names)
-        return FILE_FORMATS[options.get("format", "parquet")](self.spark, self._path(name), layout)
+        file_format = options.get("format", "parquet")
+        if file_format not in FILE_FORMATS:
+            raise ConfigError(f"table '{name}' has the unknown format '{file_format}'")
+        return FILE_FORMATS[file_format](self.spark, self._path(name), layout)
 
-    def target(self, name: str, layout: Layout) -> ParquetTable | DatabaseTable | DeltaTable:
+    def target(self, name: str, layout: Layout) -> StoredTable:
         """Like `table`, but created if it does not exist yet."""
         table = self.table(name, layout)
         table.create()
         return table
 
+    def is_folder(self, name: str) -> bool:
+        """Whether the table is a plain Parquet folder."""
+        options = self._table_options(name)
+        return "table" not in options and options.get("format", "parquet") == "parquet"
+
+    def folder(self, name: str, layout: Layout) -> ParquetTable:
+        """Like `target`, for jobs that work on a table's files."""
+        if not self.is_folder(name):
+            raise ConfigError(f"this job needs table '{name}' to be a Parquet folder")
+        return self.target(name, layout)
+
     def source(self, name: str, layout: Layout) -> ParquetSource:
         """A list that other systems maintain, such as the fleet, in a Parquet file or folder."""
         return ParquetSource(self.spark, self._path(name), layout)

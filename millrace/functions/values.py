@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 
 def is_finite(value: Column | str) -> Column:
-    """Whether a number is neither NaN nor infinite; null for null. Spark sorts NaN above infinity."""
+    """Whether a number is neither NaN nor infinite; null for null."""
+    # Spark sorts NaN above infinity.
     return F.abs(value) < float("inf")
 
 

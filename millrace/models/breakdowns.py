@@ -46,6 +46,7 @@ def train_risk_model(examples: DataFrame, known_until: datetime, model_path: str
 
 
 def score_risk(examples: DataFrame, model_path: str) -> DataFrame:
+    """The ``risk`` that the stored model gives each example, beside its outcome."""
     scored = LogisticRegressionModel.load(model_path).transform(examples)
     risk = vector_to_array("probability")[1].alias("risk")
     return scored.select("device_id", "scored_at", "fault_follows", risk)
@@ -102,8 +103,9 @@ def latest_hours(hours: DataFrame, now: datetime) -> DataFrame:
 
 def _life_features(hours: DataFrame) -> DataFrame:
     fault_rate = (F.col("faults_seen") + 1) / (F.col("hours_seen") + PRIOR_LIFE_HOURS)
-    since_fault = F.coalesce(length_in(F.col("scored_at") - F.col("last_fault"), HOUR), "hours_seen")
-    return hours.withColumn("features", feature_vector(F.log(fault_rate), F.log1p(since_fault)))
+    since_fault = length_in(F.col("scored_at") - F.col("last_fault"), HOUR)
+    age = F.coalesce(since_fault, "hours_seen")
+    return hours.withColumn("features", feature_vector(F.log(fault_rate), F.log1p(age)))
 
 
 def _with_prior(training: DataFrame, width: int, outcomes: Mapping[str, Sequence]) -> DataFrame:

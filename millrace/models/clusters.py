@@ -13,7 +13,11 @@ from millrace.operators.series import finite_readings, of_sensor
 from millrace.schemas import PRESSURE, SERIES, TEMPERATURE, VIBRATION
 from millrace.scratch import materialize
 
-LEVEL_COLUMNS = {"temp_level": TEMPERATURE, "vibration_level": VIBRATION, "pressure_level": PRESSURE}
+LEVEL_COLUMNS = {
+    "temp_level": TEMPERATURE,
+    "vibration_level": VIBRATION,
+    "pressure_level": PRESSURE,
+}
 # k-means can end in a poor local optimum, so it starts afresh while more than this share of the
 # squared distances is left.
 GOOD_ENOUGH_SHARE = 0.6

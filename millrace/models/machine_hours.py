@@ -8,69 +8,51 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import EPOCH, HOUR, length_in, moment, period_start
 from millrace.functions.values import clamp, finite_or_null
-from millrace.operators.series import hourly_means, of_sensor
-from millrace.schemas import MAIN_SENSORS
+from millrace.operators.series import finite_readings, of_sensor
+from millrace.schemas import MAIN_SENSORS, READING_KEY
 
-BASELINE_HOURS = 168
+BASELINE_DAYS = 7
 # A single spike counts for at most this many deviations.
 SPIKE_LIMIT = 3
 # The spans, in hours before the present one, over which a sensor's offset is averaged. Recent spans
 # show a build-up; those a day ago tell it from the daily cycle and from an older change of level.
-SPANS = {"now": (0, 0), "recent": (2, 0), "earlier": (8, 3), "past_day": (35, 12), "cycle": (26, 23)}
+SPANS = {
+    "now": (0, 0),
+    "recent": (2, 0),
+    "earlier": (8, 3),
+    "past_day": (35, 12),
+    "cycle": (26, 23),
+}
 CONDITION_FEATURES = tuple(f"{sensor}_{span}" for sensor in MAIN_SENSORS for span in SPANS)
 
 
 def machine_hours(readings: DataFrame, faults: DataFrame) -> DataFrame:
     """Describe every hour in which a machine reported a finite value, as of its end, ``scored_at``.
 
+    Readings are reduced to hours first, so a fast sender's window is no longer than any other.
+
     Returns:
         `CONDITION_FEATURES`, ``hours_seen``, ``faults_seen`` and ``last_fault``, which use nothing
         from ``scored_at`` on, and ``next_fault``, the first fault from then on.
     """
-    sensors = (
-        hourly_means(readings)
-        .groupBy("device_id", "hour_start")
-        .agg(
-            F.lit(True).alias("reported"),
-            *(F.max(of_sensor(name, "hourly_val")).alias(name) for name in MAIN_SENSORS),
-        )
-    )
-    # Reports within one hour count as one breakdown, since a breakdown may be reported twice.
-    breakdowns = faults.groupBy("device_id", period_start("fault_time", HOUR).alias("hour_start")).agg(
-        F.min("fault_time").alias("first_report"), F.max("fault_time").alias("last_report")
-    )
-    hours = sensors.join(breakdowns, ["device_id", "hour_start"], "full").withColumn(
-        "hour", length_in(F.col("hour_start") - moment(EPOCH), HOUR).cast("bigint")
-    )
-
     timeline = Window.partitionBy("device_id").orderBy("hour")
-    baseline = timeline.rangeBetween(-BASELINE_HOURS, -1)
-    later = Window.partitionBy("device_id").orderBy(F.desc("hour"))
-    offsets = {
-        name: F.try_divide(F.col(name) - F.avg(name).over(baseline), F.stddev(name).over(baseline))
-        for name in MAIN_SENSORS
-    }
-    limited = {name: clamp(finite_or_null(name), -SPIKE_LIMIT, SPIKE_LIMIT) for name in MAIN_SENSORS}
-    features = [
-        F.coalesce(F.avg(name).over(timeline.rangeBetween(-far, -near)), F.lit(0.0)).alias(
-            f"{name}_{span}"
-        )
+    backwards = Window.partitionBy("device_id").orderBy(F.desc("hour"))
+    later_hours = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    features = {
+        f"{name}_{span}": F.avg(name).over(timeline.rangeBetween(-far, -near))
         for name in MAIN_SENSORS
         for span, (far, near) in SPANS.items()
-    ]
+    }
     return (
-        hours.withColumns(offsets)
-        .withColumns(limited)
+        _as_offsets(_hours(readings, faults))
         .select(
             "device_id",
             (F.col("hour_start") + F.lit(HOUR)).alias("scored_at"),
-            *features,
-            F.count("reported").over(timeline).alias("hours_seen"),
+            *(F.coalesce(mean, F.lit(0.0)).alias(name) for name, mean in features.items()),
+            F.count_if("reported").over(timeline).alias("hours_seen"),
             F.count("first_report").over(timeline).alias("faults_seen"),
             F.max("last_report").over(timeline).alias("last_fault"),
-            F.min("first_report")
-            .over(later.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("next_fault"),
+            F.min("first_report").over(later_hours).alias("next_fault"),
             "reported",
         )
         .where("reported")
@@ -81,3 +63,38 @@ def machine_hours(readings: DataFrame, faults: DataFrame) -> DataFrame:
 def feature_vector(*extra: Column) -> Column:
     """The condition features, and any others, as the vector that Spark's estimators take."""
     return array_to_vector(F.array(*CONDITION_FEATURES, *extra))
+
+
+def _hours(readings: DataFrame, faults: DataFrame) -> DataFrame:
+    """The main sensors' means and the fault reports of each hour that has either.
+
+    Reports within one hour count as one breakdown, since a breakdown may be reported twice.
+    """
+    values = finite_readings(readings).select(*READING_KEY, "sensor_val")
+    reports = faults.select("device_id", F.col("fault_time").alias("event_time"), "fault_time")
+    return (
+        values.unionByName(reports, allowMissingColumns=True)
+        .groupBy("device_id", period_start("event_time", HOUR).alias("hour_start"))
+        .agg(
+            (F.count("sensor_val") > 0).alias("reported"),
+            *(F.avg(of_sensor(name)).alias(name) for name in MAIN_SENSORS),
+            F.min("fault_time").alias("first_report"),
+            F.max("fault_time").alias("last_report"),
+        )
+        .withColumn("hour", length_in(F.col("hour_start") - moment(EPOCH), HOUR).cast("bigint"))
+    )
+
+
+def _as_offsets(hours: DataFrame) -> DataFrame:
+    """Express each main sensor in deviations from the machine's own preceding days.
+
+    All hours of a date share their baseline, so Spark computes it once per date.
+    """
+    by_date = Window.partitionBy("device_id").orderBy(F.floor(F.col("hour") / 24))
+    baseline = by_date.rangeBetween(-BASELINE_DAYS, -1)
+    offsets = {
+        name: F.try_divide(F.col(name) - F.avg(name).over(baseline), F.stddev(name).over(baseline))
+        for name in MAIN_SENSORS
+    }
+    limited = {name: clamp(finite_or_null(name), -SPIKE_LIMIT, SPIKE_LIMIT) for name in offsets}
+    return hours.withColumns(offsets).withColumns(limited)

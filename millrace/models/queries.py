@@ -19,15 +19,20 @@ def sensor_drift_trends(spark: SparkSession, data_dir: str, *, now: datetime = A
     return trends.drift_lines(Snapshot(spark, data_dir).readings, now)
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str, *, day: datetime = AS_OF - DAY) -> DataFrame:
-    """Each sensor's forecast hourly level for a day, beside what happened."""
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, *, day: datetime = AS_OF - DAY
+) -> DataFrame:
+    """Each sensor's forecast hourly level for a day, beside what happened and a plain mean."""
     return trends.day_forecast(Snapshot(spark, data_dir).readings, day)
 
 
 def virtual_sensor_model(
     spark: SparkSession, data_dir: str, *, split: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Per machine type, a stored model that stands in for a failed temperature probe."""
+    """Per machine type, fit and store a linear model that stands in for a failed temperature probe.
+
+    Returns its coefficients for vibration and pressure, and its error before and after ``split``.
+    """
     snapshot = Snapshot(spark, data_dir)
     examples = materialize(sensor_relations.typed_examples(snapshot.readings, snapshot.machines))
     training = examples.where(F.col("event_time") < moment(split))
@@ -39,12 +44,15 @@ def virtual_sensor_model(
 def multivariate_anomaly_scores(
     spark: SparkSession, data_dir: str, *, split: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """How unusual each recent combination of the three main sensors is for its machine."""
+    """Score how unusual each recent combination of the three main sensors is for its machine.
+
+    This finds instants at which every sensor is in range, but not in the usual relation.
+    """
     return sensor_relations.anomaly_scores(Snapshot(spark, data_dir).readings, split)
 
 
 def machine_behaviour_clusters(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
-    """Four groups of machines with similar temperature, vibration and pressure levels."""
+    """Four groups of machines with similar sensor levels, so that each can share alarm limits."""
     snapshot = Snapshot(spark, data_dir)
     levels = clusters.machine_levels(snapshot.readings, snapshot.specs)
     return clusters.cluster_machines(levels, seed=seed)
@@ -53,7 +61,12 @@ def machine_behaviour_clusters(spark: SparkSession, data_dir: str, *, seed: int
 def fault_risk_model(
     spark: SparkSession, data_dir: str, *, split: datetime = HOLDOUT_START, now: datetime = AS_OF
 ) -> DataFrame:
-    """The risk of a breakdown within six hours, for each machine and hour held out from training."""
+    """Predict whether a machine will break down within six hours, so that it can be checked first.
+
+    A logistic regression is trained on the hours before ``split`` and stored. Returns the stored
+    model's risk for each later machine hour beside the outcome, and logs the area under the ROC
+    curve.
+    """
     snapshot, model_path = Snapshot(spark, data_dir), Workspace(spark).path("model")
     hours = materialize(machine_hours(snapshot.readings, snapshot.faults))
     examples = breakdowns.risk_examples(hours)
@@ -64,8 +77,14 @@ def fault_risk_model(
     return scored
 
 
-def remaining_life_estimate(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
-    """Each machine's estimated hours to its next breakdown, counted from its last reported hour."""
+def remaining_life_estimate(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF
+) -> DataFrame:
+    """Estimate each machine's hours to its next breakdown, for planning maintenance.
+
+    A survival model learns from sensor trends and past faults. Returns the median and an 80% range,
+    counted from the machine's last reported hour.
+    """
     snapshot = Snapshot(spark, data_dir)
     hours = materialize(machine_hours(snapshot.readings, snapshot.faults))
     model = breakdowns.fit_life_model(hours, now)

@@ -60,7 +60,9 @@ def fit_temperature_models(examples: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_temperature_models(models: DataFrame, examples: DataFrame, split: datetime) -> DataFrame:
+def evaluate_temperature_models(
+    models: DataFrame, examples: DataFrame, split: datetime
+) -> DataFrame:
     """Each model with its error on the examples before ``split`` and on those held out after it."""
     trains = F.col("event_time") < moment(split)
     estimate = (
@@ -69,13 +71,14 @@ def evaluate_temperature_models(models: DataFrame, examples: DataFrame, split: d
         + F.col("pressure_coef") * F.col(PRESSURE)
     )
     squared_error = (F.col(TEMPERATURE) - estimate) ** 2
+    coefficients = ("intercept", "vibration_coef", "pressure_coef")
     return (
         join_lookup(examples, models, ["device_type"])
         .groupBy("device_type")
         .agg(
             F.count_if(trains).alias("train_count"),
             F.count_if(~trains).alias("test_count"),
-            *(F.first(name).alias(name) for name in ("intercept", "vibration_coef", "pressure_coef")),
+            *(F.first(name).alias(name) for name in coefficients),
             F.sqrt(F.avg(F.when(trains, squared_error))).alias("train_rmse"),
             F.sqrt(F.avg(F.when(~trains, squared_error))).alias("test_rmse"),
         )

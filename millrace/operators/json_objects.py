@@ -56,9 +56,8 @@ def explode_json_fields(rows: DataFrame, text: Column) -> DataFrame:
         lambda name: F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int")),
     )
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    fields = objects.select(
-        *rows.columns, F.explode(F.when(has_repeats, last_entries).otherwise(entries)).alias("field")
-    )
+    counted = F.when(has_repeats, last_entries).otherwise(entries)
+    fields = objects.select(*rows.columns, F.explode(counted).alias("field"))
     initial = F.substring("field.value", 1, 1)
     json_type = F.when(initial.isNull(), "null")
     for character, kind in TYPE_BY_INITIAL.items():

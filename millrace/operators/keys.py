@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.schemas import Layout
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the first row of each key in ``order``.
@@ -18,9 +20,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return firsts.select(*keys, "_first.*").select(*rows.columns)
 
 
-def require_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Make any job that computes ``rows`` fail on a null in one of the named columns."""
-    checked = {
-        name: F.coalesce(F.col(name), F.raise_error(f"{name} must not be null")) for name in names
-    }
-    return rows.withColumns(checked)
+def conform(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Give ``rows`` the columns and types of a table, followed by its partition columns.
+
+    Any job that computes the result fails on a null in a required column.
+    """
+
+    def checked(name: str) -> str:
+        refusal = f"raise_error('{name} must not be null')"
+        return f"coalesce({name}, {refusal})" if name in layout.required else name
+
+    typed = [f"CAST({checked(name)} AS {kind}) AS {name}" for name, kind in layout.columns.items()]
+    derived = [f"{value} AS {name}" for name, value in layout.partitions.items()]
+    return rows.selectExpr(*typed).selectExpr("*", *derived)

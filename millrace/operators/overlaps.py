@@ -66,7 +66,9 @@ def overlap_groups(
     return grouped.select(member, "group_id", "group_size", "direct_links")
 
 
-def _item_lists(holdings: DataFrame, member: str, item: Sequence[str], min_shared: int) -> DataFrame:
+def _item_lists(
+    holdings: DataFrame, member: str, item: Sequence[str], min_shared: int
+) -> DataFrame:
     """Each member's items that others hold too, rarest first, if they suffice for a link."""
     holdings = materialize(holdings.select(member, *item).distinct())
     shared_items = materialize(

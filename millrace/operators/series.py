@@ -23,7 +23,8 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     per series.
     """
     hour = period_start("event_time", HOUR).alias("hour_start")
-    return finite_readings(readings).groupBy(*SERIES, hour).agg(F.avg("sensor_val").alias("hourly_val"))
+    hours = finite_readings(readings).groupBy(*SERIES, hour)
+    return hours.agg(F.avg("sensor_val").alias("hourly_val"))
 
 
 def of_sensor(sensor_type: str, value: Column | str = "sensor_val") -> Column:

@@ -60,12 +60,11 @@ def trailing_aggregates(
     running = split_groups(timeline, group, ["_position", "_tie", "_spread"]).running(
         {name: (how, F.col(name)) for name, (how, _) in aggregates.items()}
     )
-    merged = [F.call_function(how, F.col(name)).alias(name) for name, (how, _) in aggregates.items()]
     return (
         running.where(F.col("_tie") != 0)
         .select("_probe.*", *aggregates)
         .groupBy(*probes.columns)
-        .agg(*merged)
+        .agg(*(F.expr(f"{how}({name}) AS {name}") for name, (how, _) in aggregates.items()))
     )
 
 

@@ -44,7 +44,7 @@ def merge_into_lake(source: DataFrame, lake: KeyedTable) -> DataFrame:
     )
     lake.upsert(source.join(actions.where(action != "kept"), list(READING_KEY), "left_semi"))
     untouched = F.when(any_null(READING_KEY), "kept").otherwise("unchanged")
-    merged = lake.read().join(actions, list(READING_KEY), "left")
+    merged = join_lookup(lake.read(), actions, READING_KEY, "left")
     return merged.select(*READINGS.columns, F.coalesce(action, untouched).alias("merge_action"))
 
 

@@ -1,4 +1,7 @@
-"""The batch jobs run on copies of a snapshot folder's tables; each returns what it stored or found."""
+"""The batch jobs, run on copies of a snapshot folder's tables.
+
+Each returns what it stored or found. `millrace.commands` runs the same jobs on a plant's tables.
+"""
 
 from __future__ import annotations
 
@@ -11,31 +14,42 @@ from pyspark.sql import functions as F
 from millrace.functions.times import date_of
 from millrace.functions.values import finite_or_null
 from millrace.plans import lake, nightly, reconcile, retention, rollups
+from millrace.plans.compaction import audited_compaction
 from millrace.plans.publish import publish_history
 from millrace.schemas import AGGREGATES, LAKE, QUARANTINE, READING_KEY, READINGS
 from millrace.sources.database import Database, DatabaseTable, embedded_database
 from millrace.sources.snapshot import AS_OF, HISTORY_START, NIGHTLY_RUN, Snapshot, Workspace
-from millrace.sources.topics import FolderTopic
-from millrace.streaming.consumer import Consumer
+from millrace.sources.topics import FolderTopic, replay_in_batches
+from millrace.streaming.consumer import Consumer, run_to_end
+from millrace.streaming.ingest import start_raw_ingest
 from millrace.topic import codec
 
 
 def nightly_lake_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A date-partitioned lake, read back after the whole raw table was exported to it."""
+    """Copy the whole raw table into a lake partitioned by date, and read the lake back."""
     table = Workspace(spark).table("lake", LAKE)
     nightly.export(Snapshot(spark, data_dir).readings, table)
     return table.read().withColumn("reading_date", date_of("event_time"))
 
 
 def nightly_verified_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report per date of replacing a copy of last night's lake and verifying the result."""
+    """The nightly flow: check both ends, replace last night's lake, and verify every row.
+
+    A failed export is retried, and a failed verification raises an error. Returns, per date, the
+    rows of the old lake, the source and the new lake.
+    """
     snapshot = Snapshot(spark, data_dir)
     table = Workspace(spark).table("lake", LAKE, snapshot.lake)
     return nightly.verified_export(snapshot.source("machine_sensors"), table)
 
 
-def topic_to_lake_job(spark: SparkSession, data_dir: str, *, now: datetime = NIGHTLY_RUN) -> DataFrame:
-    """The lake per date and sensor type after ingestion, retention, export and verification."""
+def topic_to_lake_job(
+    spark: SparkSession, data_dir: str, *, now: datetime = NIGHTLY_RUN
+) -> DataFrame:
+    """End to end: ingest the topic, apply retention, then export and verify the lake.
+
+    Returns the lake's rows, newly ingested rows, machines and mean per date and sensor type.
+    """
     snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
     raw, table = work.table("raw", READINGS, snapshot.readings), work.table("lake", LAKE)
     consumer = Consumer(snapshot.topic, work.path("checkpoint"))
@@ -55,7 +69,10 @@ def topic_to_lake_job(spark: SparkSession, data_dir: str, *, now: datetime = NIG
 
 
 def history_publish_job(spark: SparkSession, data_dir: str, *, end: datetime = AS_OF) -> DataFrame:
-    """The last seven days of readings as published messages, read back and decoded again."""
+    """Publish the last seven days of readings as JSON messages keyed by device.
+
+    This seeds a new consumer with history. Returns the messages, read back and decoded again.
+    """
     topic = FolderTopic(spark, Workspace(spark).path("topic"))
     publish_history(Snapshot(spark, data_dir).readings, topic, end)
     return codec.decode(topic.read()).select("msg_key", "msg_value", *READINGS.columns)
@@ -68,12 +85,16 @@ def retention_job(
     now: datetime = NIGHTLY_RUN,
     days: int = retention.RETENTION_DAYS,
 ) -> DataFrame:
-    """Rows per table and date, before and after dropping the expired partitions of both tables."""
+    """Drop the dates of the raw and the aggregate table that lie wholly more than 90 days back.
+
+    No other partition is read or rewritten. Returns the rows per table and date, before and after.
+    """
     snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
 
     def expire(name: str) -> DataFrame:
         source = snapshot.source(name)
-        report = retention.audited_retention(work.table(name, source.layout, source.read()), now, days)
+        table = work.table(name, source.layout, source.read())
+        report = retention.audited_retention(table, now, days)
         return report.select(F.lit(name).alias("table_name"), "*")
 
     return expire("machine_sensors").unionByName(expire("sensor_aggregates"))
@@ -82,7 +103,10 @@ def retention_job(
 def downsample_before_expiry(
     spark: SparkSession, data_dir: str, *, now: datetime = NIGHTLY_RUN
 ) -> DataFrame:
-    """The hourly archive that replaces the expired rows of a copy of the raw table."""
+    """Archive readings older than 90 days as hourly summaries, then delete just those readings.
+
+    Long-term trends survive retention this way. Returns the archive.
+    """
     work = Workspace(spark)
     raw = work.table("raw", READINGS, Snapshot(spark, data_dir).readings)
     archive = work.table("archive", retention.HOURLY_ARCHIVE)
@@ -90,11 +114,24 @@ def downsample_before_expiry(
     return archive.read()
 
 
+def raw_table_compaction(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
+    """Ingest the topic in batches, then merge the small files that this leaves in the raw table.
+
+    Every batch adds a file to each date it touches, which slows all later reads. Returns the files
+    and rows of each date, before and after.
+    """
+    work = Workspace(spark)
+    topic = replay_in_batches(Snapshot(spark, data_dir).messages, work.path("topic"), batches)
+    raw, quarantine = work.table("raw", READINGS), work.table("quarantine", QUARANTINE)
+    run_to_end(start_raw_ingest(Consumer(topic, work.path("checkpoint")), raw, quarantine))
+    return audited_compaction(raw)
+
+
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw readings after inserting them into a new database table and extracting it again.
+    """Insert the raw readings into a new database table, and extract it in parallel time ranges.
 
     Uses the database named by the session's ``spark.millrace.database.*`` settings, or else an
-    embedded one.
+    embedded one, which only a single-process Spark can reach.
     """
     configured = Database.from_session(spark)
     with (
@@ -112,32 +149,39 @@ def lake_time_range_read(
     start: datetime = datetime(2025, 6, 5, 6),
     end: datetime = datetime(2025, 6, 7, 18),
 ) -> DataFrame:
-    """The lake's rows in [start, end), read from just the date partitions that the range touches."""
+    """The lake's rows in [start, end), read from just the dates that the range touches."""
     table = Workspace(spark).table("lake", LAKE, Snapshot(spark, data_dir).lake)
     return table.read_between(start, end)
 
 
 def lake_verification_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and kinds of difference between the raw table and the lake, per date."""
+    """Audit the lake against the raw table: missing, extra, repeated and changed keys per date."""
     snapshot = Snapshot(spark, data_dir)
     return reconcile.defects_by_date(snapshot.readings, snapshot.lake)
 
 
 def lake_row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading on which the raw table and the lake disagree."""
+    """Every reading on which the raw table and the lake disagree, with the kind of difference."""
     snapshot = Snapshot(spark, data_dir)
     return reconcile.differences(snapshot.readings, snapshot.lake)
 
 
 def lake_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the lake after merging the raw table into it, with what happened to each row."""
+    """Merge the raw table into a copy of the lake, which keeps history that the source dropped.
+
+    Returns the merged lake, each row marked as inserted, updated, unchanged or kept.
+    """
     snapshot = Snapshot(spark, data_dir)
     table = Workspace(spark).table("lake", LAKE, snapshot.lake)
     return lake.merge_into_lake(snapshot.readings, table)
 
 
 def lake_repair_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake rewritten with one row per key, without incomplete and contradictory rows."""
+    """Rewrite a damaged lake with one row per key, without needing its source.
+
+    Incomplete and contradictory rows go to a quarantine table. Returns the new lake, with the
+    number of equal rows that each row replaces.
+    """
     work = Workspace(spark)
     repaired = work.table("lake", lake.REPAIRED_LAKE)
     quarantine = work.table("quarantine", lake.LAKE_QUARANTINE)
@@ -146,7 +190,10 @@ def lake_repair_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pane_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute, hour and day aggregates, all derived from a stored table of 10-second summaries."""
+    """Store 10-second summaries once, and derive minute, hour and day aggregates from them.
+
+    The summaries hold sums rather than means, so every grain equals a direct aggregation.
+    """
     panes = Workspace(spark).table("panes", rollups.PANES)
     rollups.store_panes(Snapshot(spark, data_dir).readings, panes)
     return rollups.roll_up(panes.read())
@@ -155,7 +202,11 @@ def pane_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_history_backfill(
     spark: SparkSession, data_dir: str, *, start: datetime = HISTORY_START, end: datetime = AS_OF
 ) -> DataFrame:
-    """The sliding windows of a time range, after rebuilding them in a copy of the aggregate table."""
+    """Rebuild the sliding windows of a time range from raw readings, and upsert them.
+
+    This fills in history that the stream never saw or dropped as late. Returns the range's sliding
+    rows from a copy of the aggregate table.
+    """
     snapshot = Snapshot(spark, data_dir)
     aggregates = Workspace(spark).table("aggregates", AGGREGATES, snapshot.aggregates)
     rollups.backfill_sliding(snapshot.readings, aggregates, start, end)

@@ -36,7 +36,8 @@ def location_periods(readings: DataFrame) -> DataFrame:
     blocks = split_groups(instants, ["device_id"], ["event_time"], like=placed)
     stays = collapse_runs(blocks, "device_location").withColumnRenamed("started_at", "event_time")
     moves = blocks.cut_alike(stays)
-    return moves.with_neighbours({"valid_to": F.lead("event_time").over(moves.window)}, reach=1).select(
+    next_move = F.lead("event_time").over(moves.window)
+    return moves.with_neighbours({"valid_to": next_move}, reach=1).select(
         "device_id",
         F.col("event_time").alias("valid_from"),
         "valid_to",
@@ -46,7 +47,7 @@ def location_periods(readings: DataFrame) -> DataFrame:
 
 
 def registry_issues(readings: DataFrame, machines: DataFrame) -> DataFrame:
-    """Unknown machines, silent machines, wrong types and unlisted sensors, with the rows affected."""
+    """Unknown or silent machines, wrong types and unlisted sensors, with the rows affected."""
     reported = readings.groupBy(*TYPED_SERIES).agg(
         F.count("*").alias("rows"), F.max("event_time").alias("last_seen")
     )
@@ -107,8 +108,10 @@ def missing_hours(
 
 def daily_machine_sketches(readings: DataFrame) -> DataFrame:
     """A mergeable HyperLogLog summary of the reporting machines per date and sensor type."""
-    return readings.groupBy(date_of("event_time").alias("reading_date"), "sensor_type").agg(
-        F.count("*").alias("row_count"),
+    # Counting is much cheaper than updating a sketch, so each machine is offered to it only once.
+    machines = readings.groupBy(date_of("event_time").alias("reading_date"), *SERIES).count()
+    return machines.groupBy("reading_date", "sensor_type").agg(
+        F.sum("count").alias("row_count"),
         F.hll_sketch_agg("device_id", SKETCH_PRECISION).alias("machines"),
     )
 

@@ -33,7 +33,7 @@ def daily_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_weighted_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily averages weighted by time, so that bursts of readings do not outweigh hourly samples."""
+    """Daily averages weighted by time, so that bursts do not outweigh hourly samples."""
     return summaries.time_weighted_means(Snapshot(spark, data_dir).readings)
 
 
@@ -89,7 +89,7 @@ def exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_per_series(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
-    """Twenty random readings of every sensor, so that fast senders do not dominate an inspection."""
+    """Twenty random readings of every sensor, so that fast senders do not dominate a check."""
     return shaping.equal_samples(Snapshot(spark, data_dir).readings, seed=seed)
 
 

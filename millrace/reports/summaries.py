@@ -67,7 +67,7 @@ def daily_statistics(readings: DataFrame) -> DataFrame:
 
 
 def time_weighted_means(readings: DataFrame, longest_hold: timedelta = HOUR) -> DataFrame:
-    """Daily means in which a value counts until the next one, for ``longest_hold`` (a day at most)."""
+    """Daily means in which a value counts until the next one, for ``longest_hold`` (up to 24 h)."""
     values = finite_readings(readings).select(*READING_KEY, "sensor_val")
     blocks = split_groups(values, SERIES, ["event_time"])
     start, end = F.col("event_time"), F.col("held_until")

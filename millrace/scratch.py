@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession, label: str) -> StoragePath:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that a long job does not pile them up."""
+    """Remove the scratch folders made inside the block, so that a stream does not pile them up."""
     folders: list[StoragePath] = []
     token = _scoped_folders.set(folders)
     try:

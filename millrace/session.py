@@ -21,7 +21,9 @@ DEFAULT_SETTINGS = {
 _settings_lock = threading.RLock()
 
 
-def build_session(name: str = "millrace", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "millrace", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session with the library's defaults; sizing is left to ``spark-submit``."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()

@@ -1,16 +1,21 @@
-"""A lake table in Delta format, for clusters that have the Delta Lake connector."""
+"""Tables in Delta format, for clusters that have the Delta Lake connector."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.functions.times import in_range
+from millrace.operators.keys import conform
 from millrace.schemas import Layout
 from millrace.scratch import materialize
 from millrace.sources.files import StoragePath
 
 
 class DeltaTable:
-    """A date-partitioned Delta table. Delta's own log makes an overwrite atomic."""
+    """A date-partitioned Delta table. Its log makes every write atomic, also for readers."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
@@ -18,7 +23,7 @@ class DeltaTable:
         self.root = StoragePath.of(spark, path)
 
     def __str__(self) -> str:
-        return str(self.root)
+        return f"delta.`{self.root}`"
 
     def check_reachable(self) -> None:
         self.read()
@@ -27,16 +32,41 @@ class DeltaTable:
         self._write(self.spark.createDataFrame([], self.layout.ddl), "ignore")
 
     def read(self) -> DataFrame:
-        return self.spark.read.format("delta").load(str(self)).select(*self.layout.columns)
+        return self.spark.read.format("delta").load(str(self.root)).select(*self.layout.columns)
 
     def extract(self) -> DataFrame:
         return materialize(self.read())
 
+    def read_between(self, start: datetime, end: datetime) -> DataFrame:
+        return self.read().where(in_range(self.layout.time_column, start, end))
+
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite")
 
+    def insert_new(self, rows: DataFrame) -> None:
+        self._merge(rows, "WHEN NOT MATCHED THEN INSERT *")
+
+    def upsert(self, rows: DataFrame) -> None:
+        self._merge(rows, "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *")
+
+    def delete_before(self, cutoff: datetime) -> None:
+        expired = f"{self.layout.time_column} < TIMESTAMP_NTZ'{cutoff.isoformat(' ')}'"
+        self.spark.sql(f"DELETE FROM {self} WHERE {expired}")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        partitions = self.layout.partitions
-        derived = [f"{value} AS {name}" for name, value in partitions.items()]
-        arranged = rows.selectExpr(*self.layout.columns, *derived).hint("rebalance", *partitions)
-        arranged.write.format("delta").mode(mode).partitionBy(*partitions).save(str(self))
+        partitions = list(self.layout.partitions)
+        writer = conform(rows, self.layout).hint("rebalance", *partitions).write
+        writer.format("delta").mode(mode).partitionBy(partitions).save(str(self.root))
+
+    def _merge(self, rows: DataFrame, actions: str) -> None:
+        """Name the touched partitions, so that others are neither scanned nor in conflict."""
+        fresh = conform(materialize(rows), self.layout)
+        conditions = [f"stored.{name} = fresh.{name}" for name in self.layout.key]
+        for name in self.layout.partitions:
+            touched = fresh.select(F.col(name).cast("string")).dropna().distinct().collect()
+            values = ", ".join(f"'{value}'" for (value,) in touched)
+            conditions.append(f"stored.{name} IN ({values or 'NULL'})")
+        same_key = " AND ".join(conditions)
+        self.spark.sql(
+            f"MERGE INTO {self} stored USING {{fresh}} fresh ON {same_key} {actions}", fresh=fresh
+        )

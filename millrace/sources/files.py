@@ -3,43 +3,46 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
 class StoragePath:
     """A small ``pathlib``-like view of Hadoop's file system API, for listings and renames."""
 
-    def __init__(self, jvm, path_class, filesystem, text: str):
-        self._jvm = jvm
-        self._path_class = path_class
-        self._filesystem = filesystem
-        self._text = text
+    text: str
+    _jvm: Any = field(repr=False, compare=False)
+    _path_class: Any = field(repr=False, compare=False)
+    _filesystem: Any = field(repr=False, compare=False)
 
     @classmethod
     def of(cls, spark: SparkSession, location: str) -> StoragePath:
-        path_class = spark._jvm.org.apache.hadoop.fs.Path
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = path_class(str(location))
         filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        return cls(spark._jvm, path_class, filesystem, filesystem.makeQualified(path).toString())
+        return cls(filesystem.makeQualified(path).toString(), spark._jvm, path_class, filesystem)
 
     def __str__(self) -> str:
-        return self._text
+        return self.text
 
     def __truediv__(self, child: str) -> StoragePath:
-        return self._at(f"{self._text.rstrip('/')}/{child}")
+        return replace(self, text=f"{self.text.rstrip('/')}/{child}")
 
     @property
     def name(self) -> str:
-        return self._text.rpartition("/")[2]
+        return self.text.rpartition("/")[2]
 
     @property
     def parent(self) -> StoragePath:
-        return self._at(self._path.getParent().toString())
+        return replace(self, text=self._path.getParent().toString())
 
     def as_glob(self) -> str:
         """A pattern that matches exactly this path."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text)
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.text)
 
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
@@ -52,18 +55,21 @@ class StoragePath:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match ``pattern``, relative to the folder."""
-        matches = self._filesystem.globStatus(self._path_class(f"{self.as_glob()}/{pattern}")) or []
+        matches = self._filesystem.globStatus(self._path_class(f"{self.as_glob()}/{pattern}"))
+        if not matches:
+            return []
+        # One call fetches the whole listing; asking for each path would take three calls apiece.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "org.apache.hadoop.util.StringUtils").join("\n", paths)
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in matches)
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
     def make_folder(self) -> None:
         if not self._filesystem.mkdirs(self._path):
             raise OSError(f"cannot create {self}")
 
     def rename(self, target: StoragePath) -> None:
-        """Move this file or folder to ``target``, creating the folders above it."""
-        target.parent.make_folder()
+        """Move this file or folder to ``target``, whose parent folder must exist."""
         if not self._filesystem.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
@@ -71,20 +77,14 @@ class StoragePath:
         self._filesystem.setTimes(self._path, epoch_millis, -1)
 
     def read_text(self) -> str:
-        stream = self._filesystem.open(self._path)
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+        with closing(self._filesystem.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
     def write_text(self, text: str) -> None:
         """Create this file; readers see either all of the text or no file."""
         draft = self.parent / f"_{self.name}.draft"
-        stream = self._filesystem.create(draft._path, True)
-        try:
+        with closing(self._filesystem.create(draft._path, True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.rename(self)
 
     def delete(self) -> None:
@@ -97,7 +97,4 @@ class StoragePath:
 
     @property
     def _path(self):
-        return self._path_class(self._text)
-
-    def _at(self, text: str) -> StoragePath:
-        return StoragePath(self._jvm, self._path_class, self._filesystem, text)
+        return self._path_class(self.text)

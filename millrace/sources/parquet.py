@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, MICROSECOND, in_range
-from millrace.operators.keys import require_values
-from millrace.operators.sizes import fits_broadcast
+from millrace.operators.joins import join_lookup
+from millrace.operators.keys import conform
+from millrace.operators.sizes import MIB, estimated_bytes, fits_broadcast
 from millrace.schemas import Layout
 from millrace.scratch import materialize, scratch_scope
 from millrace.session import session_defaults
 from millrace.sources.files import StoragePath
-from millrace.sources.staging import StagedFolder
+from millrace.sources.staging import Change, StagedFolder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Beyond this many partitions a lookup prunes by folder only, to keep its filter small.
 MAX_TIME_RANGES = 64
+# Files below this size are worth merging, and a write below it needs no care for busy dates.
+SMALL_BYTES = 8 * MIB
 
 
 class ParquetTable:
@@ -61,47 +63,50 @@ class ParquetTable:
         """The rows with a time in [start, end). Other dates are not even listed."""
         last = (end - MICROSECOND).date()
         days = [day for day in self.dates() if start.date() <= day <= last]
-        rows = self._scan(self._date_folders(days))
-        return rows.where(in_range(self.layout.time_column, start, end)).select(*self.layout.columns)
+        rows = self._scan(self._date_folders(days)).select(*self.layout.columns)
+        return rows.where(in_range(self.layout.time_column, start, end))
 
     def read_near(self, rows: DataFrame, margin: timedelta) -> DataFrame:
         """At least the stored rows whose time is within ``margin`` of that of one of ``rows``."""
         return self._scan_near(rows, margin).select(*self.layout.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._folder.change(partial(self._write, rows), self._entries(), whole_folders=True)
+        with self._folder.change(whole_folders=True) as change:
+            self._write(rows, change)
+            change.outgoing = self._entries()
 
     def append(self, rows: DataFrame) -> None:
-        self._folder.finish_interrupted()
-        self._folder.change(partial(self._write, rows))
+        with self._folder.change() as change:
+            self._write(rows, change)
 
     def insert_new(self, rows: DataFrame) -> None:
+        key = list(self.layout.key)
         with scratch_scope():
             if self._entries():
                 rows = materialize(rows)
-                stored = self._scan_near(rows).select(*self.layout.key)
+                stored = self._scan_near(rows).select(key)
                 if fits_broadcast(rows) and not fits_broadcast(stored):
-                    stored = self._join_keys(stored, rows, "left_semi")
-                rows = rows.join(stored, list(self.layout.key), "left_anti")
+                    # A small batch thins out the stored keys first, so those are never shuffled.
+                    stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
+                rows = rows.join(stored, key, "left_anti")
             self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
-        with scratch_scope():
+        with self._folder.change() as change:
+            self._write(rows, change)
             if self._entries():
-                rows = materialize(rows)
-                self._replace_keys(rows, replacements=rows.select(*self.layout.columns))
-            else:
-                self.append(rows)
+                self._remove_keys(self._scan([""], root=change.incoming), change)
 
     def delete_keys(self, rows: DataFrame) -> None:
         """Remove the stored rows that have the key and time of one of ``rows``."""
-        with scratch_scope():
-            self._replace_keys(materialize(rows), replacements=None)
+        with self._folder.change() as change:
+            self._remove_keys(rows, change)
 
     def drop_dates(self, days: Sequence[date]) -> None:
         """Remove whole partitions, without reading or writing any rows."""
         if days:
-            self._folder.change(None, self._date_folders(days))
+            with self._folder.change() as change:
+                change.outgoing = self._date_folders(days)
 
     def delete_before(self, cutoff: datetime) -> None:
         """Remove the rows with an earlier time. Only the date of ``cutoff`` may be rewritten."""
@@ -109,47 +114,56 @@ class ParquetTable:
         days = [day for day in self.dates() if day < cutoff.date()]
         if cutoff == midnight or self.read_between(midnight, cutoff).isEmpty():
             self.drop_dates(days)
+            return
+        with self._folder.change(whole_folders=True) as change:
+            self._write(self.read_between(cutoff, midnight + DAY), change)
+            change.outgoing = self._date_folders([*days, cutoff.date()])
+
+    def compact(self) -> None:
+        """Merge the small files that a stream leaves in a partition. No row changes."""
+        # Spark decides a filter on the file size from its listing, so large files stay unopened.
+        small = self.read().where(F.col("_metadata.file_size") < SMALL_BYTES)
+        listed = small.select(self._partition_folder().alias("folder"), self._file()).distinct()
+        siblings = F.count("*").over(Window.partitionBy("folder"))
+        crowded = listed.withColumn("siblings", siblings).where(F.col("siblings") > 1)
+        if files := _file_names(crowded):
+            with self._folder.change() as change:
+                self._write(self._scan(files), change)
+                change.outgoing = files
+
+    def _remove_keys(self, rows: DataFrame, change: Change) -> None:
+        """Make ``change`` rewrite the files that hold a key of ``rows``, without those keys."""
+        key = list(self.layout.key)
+        with scratch_scope():
+            stored = self._scan_near(rows).select(*key, self._file())
+            matches = materialize(stored.join(rows.select(key), key))
+            change.outgoing = _file_names(matches)
+            if change.outgoing:
+                affected = self._scan(change.outgoing).select(*self.layout.columns)
+                kept = join_lookup(affected, matches.select(key).distinct(), key, "left_anti")
+                self._write(kept, change)
+
+    def _write(self, rows: DataFrame, change: Change) -> None:
+        partitions = list(self.layout.partitions)
+        arranged = conform(rows, self.layout)
+        if partitions and estimated_bytes(rows) < SMALL_BYTES:
+            # Creating the files is most of the work here, and Spark would leave it to one task.
+            arranged = arranged.repartition(self._cores, *partitions)
         else:
-            self._replace_dates([*days, cutoff.date()], self.read_between(cutoff, midnight + DAY))
-
-    def _replace_dates(self, days: Sequence[date], rows: DataFrame) -> None:
-        self._folder.change(partial(self._write, rows), self._date_folders(days), whole_folders=True)
-
-    def _replace_keys(self, keys: DataFrame, replacements: DataFrame | None) -> None:
-        """Rewrite just the files that hold one of the keys."""
-        file = F.concat_ws("/", self._partition_folder(), "_metadata.file_name").alias("file")
-        stored = self._scan_near(keys).select(*self.layout.key, file)
-        matches = self._join_keys(stored, keys, "left_semi").select("file").distinct()
-        files = [row.file.lstrip("/") for row in matches.collect()]
-        kept = self._join_keys(self._scan(files), keys, "left_anti").select(*self.layout.columns)
-        rows = kept if replacements is None else kept.unionByName(replacements)
-        self._folder.change(partial(self._write, rows), files)
-
-    def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-        """Filter stored rows by the keys of ``rows``, without a shuffle if those are few."""
-        keys = rows.select(*self.layout.key)
-        return stored.join(F.broadcast(keys) if fits_broadcast(rows) else keys, keys.columns, how)
-
-    def _write(self, rows: DataFrame, location: str) -> None:
-        layout = self.layout
-        typed = rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.columns.items())
-        )
-        derived = [f"{value} AS {name}" for name, value in layout.partitions.items()]
-        # Rebalancing gives a quiet date one file and cuts a busy one into files of even size.
+            # A quiet date gets one file, and a busy one is cut into files of even size.
+            arranged = arranged.hint("rebalance", *partitions)
         # Sorting lets the statistics in each file prune reads by time.
-        (
-            require_values(typed, layout.required)
-            .selectExpr("*", *derived)
-            .hint("rebalance", *layout.partitions)
-            .sortWithinPartitions(*layout.partitions, layout.time_column or layout.key[0])
-            .write.partitionBy(list(layout.partitions))
-            .parquet(location)
-        )
+        order = self.layout.time_column or self.layout.key[0]
+        writer = arranged.sortWithinPartitions(*partitions, order).write
+        writer.partitionBy(partitions).parquet(str(change.incoming), mode="append")
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
 
     def _entries(self) -> list[str]:
         """The top-level partition folders and data files."""
-        self._folder.finish_interrupted()
+        self._folder.settle()
         return self.root.glob(f"{{{self.layout.date_column}=*,[^_.]*.parquet}}")
 
     def _date_folders(self, days: Sequence[date]) -> list[str]:
@@ -163,12 +177,18 @@ class ParquetTable:
         ]
         return F.concat_ws("/", *levels)
 
-    def _scan(self, entries: Sequence[str]) -> DataFrame:
+    def _file(self) -> Column:
+        """The path, within the table, of the file that a stored row was read from."""
+        folder = [self._partition_folder()] if self.layout.partitions else []
+        return F.concat_ws("/", *folder, "_metadata.file_name").alias("file")
+
+    def _scan(self, entries: Sequence[str], root: StoragePath | None = None) -> DataFrame:
+        """Read the files in ``entries``, which are relative to the table or to ``root``."""
         reader = self.spark.read.schema(self.layout.ddl).option("recursiveFileLookup", "true")
-        cores = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+        # By default Spark would start one task for each folder that it lists.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self._cores)}
         with session_defaults(self.spark, listing):
-            return reader.parquet(*(str(self.root / entry) for entry in entries))
+            return reader.parquet(*(((root or self.root) / entry).as_glob() for entry in entries))
 
     def _scan_near(self, rows: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
         """Scan the partitions that ``rows`` touch, each over the span of time that they touch."""
@@ -176,7 +196,8 @@ class ParquetTable:
         if not entries or column is None:
             return self._scan(entries)
         spans = (
-            rows.withColumn("_from", F.col(column) - F.lit(margin))
+            rows.where(F.col(column).isNotNull())
+            .withColumn("_from", F.col(column) - F.lit(margin))
             .withColumn("_to", F.col(column) + F.lit(margin))
             .withColumn(column, F.explode(F.array("_from", "_to")) if margin else F.col(column))
             .groupBy(self._partition_folder())
@@ -192,3 +213,7 @@ class ParquetTable:
         if 0 < len(ranges) <= MAX_TIME_RANGES:
             return stored.where(" OR ".join(ranges.values()))
         return stored
+
+
+def _file_names(rows: DataFrame) -> list[str]:
+    return [row.file for row in rows.select("file").distinct().collect()]

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import json
 import threading
+import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from millrace.sources.files import StoragePath
@@ -21,6 +24,34 @@ from millrace.sources.files import StoragePath
 STAGING = "_staging"
 RETIRED = "_retired"
 NOTE = "moves.json"
+# Another job's change counts as abandoned once nothing has moved for this long.
+ABANDONED_SECONDS = 30
+POLL_SECONDS = 0.2
+
+
+@dataclass
+class Change:
+    """A change in preparation.
+
+    Attributes:
+        outgoing: The table's files and top-level folders that the change removes.
+    """
+
+    folder: StoragePath
+    outgoing: list[str] = field(default_factory=list)
+
+    @property
+    def incoming(self) -> StoragePath:
+        """Where to write the new files, in the partition folders that they belong in."""
+        return self.folder / "in"
+
+    @property
+    def removed(self) -> StoragePath:
+        return self.folder / "out"
+
+    @property
+    def note(self) -> StoragePath:
+        return self.folder / NOTE
 
 
 class StagedFolder:
@@ -28,68 +59,95 @@ class StagedFolder:
 
     def __init__(self, root: StoragePath, depth: int):
         self.root = root
-        self._depth = depth
+        self._file_pattern = "*=*/" * depth + "[^_.]*"
         self._own_files: set[str] = set()
         self._lock = threading.RLock()
 
     def files(self) -> list[str]:
-        return self._files_in(self.root)
+        return self.root.glob(self._file_pattern)
 
-    def change(
-        self,
-        write: Callable[[str], None] | None,
-        outgoing: Sequence[str] = (),
-        *,
-        whole_folders: bool = False,
-    ) -> None:
-        """Replace the ``outgoing`` files and folders by what ``write`` puts at the given path.
+    @contextmanager
+    def change(self, *, whole_folders: bool = False) -> Iterator[Change]:
+        """Prepare a change in the block, and carry it out if the block ends without an error.
 
         With ``whole_folders`` the new top-level folders move in as they are, which needs every
         existing folder of the same name to be outgoing.
         """
-        change = self.root / STAGING / uuid.uuid4().hex
+        self.settle()
+        change = Change(self.root / STAGING / uuid.uuid4().hex)
         try:
-            if write:
-                write(str(change / "in"))
+            yield change
         except Exception:
-            change.delete()
+            change.folder.delete()
             raise
-        files = self._files_in(change / "in")
-        incoming = sorted({file.split("/")[0] for file in files}) if whole_folders else files
         with self._lock:
-            leaving = self._files_among(outgoing)
-            (change / NOTE).write_text(json.dumps({"in": incoming, "out": list(outgoing)}))
-            self._move(change, incoming, outgoing)
-            if leaving <= self._own_files:
-                (change / NOTE).delete()
-                change.delete()
-            else:
-                change.rename(self.root / RETIRED / change.name)
-            self._own_files = (self._own_files - leaving) | set(files)
-
-    def finish_interrupted(self) -> None:
-        """Complete the changes that were noted but not carried out to the end."""
+            self._commit(change, whole_folders)
+
+    def settle(self) -> None:
+        """Wait for the moves that another job is making, and finish those that it abandoned."""
         with self._lock:
             for note in self.root.glob(f"{STAGING}/*/{NOTE}"):
-                change = (self.root / note).parent
-                moves = json.loads((change / NOTE).read_text())
-                self._move(change, moves["in"], moves["out"])
-                change.rename(self.root / RETIRED / change.name)
-
-    def _move(self, change: StoragePath, incoming: Sequence[str], outgoing: Sequence[str]) -> None:
-        """Make those of the moves that have not been made yet."""
-        moved_out = set((change / "out").glob("*"))
+                change = Change((self.root / note).parent)
+                if self._is_abandoned(change):
+                    moves = json.loads(change.note.read_text())
+                    moved_out = set(change.removed.glob("*"))
+                    self._move(
+                        change,
+                        [entry for entry in moves["in"] if (change.incoming / entry).exists()],
+                        [entry for entry in moves["out"] if _flat(entry) not in moved_out],
+                    )
+                    self._retire(change)
+
+    def _commit(self, change: Change, whole_folders: bool) -> None:
+        files = change.incoming.glob(self._file_pattern)
+        incoming = sorted(set(map(_top_level, files))) if whole_folders else files
+        leaving = self._files_among(change.outgoing)
+        change.note.write_text(json.dumps({"in": incoming, "out": change.outgoing}))
+        self._move(change, incoming, change.outgoing)
+        if leaving <= self._own_files:
+            change.note.delete()
+            change.folder.delete()
+        else:
+            self._retire(change)
+        self._own_files = (self._own_files - leaving) | set(files)
+
+    def _move(self, change: Change, incoming: Sequence[str], outgoing: Sequence[str]) -> None:
+        if outgoing:
+            change.removed.make_folder()
         for entry in outgoing:
-            if quote(entry, safe="=") not in moved_out:
-                (self.root / entry).rename(change / "out" / quote(entry, safe="="))
+            (self.root / entry).rename(change.removed / _flat(entry))
+        for folder in {entry.rpartition("/")[0] for entry in incoming}:
+            (self.root / folder).make_folder()
         for entry in incoming:
-            if (change / "in" / entry).exists():
-                (change / "in" / entry).rename(self.root / entry)
-
-    def _files_in(self, folder: StoragePath) -> list[str]:
-        return folder.glob("*=*/" * self._depth + "[^_.]*")
+            (change.incoming / entry).rename(self.root / entry)
+
+    def _retire(self, change: Change) -> None:
+        (self.root / RETIRED).make_folder()
+        change.folder.rename(self.root / RETIRED / change.folder.name)
+
+    def _is_abandoned(self, change: Change) -> bool:
+        """Watch a noted change until it is done, or has stood still for `ABANDONED_SECONDS`."""
+        progress, since = None, time.monotonic()
+        while change.note.exists():
+            seen = change.incoming.glob(self._file_pattern), change.removed.glob("*")
+            if seen != progress:
+                progress, since = seen, time.monotonic()
+            elif time.monotonic() - since >= ABANDONED_SECONDS:
+                return True
+            time.sleep(POLL_SECONDS)
+        return False
 
     def _files_among(self, entries: Sequence[str]) -> set[str]:
         """The table's files that are listed, or lie in a listed top-level folder."""
         listed = set(entries)
-        return {file for file in (self.files() if listed else ()) if {file, file.split("/")[0]} & listed}
+        files = self.files() if listed else []
+        return {file for file in files if file in listed or _top_level(file) in listed}
+
+
+def _top_level(entry: str) -> str:
+    return entry.partition("/")[0]
+
+
+def _flat(entry: str) -> str:
+    """A path within the table as a single name."""
+    return quote(entry, safe="=")

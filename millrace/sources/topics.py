@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import accumulate
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,13 @@ class Topic(Protocol):
     def stream(self, checkpoint: str) -> DataFrame:
         """The messages as a stream. Progress saved in ``checkpoint`` overrides the start."""
 
-    def backlog(self, checkpoint: str, progress: Mapping, consumed: int) -> int:
-        """How many messages still wait, given a batch's source progress and the rows read so far."""
+    def backlogs(self, checkpoint: str, batches: Sequence[Mapping], consumed: int) -> list[int]:
+        """How many messages still waited after each of ``batches``.
+
+        Args:
+            batches: Spark's progress reports on this source, for consecutive batches.
+            consumed: The number of messages that were read before the first of them.
+        """
 
     def publish(self, readings: DataFrame) -> None:
         """Send readings keyed by device, each device's to one partition and in time order."""
@@ -67,15 +73,18 @@ class FolderTopic:
         pattern = f"{root.parent.as_glob()}/{{{root.name}}}" if root.is_file() else root.as_glob()
         return self._spread(self._from_start(reader.parquet(pattern), checkpoint))
 
-    def backlog(self, checkpoint: str, progress: Mapping, consumed: int) -> int:
-        return self._from_start(self._scan(), checkpoint).count() - consumed
+    def backlogs(self, checkpoint: str, batches: Sequence[Mapping], consumed: int) -> list[int]:
+        waiting = self._from_start(self._scan(), checkpoint).count() - consumed if batches else 0
+        taken = accumulate(batch["numInputRows"] for batch in batches)
+        return [max(waiting - rows, 0) for rows in taken]
 
     def publish(self, readings: DataFrame) -> None:
         folder = StagedFolder(self._root, depth=0)
-        folder.finish_interrupted()
+        folder.settle()
         last_offset = self._greatest("topic_offset") if folder.files() else None
         first_offset = 0 if last_offset is None else last_offset + 1
-        routed = readings.withColumn("topic_partition", F.pmod(F.hash("device_id"), self.partitions))
+        partition = F.pmod(F.hash("device_id"), self.partitions)
+        routed = readings.withColumn("topic_partition", partition)
         numbered = split_groups(routed, ["topic_partition"], READING_KEY).running(
             {"position": ("sum", F.lit(1))}
         )
@@ -85,7 +94,8 @@ class FolderTopic:
                 "ingest_ts": from_instant(F.current_timestamp()),
             }
         )
-        folder.change(messages.select(*MESSAGES.columns).write.parquet)
+        with folder.change() as change:
+            messages.select(*MESSAGES.columns).write.parquet(str(change.incoming))
 
     @property
     def _root(self) -> StoragePath:
@@ -106,7 +116,9 @@ class FolderTopic:
         if not saved.exists():
             saved.write_text(self._first_arrival().isoformat())
         first = datetime.fromisoformat(saved.read_text())
-        return messages if first == datetime.min else messages.where(F.col("ingest_ts") >= moment(first))
+        if first == datetime.min:
+            return messages
+        return messages.where(F.col("ingest_ts") >= moment(first))
 
     def _first_arrival(self) -> datetime:
         if isinstance(self.start, datetime):
@@ -149,9 +161,12 @@ class KafkaTopic:
         tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
         return {"subscribe": self.name, **position, **tasks, **self._connection}
 
-    def backlog(self, checkpoint: str, progress: Mapping, consumed: int) -> int:
-        newest, reached = progress["latestOffset"][self.name], progress["endOffset"][self.name]
-        return sum(offset - reached.get(partition, 0) for partition, offset in newest.items())
+    def backlogs(self, checkpoint: str, batches: Sequence[Mapping], consumed: int) -> list[int]:
+        def waiting(batch: Mapping) -> int:
+            newest, reached = batch["latestOffset"][self.name], batch["endOffset"][self.name]
+            return sum(offset - reached.get(partition, 0) for partition, offset in newest.items())
+
+        return [waiting(batch) for batch in batches]
 
     def publish(self, readings: DataFrame) -> None:
         # Kafka keeps the order only of what one producer sends, so a device needs one sender.
@@ -177,7 +192,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 
 def replay_in_batches(messages: DataFrame, folder: str, batches: int) -> FolderTopic:
-    """Copy recorded messages to a new folder that streams them in ``batches``, in arrival order."""
+    """Copy recorded messages to a new folder that streams them in ``batches`` by arrival."""
     spark = messages.sparkSession
     files = batches * spark.sparkContext.defaultParallelism
     messages.repartitionByRange(files, *ARRIVAL_ORDER).write.parquet(folder)

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import duration, from_instant, to_instant
+from millrace.functions.times import EPOCH, duration, from_instant, moment, to_instant
 from millrace.operators.windows import Windows
 
 CLOCK = "stream_clock"
@@ -34,3 +34,13 @@ def clock_windows(windows: Windows) -> Column:
 
 def event_time_at(clock: Column) -> Column:
     return from_instant(clock) - F.lit(CLOCK_LEAD)
+
+
+def reported_watermark(instant: Column) -> Column:
+    """The UTC time that a watermark in a progress report stands for, with or without the lead.
+
+    Null until the query has set its first watermark.
+    """
+    time = from_instant(instant)
+    has_lead = time > moment(EPOCH + CLOCK_LEAD / 2)
+    return F.when(has_lead, event_time_at(instant)).when(time > moment(EPOCH), time)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -17,6 +17,7 @@ from millrace.topic import codec
 
 # A sink may see a batch again after a restart, so writing the same rows twice must change nothing.
 Sink = Callable[[DataFrame], None]
+Watcher = Callable[[Sequence[StreamingQuery]], None]
 
 # Spark remembers only a query's last hundred batches, so a watcher must look more often than that.
 WATCH_SECONDS = 30
@@ -52,15 +53,20 @@ class Consumer:
         return self.topic.spark
 
     def decoded(self) -> DataFrame:
+        """The stream of all messages, each with its reading or the reason why it has none."""
         return codec.decode(self.topic.stream(self.checkpoint))
 
     def readings(self, *, with_valueless: bool = False) -> DataFrame:
+        """The stream of valid readings."""
         return codec.accepted(self.decoded(), with_valueless=with_valueless)
 
     def start(
         self, name: str, rows: DataFrame, *sinks: Sink, mode: Literal["append", "update"] = "append"
     ) -> StreamingQuery:
-        """Compute each batch of ``rows`` once and hand it to all ``sinks``, in order."""
+        """Compute each batch of ``rows`` once and hand it to all ``sinks``, in order.
+
+        The query keeps its progress in the folder ``name`` below the consumer's checkpoint.
+        """
 
         def write(batch: DataFrame, _batch_id: int) -> None:
             with scratch_scope():
@@ -69,31 +75,34 @@ class Consumer:
                     for sink in sinks:
                         sink(stored)
 
+        location = f"{self.checkpoint}/{name}"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             rows.writeStream.foreachBatch(write)
             .outputMode(mode)
-            .option("checkpointLocation", f"{self.checkpoint}/{name}")
+            .queryName(location)
+            .option("checkpointLocation", location)
             .trigger(**trigger)
         )
-        # A batch without input only serves to emit closed windows, which update mode never holds back.
+        # A batch without input only serves to emit closed windows; update mode holds none back.
         idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
         with session_defaults(self.spark, STREAM_SETTINGS | idle_batches):
             return writer.start()
 
 
-def run_to_end(*queries: StreamingQuery, watch: Callable[[], None] = lambda: None) -> None:
+def run_to_end(*queries: StreamingQuery, watch: Watcher | None = None) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error.
 
-    ``watch`` is called every `WATCH_SECONDS` and once at the end.
+    ``watch`` is called with the queries every `WATCH_SECONDS` and once at the end.
     """
     watched = time.monotonic()
     try:
         while not all([query.awaitTermination(1) for query in queries]):
-            if time.monotonic() - watched >= WATCH_SECONDS:
-                watch()
+            if watch and time.monotonic() - watched >= WATCH_SECONDS:
+                watch(queries)
                 watched = time.monotonic()
     finally:
         for query in queries:
             query.stop()
-        watch()
+        if watch:
+            watch(queries)

@@ -21,6 +21,7 @@ from millrace.streaming.consumer import Consumer
 from millrace.topic.quarantine import first_deliveries
 
 SESSION_GAP = 30 * SECOND
+UNKNOWN_LOCATION = "unknown"
 
 LATEST_READINGS = replace(READINGS, key=SERIES, time_column=None)
 
@@ -102,7 +103,8 @@ def start_location_minutes(
     homes = machines.select("device_id", F.col("device_location").alias("home_location"))
 
     def refresh(batch: DataFrame) -> None:
-        placed = join_lookup(batch, homes, ["device_id"], "left").fillna({"home_location": "unknown"})
+        placed = join_lookup(batch, homes, ["device_id"], "left")
+        placed = placed.fillna({"home_location": UNKNOWN_LOCATION})
         located.insert_new(first_deliveries(placed))
         minute = period_start("event_time", MINUTE)
         touched = placed.withColumn("window_start", minute).select(*key).distinct()

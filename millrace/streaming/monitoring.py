@@ -1,24 +1,25 @@
-"""A table of what each micro-batch of a window query did."""
+"""A table of what each micro-batch of a stream job did."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import from_instant
 from millrace.schemas import Layout
 from millrace.sources.tables import KeyedTable
-from millrace.streaming.clock import event_time_at
+from millrace.streaming.clock import reported_watermark
 from millrace.streaming.consumer import Consumer
 
 PROGRESS = Layout(
     columns={
         "query_id": "string",
+        "query_name": "string",
         "batch_id": "bigint",
         "started_at": "timestamp_ntz",
         "duration_ms": "bigint",
@@ -26,7 +27,7 @@ PROGRESS = Layout(
         "backlog_rows": "bigint",
         "watermark": "timestamp_ntz",
         "late_rows_dropped": "bigint",
-        "open_windows": "bigint",
+        "state_rows": "bigint",
     },
     key=("query_id", "batch_id"),
     time_column="started_at",
@@ -34,47 +35,60 @@ PROGRESS = Layout(
 )
 
 
-def record_progress(query: StreamingQuery, consumer: Consumer, log: KeyedTable) -> None:
-    """Add to ``log`` the batches of an event-time window query that it does not have yet.
+@dataclass(frozen=True)
+class ProgressLog:
+    """Copies the progress reports of a consumer's queries into a `PROGRESS` table.
 
     Spark drops late data after combining it, so ``late_rows_dropped`` counts window summaries, not
     messages. `millrace.topic.lateness` gives exact figures per message.
     """
-    logged = log.read().where(F.col("query_id") == query.id)
-    last_batch, consumed = logged.agg(
-        F.coalesce(F.max("batch_id"), F.lit(-1)), F.coalesce(F.sum("input_rows"), F.lit(0))
-    ).first()
-    entries = []
-    for report in (json.loads(progress.json) for progress in query.recentProgress):
+
+    consumer: Consumer
+    table: KeyedTable
+
+    def record(self, queries: Sequence[StreamingQuery]) -> None:
+        """Add the batches that the table does not have yet."""
+        logged = (
+            self.table.read()
+            .where(F.col("query_id").isin([query.id for query in queries]))
+            .groupBy("query_id")
+            .agg(F.max("batch_id"), F.sum("input_rows"))
+        )
+        reached = {query_id: (batch, rows) for query_id, batch, rows in logged.collect()}
+        entries = [
+            entry
+            for query in queries
+            for entry in self._new_entries(query, *reached.get(query.id, (-1, 0)))
+        ]
+        if entries:
+            rows = self.consumer.spark.createDataFrame(pa.Table.from_pylist(entries))
+            times = {
+                "started_at": from_instant(F.col("started_at").cast("timestamp")),
+                "watermark": reported_watermark(F.col("watermark").cast("timestamp")),
+            }
+            self.table.insert_new(rows.withColumns(times))
+
+    def _new_entries(self, query: StreamingQuery, last_batch: int, consumed: int) -> Iterator[dict]:
+        topic, checkpoint = self.consumer.topic, self.consumer.checkpoint
+        reports = [json.loads(progress.json) for progress in query.recentProgress]
         # Reports without an addBatch step only say that the query is idle.
-        if report["batchId"] > last_batch and "addBatch" in report["durationMs"]:
-            source = report["sources"][0]
-            consumed += source["numInputRows"]
-            backlog = consumer.topic.backlog(consumer.checkpoint, source, consumed)
-            entries.append(_entry(report) | {"backlog_rows": backlog})
-    if entries:
-        log.insert_new(_typed(consumer.spark, entries))
+        batches = [report for report in reports if "addBatch" in report["durationMs"]]
+        fresh = [report for report in batches if report["batchId"] > last_batch]
+        backlogs = topic.backlogs(checkpoint, [report["sources"][0] for report in fresh], consumed)
+        for report, backlog in zip(fresh, backlogs):
+            yield _entry(report) | {"backlog_rows": backlog}
 
 
 def _entry(report: Mapping) -> dict:
     operators = report["stateOperators"]
     return {
         "query_id": report["id"],
+        "query_name": report["name"].rpartition("/")[2],
         "batch_id": report["batchId"],
         "started_at": report["timestamp"],
         "duration_ms": report["durationMs"]["triggerExecution"],
         "input_rows": report["sources"][0]["numInputRows"],
-        "watermark": report["eventTime"]["watermark"],
+        "watermark": report.get("eventTime", {}).get("watermark", "1970-01-01T00:00:00Z"),
         "late_rows_dropped": sum(operator["numRowsDroppedByWatermark"] for operator in operators),
-        "open_windows": sum(operator["numRowsTotal"] for operator in operators),
+        "state_rows": sum(operator["numRowsTotal"] for operator in operators),
     }
-
-
-def _typed(spark: SparkSession, entries: list[dict]) -> DataFrame:
-    clock = F.col("watermark").cast("timestamp")
-    return spark.createDataFrame(pa.Table.from_pylist(entries)).withColumns(
-        {
-            "started_at": from_instant(F.col("started_at").cast("timestamp")),
-            "watermark": F.when(F.unix_millis(clock) > 0, event_time_at(clock)),
-        }
-    )

@@ -1,10 +1,13 @@
-"""The stream jobs run over the recorded topic of a snapshot folder; each returns what it stored."""
+"""The stream jobs, run over the recorded topic of a snapshot folder.
+
+Each runs until the recording is worked off, writes to tables in a fresh workspace, and returns
+what it stored. `millrace.commands` runs the same jobs on a live topic.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,6 @@ from millrace.streaming import (
     ingest,
     jobs,
     limit_alerts,
-    monitoring,
     replay,
     scoring,
     silence_alerts,
@@ -29,10 +31,15 @@ from millrace.streaming import (
 )
 from millrace.streaming.consumer import Consumer, run_to_end
 from millrace.streaming.drill import restart_drill
+from millrace.streaming.monitoring import PROGRESS, ProgressLog
 
 
 def sliding_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: raw readings, quarantine, and 60-second windows that slide every 10 seconds."""
+    """The main job: store raw readings, and 60-second aggregates that slide every 10 seconds.
+
+    Bad messages go to a quarantine table. A window is written once, when a reading at least five
+    seconds past its end has been seen. Returns the aggregate table.
+    """
     _, work, consumer = _trial(spark, data_dir)
     raw, aggregates = work.table("raw", READINGS), work.table("aggregates", AGGREGATES)
     quarantine = work.table("quarantine", QUARANTINE)
@@ -41,7 +48,11 @@ def sliding_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the raw table after inserting every reading of the topic that it lacked."""
+    """Insert every reading of the topic into a copy of the raw table, keeping its primary key.
+
+    Stored rows never change, and of several messages with a new key the first to arrive wins.
+    Returns the whole table.
+    """
     snapshot, work, consumer = _trial(spark, data_dir)
     raw = work.table("raw", READINGS, snapshot.readings)
     run_to_end(ingest.start_raw_ingest(consumer, raw, work.table("quarantine", QUARANTINE)))
@@ -49,7 +60,11 @@ def raw_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_tumbling_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the aggregate table after upserting the topic's minutes of arrival time."""
+    """The second job: upsert aggregates per minute of arrival into a copy of the aggregate table.
+
+    Arrival time does not depend on the machines' clocks, so no reading is ever late. Messages
+    without a value are counted but not averaged. Returns the whole table.
+    """
     snapshot, work, consumer = _trial(spark, data_dir)
     aggregates = work.table("aggregates", AGGREGATES, snapshot.aggregates)
     run_to_end(*jobs.start_tumbling_job(consumer, aggregates, work.table("quarantine", QUARANTINE)))
@@ -57,7 +72,7 @@ def arrival_tumbling_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def event_tumbling_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One aggregate per machine, sensor and closed minute of event time."""
+    """Store one aggregate per machine, sensor and closed minute of event time."""
     _, work, consumer = _trial(spark, data_dir)
     aggregates = work.table("aggregates", AGGREGATES)
     run_to_end(windows.start_event_windows(consumer, TUMBLING_MINUTES, aggregates))
@@ -65,7 +80,10 @@ def event_tumbling_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def both_window_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One aggregate table, filled by the sliding and the arrival-time query at the same time."""
+    """Fill one aggregate table with sliding and arrival-minute rows at the same time.
+
+    Each query has its own progress, and ``window_type`` keeps their rows apart.
+    """
     _, work, consumer = _trial(spark, data_dir)
     aggregates = work.table("aggregates", AGGREGATES)
     run_to_end(
@@ -78,7 +96,11 @@ def both_window_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def wall_clock_tumbling(
     spark: SparkSession, data_dir: str, *, periods: Windows = TUMBLING_MINUTES
 ) -> DataFrame:
-    """Aggregates per minute of the real clock. Waits for the end of the minute it runs in."""
+    """Aggregate readings per minute of the real clock, and write each minute once when it ends.
+
+    No further message is needed to close a minute. The run lasts until the minute in which it read
+    its last message is over.
+    """
     _, work, consumer = _trial(spark, data_dir)
     aggregates = work.table("aggregates", AGGREGATES)
     running = replace(consumer, interval="1 second")
@@ -88,7 +110,11 @@ def wall_clock_tumbling(
 
 
 def ingest_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, what ingestion stored although it crashed after the second of three batches."""
+    """Crash ingestion after the second of three batches, resume it, and total what was stored.
+
+    The crash falls between writing a batch and recording it, so that batch is written twice. The
+    totals per sensor must equal those of a run that never stopped.
+    """
     work, consumer = _batched_trial(spark, data_dir, batches=3)
     raw, aggregates = work.table("raw", READINGS), work.table("aggregates", AGGREGATES)
     quarantine = work.table("quarantine", QUARANTINE)
@@ -98,7 +124,10 @@ def ingest_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_from_latest_offsets(
     spark: SparkSession, data_dir: str, *, joined_at: datetime = AS_OF
 ) -> DataFrame:
-    """Per topic partition, what a new consumer that joins at ``joined_at`` skips and consumes."""
+    """Per topic partition, what a new consumer that joins at ``joined_at`` skips and consumes.
+
+    This shows how much a job without saved progress loses by starting at the latest offsets.
+    """
     snapshot, work, consumer = _trial(spark, data_dir)
     tally = work.table("tally", ingest.CONSUMPTION)
     newcomer = replace(consumer, topic=replace(snapshot.topic, start=joined_at))
@@ -111,7 +140,10 @@ def start_from_latest_offsets(
 
 
 def json_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct readings, with their copies, after recording the topic as text and replaying it."""
+    """Record the topic as JSON-lines files and replay them, a few files at a time, into a table.
+
+    Returns each distinct reading with the number of lines that gave it.
+    """
     work = Workspace(spark)
     recording, target = work.root / "recording", work.path("replayed")
     replay.record_lines(Snapshot(spark, data_dir).topic.read(), str(recording))
@@ -123,16 +155,16 @@ def json_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str, *, batches: int = 4) -> DataFrame:
-    """Input rows, watermark, backlog and late rows of each batch of the sliding window query."""
+    """Monitor the sliding window query: input rows, backlog, watermark and late rows per batch."""
     work, consumer = _batched_trial(spark, data_dir, batches)
-    aggregates, log = work.table("aggregates", AGGREGATES), work.table("log", monitoring.PROGRESS)
+    aggregates, log = work.table("aggregates", AGGREGATES), work.table("log", PROGRESS)
     query = windows.start_event_windows(consumer, SLIDING_MINUTES, aggregates)
-    run_to_end(query, watch=partial(monitoring.record_progress, query, consumer, log))
+    run_to_end(query, watch=ProgressLog(consumer, log).record)
     return log.read().drop("query_id", "started_at", "duration_ms")
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current value of every sensor."""
+    """Keep a table of each sensor's current reading; a late one never replaces a newer one."""
     _, work, consumer = _trial(spark, data_dir)
     latest = work.table("latest", dashboards.LATEST_READINGS)
     run_to_end(dashboards.start_latest_readings(consumer, latest))
@@ -140,7 +172,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_machine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's closed operating sessions."""
+    """Measure running time: store each machine's sessions, which a pause of over 30 s ends."""
     _, work, consumer = _trial(spark, data_dir)
     sessions = work.table("sessions", dashboards.SESSIONS)
     run_to_end(dashboards.start_sessions(consumer, sessions))
@@ -148,7 +180,7 @@ def stream_machine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_location_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute sensor levels by configured location, with resent messages removed."""
+    """Feed a floor dashboard: sensor levels per minute and configured location, without resends."""
     snapshot, work, consumer = _trial(spark, data_dir)
     located = work.table("located", dashboards.LOCATED_READINGS)
     minutes = work.table("minutes", dashboards.LOCATION_MINUTES)
@@ -157,7 +189,11 @@ def stream_location_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raising and clearing of a sensor's out-of-range alert."""
+    """Raise an alert when a sensor leaves its nominal range, and clear it once it is well inside.
+
+    An alert is raised beyond three nominal deviations and cleared within two, so a value that
+    hovers at the limit does not flap. Returns every change of state.
+    """
     snapshot, work, consumer = _trial(spark, data_dir)
     states = work.table("states", limit_alerts.LIMIT_STATES)
     alerts = work.table("alerts", limit_alerts.LIMIT_ALERTS)
@@ -166,7 +202,7 @@ def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time that a machine was not heard for more than 30 seconds."""
+    """Alert when a machine is not heard for over 30 seconds, without waiting for its return."""
     _, work, consumer = _trial(spark, data_dir)
     last_heard = work.table("last_heard", silence_alerts.LAST_HEARD)
     silences = work.table("silences", silence_alerts.SILENCES)
@@ -175,7 +211,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_heat_vibration_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The high temperatures that follow a high vibration within ten seconds."""
+    """Alert when a machine runs too hot within ten seconds after vibrating too strongly."""
     snapshot, work, consumer = _trial(spark, data_dir)
     highs = work.table("highs", heat_alerts.HIGH_READINGS)
     alerts = work.table("alerts", heat_alerts.HEAT_ALERTS)
@@ -186,9 +222,13 @@ def stream_heat_vibration_match(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_baseline_scoring(
     spark: SparkSession, data_dir: str, *, history_end: datetime = RECORDING_START
 ) -> DataFrame:
-    """The live readings that lie far from their sensor's stored history."""
+    """Learn each sensor's normal level from stored history, and flag live readings far from it.
+
+    This catches a sensor that misbehaves while still inside the range of its type.
+    """
     snapshot, work, consumer = _trial(spark, data_dir)
-    baselines = work.table("baselines", BASELINES, history_baselines(snapshot.readings, history_end))
+    learned = history_baselines(snapshot.readings, history_end)
+    baselines = work.table("baselines", BASELINES, learned)
     flagged = work.table("flagged", scoring.FLAGGED_READINGS)
     run_to_end(scoring.start_baseline_scoring(consumer, baselines, flagged))
     return flagged.read()
@@ -201,6 +241,7 @@ def _trial(spark: SparkSession, data_dir: str) -> tuple[Snapshot, Workspace, Con
 
 
 def _batched_trial(spark: SparkSession, data_dir: str, batches: int) -> tuple[Workspace, Consumer]:
+    """An empty workspace, and a consumer that receives the topic in ``batches``."""
     snapshot, work, consumer = _trial(spark, data_dir)
     topic = replay_in_batches(snapshot.messages, work.path("topic"), batches)
     return work, replace(consumer, topic=topic)

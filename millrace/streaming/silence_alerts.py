@@ -43,11 +43,13 @@ def start_silence_alerts(
         silences.upsert(_changed_silences(batch, last_heard.read(), longest_pause))
         last_heard.upsert(batch.groupBy("device_id").agg(F.max("ingest_ts").alias("last_heard")))
 
-    return consumer.start("silence-alerts", consumer.readings().select("device_id", "ingest_ts"), advance)
+    arrivals = consumer.readings().select("device_id", "ingest_ts")
+    return consumer.start("silence-alerts", arrivals, advance)
 
 
 def _changed_silences(batch: DataFrame, known: DataFrame, longest_pause: timedelta) -> DataFrame:
-    # No silence fits inside a slot of the longest pause, so a slot's first and last arrival tell all.
+    """The silences that ``batch`` opens or ends, given when each machine was ``known`` to send."""
+    # No silence fits inside a slot of the longest pause, so a slot's two ends tell everything.
     slots = batch.groupBy("device_id", period_start("ingest_ts", longest_pause).alias("slot")).agg(
         F.min("ingest_ts").alias("first_heard"), F.max("ingest_ts").alias("last_heard")
     )
@@ -58,7 +60,8 @@ def _changed_silences(batch: DataFrame, known: DataFrame, longest_pause: timedel
     now = batch.select(F.max("ingest_ts")).scalar()
     before = known.select(F.max("last_heard")).scalar()
     ended = F.col("heard_again") > deadline
-    began = F.col("heard_again").isNull() & (now > deadline) & (before.isNull() | (before <= deadline))
+    newly_overdue = (now > deadline) & (before.isNull() | (before <= deadline))
+    began = F.col("heard_again").isNull() & newly_overdue
     return (
         contacts.withColumn("heard_again", F.lead("first_heard").over(in_order))
         .where(ended | began)

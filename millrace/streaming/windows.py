@@ -51,10 +51,19 @@ def register_live_view(consumer: Consumer, name: str = LIVE_VIEW) -> DataFrame:
 
     Its ``arrived`` column is the arrival time as a ``timestamp``, with a watermark.
     """
-    readings = consumer.readings(with_valueless=True)
-    stamped = readings.withColumn("arrived", to_instant(F.col("ingest_ts")))
-    stamped.withWatermark("arrived", duration(PARTITION_LAG)).createOrReplaceTempView(name)
-    return consumer.spark.table(name)
+    view = (
+        consumer.readings(with_valueless=True)
+        .withColumn("arrived", to_instant(F.col("ingest_ts")))
+        .withWatermark("arrived", duration(PARTITION_LAG))
+    )
+    view.createOrReplaceTempView(name)
+    return view
+
+
+def start_live_sql(consumer: Consumer, sql: str, *sinks: Sink) -> StreamingQuery:
+    """Run SQL over `LIVE_VIEW`, and hand the new and changed rows of each batch to ``sinks``."""
+    register_live_view(consumer)
+    return consumer.start("live-sql", consumer.spark.sql(sql), *sinks, mode="update")
 
 
 def start_arrival_windows(
@@ -67,8 +76,7 @@ def start_arrival_windows(
     readings = register_live_view(consumer)
     if not with_valueless:
         readings = readings.where(F.col("sensor_val").isNotNull())
-    summaries = _summarize_by(readings, "arrived", TUMBLING_MINUTES)
-    rows = _finish(summaries, TUMBLING_MINUTES)
+    rows = _finish(_summarize_by(readings, "arrived", TUMBLING_MINUTES), TUMBLING_MINUTES)
     return consumer.start("arrival-tumbling", rows, aggregates.upsert, *more_sinks, mode="update")
 
 

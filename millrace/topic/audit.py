@@ -93,7 +93,7 @@ def store_completeness(sent: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def arrival_delays(readings: DataFrame) -> DataFrame:
-    """Per machine, the extremes and approximate percentiles of the delay from measuring to arrival."""
+    """Per machine, the extremes and approximate percentiles of the delay until arrival."""
     delay = micros(F.col("ingest_ts") - F.col("event_time")).alias("delay")
     percentiles = F.percentile_approx("delay", [0.5, 0.99], PERCENTILE_ACCURACY)
     return (

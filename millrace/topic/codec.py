@@ -23,7 +23,8 @@ from millrace.schemas import ARRIVAL_ORDER, READINGS
 MESSAGE_FIELDS = ("device_id", "device_type", "sensor_type", "sensor_val", "location", "time")
 NO_VALUE = "sensor_val is missing"
 
-# Fields that must be JSON strings are read as variants, which keep the JSON type.
+# The fields that must be JSON strings are read as variants, which keep the JSON type.
+_STRING_FIELDS = ("device_type", "sensor_type", "location")
 _SHAPE = (
     "struct<device_id:string, device_type:variant, sensor_type:variant,"
     " sensor_val:string, location:variant, time:string>"
@@ -45,12 +46,13 @@ def decode(messages: DataFrame, *, repair: bool = False) -> DataFrame:
     typed = F.struct(
         parse_time(sent["time"]).alias("event_time"),
         fields.parse_integer(sent["device_id"]).alias("device_id"),
-        _json_string(sent["device_type"]).alias("device_type"),
-        _json_string(sent["sensor_type"]).alias("sensor_type"),
+        _text_if_string("device_type").alias("device_type"),
+        _text_if_string("sensor_type").alias("sensor_type"),
         parse_number(sent["sensor_val"]).alias("sensor_val"),
-        _json_string(sent["location"]).alias("device_location"),
+        _text_if_string("location").alias("device_location"),
     )
-    has_location = sent["location"].isNotNull() & ~F.is_variant_null(sent["location"])
+    texts = {f"_{name}_text": sent[name].try_cast("string") for name in _STRING_FIELDS}
+    has_location = F.col("_location_text").isNotNull()
     reason = (
         F.when(sent.isNull(), "not exactly one standard JSON object")
         .when(reading["device_id"].isNull(), "device_id is not a 64-bit integer")
@@ -63,6 +65,7 @@ def decode(messages: DataFrame, *, repair: bool = False) -> DataFrame:
     )
     return (
         with_json_object(messages, "_sent", F.col("msg_value"), _SHAPE)
+        .withColumns(texts)
         .withColumn("_reading", computed_once(typed))
         .select(*messages.columns, "_reading.*", reason.alias("reason"))
     )
@@ -83,6 +86,7 @@ def rejected(decoded: DataFrame, *, with_valueless: bool = True) -> DataFrame:
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:
+    """Decode messages and keep the readings of the valid ones."""
     return accepted(decode(messages))
 
 
@@ -104,12 +108,12 @@ def encode(readings: DataFrame) -> DataFrame:
     )
 
 
-def _json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string, otherwise null.
+def _text_if_string(name: str) -> Column:
+    """The text of a field that was sent as a JSON string, otherwise null.
 
     Asking a variant for its type is slow, so it is skipped for text that no other JSON value
     could start with.
     """
-    text = value.try_cast("string")
+    value, text = F.col("_sent")[name], F.col(f"_{name}_text")
     ambiguous = F.ascii(text).isin(*map(ord, "-0123456789[{")) | text.isin("true", "false")
     return F.when(~ambiguous | (F.schema_of_variant(value) == "STRING"), text)

@@ -13,8 +13,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MICROSECOND, MILLISECOND, MINUTE, SECOND
-from millrace.functions.times import length_in, micros, period_start
+from millrace.functions.times import (
+    MICROSECOND,
+    MILLISECOND,
+    MINUTE,
+    SECOND,
+    length_in,
+    micros,
+    period_start,
+)
 from millrace.functions.values import clamp
 from millrace.operators.blocks import split_groups
 from millrace.operators.windows import (
@@ -71,7 +78,8 @@ def windows_as_emitted(readings: DataFrame) -> DataFrame:
     final_watermark = readings.select(F.max("event_time") - F.lit(ALLOWED_DISORDER)).scalar()
     closed = F.col("window_start") + F.lit(SLIDING_MINUTES.size) <= final_watermark
     in_time = _window_summaries(readings).where(~F.col("too_late") & closed)
-    return as_aggregate_rows(merge_summaries(in_time, ["window_start", *TYPED_SERIES]), SLIDING_MINUTES)
+    levels = merge_summaries(in_time, ["window_start", *TYPED_SERIES])
+    return as_aggregate_rows(levels, SLIDING_MINUTES)
 
 
 def corrected_windows(readings: DataFrame) -> DataFrame:
@@ -82,15 +90,17 @@ def corrected_windows(readings: DataFrame) -> DataFrame:
         .groupBy("window_start", *TYPED_SERIES)
         .agg(*LEVELS.merge(), added)
         .where(F.col("added_readings") > 0)
+        .select("*", *LEVELS.finish())
     )
-    return as_aggregate_rows(windows.select("*", *LEVELS.finish()), SLIDING_MINUTES, "added_readings")
+    return as_aggregate_rows(windows, SLIDING_MINUTES, "added_readings")
 
 
 def delay_tradeoff(readings: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
-    """For each candidate delay in seconds, what would be late and what minute windows would lose."""
+    """For each candidate delay in seconds, what would be late and what minutes would lose."""
     newest = F.col("watermark")
     minute_end = period_start("event_time", MINUTE) + F.lit(MINUTE)
-    lags = with_watermark(readings.select(*ARRIVAL_ORDER, "device_id", "event_time"), timedelta(0)).select(
+    times = readings.select(*ARRIVAL_ORDER, "device_id", "event_time")
+    lags = with_watermark(times, delay=timedelta(0)).select(
         "device_id",
         (newest - F.col("event_time")).alias("lag"),
         (newest - minute_end).alias("minute_lag"),

@@ -26,7 +26,11 @@ SPECS = [
     ("", None, 1.0, math.inf),
 ]
 MAIN = ["bearing_temp", "vibration_rms", "line_pressure"]
-EXTRA_SENSORS = {0: ["bearing_temp ", "Bearing_Temp"], -3: ["chiller_temp", ""], 11: ["\U0001f321", "～"]}
+EXTRA_SENSORS = {
+    0: ["bearing_temp ", "Bearing_Temp"],
+    -3: ["chiller_temp", ""],
+    11: ["\U0001f321", "～"],
+}
 PLACES = ["Hall A", "Hall A ", 'Bay "7"\\east', "第二工場", "x" * 40_000, "", None]
 ODD_VALUES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0]
 ODD_TIMES = [
@@ -69,15 +73,17 @@ REPAIRABLE_EDITS = [
     ("23:58:00", "23:58:00-18:00"),
 ]
 BAD_EDITS = [
-    *(("12", bad) for bad in ["12.0", "1e1", '"+12"', '" 12"', '"12\\n"', '"١٢"', str(2**63), "012", "true"]),
-    *(("58.5", bad) for bad in ["NaN", '"NaN"', '"Infinity"', "1e999", '"1e999"', '""', '".5"', '"5d"']),
-    *(("58.5", bad) for bad in ['"1,2,3"', '"1,234.5"', "[58.5]", "true"]),
+    *(("12", bad) for bad in ["12.0", "1e1", '"+12"', '" 12"', '"12\\n"', '"١٢"']),
+    *(("12", bad) for bad in [str(2**63), "012", "true"]),
+    *(("58.5", bad) for bad in ["NaN", '"NaN"', '"Infinity"', "1e999", '"1e999"', '""']),
+    *(("58.5", bad) for bad in ['".5"', '"5d"', '"1,2,3"', '"1,234.5"', "[58.5]", "true"]),
     *(('"Lathe"', bad) for bad in ["5", "true", "null", "{}", '["Lathe"]', "-1.5e3"]),
     *(('"Hall A"', bad) for bad in ["5", "{}", '"tab\there"', '"cut\n', '"\\q"']),
-    *(("23:58:00", bad) for bad in ["24:00:00", "23:58:60", "23:58", "23:58:00.", "23:58:00.1234567"]),
-    *(("23:58:00", bad) for bad in ["23:58:00+18:01", "23:58:00+01:60", "23:58:00 ", "23:58:00ZZ"]),
+    *(("23:58:00", bad) for bad in ["24:00:00", "23:58:60", "23:58"]),
+    *(("23:58:00", "23:58:00" + bad) for bad in [".", ".1234567", "+18:01", "+01:60", " ", "ZZ"]),
     *(("2025-06-09", bad) for bad in ["2025-02-30", "0000-01-01", "2025-6-9"]),
-    *(("}", bad) for bad in ["", ",}", "} x", "}}", "}]}", "},{}", "}{}", ', "x": NaN}', ', "x": [1,]}']),
+    *(("}", bad) for bad in ["", ",}", "} x", "}}", "}]}", "},{}", "}{}"]),
+    *(("}", bad) for bad in [', "x": NaN}', ', "x": [1,]}']),
     ('"time"', '"Time"'),
     ('"device_id": 12', '"device_id": 12, "device_id": null'),
     ('"device_id"', "'device_id'"),
@@ -125,7 +131,8 @@ def _readings(draw: random.Random) -> list[tuple]:
     for device in DEVICES:
         outage = draw.randrange(100)
         times = [time for index, time in enumerate(hours) if not 0 <= index - outage < device % 9]
-        times += draw.sample(ODD_TIMES, 3) + [TOPIC_START + timedelta(seconds=2 * n) for n in range(5)]
+        times += draw.sample(ODD_TIMES, 3)
+        times += [TOPIC_START + timedelta(seconds=2 * n) for n in range(5)]
         if device == BUSY:
             times += [datetime(2025, 6, 7, 23, 50) + timedelta(seconds=3 * n) for n in range(400)]
         sensors, place, last = MAIN + EXTRA_SENSORS.get(device, []), "Hall A", {}
@@ -153,17 +160,18 @@ def _messages(draw: random.Random) -> list[tuple]:
                 stamp = draw.choice(ODD_TIMES[:-1]) if draw.random() < 0.01 else time
                 for _ in range(1 + (draw.random() < 0.1)):
                     value = _value(draw, sensor, draw.choice([0, 0, 2.5, 4]))
-                    text = message_text(device, sensor, value, stamp, draw.choice(PLACES[:4] + [None]))
-                    delay = draw.choice([0] * 40 + [1, 5, 20, 70])
-                    sent.append((time.replace(microsecond=0) + timedelta(seconds=delay), device, text))
+                    place = draw.choice([*PLACES[:4], None])
+                    text = message_text(device, sensor, value, stamp, place)
+                    delay = timedelta(seconds=draw.choice([0] * 40 + [1, 5, 20, 70]))
+                    sent.append((time.replace(microsecond=0) + delay, str(device), text))
             pauses = [0.5, 0.7501] if device == BUSY else [2] * 20 + [10, 30, 30.000001, 45]
             time += timedelta(seconds=draw.choice(pauses))
     odd = edited(VALID_EDITS + VALUELESS_EDITS + REPAIRABLE_EDITS + BAD_EDITS) + NOT_OBJECTS
     sent += [(TOPIC_START + timedelta(seconds=draw.randrange(400)), None, text) for text in odd]
     draw.shuffle(sent)
     return [
-        (draw.randrange(3), 2**40 + 2 * index, arrival, None if device is None else str(device), text)
-        for index, (arrival, device, text) in enumerate(sent)
+        (draw.randrange(3), 2**40 + 2 * index, arrival, key, text)
+        for index, (arrival, key, text) in enumerate(sent)
     ]
 
 
@@ -180,8 +188,9 @@ def _lake(draw: random.Random, readings: list[tuple]) -> list[tuple]:
 def _aggregates(draw: random.Random) -> list[tuple]:
     starts = [TOPIC_START + timedelta(seconds=30 * n) for n in range(-6, 4)] + ODD_TIMES[:7]
     levels = [1.0] * 12 + [1.0000005, 2.0, None, math.nan, math.inf]
+    counts = [5] * 6 + [0, -1]
     return [
-        (start, family, device, "Lathe", sensor, *draw.choices(levels, k=3), draw.choice([5] * 6 + [0, -1]))
+        (start, family, device, "Lathe", sensor, *draw.choices(levels, k=3), draw.choice(counts))
         for start in starts
         for family in ["sliding", "tumbling", "Tumbling", ""]
         for device in DEVICES[:4]

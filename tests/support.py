@@ -31,7 +31,9 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
-def reading(time: datetime, device: int = 1, value: float | None = 1.0, sensor: str = "probe") -> tuple:
+def reading(
+    time: datetime, device: int = 1, value: float | None = 1.0, sensor: str = "probe"
+) -> tuple:
     return time, device, "Lathe", sensor, value, "Hall A"
 
 
