@@ -60,7 +60,7 @@ class StoragePath:
             return []
         # One call fetches the whole listing; asking for each path would take three calls apiece.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = getattr(self._jvm, "org.apache.hadoop.util.StringUtils").join("\n", paths)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
