@@ -12,7 +12,7 @@ from millrace.condition.baselines import BASELINES, history_baselines
 from millrace.config import Plant
 from millrace.functions.times import DAY
 from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES
-from millrace.plans import lake, nightly, publish, retention, rollups
+from millrace.plans import compaction, lake, nightly, publish, retention, rollups
 from millrace.schemas import AGGREGATES, FAULTS, LAKE, MACHINES, QUARANTINE, READINGS, SPECS
 from millrace.sources.console import log_preview
 from millrace.streaming import (
@@ -23,6 +23,7 @@ from millrace.streaming import (
     limit_alerts,
     scoring,
     silence_alerts,
+    trace,
     windows,
 )
 from millrace.streaming.consumer import Consumer
@@ -113,6 +114,13 @@ def live_sql(plant: Plant, consumer: Consumer, *, statement: str) -> Queries:
     return [windows.start_live_sql(consumer, statement, log_preview)]
 
 
+def watermark_trace(plant: Plant, consumer: Consumer) -> Queries:
+    """Store and log every reading beside the watermark that it met."""
+    reached = plant.target("reached_watermark", trace.REACHED_WATERMARK)
+    traced = plant.target("traced_readings", trace.TRACED_READINGS)
+    return [trace.start_watermark_trace(consumer, reached, traced)]
+
+
 def nightly_flow(plant: Plant) -> None:
     """Check the raw table and the lake, replace the lake, and fail unless the copy is exact."""
     log_preview(nightly.verified_export(plant.table("raw", READINGS), plant.table("lake", LAKE)))
@@ -125,6 +133,12 @@ def export_lake(plant: Plant) -> None:
     nightly.export(raw.extract(), plant.table("lake", LAKE))
 
 
+def export_changed_dates(plant: Plant) -> None:
+    """Make the lake equal to the raw table by rewriting only the dates that differ."""
+    raw, table = plant.table("raw", READINGS), plant.table("lake", LAKE)
+    log_preview(nightly.export_changed_dates(raw, table).where("action != 'unchanged'"))
+
+
 def topic_to_lake(plant: Plant, *, now: datetime, days: int = retention.RETENTION_DAYS) -> None:
     """Ingest the waiting messages, apply retention, then export and verify the lake."""
     raw, rejects = plant.target("raw", READINGS), plant.target("quarantine", QUARANTINE)
@@ -160,7 +174,7 @@ def compact_tables(plant: Plant) -> None:
     layouts = {"raw": READINGS, "aggregates": AGGREGATES, "quarantine": QUARANTINE}
     for name, layout in layouts.items():
         if plant.is_folder(name):
-            plant.folder(name, layout).compact()
+            log_preview(compaction.audited_compaction(plant.folder(name, layout)))
 
 
 def publish_history(plant: Plant, *, now: datetime, days: int = publish.HISTORY_DAYS) -> None:
@@ -224,10 +238,12 @@ STREAM_JOBS = (
     live_dashboards,
     live_alerts,
     live_sql,
+    watermark_trace,
 )
 BATCH_JOBS = (
     nightly_flow,
     export_lake,
+    export_changed_dates,
     topic_to_lake,
     merge_lake,
     repair_lake,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import moment
 from millrace.functions.values import sample_sd
-from millrace.operators.blocks import split_groups
+from millrace.operators.blocks import rows_per_task
 from millrace.operators.joins import join_lookup
 from millrace.operators.series import finite_readings
 from millrace.operators.shipping import ship_with_tasks
@@ -68,20 +68,24 @@ def history_baselines(readings: DataFrame, end: datetime, min_values: int = 30)
 def clipped_baselines(readings: DataFrame) -> DataFrame:
     """Each series' mean and spread after discarding outliers until none is left.
 
-    A series that fits into a block is clipped in one task, which takes a single shuffle. Larger
-    ones are never gathered: each clip of them is one distributed aggregation.
+    The series are counted first. One of at most a million values is clipped in a single task.
+    Larger ones are never gathered: each clip of them is one distributed aggregation.
     """
-    blocks = split_groups(finite_readings(readings), SERIES, ["event_time"], like=readings)
+    values = finite_readings(readings).select(*SERIES, "sensor_val")
+    limit = rows_per_task(readings.sparkSession, readings.count())
+    large = materialize(values.groupBy(*SERIES).count().where(F.col("count") > limit).drop("count"))
     clip = F.pandas_udf(_clip_lists, _CLIPPED.ddl)
     clipped = (
-        blocks.whole_rows.groupBy(*SERIES)
+        join_lookup(values, large, SERIES, "left_anti")
+        .groupBy(*SERIES)
         .agg(F.collect_list("sensor_val").alias("values"))
         .select(*SERIES, clip("values").alias("clipped"))
         .select(*SERIES, "clipped.*")
     )
-    if blocks.any_split:
-        return clipped.unionByName(_clip_by_aggregation(blocks.split_rows))
-    return clipped
+    if large.isEmpty():
+        return clipped
+    large_values = join_lookup(values, large, SERIES, "left_semi")
+    return clipped.unionByName(_clip_by_aggregation(large_values))
 
 
 def _clip_lists(lists: pd.Series) -> pd.DataFrame:

@@ -1,4 +1,4 @@
-"""What the sensors showed around reported breakdowns."""
+"""Reported breakdowns: how often they happen, and what the sensors showed before them."""
 
 from __future__ import annotations
 
@@ -7,14 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.condition.alarms import alarm_readings
 from millrace.functions.times import HOUR, period_start
 from millrace.operators.joins import join_lookup
 from millrace.operators.series import finite_readings
 from millrace.operators.trailing import trailing_aggregates
 from millrace.schemas import SERIES
 
+LEAD_UP = 6 * HOUR
 
-def lead_up(faults: DataFrame, readings: DataFrame, span: timedelta = 6 * HOUR) -> DataFrame:
+
+def lead_up(faults: DataFrame, readings: DataFrame, span: timedelta = LEAD_UP) -> DataFrame:
     """Each sensor's values in the ``span`` before each fault; a fault without any keeps one row."""
     values, value = finite_readings(readings), F.col("sensor_val")
     # A fault only asks for the sensors that reported in its own period of `span` or the one before.
@@ -49,3 +52,55 @@ def lead_up(faults: DataFrame, readings: DataFrame, span: timedelta = 6 * HOUR)
         "max_val",
         F.col("last.sensor_val").alias("last_val"),
     )
+
+
+def reliability(faults: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each machine's operating hours, breakdowns, and mean operating hours between breakdowns.
+
+    A machine operates in every clock hour from which it has a reading.
+    """
+    operating = _machine_hours(readings, "event_time").groupBy("device_id")
+    broken = _machine_hours(faults, "fault_time").groupBy("device_id")
+    return (
+        operating.agg(F.count("*").alias("operating_hours"))
+        .join(broken.agg(F.count("*").alias("breakdowns")), "device_id", "full")
+        .fillna(0, ["operating_hours", "breakdowns"])
+        .withColumn("hours_between_breakdowns", F.try_divide("operating_hours", "breakdowns"))
+    )
+
+
+def warning_quality(
+    faults: DataFrame, readings: DataFrame, specs: DataFrame, span: timedelta = LEAD_UP
+) -> DataFrame:
+    """Per sensor type, how well readings out of range announce breakdowns.
+
+    A machine's hour with an alarm is confirmed by a breakdown in the ``span`` after it, and that
+    breakdown then counts as announced. Both sides are reduced to hours before they meet, so an
+    alarm has one partner for each hour of the span at most.
+    """
+    breakdowns = _machine_hours(faults, "fault_time")
+    hour = F.col("hour_start")
+    hours_before = F.array(*(hour - F.lit(lag * HOUR) for lag in range(1, span // HOUR + 1)))
+    lead_ups = breakdowns.select(
+        "device_id", hour.alias("breakdown"), F.explode(hours_before).alias("hour_start")
+    )
+    alarms = _machine_hours(alarm_readings(readings, specs), "event_time", "sensor_type")
+    confirmed_hour = F.when(F.col("breakdown").isNotNull(), hour)
+    all_breakdowns = breakdowns.select(F.count("*")).scalar()
+    return (
+        alarms.join(lead_ups, ["device_id", "hour_start"], "left")
+        .groupBy("sensor_type")
+        .agg(
+            F.count_distinct("device_id", hour).alias("alarm_hours"),
+            F.count_distinct("device_id", confirmed_hour).alias("confirmed_hours"),
+            F.count_distinct("device_id", "breakdown").alias("announced_breakdowns"),
+        )
+        .withColumn("confirmed_share", F.col("confirmed_hours") / F.col("alarm_hours"))
+        .withColumn("announced_share", F.try_divide("announced_breakdowns", all_breakdowns))
+    )
+
+
+def _machine_hours(rows: DataFrame, time: str, *more_keys: str) -> DataFrame:
+    """The clock hours with a row, per machine. Reports within one hour are thus one breakdown."""
+    hour = period_start(time, HOUR).alias("hour_start")
+    return rows.select("device_id", hour, *more_keys).distinct()

@@ -6,7 +6,8 @@ None of these expressions depends on the session's time zone. ``date_trunc`` and
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,18 @@ def in_range(time: str, start: datetime, end: datetime) -> Column:
     return (F.col(time) >= moment(start)) & (F.col(time) < moment(end))
 
 
+def on_dates(time: str, days: Collection[date | None]) -> Column:
+    """Whether ``time`` lies on one of ``days``, among which None stands for a null time."""
+    chosen = F.col(time).isNull() if None in days else F.lit(False)
+    midnights = sorted(datetime(day.year, day.month, day.day) for day in days if day)
+    if not midnights:
+        return chosen
+    # Unlike the list, the enclosing range reaches the scan and lets it skip files.
+    span = F.col(time).between(moment(midnights[0]), moment(midnights[-1] + (DAY - MICROSECOND)))
+    listed = F.unix_date(date_of(time)).isin([(midnight - EPOCH).days for midnight in midnights])
+    return chosen | (span & listed)
+
+
 def micros(interval: Column) -> Column:
     """The exact length of a day-time interval in microseconds."""
     whole_seconds = interval.cast("bigint")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
@@ -164,6 +164,13 @@ def split_groups(
     return _label(rows, keys, order, *_place_cuts(rows if like is None else like, keys, order))
 
 
+def rows_per_task(spark: SparkSession, total: int) -> int:
+    """The size above which one group among ``total`` rows should not be left to a single task."""
+    half_a_core = total // (2 * spark.sparkContext.defaultParallelism)
+    default = min(max(half_a_core, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(default)))
+
+
 def _label(
     rows: DataFrame,
     keys: Sequence[str],
@@ -189,13 +196,6 @@ def _label(
     return Blocks(rows, keys, order, cuts, most_cuts)
 
 
-def _block_rows(rows: DataFrame, total: int) -> int:
-    spark = rows.sparkSession
-    half_a_core = total // (2 * spark.sparkContext.defaultParallelism)
-    default = min(max(half_a_core, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    return max(int(spark.conf.get(BLOCK_ROWS_SETTING, str(default))), math.ceil(total / MAX_CUTS))
-
-
 def _place_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame | None, int]:
@@ -204,7 +204,7 @@ def _place_cuts(
     The probe has about `PROBES_PER_BLOCK` * `MAX_CUTS` rows at most.
     """
     total = rows.count()
-    block_rows = _block_rows(rows, total)
+    block_rows = max(rows_per_task(rows.sparkSession, total), math.ceil(total / MAX_CUTS))
     if total <= block_rows:
         return None, 0
     per_block = min(PROBES_PER_BLOCK, block_rows)

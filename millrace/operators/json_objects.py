@@ -42,14 +42,23 @@ def with_json_object(rows: DataFrame, name: str, text: Column, shape: str) -> Da
     return parsed.withColumn(name, F.when(intact, F.get(wrapper["items"], 0)))
 
 
+def if_json_string(value: Column, field: str, text: Column) -> Column:
+    """``value``, which was read from ``field`` of the object ``text``, if it is a string there.
+
+    Only the rare value that could also be a number, boolean, array or object needs a second look.
+    """
+    initials = map(ord, '"-0123456789[{')
+    is_ambiguous = F.ascii(value).isin(*initials) | value.isin("true", "false")
+    marked = F.from_json(_mark_strings(text), f"s{field} string")[f"s{field}"]
+    return F.when(value.isNull() | ~is_ambiguous | marked.startswith("s"), value)
+
+
 def explode_json_fields(rows: DataFrame, text: Column) -> DataFrame:
     """One row per top-level field of each JSON object, with ``field_name`` and ``json_type``.
 
-    The last of a repeated name counts. Spark reads the string "5" and the number 5 as the same
-    text, so every string is given a marker character before parsing.
+    The last of a repeated name counts.
     """
-    marked = F.regexp_replace(text, STRING_LITERAL, '"s$1')
-    objects = with_json_object(rows, "fields", marked, "map<string,string>")
+    objects = with_json_object(rows, "fields", _mark_strings(text), "map<string,string>")
     names, entries = F.map_keys("fields"), F.map_entries("fields")
     last_entries = F.transform(
         F.array_distinct(names),
@@ -67,3 +76,8 @@ def explode_json_fields(rows: DataFrame, text: Column) -> DataFrame:
         F.substr("field.key", F.lit(2)).alias("field_name"),
         json_type.otherwise("number").alias("json_type"),
     )
+
+
+def _mark_strings(text: Column) -> Column:
+    """Put an "s" at the start of every string, since Spark reads "5" and 5 as the same text."""
+    return F.regexp_replace(text, STRING_LITERAL, '"s$1')

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from millrace.operators.components import connected_components
 from millrace.operators.joins import join_lookup
 from millrace.operators.shipping import ship_with_tasks
+from millrace.operators.sizes import shuffle_tasks
 from millrace.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -108,10 +109,13 @@ def _compare_cohorts(cohorts: DataFrame, min_shared: int, tile_size: int) -> Dat
         left, right = (rows.filter(pc.equal(rows["tile"], tile)) for tile in key[1:])
         return _compare_tiles(left, right, key[1] == key[2], min_shared)
 
+    comparison = ["item_id", "low_tile", "high_tile"]
     return (
         tiled.withColumn("low_tile", F.least("tile", "other_tile"))
         .withColumn("high_tile", F.greatest("tile", "other_tile"))
-        .groupBy("item_id", "low_tile", "high_tile")
+        # These rows are few but costly, so Spark must not merge their tasks by size.
+        .repartition(shuffle_tasks(cohorts.sparkSession), *comparison)
+        .groupBy(*comparison)
         .applyInArrow(compare, "cohort bigint, links bigint, leader bigint")
     )
 

@@ -12,7 +12,12 @@ from millrace.operators.blocks import BLOCK, Blocks
 
 
 def collapse_runs(
-    blocks: Blocks, state: str, *, max_gap: timedelta | None = None, maxima: Sequence[str] = ()
+    blocks: Blocks,
+    state: str,
+    *,
+    max_gap: timedelta | None = None,
+    min_rows: int = 1,
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
     """One row per maximal run of consecutive rows with the same non-null ``state``.
 
@@ -22,6 +27,7 @@ def collapse_runs(
     Args:
         blocks: Rows ordered by one time column that is unique within a group.
         max_gap: A longer pause between two rows ends a run.
+        min_rows: Shorter runs are left out.
         maxima: Columns whose greatest value in the run is returned under the same name.
 
     Returns:
@@ -40,15 +46,17 @@ def collapse_runs(
     numbered = _number_runs(rows, block).where(F.col(state).isNotNull() | at_edge)
     runs = _merge(numbered, [*blocks.keys, BLOCK, state], [*maxima, "_opens", "_closes"])
 
+    long_enough = F.col("row_count") >= min_rows
     if blocks.any_split:
         # A piece inside a block is a whole run already and gets a window partition of its own.
-        pieces = runs.withColumn("_inner", F.when(~at_edge, F.col("started_at")))
+        inner = F.when(~at_edge, F.col("started_at"))
+        pieces = runs.where(long_enough | at_edge).withColumn("_inner", inner)
         edges = Window.partitionBy(*blocks.keys, "_inner").orderBy("started_at")
         touching = F.col("_opens") & F.lag("_closes").over(edges)
         pieces = pieces.withColumn("_continues", touching & _continues(edges, state, max_gap))
         runs = _merge(_number_runs(pieces, edges), [*blocks.keys, "_inner", state], maxima)
 
-    runs = runs.where(F.col(state).isNotNull())
+    runs = runs.where(F.col(state).isNotNull() & long_enough)
     return runs.select(*blocks.keys, state, "started_at", "ended_at", "row_count", *maxima)
 
 

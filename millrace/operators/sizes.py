@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 MIB = 1024 * 1024
 BROADCAST_BYTES_SETTING = "spark.millrace.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * MIB
-# Spark does not cut files into pieces smaller than this, however many cores are idle.
-SMALLEST_SPLIT_BYTES = 4 * MIB
+DEFAULT_BROADCAST_BYTES = 8 * MIB
+# A Parquet row group is read by one task, however many cores are idle. Few are smaller than this.
+ROW_GROUP_BYTES = 4 * MIB
 WORTH_A_TASK_BYTES = MIB // 8
 
 
@@ -20,13 +20,19 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size is within the limit that `BROADCAST_BYTES_SETTING` sets."""
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return estimated_bytes(rows) <= int(limit)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_idle_cores(rows: DataFrame, file_bytes: int, keys: Sequence[str]) -> DataFrame:
     """Spread a small scan by ``keys`` before costly per-row work; a large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, file_bytes // WORTH_A_TASK_BYTES)
-    scan_tasks = file_bytes // SMALLEST_SPLIT_BYTES + 1
+    scan_tasks = file_bytes // ROW_GROUP_BYTES + 1
     return rows.repartition(tasks, *keys) if tasks >= 2 * scan_tasks else rows

@@ -1,7 +1,7 @@
 """Tumbling and sliding window aggregates in batch, built from mergeable summaries.
 
 Rows are first reduced to one summary per pane, the largest period that no window boundary cuts.
-Overlapping windows then repeat the summaries instead of the rows.
+Overlapping windows then repeat the summaries instead of the rows, and only after the last shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from millrace.functions.times import MICROSECOND, MINUTE, SECOND, duration, period_start
 from millrace.schemas import AGGREGATES, TYPED_SERIES
 
+# One task builds all windows of a key that start within a stretch of this many window lengths.
+STRETCH_WINDOWS = 60
+_STRETCH = "_stretch"
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -108,16 +112,40 @@ def summarize_panes(
     return rows.groupBy(start, *keys).agg(*aggregate.summarize())
 
 
-def spread_panes(panes: DataFrame, windows: Windows) -> DataFrame:
-    """Repeat each summary for every ``window_start`` whose window covers the pane."""
-    return panes.withColumn("window_start", windows.containing("pane_start")["start"])
-
+def spread_panes(
+    panes: DataFrame, windows: Windows, keys: Sequence[str] = TYPED_SERIES
+) -> DataFrame:
+    """Repeat each summary for every ``window_start`` whose window covers the pane.
 
-def merge_summaries(
-    summaries: DataFrame, keys: Sequence[str], aggregate: Aggregate = LEVELS
+    The panes of a key are first gathered by stretch of time, so that `merge_windows` finds all
+    copies for a window in one task. A stretch has a fixed number of panes, however busy the key.
+    """
+    pane, start, stretch = F.col("pane_start"), F.col("window_start"), F.col(_STRETCH)
+    length, size = STRETCH_WINDOWS * windows.size, F.lit(windows.size)
+    both_stretches = F.array(stretch - F.lit(length), stretch)
+    stretches = F.when(pane < stretch + size, both_stretches).otherwise(F.array(stretch))
+    lags = [step * windows.slide for step in range(math.ceil(windows.size / windows.slide))]
+    return (
+        panes.withColumn(_STRETCH, period_start(pane, length))
+        .withColumn(_STRETCH, F.explode(stretches))
+        .repartition(*keys, _STRETCH)
+        .withColumn("window_start", period_start(pane, windows.slide))
+        .withColumn("_lag", F.explode(F.lit(lags)))
+        .withColumn("window_start", start - F.col("_lag"))
+        .where((pane < start + size) & (start >= stretch) & (start < stretch + F.lit(length)))
+    )
+
+
+def merge_windows(
+    spread: DataFrame,
+    aggregate: Aggregate = LEVELS,
+    keys: Sequence[str] = TYPED_SERIES,
+    **extra: Column,
 ) -> DataFrame:
-    """Merge the summaries of each key into the aggregate's results."""
-    return summaries.groupBy(*keys).agg(*aggregate.merge()).select(*keys, *aggregate.finish())
+    """Merge the rows of `spread_panes` into each window's results and ``extra`` aggregates."""
+    named = [value.alias(name) for name, value in extra.items()]
+    merged = spread.groupBy("window_start", *keys, _STRETCH).agg(*aggregate.merge(), *named)
+    return merged.select("window_start", *keys, *aggregate.finish(), *extra)
 
 
 def window_aggregate(
@@ -130,7 +158,7 @@ def window_aggregate(
     panes = summarize_panes(rows, windows.pane, aggregate, keys)
     if windows.pane == windows.size:
         return panes.select(F.col("pane_start").alias("window_start"), *keys, *aggregate.finish())
-    return merge_summaries(spread_panes(panes, windows), ["window_start", *keys], aggregate)
+    return merge_windows(spread_panes(panes, windows, keys), aggregate, keys)
 
 
 def as_aggregate_rows(levels: DataFrame, windows: Windows, *extra: str) -> DataFrame:

@@ -7,9 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.times import on_dates
 from millrace.functions.values import any_null
 from millrace.operators.joins import join_lookup
-from millrace.plans.reconcile import compare_keys
+from millrace.plans.reconcile import compare_checksums, compare_keys, dates_where
 from millrace.schemas import LAKE, READING_KEY, READINGS
 from millrace.scratch import materialize
 from millrace.sources.parquet import ParquetTable
@@ -25,14 +26,18 @@ LAKE_QUARANTINE = replace(
 def merge_into_lake(source: DataFrame, lake: KeyedTable) -> DataFrame:
     """Make the lake agree with ``source`` on the source's keys, and keep all its other rows.
 
-    Only rows that differ are written, so files and dates without a difference stay untouched.
+    Keys are compared only on the dates whose checksums differ, and only rows that differ are
+    written. Files and dates without a difference stay untouched.
 
     Returns:
         The merged lake, with the ``merge_action`` that applied to each row.
     """
+    checksums, in_source = compare_checksums(source, lake.read()), F.col("source_rows") > 0
+    stale = on_dates("event_time", dates_where(checksums, in_source & ~F.col("agree")))
+    only_in_lake = on_dates("event_time", dates_where(checksums, ~in_source))
     status, action = F.col("status"), F.col("merge_action")
     actions = materialize(
-        compare_keys(source, lake.read())
+        compare_keys(source.where(stale), lake.read().where(stale))
         .where(~status.isin("same", "null_key"))
         .select(
             *READING_KEY,
@@ -42,8 +47,9 @@ def merge_into_lake(source: DataFrame, lake: KeyedTable) -> DataFrame:
             .alias("merge_action"),
         )
     )
-    lake.upsert(source.join(actions.where(action != "kept"), list(READING_KEY), "left_semi"))
-    untouched = F.when(any_null(READING_KEY), "kept").otherwise("unchanged")
+    changed_keys = actions.where(action != "kept")
+    lake.upsert(source.where(stale).join(changed_keys, list(READING_KEY), "left_semi"))
+    untouched = F.when(any_null(READING_KEY) | only_in_lake, "kept").otherwise("unchanged")
     merged = join_lookup(lake.read(), actions, READING_KEY, "left")
     return merged.select(*READINGS.columns, F.coalesce(action, untouched).alias("merge_action"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import date_of
-from millrace.plans.reconcile import mismatches_by_date
+from millrace.plans.reconcile import compare_checksums, dates_where, mismatches_by_date
 from millrace.plans.retention import RETENTION_DAYS, drop_expired_dates
 from millrace.retry import Retry
 from millrace.scratch import materialize
@@ -36,8 +36,8 @@ def export(readings: DataFrame, lake: ReplaceableTable) -> None:
 
 
 def verify(readings: DataFrame, lake: Table) -> DataFrame:
-    """Compare the lake with ``readings`` row by row; return the counts per date or raise."""
-    report = materialize(mismatches_by_date(readings, lake.read()))
+    """Compare the lake's contents with ``readings``; return the counts per date or raise."""
+    report = mismatches_by_date(readings, lake.read())
     failed = report.where(~F.col("verified")).agg(F.count("*"), F.sum("mismatched_rows"))
     dates, rows = failed.first()
     if dates:
@@ -76,6 +76,35 @@ def verified_export(
     )
 
 
+def export_changed_dates(source: Table, lake: ReplaceableTable) -> DataFrame:
+    """Leave the lake as a full export would, but rewrite only the dates that differ.
+
+    Returns:
+        Per date of the source or the old lake: the rows before and after, and the ``action``, which
+        is 'unchanged', 'added', 'dropped' or 'replaced'.
+    """
+    source.check_reachable()
+    lake.create()
+    readings = source.extract()
+    checksums = compare_checksums(readings, lake.read())
+    changed = dates_where(checksums, ~F.col("agree"))
+    lake.replace_dates(changed, readings)
+    log.info("rewrote %d dates of the lake at %s", len(changed), lake)
+    verify(readings, lake)
+    action = (
+        F.when(F.col("agree"), "unchanged")
+        .when(F.col("lake_rows") == 0, "added")
+        .when(F.col("source_rows") == 0, "dropped")
+        .otherwise("replaced")
+    )
+    return checksums.select(
+        "reading_date",
+        F.col("lake_rows").alias("rows_before"),
+        F.col("source_rows").alias("rows_after"),
+        action.alias("action"),
+    )
+
+
 def topic_to_lake(
     consumer: Consumer,
     raw: KeyedTable,

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from millrace.functions.times import date_of
 from millrace.functions.values import finite_or_null
 from millrace.plans import lake, nightly, reconcile, retention, rollups
-from millrace.plans.compaction import audited_compaction
 from millrace.plans.publish import publish_history
 from millrace.schemas import AGGREGATES, LAKE, QUARANTINE, READING_KEY, READINGS
 from millrace.sources.database import Database, DatabaseTable, embedded_database
 from millrace.sources.snapshot import AS_OF, HISTORY_START, NIGHTLY_RUN, Snapshot, Workspace
-from millrace.sources.topics import FolderTopic, replay_in_batches
+from millrace.sources.topics import FolderTopic
 from millrace.streaming.consumer import Consumer, run_to_end
 from millrace.streaming.ingest import start_raw_ingest
 from millrace.topic import codec
@@ -33,7 +32,7 @@ def nightly_lake_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_verified_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly flow: check both ends, replace last night's lake, and verify every row.
+    """The nightly flow: check both ends, replace last night's lake, and verify its contents.
 
     A failed export is retried, and a failed verification raises an error. Returns, per date, the
     rows of the old lake, the source and the new lake.
@@ -43,6 +42,16 @@ def nightly_verified_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.verified_export(snapshot.source("machine_sensors"), table)
 
 
+def changed_dates_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a copy of the lake equal to the raw table by rewriting only the dates that differ.
+
+    On an ordinary night that is a few dates out of ninety. Returns what happened to each date.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    table = Workspace(spark).table("lake", LAKE, snapshot.lake)
+    return nightly.export_changed_dates(snapshot.source("machine_sensors"), table)
+
+
 def topic_to_lake_job(
     spark: SparkSession, data_dir: str, *, now: datetime = NIGHTLY_RUN
 ) -> DataFrame:
@@ -114,19 +123,6 @@ def downsample_before_expiry(
     return archive.read()
 
 
-def raw_table_compaction(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
-    """Ingest the topic in batches, then merge the small files that this leaves in the raw table.
-
-    Every batch adds a file to each date it touches, which slows all later reads. Returns the files
-    and rows of each date, before and after.
-    """
-    work = Workspace(spark)
-    topic = replay_in_batches(Snapshot(spark, data_dir).messages, work.path("topic"), batches)
-    raw, quarantine = work.table("raw", READINGS), work.table("quarantine", QUARANTINE)
-    run_to_end(start_raw_ingest(Consumer(topic, work.path("checkpoint")), raw, quarantine))
-    return audited_compaction(raw)
-
-
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the raw readings into a new database table, and extract it in parallel time ranges.
 

@@ -2,24 +2,57 @@
 
 Both sides are stacked and grouped instead of joined. Copies of a lake row, however many, then
 collapse before the shuffle, and nulls and NaN compare as equal without special cases.
+
+Comparing rows shuffles both tables. The nightly jobs expect most dates to be equal, so they first
+compare checksums, which takes one scan, and look at the rows of the other dates only.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import date_of
+from millrace.functions.times import date_of, on_dates
 from millrace.functions.values import any_null
 from millrace.schemas import READING_KEY, READINGS
+from millrace.scratch import materialize
+
+
+def compare_checksums(source: DataFrame, lake: DataFrame) -> DataFrame:
+    """Per date, the rows on both sides and whether they ``agree``.
+
+    The source adds and the lake subtracts a 64-bit hash of each row, so the order of the rows does
+    not matter. A difference goes unnoticed with a chance of about one in 2 ** 64.
+    """
+    # A hash skips nulls, so it is told where they are.
+    row = F.xxhash64(*READINGS.columns, *(F.isnull(name) for name in READINGS.columns))
+    in_source = F.col("in_source")
+    sign = F.when(in_source, 1).otherwise(-1)
+    # The halves are added up apart, which leaves room in a bigint. An overflow never agrees.
+    halves = (F.shiftright(F.shiftleft(row, bits), 32) for bits in (0, 32))
+    high, low = (F.try_sum(sign * half).eqNullSafe(0) for half in halves)
+    return materialize(
+        _stacked(source, lake)
+        .groupBy(date_of("event_time").alias("reading_date"))
+        .agg(
+            F.count_if(in_source).alias("source_rows"),
+            F.count_if(~in_source).alias("lake_rows"),
+            (high & low & (F.sum(sign) == 0)).alias("agree"),
+        )
+    )
+
+
+def dates_where(checksums: DataFrame, condition: Column) -> list[date | None]:
+    """The dates of `compare_checksums` that meet ``condition``."""
+    return [day for (day,) in checksums.where(condition).select("reading_date").collect()]
 
 
 def compare_rows(source: DataFrame, lake: DataFrame) -> DataFrame:
     """Each distinct reading with its number of ``source_copies`` and ``lake_copies``."""
-    stacked = source.select(*READINGS.columns, F.lit(True).alias("in_source")).union(
-        lake.select(*READINGS.columns, F.lit(False))
-    )
-    return stacked.groupBy(*READINGS.columns).agg(
+    readings = _stacked(source, lake).groupBy(*READINGS.columns)
+    return readings.agg(
         F.count_if(F.col("in_source")).alias("source_copies"),
         F.count_if(~F.col("in_source")).alias("lake_copies"),
     )
@@ -79,12 +112,22 @@ def defects_by_date(source: DataFrame, lake: DataFrame) -> DataFrame:
 
 def mismatches_by_date(source: DataFrame, lake: DataFrame) -> DataFrame:
     """Per date, the rows on both sides and how many of them lack an equal row on the other."""
-    unmatched = F.sum(F.abs(F.col("source_copies") - F.col("lake_copies")))
-    return (
-        compare_rows(source, lake)
-        .groupBy(date_of("event_time").alias("reading_date"))
-        .agg(*_row_totals(), unmatched.alias("mismatched_rows"), (unmatched == 0).alias("verified"))
-    )
+    checksums = compare_checksums(source, lake)
+    report = checksums.where("agree").drop("agree").withColumn("mismatched_rows", F.expr("0L"))
+    if doubtful := dates_where(checksums, ~F.col("agree")):
+        chosen = on_dates("event_time", doubtful)
+        unmatched = F.sum(F.abs(F.col("source_copies") - F.col("lake_copies")))
+        report = report.unionByName(
+            compare_rows(source.where(chosen), lake.where(chosen))
+            .groupBy(date_of("event_time").alias("reading_date"))
+            .agg(*_row_totals(), unmatched.alias("mismatched_rows"))
+        )
+    return report.withColumn("verified", F.col("mismatched_rows") == 0)
+
+
+def _stacked(source: DataFrame, lake: DataFrame) -> DataFrame:
+    marked = source.select(*READINGS.columns, F.lit(True).alias("in_source"))
+    return marked.union(lake.select(*READINGS.columns, F.lit(False)))
 
 
 def _row_totals() -> list[Column]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from millrace.operators.windows import (
 from millrace.schemas import TYPED_SERIES, Layout
 from millrace.sources.tables import KeyedTable
 
-# From fine to coarse; each length is a multiple of the one before.
+# Each length is a multiple of the stored panes' length.
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 PANES = Layout(
@@ -47,14 +46,16 @@ def store_panes(readings: DataFrame, panes: KeyedTable) -> None:
 
 
 def roll_up(panes: DataFrame, grains: Mapping[str, timedelta] = GRAINS) -> DataFrame:
-    """Aggregates at every grain. Each is merged from the sums of the next finer one."""
-    summaries, levels = panes.withColumnRenamed("pane_start", "period_start"), []
+    """Aggregates at every grain, merged from the panes' sums in one scan and one shuffle."""
     for grain, length in grains.items():
-        start = period_start("period_start", length).alias("period_start")
-        summaries = summaries.groupBy(start, *TYPED_SERIES).agg(*LEVELS.merge())
-        labels = [F.lit(grain).alias("grain"), "period_start", *TYPED_SERIES]
-        levels.append(summaries.select(*labels, *LEVELS.finish()))
-    return reduce(lambda finer, coarser: finer.unionByName(coarser), levels)
+        panes = panes.withColumn(grain, period_start("pane_start", length))
+    keys = ["grain", "period_start", *TYPED_SERIES]
+    return (
+        panes.unpivot([*TYPED_SERIES, *LEVELS.partials], list(grains), "grain", "period_start")
+        .groupBy(*keys)
+        .agg(*LEVELS.merge())
+        .select(*keys, *LEVELS.finish())
+    )
 
 
 def backfill_sliding(

@@ -1,4 +1,7 @@
-"""Ready-made reports over the tables of a snapshot folder."""
+"""Ready-made reports over the tables of a snapshot folder.
+
+Statistics cover the finite values only: null, NaN and infinity stand for a failed measurement.
+"""
 
 from __future__ import annotations
 
@@ -28,7 +31,7 @@ def latest_ten_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily statistics for every sensor of every machine."""
+    """The daily report: each sensor's counts, mean, extremes, median, spread, first and last."""
     return summaries.daily_statistics(Snapshot(spark, data_dir).readings)
 
 
@@ -59,15 +62,23 @@ def custom_window_aggregate(
 
 
 def stored_aggregates_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored per-minute aggregates rolled up to hours."""
+    """Hourly aggregates from the stored minutes, weighted by their counts; needs no readings."""
     return stored_windows.hourly_from_minutes(Snapshot(spark, data_dir).aggregates)
 
 
 def window_family_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the sliding and the tumbling rows of the aggregate table disagree about a minute."""
+    """Audit the aggregate table by comparing its sliding and its tumbling row for each minute.
+
+    This exposes windows that one job missed, and extremes that started from zero.
+    """
     return stored_windows.family_agreement(Snapshot(spark, data_dir).aggregates)
 
 
+def stored_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the aggregate table lacks windows in the middle of a run, to know what to backfill."""
+    return stored_windows.window_gaps(Snapshot(spark, data_dir).aggregates)
+
+
 def machine_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature, vibration and pressure side by side per instant, carried over short dropouts."""
     return shaping.wide_rows(Snapshot(spark, data_dir).readings)
@@ -99,7 +110,7 @@ def sensor_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's locations with their periods of validity."""
+    """Where each machine stood from when to when, going by the location in its readings."""
     return fleet.location_periods(Snapshot(spark, data_dir).readings)
 
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import HOUR, period_start
+from millrace.functions.times import HOUR, MINUTE, micros, period_start
 from millrace.functions.values import finite_or_null, is_finite, nearly_equal
-from millrace.schemas import TYPED_SERIES
+from millrace.operators.blocks import split_groups
+from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES
+from millrace.schemas import AGGREGATES, TYPED_SERIES
 
 AGREEMENT_TOLERANCE = 1e-6
+# A longer stretch without windows means that the machine was off, not that rows were lost.
+LONGEST_WINDOW_GAP = 15 * MINUTE
 
 
 def hourly_from_minutes(aggregates: DataFrame) -> DataFrame:
@@ -58,3 +64,25 @@ def family_agreement(aggregates: DataFrame) -> DataFrame:
             status.alias("status"),
         )
     )
+
+
+def window_gaps(aggregates: DataFrame, longest: timedelta = LONGEST_WINDOW_GAP) -> DataFrame:
+    """Where a series skips windows: two neighbours more than a slide, at most ``longest``, apart."""
+    family = F.col("window_type")
+    slide = F.when(family == SLIDING_MINUTES.label, SLIDING_MINUTES.slide).when(
+        family == TUMBLING_MINUTES.label, TUMBLING_MINUTES.slide
+    )
+    keys = ["window_type", *TYPED_SERIES]
+    windows = split_groups(aggregates.select(*AGGREGATES.key), keys, ["window_start"])
+    following = F.lead("window_start").over(windows.window)
+    distance = F.col("window_after") - F.col("window_start")
+    return (
+        windows.with_neighbours({"window_after": following}, reach=1)
+        .where((distance > slide) & (distance <= F.lit(longest)))
+        .select(
+            *keys,
+            F.col("window_start").alias("window_before"),
+            "window_after",
+            (F.ceil(micros(distance) / micros(slide)) - 1).alias("missing_windows"),
+        )
+    )

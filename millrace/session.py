@@ -8,16 +8,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These can be set only before a session starts.
+STARTUP_SETTINGS = {
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These change how fast a job runs, never what it returns.
+TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark counts 4 MiB for opening a file. The tiny files of quiet dates then outweigh the few
+    # large files of busy dates, which all end up in one task.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 _settings_lock = threading.RLock()
 
 
@@ -25,19 +31,28 @@ def build_session(
     name: str = "millrace", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the library's defaults; sizing is left to ``spark-submit``."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
+    spark = builder.getOrCreate()
+    set_defaults(spark, TUNING | {"spark.sql.session.timeZone": "UTC"})
+    return spark
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those ``settings`` that the user has not chosen."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` that the user has not chosen, and return their names."""
     with _settings_lock:
         unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
             spark.conf.set(name, settings[name])
+        return unset
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like `set_defaults`, for the length of a short block."""
+    with _settings_lock:
+        applied = set_defaults(spark, settings)
         try:
             yield
         finally:
-            for name in unset:
+            for name in applied:
                 spark.conf.unset(name)

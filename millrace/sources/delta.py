@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import in_range
+from millrace.functions.times import in_range, on_dates
 from millrace.operators.keys import conform
 from millrace.schemas import Layout
 from millrace.scratch import materialize
@@ -43,6 +44,13 @@ class DeltaTable:
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite")
 
+    def replace_dates(self, days: Sequence[date | None], rows: DataFrame) -> None:
+        column = self.layout.date_column
+        tests = [f"{column} = DATE'{day}'" if day else f"{column} IS NULL" for day in days]
+        if tests:
+            chosen = rows.where(on_dates(self.layout.time_column, days))
+            self._write(chosen, "overwrite", replaceWhere=" OR ".join(tests))
+
     def insert_new(self, rows: DataFrame) -> None:
         self._merge(rows, "WHEN NOT MATCHED THEN INSERT *")
 
@@ -53,9 +61,9 @@ class DeltaTable:
         expired = f"{self.layout.time_column} < TIMESTAMP_NTZ'{cutoff.isoformat(' ')}'"
         self.spark.sql(f"DELETE FROM {self} WHERE {expired}")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         partitions = list(self.layout.partitions)
-        writer = conform(rows, self.layout).hint("rebalance", *partitions).write
+        writer = conform(rows, self.layout).hint("rebalance", *partitions).write.options(**options)
         writer.format("delta").mode(mode).partitionBy(partitions).save(str(self.root))
 
     def _merge(self, rows: DataFrame, actions: str) -> None:

@@ -8,7 +8,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import DAY, MICROSECOND, in_range
+from millrace.functions.times import DAY, MICROSECOND, in_range, on_dates
 from millrace.operators.joins import join_lookup
 from millrace.operators.keys import conform
 from millrace.operators.sizes import MIB, estimated_bytes, fits_broadcast
@@ -71,27 +71,35 @@ class ParquetTable:
         return self._scan_near(rows, margin).select(*self.layout.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Replace all contents. Nothing moves before the new files are complete."""
         with self._folder.change(whole_folders=True) as change:
             self._write(rows, change)
             change.outgoing = self._entries()
 
+    def replace_dates(self, days: Sequence[date | None], rows: DataFrame) -> None:
+        """Make the partitions of ``days`` hold exactly those of ``rows`` that belong in them."""
+        with self._folder.change(whole_folders=True) as change:
+            self._write(rows.where(on_dates(self.layout.time_column, days)), change)
+            change.outgoing = sorted(set(self._date_folders(days)) & set(self._entries()))
+
     def append(self, rows: DataFrame) -> None:
+        """Add the rows without looking at their keys."""
         with self._folder.change() as change:
             self._write(rows, change)
 
     def insert_new(self, rows: DataFrame) -> None:
-        key = list(self.layout.key)
-        with scratch_scope():
-            if self._entries():
-                rows = materialize(rows)
-                stored = self._scan_near(rows).select(key)
-                if fits_broadcast(rows) and not fits_broadcast(stored):
-                    # A small batch thins out the stored keys first, so those are never shuffled.
-                    stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
-                rows = rows.join(stored, key, "left_anti")
-            self.append(rows)
+        """Append the rows with a new key. Only the stored keys near their times are read."""
+        if self._entries():
+            key = list(self.layout.key)
+            stored = self._scan_near(rows).select(key)
+            if fits_broadcast(rows) and not fits_broadcast(stored):
+                # A small batch thins out the stored keys first, so those are never shuffled.
+                stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
+            rows = rows.join(stored, key, "left_anti")
+        self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
+        """Append the rows, and rewrite just the files that held one of their keys."""
         with self._folder.change() as change:
             self._write(rows, change)
             if self._entries():
@@ -114,10 +122,8 @@ class ParquetTable:
         days = [day for day in self.dates() if day < cutoff.date()]
         if cutoff == midnight or self.read_between(midnight, cutoff).isEmpty():
             self.drop_dates(days)
-            return
-        with self._folder.change(whole_folders=True) as change:
-            self._write(self.read_between(cutoff, midnight + DAY), change)
-            change.outgoing = self._date_folders([*days, cutoff.date()])
+        else:
+            self.replace_dates([*days, cutoff.date()], self.read_between(cutoff, midnight + DAY))
 
     def compact(self) -> None:
         """Merge the small files that a stream leaves in a partition. No row changes."""
@@ -166,8 +172,8 @@ class ParquetTable:
         self._folder.settle()
         return self.root.glob(f"{{{self.layout.date_column}=*,[^_.]*.parquet}}")
 
-    def _date_folders(self, days: Sequence[date]) -> list[str]:
-        return [f"{self.layout.date_column}={day.isoformat()}" for day in days]
+    def _date_folders(self, days: Sequence[date | None]) -> list[str]:
+        return [f"{self.layout.date_column}={day or NULL_PARTITION}" for day in days]
 
     def _partition_folder(self) -> Column:
         """The folder that a row belongs in."""

@@ -15,6 +15,7 @@ from millrace import schemas
 from millrace.functions.times import DAY, HOUR, MINUTE
 from millrace.schemas import Layout
 from millrace.scratch import scratch_folder
+from millrace.session import TUNING, set_defaults
 from millrace.sources.parquet import ParquetTable
 from millrace.sources.topics import FolderTopic
 
@@ -60,9 +61,14 @@ class ParquetSource:
 
 @dataclass(frozen=True)
 class Snapshot:
+    """The tables of a snapshot folder. Opening it gives the session the library's tuning."""
+
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        set_defaults(self.spark, TUNING)
+
     def source(self, name: str) -> ParquetSource:
         return ParquetSource(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
 

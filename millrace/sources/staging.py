@@ -139,9 +139,10 @@ class StagedFolder:
 
     def _files_among(self, entries: Sequence[str]) -> set[str]:
         """The table's files that are listed, or lie in a listed top-level folder."""
-        listed = set(entries)
-        files = self.files() if listed else []
-        return {file for file in files if file in listed or _top_level(file) in listed}
+        files = {entry for entry in entries if entry.endswith(".parquet")}
+        if folders := set(entries) - files:
+            files |= {file for file in self.files() if _top_level(file) in folders}
+        return files
 
 
 def _top_level(entry: str) -> str:

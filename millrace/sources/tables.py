@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,10 @@ class WritableTable(Table, Protocol):
 
 
 class KeyedTable(WritableTable, Protocol):
-    """A table with a primary key. Writes take one row per key and are safe to repeat."""
+    """A table with a primary key. Writes take one row per key and are safe to repeat.
+
+    A write may compute its rows more than once, so materialize those that are costly.
+    """
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows with a time in [start, end)."""
@@ -47,3 +51,6 @@ class KeyedTable(WritableTable, Protocol):
 class ReplaceableTable(WritableTable, Protocol):
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all contents. After a failure the old contents are still there."""
+
+    def replace_dates(self, days: Sequence[date | None], rows: DataFrame) -> None:
+        """Like `overwrite`, for the given dates only. None stands for the rows without a time."""

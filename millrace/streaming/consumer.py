@@ -84,11 +84,20 @@ class Consumer:
             .option("checkpointLocation", location)
             .trigger(**trigger)
         )
-        # A batch without input only serves to emit closed windows; update mode holds none back.
-        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
-        with session_defaults(self.spark, STREAM_SETTINGS | idle_batches):
+        with session_defaults(self.spark, self._settings(mode)):
             return writer.start()
 
+    def _settings(self, mode: str) -> dict[str, str]:
+        settings = dict(STREAM_SETTINGS)
+        # A batch without input only serves to emit closed windows; update mode holds none back.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append")
+        # Every state partition is saved with every batch, and their number is fixed for good when
+        # a query first starts. One per core suits a cluster of constant size better than 200.
+        if self.spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        return settings
+
 
 def run_to_end(*queries: StreamingQuery, watch: Watcher | None = None) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error.

@@ -54,8 +54,9 @@ def start_heat_alerts(
     def match(batch: DataFrame) -> None:
         too_high = with_spec(batch, specs).where(F.col("sensor_val") > upper_limit())
         fresh = materialize(too_high.select(*HIGH_READINGS.columns))
-        highs.insert_new(fresh)
-        alerts.upsert(_alerts_around(fresh, highs.read_near(fresh, 2 * within), within))
+        if not fresh.isEmpty():
+            highs.insert_new(fresh)
+            alerts.upsert(_alerts_around(fresh, highs.read_near(fresh, 2 * within), within))
 
     readings = consumer.readings().where(F.col("sensor_type").isin(TEMPERATURE, VIBRATION))
     return consumer.start("heat-alerts", readings.select(*HIGH_READINGS.columns), match)

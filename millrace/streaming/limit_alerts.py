@@ -64,9 +64,8 @@ def start_limit_alerts(
 
 def _state_changes(readings: DataFrame, batch: DataFrame) -> DataFrame:
     """The readings that flip a state. Resent and out-of-order readings are skipped."""
-    arrivals = split_groups(readings, SERIES, ARRIVAL_ORDER, like=batch).running(
-        {"newest": ("max", F.col("event_time"))}, include_current=False
-    )
+    sensors = split_groups(readings, SERIES, ARRIVAL_ORDER, like=batch)
+    arrivals = sensors.running({"newest": ("max", F.col("event_time"))}, include_current=False)
     newest = F.greatest("newest", "seen_until")
     verdict = F.when(is_out_of_range(), "raised").when(
         deviation() <= CLEARING_SDS * F.col("nominal_sd"), "cleared"
@@ -77,7 +76,7 @@ def _state_changes(readings: DataFrame, batch: DataFrame) -> DataFrame:
         .withColumn("alert_state", verdict)
         .dropna(subset="alert_state")
     )
-    blocks = split_groups(decisive, SERIES, ARRIVAL_ORDER, like=batch)
+    blocks = sensors.cut_alike(decisive)
     previous = F.coalesce(F.lag("alert_state").over(blocks.window), "last_state", F.lit("cleared"))
     compared = blocks.with_neighbours({"previous": previous}, reach=-1)
     return compared.where(F.col("alert_state") != F.col("previous")).select(*LIMIT_ALERTS.columns)

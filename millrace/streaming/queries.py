@@ -27,6 +27,7 @@ from millrace.streaming import (
     replay,
     scoring,
     silence_alerts,
+    trace,
     windows,
 )
 from millrace.streaming.consumer import Consumer, run_to_end
@@ -163,6 +164,15 @@ def stream_progress_log(spark: SparkSession, data_dir: str, *, batches: int = 4)
     return log.read().drop("query_id", "started_at", "duration_ms")
 
 
+def stream_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each live reading beside the watermark that it met, to see why a window missed it."""
+    _, work, consumer = _trial(spark, data_dir)
+    reached = work.table("reached", trace.REACHED_WATERMARK)
+    traced = work.table("traced", trace.TRACED_READINGS)
+    run_to_end(trace.start_watermark_trace(consumer, reached, traced))
+    return traced.read().drop("ingest_ts")
+
+
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each sensor's current reading; a late one never replaces a newer one."""
     _, work, consumer = _trial(spark, data_dir)

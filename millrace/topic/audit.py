@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE, SECOND, micros, period_start
+from millrace.operators.blocks import split_groups
 from millrace.operators.json_objects import explode_json_fields
 from millrace.schemas import ARRIVAL_ORDER, READING_KEY
 from millrace.topic import codec
@@ -63,6 +64,24 @@ def partition_health(messages: DataFrame) -> DataFrame:
     )
 
 
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Each range of offsets that a partition lacks, with the arrival times on either side of it."""
+    positions = split_groups(messages.select(*ARRIVAL_ORDER), ["topic_partition"], ["topic_offset"])
+    following = F.lead(F.struct("topic_offset", "ingest_ts")).over(positions.window)
+    offset, next_offset = F.col("topic_offset"), F.col("following.topic_offset")
+    return (
+        positions.with_neighbours({"following": following}, reach=1)
+        .where(next_offset - 1 > offset)
+        .select(
+            "topic_partition",
+            (offset + 1).alias("first_missing"),
+            (next_offset - 1).alias("last_missing"),
+            F.col("ingest_ts").alias("arrival_before"),
+            F.col("following.ingest_ts").alias("arrival_after"),
+        )
+    )
+
+
 def field_census(messages: DataFrame) -> DataFrame:
     """Every top-level JSON field and value type that was sent, to reveal schema drift."""
     fields = explode_json_fields(messages, F.col("msg_value"))

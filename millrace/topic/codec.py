@@ -16,19 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import fields
-from millrace.operators.json_objects import computed_once, with_json_object
+from millrace.operators.json_objects import computed_once, if_json_string, with_json_object
 from millrace.schemas import ARRIVAL_ORDER, READINGS
 
 # The fields of a message, in the order in which they are published.
 MESSAGE_FIELDS = ("device_id", "device_type", "sensor_type", "sensor_val", "location", "time")
 NO_VALUE = "sensor_val is missing"
 
-# The fields that must be JSON strings are read as variants, which keep the JSON type.
 _STRING_FIELDS = ("device_type", "sensor_type", "location")
-_SHAPE = (
-    "struct<device_id:string, device_type:variant, sensor_type:variant,"
-    " sensor_val:string, location:variant, time:string>"
-)
+# Every field is read as text, so that a quoted number is as good as a bare one.
+_SHAPE = "struct<{}>".format(", ".join(f"{name}:string" for name in MESSAGE_FIELDS))
 
 
 def decode(messages: DataFrame, *, repair: bool = False) -> DataFrame:
@@ -42,17 +39,17 @@ def decode(messages: DataFrame, *, repair: bool = False) -> DataFrame:
     """
     parse_time = fields.parse_loose_time if repair else fields.parse_time
     parse_number = fields.parse_loose_number if repair else fields.parse_number
-    sent, reading = F.col("_sent"), F.col("_reading")
+    text, sent, reading = F.col("msg_value"), F.col("_sent"), F.col("_reading")
+    strings = {f"_{name}": if_json_string(sent[name], name, text) for name in _STRING_FIELDS}
     typed = F.struct(
         parse_time(sent["time"]).alias("event_time"),
         fields.parse_integer(sent["device_id"]).alias("device_id"),
-        _text_if_string("device_type").alias("device_type"),
-        _text_if_string("sensor_type").alias("sensor_type"),
+        F.col("_device_type").alias("device_type"),
+        F.col("_sensor_type").alias("sensor_type"),
         parse_number(sent["sensor_val"]).alias("sensor_val"),
-        _text_if_string("location").alias("device_location"),
+        F.col("_location").alias("device_location"),
     )
-    texts = {f"_{name}_text": sent[name].try_cast("string") for name in _STRING_FIELDS}
-    has_location = F.col("_location_text").isNotNull()
+    has_location = sent["location"].isNotNull()
     reason = (
         F.when(sent.isNull(), "not exactly one standard JSON object")
         .when(reading["device_id"].isNull(), "device_id is not a 64-bit integer")
@@ -64,8 +61,8 @@ def decode(messages: DataFrame, *, repair: bool = False) -> DataFrame:
         .when(reading["sensor_val"].isNull(), "sensor_val is not a finite number")
     )
     return (
-        with_json_object(messages, "_sent", F.col("msg_value"), _SHAPE)
-        .withColumns(texts)
+        with_json_object(messages, "_sent", text, _SHAPE)
+        .withColumns(strings)
         .withColumn("_reading", computed_once(typed))
         .select(*messages.columns, "_reading.*", reason.alias("reason"))
     )
@@ -106,14 +103,3 @@ def encode(readings: DataFrame) -> DataFrame:
             "msg_value": F.to_json(payload, {"ignoreNullFields": "false"}),
         }
     )
-
-
-def _text_if_string(name: str) -> Column:
-    """The text of a field that was sent as a JSON string, otherwise null.
-
-    Asking a variant for its type is slow, so it is skipped for text that no other JSON value
-    could start with.
-    """
-    value, text = F.col("_sent")[name], F.col(f"_{name}_text")
-    ambiguous = F.ascii(text).isin(*map(ord, "-0123456789[{")) | text.isin("true", "false")
-    return F.when(~ambiguous | (F.schema_of_variant(value) == "STRING"), text)

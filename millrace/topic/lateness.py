@@ -26,14 +26,13 @@ from millrace.functions.values import clamp
 from millrace.operators.blocks import split_groups
 from millrace.operators.windows import (
     ALLOWED_DISORDER,
-    LEVELS,
     SLIDING_MINUTES,
     as_aggregate_rows,
-    merge_summaries,
+    merge_windows,
     spread_panes,
     summarize_panes,
 )
-from millrace.schemas import ARRIVAL_ORDER, SERIES, TOPIC_POSITION, TYPED_SERIES
+from millrace.schemas import ARRIVAL_ORDER, SERIES, TYPED_SERIES
 from millrace.scratch import materialize
 
 CANDIDATE_DELAYS = (0, 5, 15, 60, 300, 3600)
@@ -55,7 +54,7 @@ def trace(readings: DataFrame) -> DataFrame:
     shown = [*SERIES, "sensor_val", "event_time"]
     rounded = readings.withColumn("event_time", period_start("event_time", MILLISECOND))
     marked = with_watermark(rounded.select(*ARRIVAL_ORDER, *shown))
-    return marked.select(*TOPIC_POSITION, *shown, F.col("watermark").alias("current_watermark"))
+    return marked.select(*ARRIVAL_ORDER, *shown, F.col("watermark").alias("current_watermark"))
 
 
 def lateness_by_machine(readings: DataFrame) -> DataFrame:
@@ -72,26 +71,43 @@ def lateness_by_machine(readings: DataFrame) -> DataFrame:
     )
 
 
+def lateness_by_cause(readings: DataFrame, delay: timedelta = ALLOWED_DISORDER) -> DataFrame:
+    """Per machine: the messages that met a watermark of its making, and how many were late by it.
+
+    The watermark is made by the newest reading so far; of equally new ones, by that of the greatest
+    ``device_id``. ``max_lead_seconds`` is how far such a reading's time was ahead of its arrival.
+    """
+    times = materialize(readings.select(*ARRIVAL_ORDER, "device_id", "event_time"))
+    lead = (F.col("event_time") - F.col("ingest_ts")).alias("lead")
+    led = split_groups(times, keys=[], order=ARRIVAL_ORDER).running(
+        {"newest": ("max", F.struct("event_time", "device_id", lead))}, include_current=False
+    )
+    is_late = F.col("event_time") <= F.col("newest.event_time") - F.lit(delay)
+    return (
+        led.where(F.col("newest").isNotNull())
+        .groupBy(F.col("newest.device_id").alias("device_id"))
+        .agg(
+            F.count("*").alias("messages_led"),
+            F.count_if(is_late).alias("readings_made_late"),
+            length_in(F.max("newest.lead"), SECOND).alias("max_lead_seconds"),
+        )
+    )
+
+
 def windows_as_emitted(readings: DataFrame) -> DataFrame:
     """The closed sliding windows, each with only the readings that arrived while it was open."""
     readings = materialize(readings.drop("device_location"))
     final_watermark = readings.select(F.max("event_time") - F.lit(ALLOWED_DISORDER)).scalar()
     closed = F.col("window_start") + F.lit(SLIDING_MINUTES.size) <= final_watermark
     in_time = _window_summaries(readings).where(~F.col("too_late") & closed)
-    levels = merge_summaries(in_time, ["window_start", *TYPED_SERIES])
-    return as_aggregate_rows(levels, SLIDING_MINUTES)
+    return as_aggregate_rows(merge_windows(in_time), SLIDING_MINUTES)
 
 
 def corrected_windows(readings: DataFrame) -> DataFrame:
     """Complete aggregates, with ``added_readings``, for the sliding windows that missed some."""
-    added = F.sum(F.when(F.col("too_late"), F.col("row_count"))).alias("added_readings")
-    windows = (
-        _window_summaries(readings.drop("device_location"))
-        .groupBy("window_start", *TYPED_SERIES)
-        .agg(*LEVELS.merge(), added)
-        .where(F.col("added_readings") > 0)
-        .select("*", *LEVELS.finish())
-    )
+    added = F.sum(F.when(F.col("too_late"), F.col("row_count")))
+    summaries = _window_summaries(readings.drop("device_location"))
+    windows = merge_windows(summaries, added_readings=added).where(F.col("added_readings") > 0)
     return as_aggregate_rows(windows, SLIDING_MINUTES, "added_readings")
 
 

@@ -1,4 +1,8 @@
-"""Ready-made queries over the recorded topic of a snapshot folder."""
+"""Ready-made queries over the recorded topic of a snapshot folder.
+
+`millrace.topic.codec` says which messages are valid, and `millrace.topic.lateness` what a message's
+watermark is. Resent messages count each time unless a query says otherwise.
+"""
 
 from __future__ import annotations
 
@@ -24,19 +28,26 @@ def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """The quarantine table after setting every bad message aside; ``strict`` fails instead."""
+    """Set every bad message aside, untouched and with a reason, so that it cannot stop ingestion.
+
+    Returns the quarantine table. With ``strict``, the first bad message raises an error instead.
+    """
     return _filled_quarantine(Workspace(spark), data_dir, strict=strict).read()
 
 
 def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined messages that could be repaired and were moved into a raw table."""
+    """Recover the quarantined messages that only spell their time or value loosely.
+
+    A decimal comma, a space in place of the T and a time zone are repaired; nothing is guessed.
+    Returns the readings that moved from the quarantine into a raw table.
+    """
     workspace = Workspace(spark)
     quarantine = _filled_quarantine(workspace, data_dir)
     return redrive(quarantine, workspace.table("raw", READINGS)).drop("ingest_ts")
 
 
 def sliding_zero_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding aggregates whose extremes start from zero, as older stored rows have them."""
+    """Sliding aggregates whose extremes start from zero, for comparison with older stored rows."""
     levels = window_aggregate(_readings(spark, data_dir), SLIDING_MINUTES, ZERO_SEEDED_LEVELS)
     return as_aggregate_rows(levels, SLIDING_MINUTES)
 
@@ -47,16 +58,20 @@ def sliding_late_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding windows that closed too early, corrected and upserted into an aggregate table."""
+    """Correct the sliding windows that closed before all their readings had arrived.
+
+    Just those windows are upserted into an aggregate table. Returns them, each with the number of
+    readings that it had missed.
+    """
     corrected = materialize(lateness.corrected_windows(_readings(spark, data_dir)))
     Workspace(spark).table("aggregates", AGGREGATES).upsert(corrected)
     return corrected
 
 
 def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid or valueless message beside the watermark in force when it arrived."""
+    """For debugging: each valid or valueless message beside the watermark that it met."""
     decoded = codec.decode(_messages(spark, data_dir))
-    return lateness.trace(codec.accepted(decoded, with_valueless=True))
+    return lateness.trace(codec.accepted(decoded, with_valueless=True)).drop("ingest_ts")
 
 
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +79,21 @@ def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.lateness_by_machine(_readings(spark, data_dir))
 
 
+def watermark_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which machines push the watermark forward, and how many readings each makes late.
+
+    All machines share one watermark, so one clock that runs ahead costs the others their windows.
+    """
+    return lateness.lateness_by_cause(_readings(spark, data_dir))
+
+
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much data each candidate watermark delay would lose."""
+    """How many readings and machines each candidate watermark delay would lose, to choose one."""
     return lateness.delay_tradeoff(_readings(spark, data_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that were delivered more than once."""
+    """The readings that were delivered more than once, and whether their copies conflict."""
     return audit.repeated_readings(_readings(spark, data_dir))
 
 
@@ -79,23 +102,28 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.partition_health(_messages(spark, data_dir))
 
 
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing offset ranges of each partition and when they fell, to trace lost messages."""
+    return audit.offset_gaps(Snapshot(spark, data_dir).messages)
+
+
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON fields and value types that producers really send."""
+    """The JSON fields and value types that producers really send, to notice schema drift."""
     return audit.field_census(_messages(spark, data_dir))
 
 
 def topic_store_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the readings sent on the topic reached the raw table."""
+    """Per minute and partition, how many sent readings reached the raw table, to locate a loss."""
     return audit.store_completeness(_readings(spark, data_dir), Snapshot(spark, data_dir).readings)
 
 
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of each machine's delay between measuring and arrival."""
+    """Percentiles of each machine's delay until arrival, which expose slow links and bad clocks."""
     return audit.arrival_delays(_readings(spark, data_dir))
 
 
 def approx_chatty_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message keys that hold at least a hundredth of the topic."""
+    """The message keys that hold at least a hundredth of the topic, and so skew its partitions."""
     return audit.chatty_keys(Snapshot(spark, data_dir).messages)
 
 

@@ -77,7 +77,7 @@ BAD_EDITS = [
     *(("12", bad) for bad in [str(2**63), "012", "true"]),
     *(("58.5", bad) for bad in ["NaN", '"NaN"', '"Infinity"', "1e999", '"1e999"', '""']),
     *(("58.5", bad) for bad in ['".5"', '"5d"', '"1,2,3"', '"1,234.5"', "[58.5]", "true"]),
-    *(('"Lathe"', bad) for bad in ["5", "true", "null", "{}", '["Lathe"]', "-1.5e3"]),
+    *(('"Lathe"', bad) for bad in ["5", "true", "null", "{}", '["Lathe"]', "-1.5e3", "1e999"]),
     *(('"Hall A"', bad) for bad in ["5", "{}", '"tab\there"', '"cut\n', '"\\q"']),
     *(("23:58:00", bad) for bad in ["24:00:00", "23:58:60", "23:58"]),
     *(("23:58:00", "23:58:00" + bad) for bad in [".", ".1234567", "+18:01", "+01:60", " ", "ZZ"]),
