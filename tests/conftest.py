@@ -9,10 +9,10 @@ from pyspark.sql import SparkSession
 
 from millrace.operators.blocks import BLOCK_ROWS_SETTING
 from millrace.operators.sizes import BROADCAST_BYTES_SETTING
-from millrace.session import build_session, session_defaults
+from millrace.session import build_session
 from millrace.sources.snapshot import Workspace
 from tests.awkward import awkward_tables
-from tests.support import write_snapshot
+from tests.support import SMALL_BLOCK_ROWS, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -48,13 +48,23 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def workspace(spark) -> Workspace:
     return Workspace(spark)
 
 
-@pytest.fixture
-def as_if_huge(spark) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: groups are split, lookups not broadcast."""
-    with session_defaults(spark, {BLOCK_ROWS_SETTING: "40", BROADCAST_BYTES_SETTING: "0"}):
-        yield
+@pytest.fixture(scope="session")
+def huge_spark(spark) -> SparkSession:
+    """A session in which small inputs take the paths of large ones.
+
+    Groups are split into blocks of a few rows, and no lookup is broadcast.
+    """
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, str(SMALL_BLOCK_ROWS))
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    return session

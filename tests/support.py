@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.schemas import Layout
+from millrace.schemas import MESSAGES, Layout
+from millrace.sources.parquet import ParquetTable
 from millrace.sources.snapshot import TABLES
 
 START = datetime(2025, 6, 9)
+SMALL_BLOCK_ROWS = 40
 ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -71,6 +79,69 @@ def write_snapshot(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+class Producer:
+    """Appends files of messages to a folder topic."""
+
+    def __init__(self, folder: Path):
+        folder.mkdir()
+        self.path = str(folder)
+        self._offsets = count()
+
+    def send(self, arrival: float, *texts: str | None) -> None:
+        """Deliver ``texts`` at ``arrival`` seconds after `START`."""
+        rows = [(0, next(self._offsets), at(arrival), None, text) for text in texts]
+        pq.write_table(arrow_table(MESSAGES, rows), f"{self.path}/{rows[0][1]}.parquet")
+
+
+def failing(function: Callable, *failing_calls: int) -> Callable:
+    """``function``, except that the calls with the given numbers raise an error instead."""
+    calls = count(1)
+
+    def unreliable(*args, **kwargs):
+        if next(calls) in failing_calls:
+            raise OSError("a failure made up for the test")
+        return function(*args, **kwargs)
+
+    return unreliable
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, case: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``case`` with the parameters of every selected test that uses the calling fixture.
+
+    A small query leaves most cores idle, so several at a time finish much sooner.
+    """
+    items = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {item.name: pool.submit(case, **item.callspec.params) for item in items}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def data_files(table: ParquetTable) -> set[str]:
+    return set(table.root.glob("*=*/" * len(table.layout.partitions) + "*.parquet"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def table_rows(folder: Path | str, name: str) -> list[tuple]:
+    return rows_of(pq.read_table(f"{folder}/{name}.parquet", columns=list(TABLES[name].columns)))
+
+
+def finite_series(folder: Path | str) -> dict[tuple[int, str], list[tuple[datetime, float]]]:
+    """The times and finite values of each machine's sensors, in time order."""
+    series = defaultdict(list)
+    for time, device, _, sensor, value, _ in table_rows(folder, "machine_sensors"):
+        if value is not None and math.isfinite(value):
+            series[device, sensor].append((time, value))
+    return {key: sorted(points) for key, points in series.items()}
+
+
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a snapshot folder."""
     with duckdb.connect() as connection:

@@ -3,18 +3,28 @@
 import pytest
 
 from millrace.catalog import all_queries, defining_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_ahead
 
 STATED = {name: query for name, query in all_queries().items() if defining_sql(query)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_plant_data(spark, plant_dir, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, plant_dir), plant_dir, defining_sql(query))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, huge_spark, plant_dir, awkward_dir, empty_dir):
+    inputs = {
+        "plant": (spark, plant_dir),
+        "awkward_and_split": (huge_spark, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(name: str, data: str) -> None:
+        session, folder = inputs[data]
+        assert_matches_sql(STATED[name](session, folder), folder, defining_sql(STATED[name]))
+
+    with run_ahead(request, compare) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_data_on_the_paths_for_huge_inputs(spark, awkward_dir, as_if_huge, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, defining_sql(query))
+@pytest.mark.parametrize("data", ["plant", "awkward_and_split", "empty"])
+def test_query_matches_its_sql(request, comparisons, name, data):
+    comparisons[request.node.name].result()
