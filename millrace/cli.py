@@ -11,10 +11,11 @@ from functools import partial
 
 from millrace import commands
 from millrace.catalog import Query, all_queries
-from millrace.config import ConfigError, Plant, load_settings, spark_settings
+from millrace.config import ConfigError, load_settings, spark_settings
+from millrace.plant import Plant
 from millrace.session import build_session
 from millrace.streaming.consumer import run_to_end
-from millrace.streaming.monitoring import PROGRESS, ProgressLog
+from millrace.streaming.monitoring import ProgressLog
 
 # The help text for each keyword argument of a job or query that is offered as an option.
 OPTION_HELP = {
@@ -111,7 +112,7 @@ def _open_plant(name: str, config: str) -> Plant:
 def _run_stream(job: Callable, name: str, config: str, once: bool, **options) -> None:
     plant = _open_plant(name, config)
     consumer = plant.consumer(name, keep_running=not once)
-    progress = ProgressLog(consumer, plant.target("progress", PROGRESS))
+    progress = ProgressLog(consumer, plant.target("progress"))
     run_to_end(*job(plant, consumer, **options), watch=progress.record)
 
 

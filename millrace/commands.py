@@ -8,36 +8,42 @@ from datetime import datetime
 
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.condition.baselines import BASELINES, history_baselines
-from millrace.config import Plant
+from millrace.condition.baselines import history_baselines
+from millrace.config import ConfigError
 from millrace.functions.times import DAY
 from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES
 from millrace.plans import compaction, lake, nightly, publish, retention, rollups
-from millrace.schemas import AGGREGATES, FAULTS, LAKE, MACHINES, QUARANTINE, READINGS, SPECS
+from millrace.plant import TABLES, Plant
 from millrace.sources.console import log_preview
-from millrace.streaming import (
-    dashboards,
-    heat_alerts,
-    ingest,
-    jobs,
-    limit_alerts,
-    scoring,
-    silence_alerts,
-    trace,
-    windows,
-)
+from millrace.sources.parquet import ParquetTable
+from millrace.streaming import dashboards, ingest, jobs, windows
 from millrace.streaming.consumer import Consumer
+from millrace.streaming.heat_alerts import start_heat_alerts
+from millrace.streaming.limit_alerts import start_limit_alerts
+from millrace.streaming.scoring import start_baseline_scoring
+from millrace.streaming.silence_alerts import start_silence_alerts
+from millrace.streaming.trace import start_watermark_trace
 from millrace.topic import codec, lateness, quarantine
 
 Queries = list[StreamingQuery]
 
+# The tables that grow with every reading or window. Alerts, quarantines and the lake are kept.
+EXPIRING_TABLES = (
+    "raw",
+    "aggregates",
+    "event_minutes",
+    "wall_clock_minutes",
+    "located_readings",
+    "high_readings",
+    "traced_readings",
+)
+
 
 def sliding_windows(
     plant: Plant, consumer: Consumer, *, strict: bool = False, zero_seeded: bool = False
 ) -> Queries:
     """Store raw readings, and 60-second aggregates that slide every 10 seconds."""
-    raw, aggregates = plant.target("raw", READINGS), plant.target("aggregates", AGGREGATES)
-    rejects = plant.target("quarantine", QUARANTINE)
+    raw, aggregates, rejects = map(plant.target, ("raw", "aggregates", "quarantine"))
     return jobs.start_sliding_job(
         consumer, raw, aggregates, rejects, strict=strict, zero_seeded=zero_seeded
     )
@@ -45,67 +51,47 @@ def sliding_windows(
 
 def arrival_windows(plant: Plant, consumer: Consumer) -> Queries:
     """Upsert aggregates per minute of arrival time."""
-    aggregates = plant.target("aggregates", AGGREGATES)
-    return jobs.start_tumbling_job(consumer, aggregates, plant.target("unusable", QUARANTINE))
+    aggregates, rejects = plant.target("aggregates"), plant.target("arrival_quarantine")
+    return jobs.start_tumbling_job(consumer, aggregates, rejects)
 
 
 def event_minutes(plant: Plant, consumer: Consumer) -> Queries:
     """Store aggregates per minute of event time."""
-    aggregates = plant.target("event_minutes", AGGREGATES)
-    return [windows.start_event_windows(consumer, TUMBLING_MINUTES, aggregates)]
+    return [windows.start_event_windows(consumer, TUMBLING_MINUTES, plant.target("event_minutes"))]
 
 
 def wall_clock_minutes(plant: Plant, consumer: Consumer) -> Queries:
     """Store aggregates per minute of the real clock, each when its minute ends."""
-    aggregates = plant.target("wall_clock_minutes", AGGREGATES)
-    return [windows.start_wall_clock_windows(consumer, aggregates)]
+    if consumer.interval is None:
+        raise ConfigError("this job waits for the clock, so it cannot run with --once")
+    return [windows.start_wall_clock_windows(consumer, plant.target("wall_clock_minutes"))]
 
 
 def raw_ingest(plant: Plant, consumer: Consumer, *, strict: bool = False) -> Queries:
     """Store raw readings only."""
-    raw, rejects = plant.target("raw", READINGS), plant.target("quarantine", QUARANTINE)
+    raw, rejects = plant.target("raw"), plant.target("quarantine")
     return [ingest.start_raw_ingest(consumer, raw, rejects, strict=strict)]
 
 
 def live_dashboards(plant: Plant, consumer: Consumer) -> Queries:
     """Keep the latest values, operating sessions and levels by location current."""
-    latest = plant.target("latest_readings", dashboards.LATEST_READINGS)
-    located = plant.folder("located_readings", dashboards.LOCATED_READINGS)
-    minutes = plant.target("location_minutes", dashboards.LOCATION_MINUTES)
-    machines = plant.source("machines", MACHINES).read()
+    machines = plant.listed("machines")
+    located, minutes = plant.folder("located_readings"), plant.target("location_minutes")
     return [
-        dashboards.start_latest_readings(consumer, latest),
-        dashboards.start_sessions(consumer, plant.target("sessions", dashboards.SESSIONS)),
+        dashboards.start_latest_readings(consumer, plant.target("latest_readings")),
+        dashboards.start_sessions(consumer, plant.target("sessions")),
         dashboards.start_location_minutes(consumer, machines, located, minutes),
     ]
 
 
 def live_alerts(plant: Plant, consumer: Consumer) -> Queries:
     """Raise alerts for limits, silences, heat after vibration and departures from baselines."""
-    specs = plant.source("specs", SPECS).read()
+    specs, table = plant.listed("specs"), plant.target
     return [
-        limit_alerts.start_limit_alerts(
-            consumer,
-            specs,
-            plant.target("limit_states", limit_alerts.LIMIT_STATES),
-            plant.target("limit_alerts", limit_alerts.LIMIT_ALERTS),
-        ),
-        silence_alerts.start_silence_alerts(
-            consumer,
-            plant.target("last_heard", silence_alerts.LAST_HEARD),
-            plant.target("silences", silence_alerts.SILENCES),
-        ),
-        heat_alerts.start_heat_alerts(
-            consumer,
-            specs,
-            plant.folder("high_readings", heat_alerts.HIGH_READINGS),
-            plant.target("heat_alerts", heat_alerts.HEAT_ALERTS),
-        ),
-        scoring.start_baseline_scoring(
-            consumer,
-            plant.target("baselines", BASELINES),
-            plant.target("flagged_readings", scoring.FLAGGED_READINGS),
-        ),
+        start_limit_alerts(consumer, specs, table("limit_states"), table("limit_alerts")),
+        start_silence_alerts(consumer, table("last_heard"), table("silences")),
+        start_heat_alerts(consumer, specs, plant.folder("high_readings"), table("heat_alerts")),
+        start_baseline_scoring(consumer, table("baselines"), table("flagged_readings")),
     ]
 
 
@@ -116,116 +102,114 @@ def live_sql(plant: Plant, consumer: Consumer, *, statement: str) -> Queries:
 
 def watermark_trace(plant: Plant, consumer: Consumer) -> Queries:
     """Store and log every reading beside the watermark that it met."""
-    reached = plant.target("reached_watermark", trace.REACHED_WATERMARK)
-    traced = plant.target("traced_readings", trace.TRACED_READINGS)
-    return [trace.start_watermark_trace(consumer, reached, traced)]
+    reached, traced = plant.target("reached_watermark"), plant.target("traced_readings")
+    return [start_watermark_trace(consumer, reached, traced)]
 
 
 def nightly_flow(plant: Plant) -> None:
     """Check the raw table and the lake, replace the lake, and fail unless the copy is exact."""
-    log_preview(nightly.verified_export(plant.table("raw", READINGS), plant.table("lake", LAKE)))
+    log_preview(nightly.verified_export(plant.table("raw"), plant.table("lake")))
 
 
 def export_lake(plant: Plant) -> None:
     """Replace the lake by the raw table, without verification."""
-    raw = plant.table("raw", READINGS)
+    raw = plant.table("raw")
     raw.check_reachable()
-    nightly.export(raw.extract(), plant.table("lake", LAKE))
+    nightly.export(raw.extract(), plant.table("lake"))
 
 
 def export_changed_dates(plant: Plant) -> None:
     """Make the lake equal to the raw table by rewriting only the dates that differ."""
-    raw, table = plant.table("raw", READINGS), plant.table("lake", LAKE)
-    log_preview(nightly.export_changed_dates(raw, table).where("action != 'unchanged'"))
+    dates = nightly.export_changed_dates(plant.table("raw"), plant.table("lake"))
+    log_preview(dates.where("action != 'unchanged'"))
 
 
 def topic_to_lake(plant: Plant, *, now: datetime, days: int = retention.RETENTION_DAYS) -> None:
     """Ingest the waiting messages, apply retention, then export and verify the lake."""
-    raw, rejects = plant.target("raw", READINGS), plant.target("quarantine", QUARANTINE)
     consumer = plant.consumer("topic-to-lake", keep_running=False)
-    log_preview(nightly.topic_to_lake(consumer, raw, rejects, plant.table("lake", LAKE), now, days))
+    raw, rejects = plant.target("raw"), plant.target("quarantine")
+    log_preview(nightly.topic_to_lake(consumer, raw, rejects, plant.table("lake"), now, days))
 
 
 def merge_lake(plant: Plant) -> None:
     """Merge the raw table into the lake, keeping history that the raw table has dropped."""
-    lake.merge_into_lake(plant.table("raw", READINGS).extract(), plant.target("lake", LAKE))
+    lake.merge_into_lake(plant.table("raw").extract(), plant.target("lake"))
 
 
 def repair_lake(plant: Plant) -> None:
     """Rewrite the lake without repeated, incomplete and contradictory rows."""
-    table = plant.table("lake", LAKE)
-    lake.repair_lake(table.read(), table, plant.folder("lake_quarantine", lake.LAKE_QUARANTINE))
+    table = plant.table("lake")
+    lake.repair_lake(table.read(), table, plant.folder("lake_quarantine"))
 
 
 def apply_retention(plant: Plant, *, now: datetime, days: int = retention.RETENTION_DAYS) -> None:
-    """Drop the expired dates of the raw and the aggregate table."""
-    retention.drop_expired_dates(plant.table("raw", READINGS), now, days)
-    retention.drop_expired_dates(plant.table("aggregates", AGGREGATES), now, days)
+    """Drop the expired dates of all tables of readings and windows, except for the lake."""
+    for table in plant.existing(EXPIRING_TABLES):
+        retention.drop_expired_dates(table, now, days)
 
 
 def archive_expired(plant: Plant, *, now: datetime, days: int = retention.RETENTION_DAYS) -> None:
     """Replace the expired raw readings by hourly summaries."""
-    archive = plant.target("hourly_archive", retention.HOURLY_ARCHIVE)
-    retention.archive_and_expire(plant.table("raw", READINGS), archive, now, days)
+    retention.archive_and_expire(plant.table("raw"), plant.target("hourly_archive"), now, days)
 
 
-def compact_tables(plant: Plant) -> None:
-    """Merge the small files of the raw, aggregate and quarantine tables that are folders."""
-    layouts = {"raw": READINGS, "aggregates": AGGREGATES, "quarantine": QUARANTINE}
-    for name, layout in layouts.items():
-        if plant.is_folder(name):
-            log_preview(compaction.audited_compaction(plant.folder(name, layout)))
+def compact_tables(plant: Plant, *, now: datetime) -> None:
+    """Merge the small files of past dates in all tables that are Parquet folders."""
+    for table in plant.existing(TABLES):
+        if isinstance(table, ParquetTable) and table.dates():
+            report = compaction.audited_compaction(table, now.date())
+            log_preview(report.where("files_after < files_before"))
 
 
 def publish_history(plant: Plant, *, now: datetime, days: int = publish.HISTORY_DAYS) -> None:
     """Send the last days of the raw table to the topic."""
-    readings = plant.table("raw", READINGS).read_between(now - days * DAY, now)
+    readings = plant.table("raw").read_between(now - days * DAY, now)
     publish.publish_history(readings, plant.topic, now, days)
 
 
 def backfill_windows(plant: Plant, *, now: datetime, days: int = publish.HISTORY_DAYS) -> None:
     """Rebuild the last days of sliding aggregates from the raw table."""
-    start = now - days * DAY
-    readings = plant.table("raw", READINGS).read_between(start, now + SLIDING_MINUTES.size)
-    rollups.backfill_sliding(readings, plant.target("aggregates", AGGREGATES), start, now)
+    # Windows that are still open are left to the stream, which would not replace a stored row.
+    start, end = now - days * DAY, now - SLIDING_MINUTES.size
+    readings = plant.table("raw").read_between(start, now)
+    rollups.backfill_sliding(readings, plant.target("aggregates"), start, end)
 
 
 def repair_late_windows(plant: Plant) -> None:
     """Correct the sliding windows that closed before all their readings had arrived."""
     corrected = lateness.corrected_windows(codec.valid_readings(plant.topic.read()))
-    plant.target("aggregates", AGGREGATES).upsert(corrected)
+    plant.target("aggregates").upsert(corrected)
 
 
 def redrive_quarantine(plant: Plant) -> None:
     """Move quarantined messages that can be repaired into the raw table."""
-    quarantine.redrive(plant.folder("quarantine", QUARANTINE), plant.target("raw", READINGS))
+    quarantine.redrive(plant.folder("quarantine"), plant.target("raw"))
 
 
 def learn_baselines(plant: Plant, *, now: datetime) -> None:
     """Store each sensor's normal level, which live-alerts scores new readings against."""
-    learned = history_baselines(plant.table("raw", READINGS).read(), now)
-    plant.target("baselines", BASELINES).upsert(learned)
+    plant.target("baselines").upsert(history_baselines(plant.table("raw").read(), now))
 
 
 def take_snapshot(plant: Plant, *, output: str) -> None:
     """Copy the topic and all tables to a new folder that the ready-made queries can read."""
-    tables = {
-        "machine_readings": plant.topic,
-        "machine_sensors": plant.target("raw", READINGS),
-        "sensor_aggregates": plant.target("aggregates", AGGREGATES),
-        "lake_readings": plant.target("lake", LAKE),
-        "machines": plant.source("machines", MACHINES),
-        "sensor_specs": plant.source("specs", SPECS),
-        "machine_faults": plant.source("faults", FAULTS),
+    contents = {
+        "machine_readings": plant.topic.read(),
+        "machine_sensors": plant.target("raw").read(),
+        "sensor_aggregates": plant.target("aggregates").read(),
+        "lake_readings": plant.target("lake").read(),
+        "machines": plant.listed("machines"),
+        "sensor_specs": plant.listed("specs"),
+        "machine_faults": plant.listed("faults"),
     }
-    for name, table in tables.items():
-        table.read().write.parquet(f"{output}/{name}.parquet")
+    for name, rows in contents.items():
+        rows.write.parquet(f"{output}/{name}.parquet")
 
 
 def sql(plant: Plant, *, statement: str) -> None:
     """Run SQL over the views machine_sensors and sensor_aggregates, and show the result."""
-    plant.table("raw", READINGS).read().createOrReplaceTempView("machine_sensors")
-    plant.table("aggregates", AGGREGATES).read().createOrReplaceTempView("sensor_aggregates")
+    plant.table("raw").read().createOrReplaceTempView("machine_sensors")
+    plant.table("aggregates").read().createOrReplaceTempView("sensor_aggregates")
     plant.spark.sql(statement).show(truncate=False)
 
 

@@ -67,5 +67,5 @@ def machines_alarming_together(
         .where(F.col("device_location") != "")
         .withColumn("hour_start", period_start("event_time", HOUR))
     )
-    occasion = ["hour_start", "device_location", "sensor_type"]
+    occasion = ["device_location", "hour_start", "sensor_type"]
     return overlap_groups(occasions, "device_id", occasion, min_occasions)

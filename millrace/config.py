@@ -1,4 +1,4 @@
-"""A plant's deployment: where its topic, tables and checkpoints are, read from a TOML file.
+"""A plant's settings, read from a TOML file.
 
 ``${NAME}`` in any text stands for that environment variable, so the file needs no secrets.
 ``examples/plant.toml`` shows every setting.
@@ -10,25 +10,9 @@ import os
 import re
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
-
-from millrace.schemas import Layout
-from millrace.sources.database import Database, DatabaseTable
-from millrace.sources.delta import DeltaTable
-from millrace.sources.parquet import ParquetTable
-from millrace.sources.snapshot import ParquetSource
-from millrace.sources.topics import FolderTopic, KafkaTopic, Topic
-from millrace.streaming.consumer import Consumer
-
-FILE_FORMATS = {"parquet": ParquetTable, "delta": DeltaTable}
-DEFAULT_INTERVAL = "1 second"
-
-StoredTable = ParquetTable | DatabaseTable | DeltaTable
-
 
 class ConfigError(ValueError):
     """The configuration lacks something that a job needs."""
@@ -36,7 +20,10 @@ class ConfigError(ValueError):
 
 def load_settings(path: str | Path) -> dict[str, Any]:
     """Read a TOML file, with its environment variables filled in."""
-    return _expand(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+    try:
+        return _expand(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"cannot read {path}: {error}") from error
 
 
 def spark_settings(settings: Mapping[str, Any]) -> dict[str, str]:
@@ -45,68 +32,6 @@ def spark_settings(settings: Mapping[str, Any]) -> dict[str, str]:
     return {**storage, **settings.get("spark", {})}
 
 
-@dataclass(frozen=True)
-class Plant:
-    """Opens the topic and the tables that ``settings`` describe."""
-
-    spark: SparkSession
-    settings: Mapping[str, Any] = field(repr=False)
-
-    @property
-    def topic(self) -> Topic:
-        options = self._required("topic")
-        return (KafkaTopic if "servers" in options else FolderTopic)(self.spark, **options)
-
-    def consumer(self, job: str, *, keep_running: bool) -> Consumer:
-        """The topic with the progress that belongs to ``job``."""
-        interval = self.settings.get("interval", DEFAULT_INTERVAL) if keep_running else None
-        return Consumer(self.topic, f"{self._required('checkpoints')}/{job}", interval)
-
-    def table(self, name: str, layout: Layout) -> StoredTable:
-        """The table ``[tables.<name>]``; without such a section, a folder in the warehouse."""
-        options = self._table_options(name)
-        if "table" in options:
-            database = Database(**self._required("database"))
-            names = options.get("columns")
-            return DatabaseTable(self.spark, database, options["table"], layout, names)
-        file_format = options.get("format", "parquet")
-        if file_format not in FILE_FORMATS:
-            raise ConfigError(f"table '{name}' has the unknown format '{file_format}'")
-        return FILE_FORMATS[file_format](self.spark, self._path(name), layout)
-
-    def target(self, name: str, layout: Layout) -> StoredTable:
-        """Like `table`, but created if it does not exist yet."""
-        table = self.table(name, layout)
-        table.create()
-        return table
-
-    def is_folder(self, name: str) -> bool:
-        """Whether the table is a plain Parquet folder."""
-        options = self._table_options(name)
-        return "table" not in options and options.get("format", "parquet") == "parquet"
-
-    def folder(self, name: str, layout: Layout) -> ParquetTable:
-        """Like `target`, for jobs that work on a table's files."""
-        if not self.is_folder(name):
-            raise ConfigError(f"this job needs table '{name}' to be a Parquet folder")
-        return self.target(name, layout)
-
-    def source(self, name: str, layout: Layout) -> ParquetSource:
-        """A list that other systems maintain, such as the fleet, in a Parquet file or folder."""
-        return ParquetSource(self.spark, self._path(name), layout)
-
-    def _table_options(self, name: str) -> Mapping[str, Any]:
-        return self.settings.get("tables", {}).get(name, {})
-
-    def _path(self, name: str) -> str:
-        return self._table_options(name).get("path") or f"{self._required('warehouse')}/{name}"
-
-    def _required(self, name: str) -> Any:
-        if name not in self.settings:
-            raise ConfigError(f"this job needs the setting '{name}'")
-        return self.settings[name]
-
-
 def _expand(value: Any) -> Any:
     if isinstance(value, dict):
         return {name: _expand(inner) for name, inner in value.items()}

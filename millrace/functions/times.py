@@ -12,6 +12,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.values import floor_divide
+
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -39,6 +41,19 @@ def period_start(time: Column | str, length: timedelta) -> Column:
     return F.window(time, duration(length))["start"]
 
 
+def period_number(time: Column, length: timedelta) -> Column:
+    """The number of the period that holds ``time``, counting from 0 at 1970-01-01.
+
+    Arithmetic on these numbers is many times faster than on timestamps.
+    """
+    return floor_divide(micros(time - moment(EPOCH)), length // MICROSECOND)
+
+
+def numbered_period_start(number: Column, length: timedelta) -> Column:
+    """The start of the period with the given `period_number`."""
+    return moment(EPOCH) + F.lit(length) * number
+
+
 def date_of(time: str) -> Column:
     return F.col(time).cast("date")
 

@@ -21,6 +21,11 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(is_finite(column), column)
 
 
+def floor_divide(integer: Column, divisor: int) -> Column:
+    """Exact division that rounds down, also for negative and very large integers."""
+    return F.call_function("div", integer - F.pmod(integer, divisor), F.lit(divisor))
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` limited to [low, high]; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

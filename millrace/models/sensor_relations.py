@@ -42,7 +42,9 @@ def typed_examples(readings: DataFrame, machines: DataFrame) -> DataFrame:
 
 def fit_temperature_models(examples: DataFrame) -> DataFrame:
     """Per machine type, the least-squares estimate of temperature from vibration and pressure."""
-    shared, with_vibration, with_pressure = map(F.col, ("r_vp", "r_tv", "r_tp"))
+    shared = F.col("r_vp")
+    # A constant temperature has no correlations, and is fitted exactly by slopes of zero.
+    with_vibration, with_pressure = (F.coalesce(name, F.lit(0.0)) for name in ("r_tv", "r_tp"))
     independent = 1 - shared**2
     scale = F.col(f"sd_{TEMPERATURE}") / independent
     vibration = scale * (with_vibration - shared * with_pressure) / F.col(f"sd_{VIBRATION}")

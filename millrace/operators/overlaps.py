@@ -1,9 +1,9 @@
 """Links between members that share several items, without listing the pairs.
 
 Joining members on their items yields a row for every pair under every common item, and one
-plant-wide event makes that quadratic. Here members with the same items are merged first. The rest
-are compared as matrices in tiles of bounded size, and a comparison returns only one row per
-member: how many links it found and which linked member it leads to.
+plant-wide event makes that quadratic. Here members are packed into tiles of bounded size. Two tiles
+with common items are compared by one matrix product, which returns only one row per member: how
+many links it found, and which linked member it leads to.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.values import floor_divide
+from millrace.operators.blocks import split_groups
 from millrace.operators.components import connected_components
 from millrace.operators.joins import join_lookup
 from millrace.operators.shipping import ship_with_tasks
@@ -25,6 +27,8 @@ from millrace.scratch import materialize
 ship_with_tasks(__name__)
 
 TILE_SIZE = 512
+# A comparison multiplies this many items at a time, which bounds the size of its matrices.
+ITEMS_PER_PRODUCT = 4096
 
 
 def overlap_groups(
@@ -38,121 +42,92 @@ def overlap_groups(
 
     Args:
         holdings: Rows with a bigint ``member`` and the non-null ``item`` columns; repeats are fine.
+        item: Members with the same usual value in the first of these columns are tiled together,
+            so that few tiles have an item in common. Put a column such as a place first.
 
     Returns:
         For each member with a link: ``member``, ``group_id`` (the least member of its group),
         ``group_size`` and ``direct_links``.
     """
-    members = materialize(_item_lists(holdings, member, item, min_shared))
-    # A cohort is all members with the same items, named after the least of them.
-    cohorts = materialize(
-        members.groupBy("items").agg(F.min(member).alias("cohort"), F.count("*").alias("weight"))
+    holdings = materialize(holdings.select(F.col(member).alias("node"), *item).distinct())
+    tiled = join_lookup(holdings, _tiles(holdings, item[0], min_shared, tile_size), ["node"])
+    cells = materialize(tiled.groupBy(*item, "tile").agg(F.collect_list("node").alias("holders")))
+    found = materialize(_compare_tiles(cells, item, min_shared))
+
+    links = found.groupBy("node").agg(F.sum("links").alias("direct_links"))
+    groups = connected_components(found.select("node", "leader")).toDF("node", "group_id")
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    linked = join_lookup(groups, sizes, ["group_id"]).join(links, "node")
+    return linked.select(F.col("node").alias(member), "group_id", "group_size", "direct_links")
+
+
+def _tiles(holdings: DataFrame, place: str, min_shared: int, tile_size: int) -> DataFrame:
+    """The ``tile`` of each member that has enough items for a link. All tiles but one are full."""
+    members = materialize(
+        holdings.groupBy("node")
+        .agg(F.count("*").alias("items"), F.xxhash64(F.mode(place)).alias("home"))
+        .where(F.col("items") >= min_shared)
     )
-    found = materialize(_compare_cohorts(cohorts, min_shared, tile_size))
-    outside = found.groupBy("cohort").agg(F.sum("links").alias("outside_links"))
-    components = connected_components(found.select("cohort", "leader")).toDF("cohort", "component")
-    linked = materialize(
-        cohorts.join(outside, "cohort", "left")
-        .join(components, "cohort", "left")
-        .select(
-            "items",
-            "weight",
-            F.coalesce("component", "cohort").alias("group_id"),
-            (F.col("weight") - 1 + F.coalesce("outside_links", F.lit(0))).alias("direct_links"),
-        )
-        .where(F.col("direct_links") > 0)
-    )
-    sizes = linked.groupBy("group_id").agg(F.sum("weight").alias("group_size"))
-    grouped = join_lookup(members, join_lookup(linked, sizes, ["group_id"]), ["items"])
-    return grouped.select(member, "group_id", "group_size", "direct_links")
+    in_order = split_groups(members, keys=[], order=["home", "node"])
+    ranked = in_order.running({"rank": ("sum", F.lit(1))})
+    return ranked.select("node", floor_divide(F.col("rank") - 1, tile_size).alias("tile"))
 
 
-def _item_lists(
-    holdings: DataFrame, member: str, item: Sequence[str], min_shared: int
-) -> DataFrame:
-    """Each member's items that others hold too, rarest first, if they suffice for a link."""
-    holdings = materialize(holdings.select(member, *item).distinct())
-    shared_items = materialize(
-        holdings.groupBy(*item)
-        .agg(F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-        .withColumn("item_id", F.monotonically_increasing_id())
-    )
-    return (
-        join_lookup(holdings, shared_items, item)
-        .groupBy(member)
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "item_id"))).alias("items"))
-        .where(F.size("items") >= min_shared)
-    )
-
+def _compare_tiles(cells: DataFrame, item: Sequence[str], min_shared: int) -> DataFrame:
+    """Send each tile's holders of an item to its comparison with every tile that has the item."""
+    partners = cells.groupBy(*item).agg(F.collect_list("tile").alias("partners"))
+    in_order = [(name, "ascending") for name in item]
 
-def _compare_cohorts(cohorts: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
-    """Compare two cohorts under their rarest common item, so that each link is found once.
+    def compare(tiles: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(in_order)
+        left, right = (rows.filter(pc.equal(rows["tile"], tile))["holders"] for tile in tiles)
+        return _links_between(left.combine_chunks(), right.combine_chunks(), min_shared)
 
-    That item is followed by the other common ones in both lists. So a cohort need not be compared
-    under its last, most crowded items at all.
-    """
-    ids, index = F.col("items.item_id"), F.col("index")
-    candidates = F.slice("items", 1, F.size("items") - min_shared + 1)
-    tiles = F.ceil(F.col("item.holders") / tile_size)
-    tiled = cohorts.select("*", F.posexplode(candidates).alias("index", "item")).select(
-        "item.item_id",
-        "cohort",
-        "weight",
-        F.slice(ids, 1, index).alias("rarer"),
-        F.slice(ids, index + 2, F.size("items")).alias("commoner"),
-        F.pmod(F.xxhash64("cohort"), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other_tile"),
-    )
-
-    def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        left, right = (rows.filter(pc.equal(rows["tile"], tile)) for tile in key[1:])
-        return _compare_tiles(left, right, key[1] == key[2], min_shared)
-
-    comparison = ["item_id", "low_tile", "high_tile"]
+    # The rows are few but costly, so Spark must not merge their tasks by size.
+    tasks = shuffle_tasks(cells.sparkSession)
     return (
-        tiled.withColumn("low_tile", F.least("tile", "other_tile"))
-        .withColumn("high_tile", F.greatest("tile", "other_tile"))
-        # These rows are few but costly, so Spark must not merge their tasks by size.
-        .repartition(shuffle_tasks(cohorts.sparkSession), *comparison)
-        .groupBy(*comparison)
-        .applyInArrow(compare, "cohort bigint, links bigint, leader bigint")
+        join_lookup(cells, partners, item)
+        .repartition(tasks, *item, "tile")
+        .withColumn("partner", F.explode("partners"))
+        .where((F.col("partner") != F.col("tile")) | (F.size("holders") > 1))
+        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        .drop("partners", "partner")
+        .repartition(tasks, "low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(compare, "node bigint, links bigint, leader bigint")
     )
 
 
-def _compare_tiles(left: pa.Table, right: pa.Table, same: bool, min_shared: int) -> pa.Table:
-    first_meeting = _common_counts(left["rarer"], right["rarer"]) == 0
-    linked = first_meeting & (_common_counts(left["commoner"], right["commoner"]) >= min_shared - 1)
-    if same:
-        rows = left
-        np.fill_diagonal(linked, False)
-    else:
-        rows = pa.concat_tables([left, right])
-        linked = np.pad(linked, ((0, right.num_rows), (left.num_rows, 0)))
-        linked = linked | linked.T
-    cohorts = rows["cohort"].to_numpy()
-    links = linked @ rows["weight"].to_numpy()
-    found = pa.table({"cohort": cohorts, "links": links, "leader": cohorts[_leaders(linked)]})
+def _links_between(left: pa.ListArray, right: pa.ListArray, min_shared: int) -> pa.Table:
+    """Compare two tiles, or one with itself, given their holders of the same items in order."""
+    left_nodes, right_nodes = np.unique(left.flatten()), np.unique(right.flatten())
+    shared = sum(
+        _incidence(left.slice(start, ITEMS_PER_PRODUCT), left_nodes).T
+        @ _incidence(right.slice(start, ITEMS_PER_PRODUCT), right_nodes)
+        for start in range(0, len(left), ITEMS_PER_PRODUCT)
+    )
+    nodes = np.union1d(left_nodes, right_nodes)
+    places = np.ix_(nodes.searchsorted(left_nodes), nodes.searchsorted(right_nodes))
+    linked = np.zeros((len(nodes), len(nodes)), dtype=bool)
+    linked[places] = shared >= min_shared
+    linked = linked | linked.T
+    np.fill_diagonal(linked, False)
+    links = linked.sum(axis=1)
+    found = pa.table({"node": nodes, "links": links, "leader": nodes[_leaders(linked)]})
     return found.filter(links > 0)
 
 
-def _common_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """For two columns of id lists, the number of ids that each two lists have in common."""
-    common = np.intersect1d(pc.list_flatten(left), pc.list_flatten(right))
-
-    def incidence(lists: pa.ChunkedArray) -> np.ndarray:
-        owners, ids = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-        wanted = np.isin(ids, common)
-        matrix = np.zeros((len(lists), len(common)), dtype=np.float32)
-        matrix[owners[wanted], np.searchsorted(common, ids[wanted])] = 1
-        return matrix
-
-    return incidence(left) @ incidence(right).T
+def _incidence(holders: pa.ListArray, nodes: np.ndarray) -> np.ndarray:
+    """A matrix with a row per item and a column per node, which is 1 where the node holds it."""
+    items = np.repeat(np.arange(len(holders)), holders.value_lengths())
+    matrix = np.zeros((len(holders), len(nodes)), dtype=np.float32)
+    matrix[items, nodes.searchsorted(holders.flatten())] = 1
+    return matrix
 
 
 def _leaders(linked: np.ndarray) -> np.ndarray:
     """For each node of a symmetric adjacency matrix, the first node connected to it."""
-    leaders = np.arange(len(linked))
+    leaders = np.arange(len(linked), dtype=np.int32)
     while True:
         lowest = np.where(linked, leaders, leaders[:, None]).min(axis=1)
         if (lowest == leaders).all():

@@ -14,12 +14,20 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MICROSECOND, MINUTE, SECOND, duration, period_start
+from millrace.functions.times import (
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    duration,
+    numbered_period_start,
+    period_number,
+    period_start,
+)
+from millrace.functions.values import floor_divide
 from millrace.schemas import AGGREGATES, TYPED_SERIES
 
-# One task builds all windows of a key that start within a stretch of this many window lengths.
-STRETCH_WINDOWS = 60
-_STRETCH = "_stretch"
+# One task builds a stretch of this many consecutive windows of a key.
+STRETCH_WINDOWS = 1000
 
 
 @dataclass(frozen=True)
@@ -115,37 +123,42 @@ def summarize_panes(
 def spread_panes(
     panes: DataFrame, windows: Windows, keys: Sequence[str] = TYPED_SERIES
 ) -> DataFrame:
-    """Repeat each summary for every ``window_start`` whose window covers the pane.
+    """Repeat each summary for every window that covers the pane.
+
+    The panes of a key are first gathered by stretch, so that `merge_windows` finds all copies for
+    a window in one task. A stretch has a fixed number of panes, however busy the key is.
 
-    The panes of a key are first gathered by stretch of time, so that `merge_windows` finds all
-    copies for a window in one task. A stretch has a fixed number of panes, however busy the key.
+    Returns:
+        The copies, with ``window_rank`` counting those of a pane from 0 for its earliest window.
     """
-    pane, start, stretch = F.col("pane_start"), F.col("window_start"), F.col(_STRETCH)
-    length, size = STRETCH_WINDOWS * windows.size, F.lit(windows.size)
-    both_stretches = F.array(stretch - F.lit(length), stretch)
-    stretches = F.when(pane < stretch + size, both_stretches).otherwise(F.array(stretch))
-    lags = [step * windows.slide for step in range(math.ceil(windows.size / windows.slide))]
+    size, slide = windows.size // windows.pane, windows.slide // windows.pane
+    pane, first, last = map(F.col, ("_pane", "_first_window", "_last_window"))
+    stretches = F.sequence(*(floor_divide(edge, STRETCH_WINDOWS) for edge in (first, last)))
+    opening = F.col("_stretch") * STRETCH_WINDOWS
+    covering = F.sequence(F.greatest(first, opening), F.least(last, opening + STRETCH_WINDOWS - 1))
     return (
-        panes.withColumn(_STRETCH, period_start(pane, length))
-        .withColumn(_STRETCH, F.explode(stretches))
-        .repartition(*keys, _STRETCH)
-        .withColumn("window_start", period_start(pane, windows.slide))
-        .withColumn("_lag", F.explode(F.lit(lags)))
-        .withColumn("window_start", start - F.col("_lag"))
-        .where((pane < start + size) & (start >= stretch) & (start < stretch + F.lit(length)))
+        panes.withColumn("_pane", period_number(F.col("pane_start"), windows.pane))
+        .withColumn("_first_window", floor_divide(pane - size, slide) + 1)
+        .withColumn("_last_window", floor_divide(pane, slide))
+        .withColumn("_stretch", F.explode(stretches))
+        .repartition(*keys, "_stretch")
+        .withColumn("_window", F.explode(covering))
+        .withColumn("window_rank", F.col("_window") - first)
     )
 
 
 def merge_windows(
     spread: DataFrame,
+    windows: Windows,
     aggregate: Aggregate = LEVELS,
     keys: Sequence[str] = TYPED_SERIES,
     **extra: Column,
 ) -> DataFrame:
     """Merge the rows of `spread_panes` into each window's results and ``extra`` aggregates."""
     named = [value.alias(name) for name, value in extra.items()]
-    merged = spread.groupBy("window_start", *keys, _STRETCH).agg(*aggregate.merge(), *named)
-    return merged.select("window_start", *keys, *aggregate.finish(), *extra)
+    merged = spread.groupBy(*keys, "_stretch", "_window").agg(*aggregate.merge(), *named)
+    start = numbered_period_start(F.col("_window"), windows.slide).alias("window_start")
+    return merged.select(start, *keys, *aggregate.finish(), *extra)
 
 
 def window_aggregate(
@@ -158,7 +171,7 @@ def window_aggregate(
     panes = summarize_panes(rows, windows.pane, aggregate, keys)
     if windows.pane == windows.size:
         return panes.select(F.col("pane_start").alias("window_start"), *keys, *aggregate.finish())
-    return merge_windows(spread_panes(panes, windows, keys), aggregate, keys)
+    return merge_windows(spread_panes(panes, windows, keys), windows, aggregate, keys)
 
 
 def as_aggregate_rows(levels: DataFrame, windows: Windows, *extra: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from millrace.scratch import materialize
 from millrace.sources.parquet import ParquetTable
 
 
-def audited_compaction(table: ParquetTable) -> DataFrame:
-    """Compact a date-partitioned table, and report each date's files and rows before and after."""
+def audited_compaction(table: ParquetTable, today: date = date.max) -> DataFrame:
+    """Compact the dates before ``today``; report each date's files and rows before and after."""
 
     def census(when: str) -> DataFrame:
         return (
@@ -24,5 +26,5 @@ def audited_compaction(table: ParquetTable) -> DataFrame:
         )
 
     before = materialize(census("before"))
-    table.compact()
+    table.compact(today)
     return before.join(census("after"), "partition_date", "full")

@@ -29,6 +29,9 @@ class DeltaTable:
     def check_reachable(self) -> None:
         self.read()
 
+    def exists(self) -> bool:
+        return (self.root / "_delta_log").exists()
+
     def create(self) -> None:
         self._write(self.spark.createDataFrame([], self.layout.ddl), "ignore")
 

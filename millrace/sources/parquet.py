@@ -41,9 +41,12 @@ class ParquetTable:
         return str(self.root)
 
     def check_reachable(self) -> None:
-        if not self.root.exists():
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self}")
 
+    def exists(self) -> bool:
+        return self.root.exists()
+
     def create(self) -> None:
         self.root.make_folder()
 
@@ -125,10 +128,11 @@ class ParquetTable:
         else:
             self.replace_dates([*days, cutoff.date()], self.read_between(cutoff, midnight + DAY))
 
-    def compact(self) -> None:
-        """Merge the small files that a stream leaves in a partition. No row changes."""
+    def compact(self, before: date = date.max) -> None:
+        """Merge the small files that streams left on earlier dates. No row changes."""
+        stored = self._scan(self._date_folders([day for day in self.dates() if day < before]))
         # Spark decides a filter on the file size from its listing, so large files stay unopened.
-        small = self.read().where(F.col("_metadata.file_size") < SMALL_BYTES)
+        small = stored.where(F.col("_metadata.file_size") < SMALL_BYTES)
         listed = small.select(self._partition_folder().alias("folder"), self._file()).distinct()
         siblings = F.count("*").over(Window.partitionBy("folder"))
         crowded = listed.withColumn("siblings", siblings).where(F.col("siblings") > 1)

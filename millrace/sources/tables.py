@@ -25,6 +25,9 @@ class Table(Protocol):
 
 
 class WritableTable(Table, Protocol):
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+
     def create(self) -> None:
         """Create the table unless it exists."""
 

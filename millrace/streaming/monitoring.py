@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -35,7 +34,6 @@ PROGRESS = Layout(
 )
 
 
-@dataclass(frozen=True)
 class ProgressLog:
     """Copies the progress reports of a consumer's queries into a `PROGRESS` table.
 
@@ -43,32 +41,31 @@ class ProgressLog:
     messages. `millrace.topic.lateness` gives exact figures per message.
     """
 
-    consumer: Consumer
-    table: KeyedTable
+    def __init__(self, consumer: Consumer, table: KeyedTable):
+        self.consumer = consumer
+        self.table = table
+        # For each query, its last logged batch and the messages that it had read by then.
+        self._reached: dict[str, tuple[int, int]] = {}
 
     def record(self, queries: Sequence[StreamingQuery]) -> None:
         """Add the batches that the table does not have yet."""
-        logged = (
-            self.table.read()
-            .where(F.col("query_id").isin([query.id for query in queries]))
-            .groupBy("query_id")
-            .agg(F.max("batch_id"), F.sum("input_rows"))
-        )
-        reached = {query_id: (batch, rows) for query_id, batch, rows in logged.collect()}
-        entries = [
-            entry
-            for query in queries
-            for entry in self._new_entries(query, *reached.get(query.id, (-1, 0)))
-        ]
-        if entries:
-            rows = self.consumer.spark.createDataFrame(pa.Table.from_pylist(entries))
-            times = {
-                "started_at": from_instant(F.col("started_at").cast("timestamp")),
-                "watermark": reported_watermark(F.col("watermark").cast("timestamp")),
-            }
-            self.table.insert_new(rows.withColumns(times))
+        entries = [entry for query in queries for entry in self._new_entries(query)]
+        if not entries:
+            return
+        rows = self.consumer.spark.createDataFrame(pa.Table.from_pylist(entries))
+        times = {
+            "started_at": from_instant(F.col("started_at").cast("timestamp")),
+            "watermark": reported_watermark(F.col("watermark").cast("timestamp")),
+        }
+        self.table.insert_new(rows.withColumns(times))
+        for entry in entries:
+            _, consumed = self._reached[entry["query_id"]]
+            self._reached[entry["query_id"]] = entry["batch_id"], consumed + entry["input_rows"]
 
-    def _new_entries(self, query: StreamingQuery, last_batch: int, consumed: int) -> Iterator[dict]:
+    def _new_entries(self, query: StreamingQuery) -> Iterator[dict]:
+        if query.id not in self._reached:
+            self._reached[query.id] = self._logged_earlier(query)
+        last_batch, consumed = self._reached[query.id]
         topic, checkpoint = self.consumer.topic, self.consumer.checkpoint
         reports = [json.loads(progress.json) for progress in query.recentProgress]
         # Reports without an addBatch step only say that the query is idle.
@@ -78,6 +75,11 @@ class ProgressLog:
         for report, backlog in zip(fresh, backlogs):
             yield _entry(report) | {"backlog_rows": backlog}
 
+    def _logged_earlier(self, query: StreamingQuery) -> tuple[int, int]:
+        logged = self.table.read().where(F.col("query_id") == query.id)
+        last_batch, consumed = logged.agg(F.max("batch_id"), F.sum("input_rows")).first()
+        return (-1, 0) if last_batch is None else (last_batch, consumed)
+
 
 def _entry(report: Mapping) -> dict:
     operators = report["stateOperators"]

@@ -99,16 +99,17 @@ def windows_as_emitted(readings: DataFrame) -> DataFrame:
     readings = materialize(readings.drop("device_location"))
     final_watermark = readings.select(F.max("event_time") - F.lit(ALLOWED_DISORDER)).scalar()
     closed = F.col("window_start") + F.lit(SLIDING_MINUTES.size) <= final_watermark
-    in_time = _window_summaries(readings).where(~F.col("too_late") & closed)
-    return as_aggregate_rows(merge_windows(in_time), SLIDING_MINUTES)
+    in_time = _window_summaries(readings).where(~F.col("too_late"))
+    return as_aggregate_rows(merge_windows(in_time, SLIDING_MINUTES).where(closed), SLIDING_MINUTES)
 
 
 def corrected_windows(readings: DataFrame) -> DataFrame:
     """Complete aggregates, with ``added_readings``, for the sliding windows that missed some."""
     added = F.sum(F.when(F.col("too_late"), F.col("row_count")))
     summaries = _window_summaries(readings.drop("device_location"))
-    windows = merge_windows(summaries, added_readings=added).where(F.col("added_readings") > 0)
-    return as_aggregate_rows(windows, SLIDING_MINUTES, "added_readings")
+    windows = merge_windows(summaries, SLIDING_MINUTES, added_readings=added)
+    incomplete = windows.where(F.col("added_readings") > 0)
+    return as_aggregate_rows(incomplete, SLIDING_MINUTES, "added_readings")
 
 
 def delay_tradeoff(readings: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
@@ -158,6 +159,5 @@ def _window_summaries(readings: DataFrame) -> DataFrame:
     """
     marked = _with_missed_windows(readings)
     panes = summarize_panes(marked, SLIDING_MINUTES.pane, keys=[*TYPED_SERIES, "missed"])
-    closed_until = F.col("pane_start") + F.lit(SLIDING_MINUTES.slide) * F.col("missed")
-    window_end = F.col("window_start") + F.lit(SLIDING_MINUTES.size)
-    return spread_panes(panes, SLIDING_MINUTES).withColumn("too_late", window_end <= closed_until)
+    too_late = F.col("window_rank") < F.col("missed")
+    return spread_panes(panes, SLIDING_MINUTES).withColumn("too_late", too_late)

@@ -159,7 +159,7 @@ def test_a_backfill_leaves_tumbling_rows_and_other_times_alone(spark, workspace,
     assert_same_rows(aggregates.read(), others + rebuilt)
 
 
-def test_compaction_reports_files_and_rows(spark, raw):
-    raw.append(frame(spark, READINGS, [reading(at(2))]))
-    expected = [(date(2025, 6, 9), 2, 3, 1, 3), (date(2025, 6, 10), 1, 1, 1, 1)]
-    assert_same_rows(audited_compaction(raw), expected)
+def test_compaction_spares_the_date_that_streams_still_write(spark, raw):
+    raw.append(frame(spark, READINGS, [reading(at(2)), reading(at(DAY + 2))]))
+    expected = [(date(2025, 6, 9), 2, 3, 1, 3), (date(2025, 6, 10), 2, 2, 2, 2)]
+    assert_same_rows(audited_compaction(raw, today=date(2025, 6, 10)), expected)

@@ -8,11 +8,11 @@ import pytest
 from millrace import commands
 from millrace.catalog import all_queries
 from millrace.cli import main
-from millrace.config import ConfigError, Plant, load_settings, spark_settings
-from millrace.schemas import AGGREGATES, FAULTS, LAKE, MACHINES, READINGS, SPECS
+from millrace.config import ConfigError, load_settings, spark_settings
+from millrace.plant import Plant
+from millrace.schemas import FAULTS, MACHINES, SPECS
 from millrace.sources.database import DatabaseTable, embedded_database
 from millrace.sources.topics import KafkaTopic
-from millrace.streaming.monitoring import PROGRESS
 from tests import awkward
 from tests.support import Producer, arrow_table, assert_same_rows, at, message_text, rows_of
 
@@ -65,16 +65,16 @@ def test_messages_flow_through_a_database_into_the_lake(spark, tmp_path, capsys)
         site.run("sliding-windows", "--once")
         site.run("arrival-windows", "--once")
         site.run("nightly-flow")
-        raw, lake = site.plant.table("raw", READINGS), site.plant.table("lake", LAKE)
+        raw, lake = site.plant.table("raw"), site.plant.table("lake")
         assert_same_rows(lake.read(), raw.read())
-        families = site.plant.table("aggregates", AGGREGATES).read().groupBy("window_type").count()
+        families = site.plant.table("aggregates").read().groupBy("window_type").count()
         assert_same_rows(families, [("sliding", 12), ("tumbling", 4)])
 
         site.run("apply-retention", "--now", "2025-06-10T12:00:00", "--days", "1")
         site.run("sql", "--statement", "SELECT 1000 + count(*) FROM sensor_aggregates")
         assert "1006" in capsys.readouterr().out
     assert site.count("lake") == 4
-    logged = site.plant.table("progress", PROGRESS).read().groupBy("query_name").sum("input_rows")
+    logged = site.plant.table("progress").read().groupBy("query_name").sum("input_rows")
     names = ["raw", "event-sliding", "quarantine", "arrival-tumbling"]
     assert dict(rows_of(logged)) == dict.fromkeys(names, 4)
 
@@ -127,11 +127,19 @@ def test_a_ready_made_query_runs_on_a_snapshot_of_the_plant(site, tmp_path):
     assert sorted(pq.read_table(output)["sensor_val"].to_pylist()) == [5.0, 116.0]
 
 
-def test_a_missing_setting_is_reported_as_a_usage_error(spark, tmp_path, capsys):
-    (tmp_path / "plant.toml").write_text("")
+@pytest.mark.parametrize(
+    ("settings", "complaint"),
+    [
+        ("", "needs the setting 'warehouse'"),
+        ("tables.lakes.path = 'elsewhere'", "no table named lakes"),
+        ("warehouse =", "cannot read"),
+    ],
+)
+def test_a_faulty_configuration_is_a_usage_error(spark, tmp_path, capsys, settings, complaint):
+    (tmp_path / "plant.toml").write_text(settings)
     with pytest.raises(SystemExit):
         main(["nightly-flow", "--config", str(tmp_path / "plant.toml")])
-    assert "needs the setting 'warehouse'" in capsys.readouterr().err
+    assert complaint in capsys.readouterr().err
 
 
 def test_the_example_takes_its_secrets_from_the_environment(spark, monkeypatch):
@@ -145,7 +153,7 @@ def test_the_example_takes_its_secrets_from_the_environment(spark, monkeypatch):
         monkeypatch.setenv(name, "not-a-real-secret")
     plant = Plant(spark, load_settings(example))
     assert isinstance(plant.topic, KafkaTopic)
-    assert isinstance(plant.table("raw", READINGS), DatabaseTable)
+    assert isinstance(plant.table("raw"), DatabaseTable)
     assert "not-a-real-secret" in spark_settings(plant.settings).values()
     assert "not-a-real-secret" not in repr(plant)
 

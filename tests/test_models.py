@@ -139,6 +139,27 @@ def test_few_distinct_machines_give_as_many_clusters(spark, distinct):
     assert_same_rows(found, [(*row, row[0] % distinct, 0.0) for row in rows])
 
 
+def test_a_virtual_sensor_is_fitted_wherever_the_solution_is_unique(spark, tmp_path):
+    sensors = {
+        "Exact": lambda n: (1.0 + 2 * n - 3 * (n % 5), float(n), float(n % 5)),
+        "Steady": lambda n: (58.1, float(n), float(n % 5)),
+        "Collinear": lambda n: (float(n % 7), float(n), 2.0 * n),
+    }
+    rows = [
+        reading(HOLDOUT_START - (n + 1) * HOUR, device, value, sensor)
+        for device, values in enumerate(sensors.values())
+        for n in range(30)
+        for sensor, value in zip(MAIN_SENSORS, values(n))
+    ]
+    machines = [(device, kind, None, None) for device, kind in enumerate(sensors)]
+    folder = write_snapshot(tmp_path, machine_sensors=rows, machines=machines)
+    expected = [
+        ("Exact", 30, 0, 1.0, 2.0, -3.0, 0.0, None),
+        ("Steady", 30, 0, 58.1, 0.0, 0.0, 0.0, None),
+    ]
+    assert_same_rows(queries.virtual_sensor_model(spark, folder), expected)
+
+
 def test_forecasts_beat_the_plain_mean(spark, plant_dir):
     rows = rows_of(queries.next_day_forecast(spark, plant_dir).dropna(subset="actual_val"))
     for sensor in MAIN_SENSORS:
