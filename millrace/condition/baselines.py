@@ -68,7 +68,7 @@ def history_baselines(readings: DataFrame, end: datetime, min_values: int = 30)
 def clipped_baselines(readings: DataFrame) -> DataFrame:
     """Each series' mean and spread after discarding outliers until none is left.
 
-    The series are counted first. One of at most a million values is clipped in a single task.
+    The series are counted first. One that `rows_per_task` allows is clipped in a single task.
     Larger ones are never gathered: each clip of them is one distributed aggregation.
     """
     values = finite_readings(readings).select(*SERIES, "sensor_val")

@@ -10,6 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """Keep a costly expression from being copied into the filters and joins that use its column.
+
+    Catalyst rewrites those by substituting the expressions of the projections below them. It cannot
+    see through a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def is_finite(value: Column | str) -> Column:
     """Whether a number is neither NaN nor infinite; null for null."""
     # Spark sorts NaN above infinity.

@@ -19,16 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from millrace.functions.values import computed_once
+
 BLOCK = "_block"
 FIRST_BLOCK = "_first_block"
 BORROWED = "_borrowed"
 _CUTS = "_cuts"
 
-BLOCK_ROWS_SETTING = "spark.millrace.blockRows"
-MIN_BLOCK_ROWS = 5_000
-MAX_BLOCK_ROWS = 1_000_000
-# Blocks grow beyond MAX_BLOCK_ROWS rather than exceed this many cuts. That bounds every
-# per-block table that is collected or broadcast, whatever the size of the input.
+GROUP_ROWS_SETTING = "spark.millrace.maxGroupRows"
+# Without that setting, the size above which a group is split lies between these two.
+SMALL_GROUP_ROWS = 5_000
+LARGE_GROUP_ROWS = 4_000_000
+# Blocks reach their tasks by hash, so a task should get several for the luck to even out.
+BLOCKS_PER_TASK = 4
+# Blocks grow as large as needed to stay within this many cuts. That bounds every per-block table
+# that is collected or broadcast, whatever the size of the input.
 MAX_CUTS = 50_000
 PROBES_PER_BLOCK = 20
 
@@ -167,8 +172,8 @@ def split_groups(
 def rows_per_task(spark: SparkSession, total: int) -> int:
     """The size above which one group among ``total`` rows should not be left to a single task."""
     half_a_core = total // (2 * spark.sparkContext.defaultParallelism)
-    default = min(max(half_a_core, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(default)))
+    default = min(max(half_a_core, SMALL_GROUP_ROWS), LARGE_GROUP_ROWS)
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(default)))
 
 
 def _label(
@@ -192,7 +197,8 @@ def _label(
         further = F.col(BLOCK) + 2**power
         passed = F.try_element_at(_CUTS, further) <= F.struct(*order)
         rows = rows.withColumn(BLOCK, F.when(passed, further).otherwise(F.col(BLOCK)))
-    rows = rows.withColumn(BLOCK, F.col(FIRST_BLOCK) + F.col(BLOCK)).drop(_CUTS)
+    # Each step uses the one before three times, so an inlined search would grow exponentially.
+    rows = rows.drop(_CUTS).withColumn(BLOCK, computed_once(F.col(FIRST_BLOCK) + F.col(BLOCK)))
     return Blocks(rows, keys, order, cuts, most_cuts)
 
 
@@ -204,17 +210,19 @@ def _place_cuts(
     The probe has about `PROBES_PER_BLOCK` * `MAX_CUTS` rows at most.
     """
     total = rows.count()
-    block_rows = max(rows_per_task(rows.sparkSession, total), math.ceil(total / MAX_CUTS))
-    if total <= block_rows:
+    group_rows = rows_per_task(rows.sparkSession, total)
+    if total <= group_rows:
         return None, 0
+    block_rows = math.ceil(max(group_rows / BLOCKS_PER_TASK, total / MAX_CUTS))
     per_block = min(PROBES_PER_BLOCK, block_rows)
-    probe = rows.select(*keys, *order).sample(per_block / block_rows, seed=0).toArrow()
+    share = per_block / block_rows
+    probe = rows.select(*keys, *order).sample(share, seed=0).toArrow()
     probe = probe.sort_by([(name, "ascending") for name in probe.column_names])
     large = (
         probe.append_column("_index", pa.array(np.arange(probe.num_rows)))
         .group_by(list(keys), use_threads=False)
         .aggregate([("_index", "min"), ("_index", "count")])
-        .filter(pc.field("_index_count") > per_block)
+        .filter(pc.field("_index_count") > max(per_block, share * group_rows))
     )
     if not large.num_rows:
         return None, 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.values import computed_once
+
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,15 +20,6 @@ STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def computed_once(value: Column) -> Column:
-    """Keep an expensive column from being evaluated again by every filter that uses it.
-
-    Catalyst pushes filters below a projection by copying the projected expression into them. It
-    cannot push them below a generator, and this one yields exactly one row.
-    """
-    return F.explode(F.array(value))
-
-
 def with_json_object(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
     """Add ``text`` parsed as the struct or map type ``shape``, as the column ``name``.
 

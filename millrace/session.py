@@ -19,6 +19,8 @@ STARTUP_SETTINGS = {
 # These change how fast a job runs, never what it returns.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings compress so well that Spark's 1 MiB is a lot of work to leave to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Spark counts 4 MiB for opening a file. The tiny files of quiet dates then outweigh the few
     # large files of busy dates, which all end up in one task.
     "spark.sql.files.openCostInBytes": "256k",

@@ -23,6 +23,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_TIME_RANGES = 64
 # Files below this size are worth merging, and a write below it needs no care for busy dates.
 SMALL_BYTES = 8 * MIB
+# Rows are written without a shuffle if that leaves at least this many in the average file.
+GOOD_FILE_ROWS = 250_000
 
 
 class ParquetTable:
@@ -76,7 +78,7 @@ class ParquetTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all contents. Nothing moves before the new files are complete."""
         with self._folder.change(whole_folders=True) as change:
-            self._write(rows, change)
+            self._write(rows, change, shuffle=not self._is_clustered(rows))
             change.outgoing = self._entries()
 
     def replace_dates(self, days: Sequence[date | None], rows: DataFrame) -> None:
@@ -153,13 +155,25 @@ class ParquetTable:
                 kept = join_lookup(affected, matches.select(key).distinct(), key, "left_anti")
                 self._write(kept, change)
 
-    def _write(self, rows: DataFrame, change: Change) -> None:
+    def _is_clustered(self, rows: DataFrame) -> bool:
+        """Whether each task holds few dates, as when ``rows`` are read from a table by time.
+
+        Finding out reads one column, and saves a nightly export the shuffle of all others.
+        """
+        if not self.layout.partitions or estimated_bytes(rows) < SMALL_BYTES:
+            return False
+        partition = F.struct(*map(F.expr, self.layout.partitions.values())).alias("partition")
+        files = rows.groupBy(F.spark_partition_id(), partition).count()
+        further_files = F.count("*") - F.count_distinct("partition")
+        return bool(files.agg(further_files * GOOD_FILE_ROWS <= F.sum("count")).first()[0])
+
+    def _write(self, rows: DataFrame, change: Change, *, shuffle: bool = True) -> None:
         partitions = list(self.layout.partitions)
         arranged = conform(rows, self.layout)
         if partitions and estimated_bytes(rows) < SMALL_BYTES:
             # Creating the files is most of the work here, and Spark would leave it to one task.
             arranged = arranged.repartition(self._cores, *partitions)
-        else:
+        elif shuffle:
             # A quiet date gets one file, and a busy one is cut into files of even size.
             arranged = arranged.hint("rebalance", *partitions)
         # Sorting lets the statistics in each file prune reads by time.

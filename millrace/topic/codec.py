@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import fields
-from millrace.operators.json_objects import computed_once, if_json_string, with_json_object
+from millrace.functions.values import computed_once
+from millrace.operators.json_objects import if_json_string, with_json_object
 from millrace.schemas import ARRIVAL_ORDER, READINGS
 
 # The fields of a message, in the order in which they are published.

@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from millrace.operators.blocks import BLOCK_ROWS_SETTING
+from millrace.operators.blocks import GROUP_ROWS_SETTING
 from millrace.operators.sizes import BROADCAST_BYTES_SETTING
 from millrace.session import build_session
 from millrace.sources.snapshot import Workspace
 from tests.awkward import awkward_tables
-from tests.support import SMALL_BLOCK_ROWS, write_snapshot
+from tests.support import MAX_GROUP_ROWS, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +65,6 @@ def huge_spark(spark) -> SparkSession:
     Groups are split into blocks of a few rows, and no lookup is broadcast.
     """
     session = spark.newSession()
-    session.conf.set(BLOCK_ROWS_SETTING, str(SMALL_BLOCK_ROWS))
+    session.conf.set(GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS))
     session.conf.set(BROADCAST_BYTES_SETTING, "0")
     return session

@@ -24,7 +24,7 @@ from millrace.sources.parquet import ParquetTable
 from millrace.sources.snapshot import TABLES
 
 START = datetime(2025, 6, 9)
-SMALL_BLOCK_ROWS = 40
+MAX_GROUP_ROWS = 40
 ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),

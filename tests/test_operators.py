@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace.functions.times import EPOCH, SECOND
-from millrace.operators.blocks import BLOCK, split_groups
+from millrace.operators.blocks import BLOCK, GROUP_ROWS_SETTING, MAX_CUTS, split_groups
 from millrace.operators.components import connected_components
 from millrace.operators.joins import join_lookup
 from millrace.operators.keys import first_per_key
@@ -29,7 +29,7 @@ from millrace.operators.windows import (
     Windows,
     window_aggregate,
 )
-from tests.support import SMALL_BLOCK_ROWS, assert_same_rows, at, frame, plan_of, rows_of
+from tests.support import MAX_GROUP_ROWS, assert_same_rows, at, frame, plan_of, rows_of
 
 COLUMNS = "key int, event_time timestamp_ntz, sensor_val double"
 BUSY = 0
@@ -60,7 +60,7 @@ def blocks(rows):
 def test_only_large_groups_are_split_and_their_blocks_are_small(blocks):
     sizes = Counter(rows_of(blocks.rows.select("key", BLOCK)))
     assert sizes.total() == len(ROWS)
-    assert max(sizes.values()) <= 2 * SMALL_BLOCK_ROWS
+    assert max(sizes.values()) <= MAX_GROUP_ROWS
     assert {block for key, block in sizes if len(SERIES[key]) < 10} == {0}
 
 
@@ -74,7 +74,16 @@ def test_running_aggregates_carry_across_blocks(blocks):
     assert_same_rows(blocks.running(aggregates, include_current=False), expected)
 
 
-@pytest.mark.parametrize("reach", [1, -3, -3 * SMALL_BLOCK_ROWS])
+def test_the_greatest_number_of_cuts_still_gives_a_small_plan(spark):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "1")
+    finest = split_groups(session.range(2 * MAX_CUTS), keys=[], order=["id"])
+    assert MAX_CUTS - 1 <= finest.most_cuts <= MAX_CUTS
+    numbered = finest.running({"position": ("sum", F.lit(1))})
+    assert numbered.where("position = id + 1").count() == 2 * MAX_CUTS
+
+
+@pytest.mark.parametrize("reach", [1, -3, -3 * MAX_GROUP_ROWS])
 def test_neighbours_are_seen_across_any_number_of_blocks(blocks, reach):
     neighbour = F.lead("sensor_val", reach).over(blocks.window)
     expected = [

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.retry import Retry
 from millrace.schemas import LAKE, READINGS
-from millrace.sources import staging
+from millrace.sources import parquet, staging
 from millrace.sources.database import Database, DatabaseTable, embedded_database
 from millrace.sources.files import StoragePath
 from millrace.sources.parquet import ParquetTable
@@ -107,6 +107,21 @@ def test_compaction_merges_small_files_and_changes_no_row(spark, folder):
     assert_same_rows(folder.read(), STORED + added)
 
 
+def test_a_large_copy_is_shuffled_only_if_its_dates_are_mixed(spark, workspace, monkeypatch):
+    monkeypatch.setattr(parquet, "SMALL_BYTES", 0)
+    monkeypatch.setattr(parquet, "GOOD_FILE_ROWS", 60)
+    rows = [reading(at(step * 600)) for step in range(3 * 144)]
+
+    def files_written(name, arranged):
+        copy = workspace.table(name, READINGS, arranged)
+        assert_same_rows(copy.read(), rows)
+        return len(data_files(copy))
+
+    source = frame(spark, READINGS, rows)
+    assert files_written("as_they_are", source.repartitionByRange(5, "event_time")) == 3 + 4
+    assert files_written("one_per_date", source.repartition(5)) == 3
+
+
 def test_rows_without_a_time_can_be_stored_and_replaced(spark, workspace):
     lake = workspace.table("lake", LAKE, frame(spark, LAKE, [*STORED, (None,) * 6]))
     assert lake.read().count() == 7
