@@ -5,11 +5,14 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
+from datetime import datetime
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from millrace.sources.snapshot import AS_OF, Data
+
+Query = Callable[[SparkSession, Data], DataFrame]
 
 PACKAGES = ("streaming", "plans", "topic", "reports", "condition", "models")
 # A line of this form in a SQL file stands for the text of the named file.
@@ -28,6 +31,15 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def default_times(query: Query, as_of: datetime) -> dict[str, datetime]:
+    """The time arguments of ``query`` for data that ends at the midnight ``as_of``."""
+    return {
+        name: parameter.default + (as_of - AS_OF)
+        for name, parameter in inspect.signature(query).parameters.items()
+        if isinstance(parameter.default, datetime)
+    }
+
+
 def defining_sql(query: Query) -> str | None:
     """The SQL in the file named after ``query`` in its package's ``sql`` folder, if there is one.
 

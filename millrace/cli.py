@@ -1,4 +1,4 @@
-"""Run Millrace's jobs on a configured plant, or its ready-made queries on a snapshot folder."""
+"""Run Millrace's jobs on a configured plant, and its ready-made queries on a plant or snapshot."""
 
 from __future__ import annotations
 
@@ -6,14 +6,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 from functools import partial
 
 from millrace import commands
-from millrace.catalog import Query, all_queries
+from millrace.catalog import Query, all_queries, default_times
 from millrace.config import ConfigError, load_settings, spark_settings
 from millrace.plant import Plant
 from millrace.session import build_session
+from millrace.sources.snapshot import AS_OF
 from millrace.streaming.consumer import run_to_end
 from millrace.streaming.monitoring import ProgressLog
 
@@ -56,20 +57,17 @@ def build_parser() -> argparse.ArgumentParser:
     for job in commands.BATCH_JOBS:
         _add_job(choices, job, _run_batch)
 
-    query_command = choices.add_parser("query", help="Run a ready-made query on a snapshot folder.")
+    query_command = choices.add_parser("query", help="Run a ready-made query.")
     queries = query_command.add_subparsers(required=True, metavar="NAME")
     for name, query in all_queries().items():
-        command = _add_command(queries, name, query)
-        command.add_argument("--data", required=True, help="the snapshot folder")
-        command.add_argument("--output", help="a new folder for the result (default: show 20 rows)")
-        command.set_defaults(run=partial(_run_query, query))
+        _add_query(queries, name, query)
     return parser
 
 
 def utc_time(text: str) -> datetime:
     """An ISO 8601 time as zone-less UTC."""
-    time = datetime.fromisoformat(text)
-    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+    parsed = datetime.fromisoformat(text)
+    return parsed.astimezone(UTC).replace(tzinfo=None) if parsed.tzinfo else parsed
 
 
 def _add_job(choices, job: Callable, runner: Callable) -> argparse.ArgumentParser:
@@ -80,6 +78,17 @@ def _add_job(choices, job: Callable, runner: Callable) -> argparse.ArgumentParse
     return command
 
 
+def _add_query(choices, name: str, query: Query) -> None:
+    command = _add_command(choices, name, query)
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--config", help="the TOML file of the plant to read")
+    source.add_argument("--data", help="the snapshot folder to read")
+    as_of = f"the date at whose start the data ends (default: today; with --data, {AS_OF.date()})"
+    command.add_argument("--as-of", type=date.fromisoformat, help=as_of)
+    command.add_argument("--output", help="a new folder for the result (default: show 20 rows)")
+    command.set_defaults(run=partial(_run_query, query))
+
+
 def _add_command(choices, name: str, function: Callable) -> argparse.ArgumentParser:
     """A subcommand that is described by ``function`` and offers its keyword arguments."""
     description = inspect.getdoc(function)
@@ -91,14 +100,16 @@ def _add_command(choices, name: str, function: Callable) -> argparse.ArgumentPar
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    """The ``argparse`` settings for a keyword argument. A time without a default is the present."""
+    """The ``argparse`` settings for a keyword argument."""
     text, kind, default = OPTION_HELP[parameter.name], parameter.annotation, parameter.default
     if kind is bool:
         return {"action": "store_true", "help": text}
+    if kind is datetime and default is parameter.empty:
+        present = datetime.now(UTC).isoformat(timespec="seconds")
+        return {"type": utc_time, "default": present, "help": f"{text}, in UTC (default: now)"}
     if kind is datetime:
-        text, kind = f"{text}, in UTC", utc_time
-        if default is parameter.empty:
-            default = datetime.now(UTC).isoformat(timespec="seconds")
+        text = f"{text}, in UTC (by default it follows from --as-of)"
+        return {"type": utc_time, "default": argparse.SUPPRESS, "help": text}
     if default is parameter.empty:
         return {"type": kind, "required": True, "help": text}
     return {"type": kind, "default": default, "help": f"{text} (default: %(default)s)"}
@@ -120,9 +131,22 @@ def _run_batch(job: Callable, name: str, config: str, **options) -> None:
     job(_open_plant(name, config), **options)
 
 
-def _run_query(query: Query, data: str, output: str | None, **options) -> None:
-    result = query(build_session(f"millrace {query.__name__}"), data, **options)
+def _run_query(
+    query: Query,
+    config: str | None,
+    data: str | None,
+    as_of: date | None,
+    output: str | None,
+    **options,
+) -> None:
+    if config:
+        plant = _open_plant(query.__name__, config)
+        spark, tables, last_day = plant.spark, plant.snapshot(), datetime.now(UTC).date()
+    else:
+        spark, tables, last_day = build_session(f"millrace {query.__name__}"), data, AS_OF.date()
+    times = default_times(query, datetime.combine(as_of or last_day, time.min))
+    result = query(spark, tables, **times | options)
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=False)

@@ -193,17 +193,8 @@ def learn_baselines(plant: Plant, *, now: datetime) -> None:
 
 def take_snapshot(plant: Plant, *, output: str) -> None:
     """Copy the topic and all tables to a new folder that the ready-made queries can read."""
-    contents = {
-        "machine_readings": plant.topic.read(),
-        "machine_sensors": plant.target("raw").read(),
-        "sensor_aggregates": plant.target("aggregates").read(),
-        "lake_readings": plant.target("lake").read(),
-        "machines": plant.listed("machines"),
-        "sensor_specs": plant.listed("specs"),
-        "machine_faults": plant.listed("faults"),
-    }
-    for name, rows in contents.items():
-        rows.write.parquet(f"{output}/{name}.parquet")
+    for name, source in plant.snapshot().items():
+        source.read().write.parquet(f"{output}/{name}.parquet")
 
 
 def sql(plant: Plant, *, statement: str) -> None:

@@ -1,4 +1,4 @@
-"""Ready-made condition checks over the tables of a snapshot folder.
+"""Ready-made condition checks over the tables of a snapshot.
 
 A sensor's nominal range is the expected value of its type plus or minus three nominal deviations.
 Null, NaN and infinite values are skipped unless a check says otherwise.
@@ -11,106 +11,106 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.condition import alarms, baselines, faults, outliers, shifts
-from millrace.sources.snapshot import HOLDOUT_START, Snapshot
+from millrace.sources.snapshot import HOLDOUT_START, Data, Snapshot
 
 
-def out_of_range_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_range_episodes(spark: SparkSession, data: Data) -> DataFrame:
     """Readings outside the nominal range, as episodes with a start, an end and a peak.
 
     An episode ends at a reading that is normal or on the other side, or after two silent hours.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return alarms.episodes(snapshot.readings, snapshot.specs)
 
 
-def worst_machines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_machines_by_day(spark: SparkSession, data: Data) -> DataFrame:
     """The ten machines per day that were outside their nominal range in the most hours.
 
     Hours count before readings, so a machine does not rank high just because it sends fast.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return alarms.worst_machines(snapshot.readings, snapshot.specs)
 
 
-def co_alarm_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_alarm_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Groups of machines that repeatedly leave their range together, as from a shared cause.
 
     Two machines are linked by three alarms in the same hour, location and sensor type. A group is
     all machines that a chain of links connects.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return alarms.machines_alarming_together(snapshot.readings, snapshot.specs)
 
 
-def rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_outliers(spark: SparkSession, data: Data) -> DataFrame:
     """Readings more than three deviations away from their own sensor's last thirty values."""
-    return outliers.sudden_jumps(Snapshot(spark, data_dir).readings)
+    return outliers.sudden_jumps(Snapshot(spark, data).readings)
 
 
-def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, data: Data) -> DataFrame:
     """Stretches in which a sensor froze and reported the same value at least five times running.
 
     A value that is not finite ends a stretch; a pause does not.
     """
-    return outliers.stuck_runs(Snapshot(spark, data_dir).readings)
+    return outliers.stuck_runs(Snapshot(spark, data).readings)
 
 
-def peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_deviation(spark: SparkSession, data: Data) -> DataFrame:
     """Each machine's daily sensor level compared with the other machines of its type.
 
     Medians keep one broken machine from hiding itself. A level is an outlier if it lies more than
     five median deviations from the median of at least five peers.
     """
-    return outliers.peer_comparison(Snapshot(spark, data_dir).readings)
+    return outliers.peer_comparison(Snapshot(spark, data).readings)
 
 
-def sigma_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def sigma_clipped_baselines(spark: SparkSession, data: Data) -> DataFrame:
     """Each sensor's true mean and spread, found by discarding outliers up to ten times over."""
-    return baselines.clipped_baselines(Snapshot(spark, data_dir).readings)
+    return baselines.clipped_baselines(Snapshot(spark, data).readings)
 
 
-def cusum_shift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+def cusum_shift_alarms(spark: SparkSession, data: Data) -> DataFrame:
     """Small but lasting shifts from the nominal level, found with cumulative sums.
 
     The sums collect whatever exceeds one nominal deviation, so they notice a shift that never
     leaves the nominal range. They raise an alarm above five, and then start afresh.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return shifts.cusum_alarms(snapshot.readings, snapshot.specs)
 
 
 def distribution_shift(
-    spark: SparkSession, data_dir: str, *, split: datetime = HOLDOUT_START
+    spark: SparkSession, data: Data, *, split: datetime = HOLDOUT_START
 ) -> DataFrame:
     """How far each sensor's recent values have moved from its earlier distribution.
 
     The measure is the exact Kolmogorov-Smirnov distance: 0 for no change, 1 for no overlap.
     """
-    return shifts.distribution_distances(Snapshot(spark, data_dir).readings, split)
+    return shifts.distribution_distances(Snapshot(spark, data).readings, split)
 
 
-def level_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_change_points(spark: SparkSession, data: Data) -> DataFrame:
     """The hours at which a sensor's level changed for good, as after a recalibration or damage."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return shifts.level_changes(snapshot.readings, snapshot.specs)
 
 
-def fault_lead_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_lead_up(spark: SparkSession, data: Data) -> DataFrame:
     """What each sensor of a machine read in the six hours before each reported breakdown."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return faults.lead_up(snapshot.faults, snapshot.readings)
 
 
-def machine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_reliability(spark: SparkSession, data: Data) -> DataFrame:
     """Each machine's mean operating hours between breakdowns, to decide which to overhaul."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return faults.reliability(snapshot.faults, snapshot.readings)
 
 
-def alarm_warning_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_warning_quality(spark: SparkSession, data: Data) -> DataFrame:
     """Per sensor type, the share of alarms that a breakdown follows and of breakdowns announced.
 
     This tells which limits deserve a call-out, and which only train people to ignore alarms.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return faults.warning_quality(snapshot.faults, snapshot.readings, snapshot.specs)

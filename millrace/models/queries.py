@@ -1,4 +1,4 @@
-"""Ready-made models fitted to the tables of a snapshot folder."""
+"""Ready-made models fitted to the tables of a snapshot."""
 
 from __future__ import annotations
 
@@ -11,29 +11,29 @@ from millrace.functions.times import DAY, moment
 from millrace.models import breakdowns, clusters, sensor_relations, trends
 from millrace.models.machine_hours import machine_hours
 from millrace.scratch import materialize
-from millrace.sources.snapshot import AS_OF, HOLDOUT_START, Snapshot, Workspace
+from millrace.sources.snapshot import AS_OF, HOLDOUT_START, Data, Snapshot, Workspace
 
 
-def sensor_drift_trends(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def sensor_drift_trends(spark: SparkSession, data: Data, *, now: datetime = AS_OF) -> DataFrame:
     """A trend line for every sensor, to find those that drift and need calibration."""
-    return trends.drift_lines(Snapshot(spark, data_dir).readings, now)
+    return trends.drift_lines(Snapshot(spark, data).readings, now)
 
 
 def next_day_forecast(
-    spark: SparkSession, data_dir: str, *, day: datetime = AS_OF - DAY
+    spark: SparkSession, data: Data, *, day: datetime = AS_OF - DAY
 ) -> DataFrame:
     """Each sensor's forecast hourly level for a day, beside what happened and a plain mean."""
-    return trends.day_forecast(Snapshot(spark, data_dir).readings, day)
+    return trends.day_forecast(Snapshot(spark, data).readings, day)
 
 
 def virtual_sensor_model(
-    spark: SparkSession, data_dir: str, *, split: datetime = HOLDOUT_START
+    spark: SparkSession, data: Data, *, split: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Per machine type, fit and store a linear model that stands in for a failed temperature probe.
 
     Returns its coefficients for vibration and pressure, and its error before and after ``split``.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     examples = materialize(sensor_relations.typed_examples(snapshot.readings, snapshot.machines))
     training = examples.where(F.col("event_time") < moment(split))
     fitted = sensor_relations.fit_temperature_models(training)
@@ -42,24 +42,24 @@ def virtual_sensor_model(
 
 
 def multivariate_anomaly_scores(
-    spark: SparkSession, data_dir: str, *, split: datetime = HOLDOUT_START
+    spark: SparkSession, data: Data, *, split: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Score how unusual each recent combination of the three main sensors is for its machine.
 
     This finds instants at which every sensor is in range, but not in the usual relation.
     """
-    return sensor_relations.anomaly_scores(Snapshot(spark, data_dir).readings, split)
+    return sensor_relations.anomaly_scores(Snapshot(spark, data).readings, split)
 
 
-def machine_behaviour_clusters(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+def machine_behaviour_clusters(spark: SparkSession, data: Data, *, seed: int = 0) -> DataFrame:
     """Four groups of machines with similar sensor levels, so that each can share alarm limits."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     levels = clusters.machine_levels(snapshot.readings, snapshot.specs)
     return clusters.cluster_machines(levels, seed=seed)
 
 
 def fault_risk_model(
-    spark: SparkSession, data_dir: str, *, split: datetime = HOLDOUT_START, now: datetime = AS_OF
+    spark: SparkSession, data: Data, *, split: datetime = HOLDOUT_START, now: datetime = AS_OF
 ) -> DataFrame:
     """Predict whether a machine will break down within six hours, so that it can be checked first.
 
@@ -67,7 +67,7 @@ def fault_risk_model(
     model's risk for each later machine hour beside the outcome, and logs the area under the ROC
     curve.
     """
-    snapshot, model_path = Snapshot(spark, data_dir), Workspace(spark).path("model")
+    snapshot, model_path = Snapshot(spark, data), Workspace(spark).path("model")
     hours = materialize(machine_hours(snapshot.readings, snapshot.faults))
     examples = breakdowns.risk_examples(hours)
     breakdowns.train_risk_model(examples, split, model_path)
@@ -78,14 +78,14 @@ def fault_risk_model(
 
 
 def remaining_life_estimate(
-    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF
+    spark: SparkSession, data: Data, *, now: datetime = AS_OF
 ) -> DataFrame:
     """Estimate each machine's hours to its next breakdown, for planning maintenance.
 
     A survival model learns from sensor trends and past faults. Returns the median and an 80% range,
     counted from the machine's last reported hour.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     hours = materialize(machine_hours(snapshot.readings, snapshot.faults))
     model = breakdowns.fit_life_model(hours, now)
     return breakdowns.remaining_life(breakdowns.latest_hours(hours, now), model)

@@ -73,10 +73,6 @@ class Blocks:
         """The rows of one block, in order."""
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
-    @property
-    def whole_rows(self) -> DataFrame:
-        return self.rows.where(F.col(FIRST_BLOCK) == 0)
-
     @property
     def split_rows(self) -> DataFrame:
         return self.rows.where(F.col(FIRST_BLOCK) > 0)

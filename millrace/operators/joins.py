@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.blocks import BLOCK, FIRST_BLOCK, split_groups
-from millrace.operators.sizes import fits_broadcast
+from millrace.operators.sizes import TINY_BYTES, estimated_bytes, fits_broadcast
 from millrace.scratch import materialize
 
 
@@ -18,14 +18,14 @@ def join_lookup(
     """Join ``facts`` to ``lookup`` without overloading the task of a frequent key.
 
     The lookup is broadcast only if its size allows. The estimate for a computed lookup is often
-    far too high, so one that looks too large is first written out and measured. If it really is
+    far off, so unless it is tiny, the lookup is first written out and measured. If it really is
     large, the facts of each frequent key are spread over several tasks, and only the lookup rows
     of those keys are repeated.
 
     Args:
         how: "inner", "left", "left_semi" or "left_anti".
     """
-    if not fits_broadcast(lookup):
+    if estimated_bytes(lookup) > TINY_BYTES:
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 MIB = 1024 * 1024
 BROADCAST_BYTES_SETTING = "spark.millrace.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 8 * MIB
+DEFAULT_BROADCAST_BYTES = 16 * MIB
+MAX_BROADCAST_ROWS = 500_000
+TINY_BYTES = MIB // 8
 # A Parquet row group is read by one task, however many cores are idle. Few are smaller than this.
 ROW_GROUP_BYTES = 4 * MIB
 WORTH_A_TASK_BYTES = MIB // 8
@@ -20,9 +22,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within the limit that `BROADCAST_BYTES_SETTING` sets."""
+    """Whether ``rows`` are within the limits for a broadcast, in bytes and in number.
+
+    Parquet packs a reading into a few bytes, so all but tiny inputs are also counted.
+    """
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return estimated_bytes(rows) <= int(limit)
+    size = estimated_bytes(rows)
+    return size <= int(limit) and (size <= TINY_BYTES or rows.count() <= MAX_BROADCAST_ROWS)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -1,4 +1,4 @@
-"""The batch jobs, run on copies of a snapshot folder's tables.
+"""The batch jobs, run on copies of a snapshot's tables.
 
 Each returns what it stored or found. `millrace.commands` runs the same jobs on a plant's tables.
 """
@@ -17,49 +17,48 @@ from millrace.plans import lake, nightly, reconcile, retention, rollups
 from millrace.plans.publish import publish_history
 from millrace.schemas import AGGREGATES, LAKE, QUARANTINE, READING_KEY, READINGS
 from millrace.sources.database import Database, DatabaseTable, embedded_database
-from millrace.sources.snapshot import AS_OF, HISTORY_START, NIGHTLY_RUN, Snapshot, Workspace
+from millrace.sources.snapshot import AS_OF, HISTORY_START, NIGHTLY_RUN, Data, Snapshot, Workspace
 from millrace.sources.topics import FolderTopic
-from millrace.streaming.consumer import Consumer, run_to_end
-from millrace.streaming.ingest import start_raw_ingest
+from millrace.streaming.consumer import Consumer
 from millrace.topic import codec
 
 
-def nightly_lake_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_lake_export_job(spark: SparkSession, data: Data) -> DataFrame:
     """Copy the whole raw table into a lake partitioned by date, and read the lake back."""
     table = Workspace(spark).table("lake", LAKE)
-    nightly.export(Snapshot(spark, data_dir).readings, table)
+    nightly.export(Snapshot(spark, data).readings, table)
     return table.read().withColumn("reading_date", date_of("event_time"))
 
 
-def nightly_verified_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_verified_flow(spark: SparkSession, data: Data) -> DataFrame:
     """The nightly flow: check both ends, replace last night's lake, and verify its contents.
 
     A failed export is retried, and a failed verification raises an error. Returns, per date, the
     rows of the old lake, the source and the new lake.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     table = Workspace(spark).table("lake", LAKE, snapshot.lake)
     return nightly.verified_export(snapshot.source("machine_sensors"), table)
 
 
-def changed_dates_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_dates_export_job(spark: SparkSession, data: Data) -> DataFrame:
     """Make a copy of the lake equal to the raw table by rewriting only the dates that differ.
 
     On an ordinary night that is a few dates out of ninety. Returns what happened to each date.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     table = Workspace(spark).table("lake", LAKE, snapshot.lake)
     return nightly.export_changed_dates(snapshot.source("machine_sensors"), table)
 
 
 def topic_to_lake_job(
-    spark: SparkSession, data_dir: str, *, now: datetime = NIGHTLY_RUN
+    spark: SparkSession, data: Data, *, now: datetime = NIGHTLY_RUN
 ) -> DataFrame:
     """End to end: ingest the topic, apply retention, then export and verify the lake.
 
     Returns the lake's rows, newly ingested rows, machines and mean per date and sensor type.
     """
-    snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
+    snapshot, work = Snapshot(spark, data), Workspace(spark)
     raw, table = work.table("raw", READINGS, snapshot.readings), work.table("lake", LAKE)
     consumer = Consumer(snapshot.topic, work.path("checkpoint"))
     nightly.topic_to_lake(consumer, raw, work.table("quarantine", QUARANTINE), table, now)
@@ -77,19 +76,19 @@ def topic_to_lake_job(
     )
 
 
-def history_publish_job(spark: SparkSession, data_dir: str, *, end: datetime = AS_OF) -> DataFrame:
+def history_publish_job(spark: SparkSession, data: Data, *, end: datetime = AS_OF) -> DataFrame:
     """Publish the last seven days of readings as JSON messages keyed by device.
 
     This seeds a new consumer with history. Returns the messages, read back and decoded again.
     """
     topic = FolderTopic(spark, Workspace(spark).path("topic"))
-    publish_history(Snapshot(spark, data_dir).readings, topic, end)
+    publish_history(Snapshot(spark, data).readings, topic, end)
     return codec.decode(topic.read()).select("msg_key", "msg_value", *READINGS.columns)
 
 
 def retention_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     now: datetime = NIGHTLY_RUN,
     days: int = retention.RETENTION_DAYS,
@@ -98,7 +97,7 @@ def retention_job(
 
     No other partition is read or rewritten. Returns the rows per table and date, before and after.
     """
-    snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
+    snapshot, work = Snapshot(spark, data), Workspace(spark)
 
     def expire(name: str) -> DataFrame:
         source = snapshot.source(name)
@@ -110,20 +109,20 @@ def retention_job(
 
 
 def downsample_before_expiry(
-    spark: SparkSession, data_dir: str, *, now: datetime = NIGHTLY_RUN
+    spark: SparkSession, data: Data, *, now: datetime = NIGHTLY_RUN
 ) -> DataFrame:
     """Archive readings older than 90 days as hourly summaries, then delete just those readings.
 
     Long-term trends survive retention this way. Returns the archive.
     """
     work = Workspace(spark)
-    raw = work.table("raw", READINGS, Snapshot(spark, data_dir).readings)
+    raw = work.table("raw", READINGS, Snapshot(spark, data).readings)
     archive = work.table("archive", retention.HOURLY_ARCHIVE)
     retention.archive_and_expire(raw, archive, now)
     return archive.read()
 
 
-def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_round_trip(spark: SparkSession, data: Data) -> DataFrame:
     """Insert the raw readings into a new database table, and extract it in parallel time ranges.
 
     Uses the database named by the session's ``spark.millrace.database.*`` settings, or else an
@@ -134,45 +133,45 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         nullcontext(configured) if configured else embedded_database(spark) as database,
         DatabaseTable.temporary(spark, database, READINGS) as table,
     ):
-        table.insert_new(Snapshot(spark, data_dir).readings)
+        table.insert_new(Snapshot(spark, data).readings)
         return table.extract()
 
 
 def lake_time_range_read(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     start: datetime = datetime(2025, 6, 5, 6),
     end: datetime = datetime(2025, 6, 7, 18),
 ) -> DataFrame:
     """The lake's rows in [start, end), read from just the dates that the range touches."""
-    table = Workspace(spark).table("lake", LAKE, Snapshot(spark, data_dir).lake)
+    table = Workspace(spark).table("lake", LAKE, Snapshot(spark, data).lake)
     return table.read_between(start, end)
 
 
-def lake_verification_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_verification_by_date(spark: SparkSession, data: Data) -> DataFrame:
     """Audit the lake against the raw table: missing, extra, repeated and changed keys per date."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return reconcile.defects_by_date(snapshot.readings, snapshot.lake)
 
 
-def lake_row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_row_differences(spark: SparkSession, data: Data) -> DataFrame:
     """Every reading on which the raw table and the lake disagree, with the kind of difference."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return reconcile.differences(snapshot.readings, snapshot.lake)
 
 
-def lake_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_incremental_merge(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the raw table into a copy of the lake, which keeps history that the source dropped.
 
     Returns the merged lake, each row marked as inserted, updated, unchanged or kept.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     table = Workspace(spark).table("lake", LAKE, snapshot.lake)
     return lake.merge_into_lake(snapshot.readings, table)
 
 
-def lake_repair_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_repair_compaction(spark: SparkSession, data: Data) -> DataFrame:
     """Rewrite a damaged lake with one row per key, without needing its source.
 
     Incomplete and contradictory rows go to a quarantine table. Returns the new lake, with the
@@ -181,29 +180,29 @@ def lake_repair_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     repaired = work.table("lake", lake.REPAIRED_LAKE)
     quarantine = work.table("quarantine", lake.LAKE_QUARANTINE)
-    lake.repair_lake(Snapshot(spark, data_dir).lake, repaired, quarantine)
+    lake.repair_lake(Snapshot(spark, data).lake, repaired, quarantine)
     return repaired.read()
 
 
-def pane_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def pane_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Store 10-second summaries once, and derive minute, hour and day aggregates from them.
 
     The summaries hold sums rather than means, so every grain equals a direct aggregation.
     """
     panes = Workspace(spark).table("panes", rollups.PANES)
-    rollups.store_panes(Snapshot(spark, data_dir).readings, panes)
+    rollups.store_panes(Snapshot(spark, data).readings, panes)
     return rollups.roll_up(panes.read())
 
 
 def sliding_history_backfill(
-    spark: SparkSession, data_dir: str, *, start: datetime = HISTORY_START, end: datetime = AS_OF
+    spark: SparkSession, data: Data, *, start: datetime = HISTORY_START, end: datetime = AS_OF
 ) -> DataFrame:
     """Rebuild the sliding windows of a time range from raw readings, and upsert them.
 
     This fills in history that the stream never saw or dropped as late. Returns the range's sliding
     rows from a copy of the aggregate table.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     aggregates = Workspace(spark).table("aggregates", AGGREGATES, snapshot.aggregates)
     rollups.backfill_sliding(snapshot.readings, aggregates, start, end)
     return aggregates.read_between(start, end).where(F.col("window_type") == "sliding")

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, HOUR, MINUTE, in_range, period_start
 from millrace.operators.series import finite_readings

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from millrace.sources.database import Database, DatabaseTable
 from millrace.sources.delta import DeltaTable
 from millrace.sources.parquet import ParquetTable
 from millrace.sources.snapshot import ParquetSource
+from millrace.sources.tables import Table
 from millrace.sources.topics import FolderTopic, KafkaTopic, Topic
 from millrace.streaming import dashboards, heat_alerts, limit_alerts, scoring, silence_alerts, trace
 from millrace.streaming.consumer import Consumer
@@ -110,7 +111,22 @@ class Plant:
 
     def listed(self, name: str) -> DataFrame:
         """The rows of one of the `LISTS`."""
-        return ParquetSource(self.spark, self._path(name), LISTS[name]).read()
+        return self._list(name).read()
+
+    def snapshot(self) -> dict[str, Table | Topic]:
+        """The whole topic and the core tables, by the names that the ready-made queries use."""
+        return {
+            "machine_readings": replace(self.topic, start="earliest"),
+            "machine_sensors": self.table("raw"),
+            "sensor_aggregates": self.table("aggregates"),
+            "lake_readings": self.table("lake"),
+            "machines": self._list("machines"),
+            "sensor_specs": self._list("specs"),
+            "machine_faults": self._list("faults"),
+        }
+
+    def _list(self, name: str) -> ParquetSource:
+        return ParquetSource(self.spark, self._path(name), LISTS[name])
 
     def _options(self, name: str) -> Mapping[str, Any]:
         return self.settings.get("tables", {}).get(name, {})

@@ -1,4 +1,4 @@
-"""Ready-made reports over the tables of a snapshot folder.
+"""Ready-made reports over the tables of a snapshot.
 
 Statistics cover the finite values only: null, NaN and infinity stand for a failed measurement.
 """
@@ -15,121 +15,121 @@ from millrace.operators.windows import Aggregate, Windows, window_aggregate
 from millrace.reports import fleet, shaping, stored_windows, summaries
 from millrace.reports.correlation import sensor_correlations
 from millrace.schemas import AGGREGATES, READINGS
-from millrace.sources.snapshot import AS_OF, HISTORY_START, Snapshot, Workspace
+from millrace.sources.snapshot import AS_OF, HISTORY_START, Data, Snapshot, Workspace
 
 SLIDING_SIX_HOURS = Windows(size=6 * HOUR, slide=HOUR)
 
 
-def latest_ten_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_ten_readings(spark: SparkSession, data: Data) -> DataFrame:
     """The ten newest raw readings."""
-    return summaries.latest_rows(Snapshot(spark, data_dir).readings, READINGS)
+    return summaries.latest_rows(Snapshot(spark, data).readings, READINGS)
 
 
-def latest_ten_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_ten_aggregates(spark: SparkSession, data: Data) -> DataFrame:
     """The ten newest stored window aggregates."""
-    return summaries.latest_rows(Snapshot(spark, data_dir).aggregates, AGGREGATES)
+    return summaries.latest_rows(Snapshot(spark, data).aggregates, AGGREGATES)
 
 
-def daily_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sensor_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The daily report: each sensor's counts, mean, extremes, median, spread, first and last."""
-    return summaries.daily_statistics(Snapshot(spark, data_dir).readings)
+    return summaries.daily_statistics(Snapshot(spark, data).readings)
 
 
-def time_weighted_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_weighted_daily(spark: SparkSession, data: Data) -> DataFrame:
     """Daily averages weighted by time, so that bursts do not outweigh hourly samples."""
-    return summaries.time_weighted_means(Snapshot(spark, data_dir).readings)
+    return summaries.time_weighted_means(Snapshot(spark, data).readings)
 
 
-def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Sensor levels by location and machine type, with subtotals and fleet totals."""
-    return summaries.fleet_levels(Snapshot(spark, data_dir).readings)
+    return summaries.fleet_levels(Snapshot(spark, data).readings)
 
 
-def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Fleet-wide daily percentiles of each sensor type, for setting alarm limits."""
-    return summaries.daily_percentiles(Snapshot(spark, data_dir).readings)
+    return summaries.daily_percentiles(Snapshot(spark, data).readings)
 
 
 def custom_window_aggregate(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     windows: Windows = SLIDING_SIX_HOURS,
     aggregate: Aggregate = summaries.SIGNAL_ENERGY,
 ) -> DataFrame:
     """Any aggregate over any windows; by default signal energy over six hours, sliding hourly."""
-    return window_aggregate(finite_readings(Snapshot(spark, data_dir).readings), windows, aggregate)
+    return window_aggregate(finite_readings(Snapshot(spark, data).readings), windows, aggregate)
 
 
-def stored_aggregates_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_aggregates_hourly(spark: SparkSession, data: Data) -> DataFrame:
     """Hourly aggregates from the stored minutes, weighted by their counts; needs no readings."""
-    return stored_windows.hourly_from_minutes(Snapshot(spark, data_dir).aggregates)
+    return stored_windows.hourly_from_minutes(Snapshot(spark, data).aggregates)
 
 
-def window_family_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_family_agreement(spark: SparkSession, data: Data) -> DataFrame:
     """Audit the aggregate table by comparing its sliding and its tumbling row for each minute.
 
     This exposes windows that one job missed, and extremes that started from zero.
     """
-    return stored_windows.family_agreement(Snapshot(spark, data_dir).aggregates)
+    return stored_windows.family_agreement(Snapshot(spark, data).aggregates)
 
 
-def stored_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_window_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """Where the aggregate table lacks windows in the middle of a run, to know what to backfill."""
-    return stored_windows.window_gaps(Snapshot(spark, data_dir).aggregates)
+    return stored_windows.window_gaps(Snapshot(spark, data).aggregates)
 
 
-def machine_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_wide_rows(spark: SparkSession, data: Data) -> DataFrame:
     """Temperature, vibration and pressure side by side per instant, carried over short dropouts."""
-    return shaping.wide_rows(Snapshot(spark, data_dir).readings)
+    return shaping.wide_rows(Snapshot(spark, data).readings)
 
 
-def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_gap_fill(spark: SparkSession, data: Data) -> DataFrame:
     """Every sensor as a regular hourly series, interpolated across outages of up to six hours."""
-    return shaping.regular_hours(Snapshot(spark, data_dir).readings)
+    return shaping.regular_hours(Snapshot(spark, data).readings)
 
 
-def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_downsample(spark: SparkSession, data: Data) -> DataFrame:
     """Each sensor's readings thinned for charts, keeping every peak and trough."""
-    return shaping.chart_points(Snapshot(spark, data_dir).readings)
+    return shaping.chart_points(Snapshot(spark, data).readings)
 
 
-def exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+def exponential_smoothing(spark: SparkSession, data: Data) -> DataFrame:
     """Every finite reading beside its sensor's exponentially weighted moving average."""
-    return shaping.smoothed(Snapshot(spark, data_dir).readings)
+    return shaping.smoothed(Snapshot(spark, data).readings)
 
 
-def sample_per_series(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+def sample_per_series(spark: SparkSession, data: Data, *, seed: int = 0) -> DataFrame:
     """Twenty random readings of every sensor, so that fast senders do not dominate a check."""
-    return shaping.equal_samples(Snapshot(spark, data_dir).readings, seed=seed)
+    return shaping.equal_samples(Snapshot(spark, data).readings, seed=seed)
 
 
-def sensor_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_pair_correlation(spark: SparkSession, data: Data) -> DataFrame:
     """How closely each two sensors of a machine move together."""
-    return sensor_correlations(Snapshot(spark, data_dir).readings)
+    return sensor_correlations(Snapshot(spark, data).readings)
 
 
-def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_history(spark: SparkSession, data: Data) -> DataFrame:
     """Where each machine stood from when to when, going by the location in its readings."""
-    return fleet.location_periods(Snapshot(spark, data_dir).readings)
+    return fleet.location_periods(Snapshot(spark, data).readings)
 
 
-def registry_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_mismatches(spark: SparkSession, data: Data) -> DataFrame:
     """Where the stored readings contradict the configured fleet."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return fleet.registry_issues(snapshot.readings, snapshot.machines)
 
 
 def missing_hourly_readings(
-    spark: SparkSession, data_dir: str, *, start: datetime = HISTORY_START, end: datetime = AS_OF
+    spark: SparkSession, data: Data, *, start: datetime = HISTORY_START, end: datetime = AS_OF
 ) -> DataFrame:
     """The hours of the last seven days in which a fitted sensor delivered no value."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data)
     return fleet.missing_hours(snapshot.readings, snapshot.machines, start, end)
 
 
-def approx_active_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_machines(spark: SparkSession, data: Data) -> DataFrame:
     """Distinct machines per sensor type, day and trailing week, from stored daily summaries."""
-    daily = fleet.daily_machine_sketches(Snapshot(spark, data_dir).readings)
+    daily = fleet.daily_machine_sketches(Snapshot(spark, data).readings)
     sketches = Workspace(spark).table("sketches", fleet.DAILY_MACHINE_SKETCHES, daily)
     return fleet.active_machines(sketches.read())

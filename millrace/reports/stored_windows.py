@@ -67,7 +67,7 @@ def family_agreement(aggregates: DataFrame) -> DataFrame:
 
 
 def window_gaps(aggregates: DataFrame, longest: timedelta = LONGEST_WINDOW_GAP) -> DataFrame:
-    """Where a series skips windows: two neighbours more than a slide, at most ``longest``, apart."""
+    """Where a series skips windows: neighbours over a slide but at most ``longest`` apart."""
     family = F.col("window_type")
     slide = F.when(family == SLIDING_MINUTES.label, SLIDING_MINUTES.slide).when(
         family == TUMBLING_MINUTES.label, TUMBLING_MINUTES.slide

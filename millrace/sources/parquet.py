@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
@@ -97,7 +98,7 @@ class ParquetTable:
         if self._entries():
             key = list(self.layout.key)
             stored = self._scan_near(rows).select(key)
-            if fits_broadcast(rows) and not fits_broadcast(stored):
+            if estimated_bytes(stored) > SMALL_BYTES and fits_broadcast(rows):
                 # A small batch thins out the stored keys first, so those are never shuffled.
                 stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
             rows = rows.join(stored, key, "left_anti")
@@ -135,7 +136,7 @@ class ParquetTable:
         stored = self._scan(self._date_folders([day for day in self.dates() if day < before]))
         # Spark decides a filter on the file size from its listing, so large files stay unopened.
         small = stored.where(F.col("_metadata.file_size") < SMALL_BYTES)
-        listed = small.select(self._partition_folder().alias("folder"), self._file()).distinct()
+        listed = self._files_of(small.select("*", "_metadata.file_name"))
         siblings = F.count("*").over(Window.partitionBy("folder"))
         crowded = listed.withColumn("siblings", siblings).where(F.col("siblings") > 1)
         if files := _file_names(crowded):
@@ -147,9 +148,9 @@ class ParquetTable:
         """Make ``change`` rewrite the files that hold a key of ``rows``, without those keys."""
         key = list(self.layout.key)
         with scratch_scope():
-            stored = self._scan_near(rows).select(*key, self._file())
+            stored = self._scan_near(rows).select("*", "_metadata.file_name")
             matches = materialize(stored.join(rows.select(key), key))
-            change.outgoing = _file_names(matches)
+            change.outgoing = _file_names(self._files_of(matches))
             if change.outgoing:
                 affected = self._scan(change.outgoing).select(*self.layout.columns)
                 kept = join_lookup(affected, matches.select(key).distinct(), key, "left_anti")
@@ -162,7 +163,7 @@ class ParquetTable:
         """
         if not self.layout.partitions or estimated_bytes(rows) < SMALL_BYTES:
             return False
-        partition = F.struct(*map(F.expr, self.layout.partitions.values())).alias("partition")
+        partition = F.struct(*self._partition_values()).alias("partition")
         files = rows.groupBy(F.spark_partition_id(), partition).count()
         further_files = F.count("*") - F.count_distinct("partition")
         return bool(files.agg(further_files * GOOD_FILE_ROWS <= F.sum("count")).first()[0])
@@ -193,18 +194,21 @@ class ParquetTable:
     def _date_folders(self, days: Sequence[date | None]) -> list[str]:
         return [f"{self.layout.date_column}={day or NULL_PARTITION}" for day in days]
 
+    def _partition_values(self) -> list[Column]:
+        return [F.expr(value).alias(name) for name, value in self.layout.partitions.items()]
+
     def _partition_folder(self) -> Column:
-        """The folder that a row belongs in."""
+        """The ``folder`` that the `_partition_values` stand for."""
         levels = [
-            F.expr(f"'{name}=' || coalesce(CAST({value} AS STRING), '{NULL_PARTITION}')")
-            for name, value in self.layout.partitions.items()
+            F.expr(f"'{name}=' || coalesce(CAST({name} AS STRING), '{NULL_PARTITION}')")
+            for name in self.layout.partitions
         ]
-        return F.concat_ws("/", *levels)
+        return F.concat_ws("/", *levels).alias("folder")
 
-    def _file(self) -> Column:
-        """The path, within the table, of the file that a stored row was read from."""
-        folder = [self._partition_folder()] if self.layout.partitions else []
-        return F.concat_ws("/", *folder, "_metadata.file_name").alias("file")
+    def _files_of(self, stored: DataFrame) -> DataFrame:
+        """The distinct ``folder`` and ``file_name`` of stored rows that carry the latter."""
+        files = stored.select(*self._partition_values(), "file_name").distinct()
+        return files.select(self._partition_folder(), "file_name")
 
     def _scan(self, entries: Sequence[str], root: StoragePath | None = None) -> DataFrame:
         """Read the files in ``entries``, which are relative to the table or to ``root``."""
@@ -219,18 +223,9 @@ class ParquetTable:
         entries, column = self._entries(), self.layout.time_column
         if not entries or column is None:
             return self._scan(entries)
-        spans = (
-            rows.where(F.col(column).isNotNull())
-            .withColumn("_from", F.col(column) - F.lit(margin))
-            .withColumn("_to", F.col(column) + F.lit(margin))
-            .withColumn(column, F.explode(F.array("_from", "_to")) if margin else F.col(column))
-            .groupBy(self._partition_folder())
-            .agg(F.min("_from").cast("string"), F.max("_to").cast("string"))
-            .collect()
-        )
         ranges = {
             folder: f"{column} >= TIMESTAMP_NTZ'{start}' AND {column} <= TIMESTAMP_NTZ'{end}'"
-            for folder, start, end in spans
+            for folder, start, end in self._spans(rows, margin).collect()
             if (self.root / folder).exists()
         }
         stored = self._scan(list(ranges))
@@ -238,6 +233,20 @@ class ParquetTable:
             return stored.where(" OR ".join(ranges.values()))
         return stored
 
+    def _spans(self, rows: DataFrame, margin: timedelta) -> DataFrame:
+        """One row per partition within ``margin`` of a row: its folder, first and last time."""
+        column = self.layout.time_column
+        stamp, ends = F.col(column), ("_from", "_to")
+        reaches = rows.where(stamp.isNotNull()).withColumns(dict.fromkeys(ends, stamp))
+        if margin:
+            widened = {"_from": stamp - F.lit(margin), "_to": stamp + F.lit(margin)}
+            reaches = reaches.withColumns(widened).withColumn(column, F.explode(F.array(*ends)))
+        return (
+            reaches.groupBy(self._partition_values())
+            .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+            .select(self._partition_folder(), *(F.col(end).cast("string") for end in ends))
+        )
+
 
-def _file_names(rows: DataFrame) -> list[str]:
-    return [row.file for row in rows.select("file").distinct().collect()]
+def _file_names(files: DataFrame) -> list[str]:
+    return [posixpath.join(file.folder, file.file_name) for file in files.collect()]

@@ -1,11 +1,12 @@
-"""A snapshot of a plant's data: one folder with a Parquet file or folder per table.
+"""The tables that the ready-made queries read: those of a snapshot folder, or a plant's own.
 
-The ready-made queries of every package take such a folder. They never write to it: a job that
-changes tables runs on copies in a `Workspace`.
+A snapshot folder holds one Parquet file or folder per table. The queries never write to their
+input: a job that changes tables runs on copies in a `Workspace`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,7 +18,11 @@ from millrace.schemas import Layout
 from millrace.scratch import scratch_folder
 from millrace.session import TUNING, set_defaults
 from millrace.sources.parquet import ParquetTable
-from millrace.sources.topics import FolderTopic
+from millrace.sources.tables import Table
+from millrace.sources.topics import FolderTopic, Topic
+
+# The path of a snapshot folder, or the topic and tables themselves by the names in `TABLES`.
+Data = str | Mapping[str, Table | Topic]
 
 # The calendar that the ready-made queries assume unless they are given other times.
 AS_OF = datetime(2025, 6, 10)
@@ -61,20 +66,23 @@ class ParquetSource:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of a snapshot folder. Opening it gives the session the library's tuning."""
+    """The tables of ``data``. Opening them gives the session the library's tuning."""
 
     spark: SparkSession
-    folder: str
+    data: Data
 
     def __post_init__(self) -> None:
         set_defaults(self.spark, TUNING)
 
-    def source(self, name: str) -> ParquetSource:
-        return ParquetSource(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
+    def source(self, name: str) -> Table:
+        if isinstance(self.data, Mapping):
+            return self.data[name]
+        return ParquetSource(self.spark, f"{self.data}/{name}.parquet", TABLES[name])
 
     @property
-    def topic(self) -> FolderTopic:
-        return FolderTopic(self.spark, self.source("machine_readings").path)
+    def topic(self) -> Topic:
+        source = self.source("machine_readings")
+        return FolderTopic(self.spark, source.path) if isinstance(source, ParquetSource) else source
 
     @property
     def messages(self) -> DataFrame:

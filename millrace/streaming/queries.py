@@ -1,4 +1,4 @@
-"""The stream jobs, run over the recorded topic of a snapshot folder.
+"""The stream jobs, run over the recorded topic of a snapshot.
 
 Each runs until the recording is worked off, writes to tables in a fresh workspace, and returns
 what it stored. `millrace.commands` runs the same jobs on a live topic.
@@ -16,7 +16,7 @@ from millrace.condition.baselines import BASELINES, history_baselines
 from millrace.functions.times import moment
 from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES, Windows
 from millrace.schemas import AGGREGATES, QUARANTINE, READINGS
-from millrace.sources.snapshot import AS_OF, RECORDING_START, Snapshot, Workspace
+from millrace.sources.snapshot import AS_OF, RECORDING_START, Data, Snapshot, Workspace
 from millrace.sources.topics import replay_in_batches
 from millrace.streaming import (
     dashboards,
@@ -35,57 +35,57 @@ from millrace.streaming.drill import restart_drill
 from millrace.streaming.monitoring import PROGRESS, ProgressLog
 
 
-def sliding_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_window_job(spark: SparkSession, data: Data) -> DataFrame:
     """The main job: store raw readings, and 60-second aggregates that slide every 10 seconds.
 
     Bad messages go to a quarantine table. A window is written once, when a reading at least five
     seconds past its end has been seen. Returns the aggregate table.
     """
-    _, work, consumer = _trial(spark, data_dir)
+    _, work, consumer = _trial(spark, data)
     raw, aggregates = work.table("raw", READINGS), work.table("aggregates", AGGREGATES)
     quarantine = work.table("quarantine", QUARANTINE)
     run_to_end(*jobs.start_sliding_job(consumer, raw, aggregates, quarantine))
     return aggregates.read()
 
 
-def raw_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_ingest_job(spark: SparkSession, data: Data) -> DataFrame:
     """Insert every reading of the topic into a copy of the raw table, keeping its primary key.
 
     Stored rows never change, and of several messages with a new key the first to arrive wins.
     Returns the whole table.
     """
-    snapshot, work, consumer = _trial(spark, data_dir)
+    snapshot, work, consumer = _trial(spark, data)
     raw = work.table("raw", READINGS, snapshot.readings)
     run_to_end(ingest.start_raw_ingest(consumer, raw, work.table("quarantine", QUARANTINE)))
     return raw.read()
 
 
-def arrival_tumbling_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_tumbling_upsert_job(spark: SparkSession, data: Data) -> DataFrame:
     """The second job: upsert aggregates per minute of arrival into a copy of the aggregate table.
 
     Arrival time does not depend on the machines' clocks, so no reading is ever late. Messages
     without a value are counted but not averaged. Returns the whole table.
     """
-    snapshot, work, consumer = _trial(spark, data_dir)
+    snapshot, work, consumer = _trial(spark, data)
     aggregates = work.table("aggregates", AGGREGATES, snapshot.aggregates)
     run_to_end(*jobs.start_tumbling_job(consumer, aggregates, work.table("quarantine", QUARANTINE)))
     return aggregates.read()
 
 
-def event_tumbling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_tumbling_job(spark: SparkSession, data: Data) -> DataFrame:
     """Store one aggregate per machine, sensor and closed minute of event time."""
-    _, work, consumer = _trial(spark, data_dir)
+    _, work, consumer = _trial(spark, data)
     aggregates = work.table("aggregates", AGGREGATES)
     run_to_end(windows.start_event_windows(consumer, TUMBLING_MINUTES, aggregates))
     return aggregates.read()
 
 
-def both_window_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def both_window_families(spark: SparkSession, data: Data) -> DataFrame:
     """Fill one aggregate table with sliding and arrival-minute rows at the same time.
 
     Each query has its own progress, and ``window_type`` keeps their rows apart.
     """
-    _, work, consumer = _trial(spark, data_dir)
+    _, work, consumer = _trial(spark, data)
     aggregates = work.table("aggregates", AGGREGATES)
     run_to_end(
         windows.start_event_windows(consumer, SLIDING_MINUTES, aggregates),
@@ -95,14 +95,14 @@ def both_window_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wall_clock_tumbling(
-    spark: SparkSession, data_dir: str, *, periods: Windows = TUMBLING_MINUTES
+    spark: SparkSession, data: Data, *, periods: Windows = TUMBLING_MINUTES
 ) -> DataFrame:
     """Aggregate readings per minute of the real clock, and write each minute once when it ends.
 
     No further message is needed to close a minute. The run lasts until the minute in which it read
     its last message is over.
     """
-    _, work, consumer = _trial(spark, data_dir)
+    _, work, consumer = _trial(spark, data)
     aggregates = work.table("aggregates", AGGREGATES)
     running = replace(consumer, interval="1 second")
     query = windows.start_wall_clock_windows(running, aggregates, windows=periods)
@@ -110,26 +110,26 @@ def wall_clock_tumbling(
     return aggregates.read()
 
 
-def ingest_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_restart_job(spark: SparkSession, data: Data) -> DataFrame:
     """Crash ingestion after the second of three batches, resume it, and total what was stored.
 
     The crash falls between writing a batch and recording it, so that batch is written twice. The
     totals per sensor must equal those of a run that never stopped.
     """
-    work, consumer = _batched_trial(spark, data_dir, batches=3)
+    work, consumer = _batched_trial(spark, data, batches=3)
     raw, aggregates = work.table("raw", READINGS), work.table("aggregates", AGGREGATES)
     quarantine = work.table("quarantine", QUARANTINE)
     return restart_drill(consumer, raw, aggregates, quarantine, batches_before_stop=2)
 
 
 def start_from_latest_offsets(
-    spark: SparkSession, data_dir: str, *, joined_at: datetime = AS_OF
+    spark: SparkSession, data: Data, *, joined_at: datetime = AS_OF
 ) -> DataFrame:
     """Per topic partition, what a new consumer that joins at ``joined_at`` skips and consumes.
 
     This shows how much a job without saved progress loses by starting at the latest offsets.
     """
-    snapshot, work, consumer = _trial(spark, data_dir)
+    snapshot, work, consumer = _trial(spark, data)
     tally = work.table("tally", ingest.CONSUMPTION)
     newcomer = replace(consumer, topic=replace(snapshot.topic, start=joined_at))
     run_to_end(ingest.start_consumption_tally(newcomer, tally))
@@ -140,14 +140,14 @@ def start_from_latest_offsets(
     return report.fillna(0, ["consumed_messages", "valid_readings"])
 
 
-def json_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_file_replay(spark: SparkSession, data: Data) -> DataFrame:
     """Record the topic as JSON-lines files and replay them, a few files at a time, into a table.
 
     Returns each distinct reading with the number of lines that gave it.
     """
     work = Workspace(spark)
     recording, target = work.root / "recording", work.path("replayed")
-    replay.record_lines(Snapshot(spark, data_dir).topic.read(), str(recording))
+    replay.record_lines(Snapshot(spark, data).topic.read(), str(recording))
     half_of_the_files = (len(recording.glob("part-*")) + 1) // 2
     checkpoint = work.path("checkpoint")
     run_to_end(replay.start_replay(spark, str(recording), target, checkpoint, half_of_the_files))
@@ -155,74 +155,74 @@ def json_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.groupBy(*readings.columns).agg(F.count("*").alias("copies"))
 
 
-def stream_progress_log(spark: SparkSession, data_dir: str, *, batches: int = 4) -> DataFrame:
+def stream_progress_log(spark: SparkSession, data: Data, *, batches: int = 4) -> DataFrame:
     """Monitor the sliding window query: input rows, backlog, watermark and late rows per batch."""
-    work, consumer = _batched_trial(spark, data_dir, batches)
+    work, consumer = _batched_trial(spark, data, batches)
     aggregates, log = work.table("aggregates", AGGREGATES), work.table("log", PROGRESS)
     query = windows.start_event_windows(consumer, SLIDING_MINUTES, aggregates)
     run_to_end(query, watch=ProgressLog(consumer, log).record)
     return log.read().drop("query_id", "started_at", "duration_ms")
 
 
-def stream_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watermark_trace(spark: SparkSession, data: Data) -> DataFrame:
     """Show each live reading beside the watermark that it met, to see why a window missed it."""
-    _, work, consumer = _trial(spark, data_dir)
+    _, work, consumer = _trial(spark, data)
     reached = work.table("reached", trace.REACHED_WATERMARK)
     traced = work.table("traced", trace.TRACED_READINGS)
     run_to_end(trace.start_watermark_trace(consumer, reached, traced))
     return traced.read().drop("ingest_ts")
 
 
-def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_state(spark: SparkSession, data: Data) -> DataFrame:
     """Keep a table of each sensor's current reading; a late one never replaces a newer one."""
-    _, work, consumer = _trial(spark, data_dir)
+    _, work, consumer = _trial(spark, data)
     latest = work.table("latest", dashboards.LATEST_READINGS)
     run_to_end(dashboards.start_latest_readings(consumer, latest))
     return latest.read()
 
 
-def stream_machine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_machine_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Measure running time: store each machine's sessions, which a pause of over 30 s ends."""
-    _, work, consumer = _trial(spark, data_dir)
+    _, work, consumer = _trial(spark, data)
     sessions = work.table("sessions", dashboards.SESSIONS)
     run_to_end(dashboards.start_sessions(consumer, sessions))
     return sessions.read()
 
 
-def stream_location_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_location_minutes(spark: SparkSession, data: Data) -> DataFrame:
     """Feed a floor dashboard: sensor levels per minute and configured location, without resends."""
-    snapshot, work, consumer = _trial(spark, data_dir)
+    snapshot, work, consumer = _trial(spark, data)
     located = work.table("located", dashboards.LOCATED_READINGS)
     minutes = work.table("minutes", dashboards.LOCATION_MINUTES)
     run_to_end(dashboards.start_location_minutes(consumer, snapshot.machines, located, minutes))
     return minutes.read()
 
 
-def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_limit_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Raise an alert when a sensor leaves its nominal range, and clear it once it is well inside.
 
     An alert is raised beyond three nominal deviations and cleared within two, so a value that
     hovers at the limit does not flap. Returns every change of state.
     """
-    snapshot, work, consumer = _trial(spark, data_dir)
+    snapshot, work, consumer = _trial(spark, data)
     states = work.table("states", limit_alerts.LIMIT_STATES)
     alerts = work.table("alerts", limit_alerts.LIMIT_ALERTS)
     run_to_end(limit_alerts.start_limit_alerts(consumer, snapshot.specs, states, alerts))
     return alerts.read()
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Alert when a machine is not heard for over 30 seconds, without waiting for its return."""
-    _, work, consumer = _trial(spark, data_dir)
+    _, work, consumer = _trial(spark, data)
     last_heard = work.table("last_heard", silence_alerts.LAST_HEARD)
     silences = work.table("silences", silence_alerts.SILENCES)
     run_to_end(silence_alerts.start_silence_alerts(consumer, last_heard, silences))
     return silences.read()
 
 
-def stream_heat_vibration_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heat_vibration_match(spark: SparkSession, data: Data) -> DataFrame:
     """Alert when a machine runs too hot within ten seconds after vibrating too strongly."""
-    snapshot, work, consumer = _trial(spark, data_dir)
+    snapshot, work, consumer = _trial(spark, data)
     highs = work.table("highs", heat_alerts.HIGH_READINGS)
     alerts = work.table("alerts", heat_alerts.HEAT_ALERTS)
     run_to_end(heat_alerts.start_heat_alerts(consumer, snapshot.specs, highs, alerts))
@@ -230,13 +230,13 @@ def stream_heat_vibration_match(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_baseline_scoring(
-    spark: SparkSession, data_dir: str, *, history_end: datetime = RECORDING_START
+    spark: SparkSession, data: Data, *, history_end: datetime = RECORDING_START
 ) -> DataFrame:
     """Learn each sensor's normal level from stored history, and flag live readings far from it.
 
     This catches a sensor that misbehaves while still inside the range of its type.
     """
-    snapshot, work, consumer = _trial(spark, data_dir)
+    snapshot, work, consumer = _trial(spark, data)
     learned = history_baselines(snapshot.readings, history_end)
     baselines = work.table("baselines", BASELINES, learned)
     flagged = work.table("flagged", scoring.FLAGGED_READINGS)
@@ -244,14 +244,14 @@ def stream_baseline_scoring(
     return flagged.read()
 
 
-def _trial(spark: SparkSession, data_dir: str) -> tuple[Snapshot, Workspace, Consumer]:
+def _trial(spark: SparkSession, data: Data) -> tuple[Snapshot, Workspace, Consumer]:
     """The snapshot, an empty workspace, and a consumer that takes the topic as one backlog."""
-    snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
+    snapshot, work = Snapshot(spark, data), Workspace(spark)
     return snapshot, work, Consumer(snapshot.topic, work.path("checkpoint"))
 
 
-def _batched_trial(spark: SparkSession, data_dir: str, batches: int) -> tuple[Workspace, Consumer]:
+def _batched_trial(spark: SparkSession, data: Data, batches: int) -> tuple[Workspace, Consumer]:
     """An empty workspace, and a consumer that receives the topic in ``batches``."""
-    snapshot, work, consumer = _trial(spark, data_dir)
+    snapshot, work, consumer = _trial(spark, data)
     topic = replay_in_batches(snapshot.messages, work.path("topic"), batches)
     return work, replace(consumer, topic=topic)

@@ -14,15 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import (
-    MICROSECOND,
     MILLISECOND,
     MINUTE,
     SECOND,
     length_in,
-    micros,
+    period_number,
     period_start,
 )
-from millrace.functions.values import clamp
 from millrace.operators.blocks import split_groups
 from millrace.operators.windows import (
     ALLOWED_DISORDER,
@@ -146,10 +144,10 @@ def _total(name: str) -> Column:
 
 def _with_missed_windows(readings: DataFrame) -> DataFrame:
     """Add ``watermark`` and ``missed``, the number of a reading's windows that had closed."""
-    behind = micros(F.col("watermark") - period_start("event_time", SLIDING_MINUTES.slide))
-    slides = F.coalesce(F.floor(behind / (SLIDING_MINUTES.slide // MICROSECOND)), F.lit(0))
-    marked = with_watermark(readings).withColumn("missed", slides)
-    return marked.withColumn("missed", clamp(F.col("missed"), 0, WINDOWS_PER_READING))
+    watermark, time, slide = F.col("watermark"), F.col("event_time"), SLIDING_MINUTES.slide
+    slides_behind = period_number(watermark, slide) - period_number(time, slide)
+    missed = F.when(time < watermark, F.least(slides_behind, F.lit(WINDOWS_PER_READING)))
+    return with_watermark(readings).withColumn("missed", missed.otherwise(0))
 
 
 def _window_summaries(readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ready-made queries over the recorded topic of a snapshot folder.
+"""Ready-made queries over the recorded topic of a snapshot.
 
 `millrace.topic.codec` says which messages are valid, and `millrace.topic.lateness` what a message's
 watermark is. Resent messages count each time unless a query says otherwise.
@@ -17,126 +17,126 @@ from millrace.operators.windows import (
 from millrace.schemas import AGGREGATES, QUARANTINE, READINGS
 from millrace.scratch import materialize
 from millrace.sources.parquet import ParquetTable
-from millrace.sources.snapshot import Snapshot, Workspace
+from millrace.sources.snapshot import Data, Snapshot, Workspace
 from millrace.topic import audit, codec, lateness
 from millrace.topic.quarantine import redrive, set_aside
 
 
-def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_readings(spark: SparkSession, data: Data) -> DataFrame:
     """The typed reading of every valid message, with its position in the topic."""
-    return _readings(spark, data_dir).drop("ingest_ts")
+    return _readings(spark, data).drop("ingest_ts")
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def quarantine_messages(spark: SparkSession, data: Data, *, strict: bool = False) -> DataFrame:
     """Set every bad message aside, untouched and with a reason, so that it cannot stop ingestion.
 
     Returns the quarantine table. With ``strict``, the first bad message raises an error instead.
     """
-    return _filled_quarantine(Workspace(spark), data_dir, strict=strict).read()
+    return _filled_quarantine(Workspace(spark), data, strict=strict).read()
 
 
-def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_redrive(spark: SparkSession, data: Data) -> DataFrame:
     """Recover the quarantined messages that only spell their time or value loosely.
 
     A decimal comma, a space in place of the T and a time zone are repaired; nothing is guessed.
     Returns the readings that moved from the quarantine into a raw table.
     """
     workspace = Workspace(spark)
-    quarantine = _filled_quarantine(workspace, data_dir)
+    quarantine = _filled_quarantine(workspace, data)
     return redrive(quarantine, workspace.table("raw", READINGS)).drop("ingest_ts")
 
 
-def sliding_zero_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_zero_seeded(spark: SparkSession, data: Data) -> DataFrame:
     """Sliding aggregates whose extremes start from zero, for comparison with older stored rows."""
-    levels = window_aggregate(_readings(spark, data_dir), SLIDING_MINUTES, ZERO_SEEDED_LEVELS)
+    levels = window_aggregate(_readings(spark, data), SLIDING_MINUTES, ZERO_SEEDED_LEVELS)
     return as_aggregate_rows(levels, SLIDING_MINUTES)
 
 
-def sliding_late_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_late_dropped(spark: SparkSession, data: Data) -> DataFrame:
     """Sliding aggregates as a live consumer emits them, without readings that came too late."""
-    return lateness.windows_as_emitted(_readings(spark, data_dir))
+    return lateness.windows_as_emitted(_readings(spark, data))
 
 
-def late_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_window_repair(spark: SparkSession, data: Data) -> DataFrame:
     """Correct the sliding windows that closed before all their readings had arrived.
 
     Just those windows are upserted into an aggregate table. Returns them, each with the number of
     readings that it had missed.
     """
-    corrected = materialize(lateness.corrected_windows(_readings(spark, data_dir)))
+    corrected = materialize(lateness.corrected_windows(_readings(spark, data)))
     Workspace(spark).table("aggregates", AGGREGATES).upsert(corrected)
     return corrected
 
 
-def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_trace(spark: SparkSession, data: Data) -> DataFrame:
     """For debugging: each valid or valueless message beside the watermark that it met."""
-    decoded = codec.decode(_messages(spark, data_dir))
+    decoded = codec.decode(_messages(spark, data))
     return lateness.trace(codec.accepted(decoded, with_valueless=True)).drop("ingest_ts")
 
 
-def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_readings_report(spark: SparkSession, data: Data) -> DataFrame:
     """Per machine, how many readings arrive behind the watermark and what the windows lose."""
-    return lateness.lateness_by_machine(_readings(spark, data_dir))
+    return lateness.lateness_by_machine(_readings(spark, data))
 
 
-def watermark_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_leaders(spark: SparkSession, data: Data) -> DataFrame:
     """Which machines push the watermark forward, and how many readings each makes late.
 
     All machines share one watermark, so one clock that runs ahead costs the others their windows.
     """
-    return lateness.lateness_by_cause(_readings(spark, data_dir))
+    return lateness.lateness_by_cause(_readings(spark, data))
 
 
-def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_delay_tradeoff(spark: SparkSession, data: Data) -> DataFrame:
     """How many readings and machines each candidate watermark delay would lose, to choose one."""
-    return lateness.delay_tradeoff(_readings(spark, data_dir))
+    return lateness.delay_tradeoff(_readings(spark, data))
 
 
-def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_deliveries(spark: SparkSession, data: Data) -> DataFrame:
     """The readings that were delivered more than once, and whether their copies conflict."""
-    return audit.repeated_readings(_readings(spark, data_dir))
+    return audit.repeated_readings(_readings(spark, data))
 
 
-def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_partition_health(spark: SparkSession, data: Data) -> DataFrame:
     """Load, offset holes, bad messages and wrong keys per topic partition."""
-    return audit.partition_health(_messages(spark, data_dir))
+    return audit.partition_health(_messages(spark, data))
 
 
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The missing offset ranges of each partition and when they fell, to trace lost messages."""
-    return audit.offset_gaps(Snapshot(spark, data_dir).messages)
+    return audit.offset_gaps(Snapshot(spark, data).messages)
 
 
-def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_census(spark: SparkSession, data: Data) -> DataFrame:
     """The JSON fields and value types that producers really send, to notice schema drift."""
-    return audit.field_census(_messages(spark, data_dir))
+    return audit.field_census(_messages(spark, data))
 
 
-def topic_store_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_store_completeness(spark: SparkSession, data: Data) -> DataFrame:
     """Per minute and partition, how many sent readings reached the raw table, to locate a loss."""
-    return audit.store_completeness(_readings(spark, data_dir), Snapshot(spark, data_dir).readings)
+    return audit.store_completeness(_readings(spark, data), Snapshot(spark, data).readings)
 
 
-def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_arrival_delays(spark: SparkSession, data: Data) -> DataFrame:
     """Percentiles of each machine's delay until arrival, which expose slow links and bad clocks."""
-    return audit.arrival_delays(_readings(spark, data_dir))
+    return audit.arrival_delays(_readings(spark, data))
 
 
-def approx_chatty_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_chatty_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The message keys that hold at least a hundredth of the topic, and so skew its partitions."""
-    return audit.chatty_keys(Snapshot(spark, data_dir).messages)
+    return audit.chatty_keys(Snapshot(spark, data).messages)
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).topic.read()
+def _messages(spark: SparkSession, data: Data) -> DataFrame:
+    return Snapshot(spark, data).topic.read()
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return codec.valid_readings(_messages(spark, data_dir))
+def _readings(spark: SparkSession, data: Data) -> DataFrame:
+    return codec.valid_readings(_messages(spark, data))
 
 
-def _filled_quarantine(workspace: Workspace, data_dir: str, strict: bool = False) -> ParquetTable:
+def _filled_quarantine(workspace: Workspace, data: Data, strict: bool = False) -> ParquetTable:
     quarantine = workspace.table("quarantine", QUARANTINE)
-    rejected = codec.rejected(codec.decode(_messages(workspace.spark, data_dir)))
+    rejected = codec.rejected(codec.decode(_messages(workspace.spark, data)))
     set_aside(rejected, quarantine, strict=strict)
     return quarantine

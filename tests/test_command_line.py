@@ -127,6 +127,15 @@ def test_a_ready_made_query_runs_on_a_snapshot_of_the_plant(site, tmp_path):
     assert sorted(pq.read_table(output)["sensor_val"].to_pylist()) == [5.0, 116.0]
 
 
+def test_a_ready_made_query_reads_the_plant_itself_as_of_a_date(site, tmp_path):
+    output = str(tmp_path / "result")
+    site.run("raw-ingest", "--once")
+    options = ["--config", str(site.config), "--as-of", "2025-06-16", "--output", output]
+    main(["query", "missing_hourly_readings", *options])
+    missing = pq.read_table(output)["hour_start"].to_pylist()
+    assert sorted(missing) == [at(3600 * hour) for hour in range(1, 168) for _ in SENSORS]
+
+
 @pytest.mark.parametrize(
     ("settings", "complaint"),
     [

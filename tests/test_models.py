@@ -75,7 +75,8 @@ def test_risk_covers_and_labels_every_held_out_hour_of_an_awkward_plant(spark, a
         for (device, _), points in finite_series(awkward_dir).items()
         for time, _ in points
     }
-    expected = [(*end, wait(*end) < 6) for end in ends if HOLDOUT_START <= end[1] <= AS_OF - 6 * HOUR]
+    held_out = [end for end in ends if HOLDOUT_START <= end[1] <= AS_OF - 6 * HOUR]
+    expected = [(*end, wait(*end) < 6) for end in held_out]
     rows = rows_of(queries.fault_risk_model(spark, awkward_dir))
     assert_same_rows([row[:3] for row in rows], expected)
     assert all(0 <= risk <= 1 for *_, risk in rows)

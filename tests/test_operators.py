@@ -21,6 +21,7 @@ from millrace.operators.medians import aggregate_with_median
 from millrace.operators.overlaps import overlap_groups
 from millrace.operators.recurrence import with_recurrence
 from millrace.operators.runs import collapse_runs
+from millrace.operators.sizes import MAX_BROADCAST_ROWS, fits_broadcast
 from millrace.operators.trailing import trailing_aggregates
 from millrace.operators.windows import (
     LEVELS,
@@ -29,6 +30,7 @@ from millrace.operators.windows import (
     Windows,
     window_aggregate,
 )
+from millrace.scratch import materialize
 from tests.support import MAX_GROUP_ROWS, assert_same_rows, at, frame, plan_of, rows_of
 
 COLUMNS = "key int, event_time timestamp_ntz, sensor_val double"
@@ -171,6 +173,14 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, huge_spark):
     assert not is_salted(spark)
 
 
+def test_many_rows_are_not_broadcast_however_well_they_compress(spark):
+    def mostly_zeros(count):
+        return materialize(spark.range(count).selectExpr("IF(id < 50000, xxhash64(id), 0) AS key"))
+
+    assert fits_broadcast(mostly_zeros(MAX_BROADCAST_ROWS))
+    assert not fits_broadcast(mostly_zeros(MAX_BROADCAST_ROWS + 1))
+
+
 def test_the_first_row_of_a_key_is_kept_whole(spark):
     copies = frame(spark, COLUMNS, [(1, at(2), 5.0), (1, at(1), None), (2, at(3), 7.0)])
     firsts = first_per_key(copies, ["key"], ["event_time"])

@@ -88,7 +88,7 @@ def test_clipped_baselines(session, awkward_dir, series):
 
 def test_clipping_stops_after_ten_passes_and_spares_constant_sensors(session):
     values = {1: [0.0, 1.0] * 30 + [10.0**power for power in range(2, 14)], 2: [0.1] * 70}
-    rows = [reading(at(n), key, x) for key, members in values.items() for n, x in enumerate(members)]
+    rows = [reading(at(n), key, x) for key in values for n, x in enumerate(values[key])]
     expected = [(key, "probe", *clipped(members)) for key, members in values.items()]
     assert [row[4] for row in expected] == [10, 0]
     assert_same_rows(baselines.clipped_baselines(frame(session, READINGS, rows)), expected)
@@ -182,7 +182,8 @@ def assert_active_machines(report, readings):
     reporting = defaultdict(list)
     for time, device, _, sensor, *_ in readings:
         reporting[time.date(), sensor].append(device)
-    assert_same_rows([row[:3] for row in report], [(*key, len(reporting[key])) for key in reporting])
+    row_counts = [(*key, len(devices)) for key, devices in reporting.items()]
+    assert_same_rows([row[:3] for row in report], row_counts)
     for day, sensor, _, on_day, in_week in report:
         week = [reporting.get((day - timedelta(age), sensor), []) for age in range(7)]
         assert on_day == pytest.approx(len(set(week[0])), rel=0.05, abs=2)

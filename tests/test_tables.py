@@ -59,6 +59,12 @@ def test_inserts_keep_stored_rows_and_can_be_repeated(spark, table):
     assert_same_rows(table.read(), STORED + new)
 
 
+def test_a_small_batch_finds_its_keys_in_a_large_folder(spark, folder, monkeypatch):
+    monkeypatch.setattr(parquet, "SMALL_BYTES", 0)
+    folder.insert_new(frame(spark, READINGS, [reading(at(0), value=9.0), reading(at(5))]))
+    assert_same_rows(folder.read(), [*STORED, reading(at(5))])
+
+
 def test_upserts_replace_whole_rows_and_can_be_repeated(spark, table):
     changes = [(at(0), 1, "Mill", "probe", None, None), reading(at(5))]
     table.upsert(frame(spark, READINGS, changes))
