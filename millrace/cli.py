@@ -25,7 +25,11 @@ OPTION_HELP = {
     "strict": "fail on a bad message instead of quarantining it",
     "zero_seeded": "start minima and maxima from zero",
     "statement": "the SQL to run",
-    "output": "the new folder",
+    "skip_future": "keep readings dated over a minute after their arrival out of the windows",
+    "model": "the model's folder; training needs a new one",
+    "recording": "the folder of JSON-lines files",
+    "files": "the number of files per batch",
+    "output": "the folder to write to",
     "start": "the first time of the range",
     "end": "the time just after the range",
     "split": "the time that divides earlier from recent readings",

@@ -11,13 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.condition.baselines import history_baselines
 from millrace.config import ConfigError
 from millrace.functions.times import DAY
+from millrace.models import breakdowns
+from millrace.models.machine_hours import FEATURE_REACH, machine_hours
 from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES
 from millrace.plans import compaction, lake, nightly, publish, retention, rollups
 from millrace.plant import TABLES, Plant
+from millrace.scratch import materialize
 from millrace.sources.console import log_preview
 from millrace.sources.parquet import ParquetTable
-from millrace.streaming import dashboards, ingest, jobs, windows
-from millrace.streaming.consumer import Consumer
+from millrace.streaming import dashboards, ingest, jobs, replay, windows
+from millrace.streaming.consumer import Consumer, run_to_end
 from millrace.streaming.heat_alerts import start_heat_alerts
 from millrace.streaming.limit_alerts import start_limit_alerts
 from millrace.streaming.scoring import start_baseline_scoring
@@ -40,12 +43,17 @@ EXPIRING_TABLES = (
 
 
 def sliding_windows(
-    plant: Plant, consumer: Consumer, *, strict: bool = False, zero_seeded: bool = False
+    plant: Plant,
+    consumer: Consumer,
+    *,
+    strict: bool = False,
+    zero_seeded: bool = False,
+    skip_future: bool = False,
 ) -> Queries:
     """Store raw readings, and 60-second aggregates that slide every 10 seconds."""
-    raw, aggregates, rejects = map(plant.target, ("raw", "aggregates", "quarantine"))
+    tables = map(plant.target, ("raw", "aggregates", "quarantine"))
     return jobs.start_sliding_job(
-        consumer, raw, aggregates, rejects, strict=strict, zero_seeded=zero_seeded
+        consumer, *tables, strict=strict, zero_seeded=zero_seeded, skip_future=skip_future
     )
 
 
@@ -191,6 +199,25 @@ def learn_baselines(plant: Plant, *, now: datetime) -> None:
     plant.target("baselines").upsert(history_baselines(plant.table("raw").read(), now))
 
 
+def train_risk_model(plant: Plant, *, now: datetime, model: str) -> None:
+    """Learn from the raw table and the fault reports which hours come before a breakdown."""
+    hours = materialize(machine_hours(plant.table("raw").read(), plant.listed("faults")))
+    breakdowns.train_risk_model(breakdowns.risk_examples(hours), now, model)
+
+
+def score_risk(plant: Plant, *, now: datetime, model: str) -> None:
+    """Store each machine's risk of breaking down within six hours of its last full hour."""
+    recent = plant.table("raw").read_between(now - FEATURE_REACH, now)
+    latest = breakdowns.latest_hours(machine_hours(recent, plant.listed("faults")), now)
+    plant.target("risks").upsert(breakdowns.score_risk(breakdowns.risk_examples(latest), model))
+
+
+def replay_files(plant: Plant, *, recording: str, output: str, files: int = 1000) -> None:
+    """Decode the JSON-lines files of a recording that have not been replayed yet."""
+    checkpoint = f"{output}/_checkpoint"
+    run_to_end(replay.start_replay(plant.spark, recording, output, checkpoint, files))
+
+
 def take_snapshot(plant: Plant, *, output: str) -> None:
     """Copy the topic and all tables to a new folder that the ready-made queries can read."""
     for name, source in plant.snapshot().items():
@@ -230,6 +257,9 @@ BATCH_JOBS = (
     repair_late_windows,
     redrive_quarantine,
     learn_baselines,
+    train_risk_model,
+    score_risk,
+    replay_files,
     take_snapshot,
     sql,
 )

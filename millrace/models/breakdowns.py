@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import HOUR, length_in, moment
 from millrace.models.machine_hours import CONDITION_FEATURES, feature_vector
 from millrace.operators.keys import first_per_key
+from millrace.schemas import Layout
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,13 @@ RISK_HORIZON = 6 * HOUR
 PRIOR_LIFE_HOURS = 168.0
 LIFE_QUANTILES = {"early_hours": 0.1, "median_hours": 0.5, "late_hours": 0.9}
 
+RISKS = Layout(
+    columns={"device_id": "bigint", "scored_at": "timestamp_ntz", "risk": "double"},
+    key=("scored_at", "device_id"),
+    time_column="scored_at",
+    date_column="score_date",
+)
+
 
 def risk_examples(hours: DataFrame) -> DataFrame:
     """Label `machine_hours` with whether a fault follows within the horizon."""

@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import EPOCH, HOUR, length_in, moment, period_start
+from millrace.functions.times import DAY, HOUR, period_number, period_start
 from millrace.functions.values import clamp, finite_or_null
 from millrace.operators.series import finite_readings, of_sensor
 from millrace.schemas import MAIN_SENSORS, READING_KEY
@@ -24,6 +24,8 @@ SPANS = {
     "cycle": (26, 23),
 }
 CONDITION_FEATURES = tuple(f"{sensor}_{span}" for sensor in MAIN_SENSORS for span in SPANS)
+# An hour's features look back this far: their spans, and the baselines of the dates in those.
+FEATURE_REACH = (BASELINE_DAYS + 3) * DAY
 
 
 def machine_hours(readings: DataFrame, faults: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def _hours(readings: DataFrame, faults: DataFrame) -> DataFrame:
             F.min("fault_time").alias("first_report"),
             F.max("fault_time").alias("last_report"),
         )
-        .withColumn("hour", length_in(F.col("hour_start") - moment(EPOCH), HOUR).cast("bigint"))
+        .withColumn("hour", period_number(F.col("hour_start"), HOUR))
     )
 
 

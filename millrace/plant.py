@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import schemas
 from millrace.condition.baselines import BASELINES
 from millrace.config import ConfigError
+from millrace.models.breakdowns import RISKS
 from millrace.plans.lake import LAKE_QUARANTINE
 from millrace.plans.retention import HOURLY_ARCHIVE
 from millrace.sources.database import Database, DatabaseTable
@@ -49,6 +50,7 @@ TABLES = {
     "flagged_readings": scoring.FLAGGED_READINGS,
     "reached_watermark": trace.REACHED_WATERMARK,
     "traced_readings": trace.TRACED_READINGS,
+    "risks": RISKS,
 }
 # The lists that other systems maintain, each in a Parquet file or folder.
 LISTS = {"machines": schemas.MACHINES, "specs": schemas.SPECS, "faults": schemas.FAULTS}

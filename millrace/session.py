@@ -19,11 +19,9 @@ STARTUP_SETTINGS = {
 # These change how fast a job runs, never what it returns.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Ten megabytes of Parquet hold millions of readings. So Spark may broadcast a side by its file
-    # size only if that is far smaller, and otherwise only after measuring it at run time.
-    "spark.sql.autoBroadcastJoinThreshold": "512k",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
-    # Readings compress so well that Spark's 1 MiB is a lot of work to leave to one task.
+    # Spark's default of 10 MiB lets it broadcast millions of compressed readings.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    # For the same reason, the default of 1 MiB is a lot of work to leave to one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Spark counts 4 MiB for opening a file. The tiny files of quiet dates then outweigh the few
     # large files of busy dates, which all end up in one task.

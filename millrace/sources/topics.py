@@ -7,7 +7,6 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import accumulate
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +33,12 @@ class Topic(Protocol):
     def stream(self, checkpoint: str) -> DataFrame:
         """The messages as a stream. Progress saved in ``checkpoint`` overrides the start."""
 
-    def backlogs(self, checkpoint: str, batches: Sequence[Mapping], consumed: int) -> list[int]:
+    def backlogs(self, checkpoint: str, query: str, batches: Sequence[Mapping]) -> list[int]:
         """How many messages still waited after each of ``batches``.
 
         Args:
-            batches: Spark's progress reports on this source, for consecutive batches.
-            consumed: The number of messages that were read before the first of them.
+            query: The name of the query's folder below ``checkpoint``.
+            batches: Spark's progress reports on this source.
         """
 
     def publish(self, readings: DataFrame) -> None:
@@ -73,10 +72,18 @@ class FolderTopic:
         pattern = f"{root.parent.as_glob()}/{{{root.name}}}" if root.is_file() else root.as_glob()
         return self._spread(self._from_start(reader.parquet(pattern), checkpoint))
 
-    def backlogs(self, checkpoint: str, batches: Sequence[Mapping], consumed: int) -> list[int]:
-        waiting = self._from_start(self._scan(), checkpoint).count() - consumed if batches else 0
-        taken = accumulate(batch["numInputRows"] for batch in batches)
-        return [max(waiting - rows, 0) for rows in taken]
+    def backlogs(self, checkpoint: str, query: str, batches: Sequence[Mapping]) -> list[int]:
+        """A file stream logs which batch took each file; all other files were still waiting."""
+        log = StoragePath.of(self.spark, checkpoint) / query / "sources" / "0"
+        taken = (
+            self.spark.read.json(log.as_glob(), "path string, batchId bigint")
+            .groupBy(F.substring_index("path", "/", -1).alias("file_name"))
+            .agg(F.min("batchId").alias("taken_by"))
+        )
+        files = self._from_start(self._scan(), checkpoint).groupBy("_metadata.file_name").count()
+        sizes = files.join(taken, "file_name", "left").groupBy("taken_by").sum("count").collect()
+        offsets = [(batch["endOffset"] or {}).get("logOffset", -1) for batch in batches]
+        return [sum(rows for by, rows in sizes if by is None or by > end) for end in offsets]
 
     def publish(self, readings: DataFrame) -> None:
         folder = StagedFolder(self._root, depth=0)
@@ -161,7 +168,7 @@ class KafkaTopic:
         tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
         return {"subscribe": self.name, **position, **tasks, **self._connection}
 
-    def backlogs(self, checkpoint: str, batches: Sequence[Mapping], consumed: int) -> list[int]:
+    def backlogs(self, checkpoint: str, query: str, batches: Sequence[Mapping]) -> list[int]:
         def waiting(batch: Mapping) -> int:
             newest, reached = batch["latestOffset"][self.name], batch["endOffset"][self.name]
             return sum(offset - reached.get(partition, 0) for partition, offset in newest.items())

@@ -20,18 +20,30 @@ def start_sliding_job(
     *,
     strict: bool = False,
     zero_seeded: bool = False,
+    skip_future: bool = False,
 ) -> list[StreamingQuery]:
     """Store all raw readings, and 60-second aggregates that slide every 10 seconds.
 
     The raw branch has its own query, so it keeps the readings that are too late for a window.
 
+    Args:
+        strict: Fail on a bad message instead of quarantining it.
+        zero_seeded: Start minima and maxima from zero, as older stored rows did.
+        skip_future: Keep readings from clocks that run far ahead out of the windows.
+
     Returns:
         The raw query and the window query.
     """
-    levels = ZERO_SEEDED_LEVELS if zero_seeded else LEVELS
     return [
         start_raw_ingest(consumer, raw, quarantine, strict=strict),
-        start_event_windows(consumer, SLIDING_MINUTES, aggregates, log_preview, levels=levels),
+        start_event_windows(
+            consumer,
+            SLIDING_MINUTES,
+            aggregates,
+            log_preview,
+            levels=ZERO_SEEDED_LEVELS if zero_seeded else LEVELS,
+            skip_future=skip_future,
+        ),
     ]
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -44,8 +44,7 @@ class ProgressLog:
     def __init__(self, consumer: Consumer, table: KeyedTable):
         self.consumer = consumer
         self.table = table
-        # For each query, its last logged batch and the messages that it had read by then.
-        self._reached: dict[str, tuple[int, int]] = {}
+        self._last_batches: dict[str, int] = {}
 
     def record(self, queries: Sequence[StreamingQuery]) -> None:
         """Add the batches that the table does not have yet."""
@@ -58,34 +57,28 @@ class ProgressLog:
             "watermark": reported_watermark(F.col("watermark").cast("timestamp")),
         }
         self.table.insert_new(rows.withColumns(times))
-        for entry in entries:
-            _, consumed = self._reached[entry["query_id"]]
-            self._reached[entry["query_id"]] = entry["batch_id"], consumed + entry["input_rows"]
+        self._last_batches |= {entry["query_id"]: entry["batch_id"] for entry in entries}
 
-    def _new_entries(self, query: StreamingQuery) -> Iterator[dict]:
-        if query.id not in self._reached:
-            self._reached[query.id] = self._logged_earlier(query)
-        last_batch, consumed = self._reached[query.id]
-        topic, checkpoint = self.consumer.topic, self.consumer.checkpoint
+    def _new_entries(self, query: StreamingQuery) -> list[dict]:
+        last_batch = self._last_batches.get(query.id, -1)
         reports = [json.loads(progress.json) for progress in query.recentProgress]
         # Reports without an addBatch step only say that the query is idle.
         batches = [report for report in reports if "addBatch" in report["durationMs"]]
         fresh = [report for report in batches if report["batchId"] > last_batch]
-        backlogs = topic.backlogs(checkpoint, [report["sources"][0] for report in fresh], consumed)
-        for report, backlog in zip(fresh, backlogs):
-            yield _entry(report) | {"backlog_rows": backlog}
-
-    def _logged_earlier(self, query: StreamingQuery) -> tuple[int, int]:
-        logged = self.table.read().where(F.col("query_id") == query.id)
-        last_batch, consumed = logged.agg(F.max("batch_id"), F.sum("input_rows")).first()
-        return (-1, 0) if last_batch is None else (last_batch, consumed)
+        if not fresh:
+            return []
+        name, sources = query.name.rpartition("/")[2], [report["sources"][0] for report in fresh]
+        backlogs = self.consumer.topic.backlogs(self.consumer.checkpoint, name, sources)
+        return [
+            _entry(report) | {"query_name": name, "backlog_rows": backlog}
+            for report, backlog in zip(fresh, backlogs)
+        ]
 
 
 def _entry(report: Mapping) -> dict:
     operators = report["stateOperators"]
     return {
         "query_id": report["id"],
-        "query_name": report["name"].rpartition("/")[2],
         "batch_id": report["batchId"],
         "started_at": report["timestamp"],
         "duration_ms": report["durationMs"]["triggerExecution"],

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import EPOCH, HOUR, duration, from_instant, to_instant
+from millrace.functions.times import EPOCH, HOUR, MINUTE, duration, from_instant, to_instant
 from millrace.operators.windows import (
     ALLOWED_DISORDER,
     LEVELS,
@@ -25,6 +25,7 @@ from millrace.streaming.consumer import Consumer, Sink
 LIVE_VIEW = "live_readings"
 # How long an arrival minute stays open for topic partitions that are read later than others.
 PARTITION_LAG = HOUR
+LONGEST_CLOCK_LEAD = MINUTE
 
 
 def start_event_windows(
@@ -34,10 +35,19 @@ def start_event_windows(
     *more_sinks: Sink,
     allowed_disorder: timedelta = ALLOWED_DISORDER,
     levels: Aggregate = LEVELS,
+    skip_future: bool = False,
 ) -> StreamingQuery:
-    """Insert each event-time window once, when the watermark has passed its end."""
+    """Insert each event-time window once, when the watermark has passed its end.
+
+    One reading dated next year would make all others late until then. ``skip_future`` prevents that
+    by leaving out readings that are more than `LONGEST_CLOCK_LEAD` ahead of their own arrival.
+    """
+    readings = consumer.readings()
+    if skip_future:
+        latest_credible = F.col("ingest_ts") + F.lit(LONGEST_CLOCK_LEAD)
+        readings = readings.where(F.col("event_time") <= latest_credible)
     summaries = (
-        with_event_clock(consumer.readings(), allowed_disorder)
+        with_event_clock(readings, allowed_disorder)
         .groupBy(clock_windows(windows), *TYPED_SERIES)
         .agg(*levels.summarize())
         .withColumn("window_start", event_time_at(F.col("window.start")))

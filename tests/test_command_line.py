@@ -100,6 +100,7 @@ def test_upkeep_jobs_work_on_the_configured_tables(site):
     site.producer.send(71, message_text(1, "bearing_temp", 1.5, at(9)).replace("1.5", '"1,5"'))
     site.producer.send(72, message_text(1, "bearing_temp", 60.0, at(1)))
     next_day = ["--now", "2025-06-10T03:00:00+02:00"]
+    model = ["--model", str(site.warehouse / "model")]
     steps = [
         (["topic-to-lake", *next_day], "lake", 5),
         (["redrive-quarantine"], "raw", 6),
@@ -108,6 +109,9 @@ def test_upkeep_jobs_work_on_the_configured_tables(site):
         (["repair-lake"], "lake", 6),
         (["repair-late-windows"], "aggregates", 6),
         (["backfill-windows", *next_day], "aggregates", 24),
+        (["learn-baselines", *next_day], "baselines", 0),
+        (["train-risk-model", *next_day, *model], "raw", 6),
+        (["score-risk", *next_day, *model], "risks", 1),
         (["publish-history", *next_day], "../topic", 12),
         (["archive-expired", *next_day, "--days", "1"], "hourly_archive", 2),
         (["export-changed-dates"], "lake", 0),
@@ -117,6 +121,16 @@ def test_upkeep_jobs_work_on_the_configured_tables(site):
         assert site.count(table) == rows, command
 
 
+def test_a_recording_is_replayed_once(site, tmp_path):
+    recording = tmp_path / "recording"
+    recording.mkdir()
+    (recording / "shift.jsonl").write_text(awkward.GOOD)
+    folders = ["--recording", str(recording), "--output", str(site.warehouse / "replayed")]
+    site.run("replay-files", *folders)
+    site.run("replay-files", *folders)
+    assert site.count("replayed") == 1
+
+
 def test_a_ready_made_query_runs_on_a_snapshot_of_the_plant(site, tmp_path):
     snapshot, output = str(tmp_path / "snapshot"), str(tmp_path / "result")
     site.run("raw-ingest", "--once")

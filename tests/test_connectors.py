@@ -52,7 +52,7 @@ def test_a_kafka_consumer_starts_at_the_latest_offsets_unless_given_a_time(kafka
 
 def test_the_kafka_backlog_is_the_distance_to_the_newest_offsets(kafka):
     batch = {"latestOffset": {kafka.name: {"0": 50, "1": 7}}, "endOffset": {kafka.name: {"0": 20}}}
-    assert kafka.backlogs("unused", [batch], consumed=0) == [37]
+    assert kafka.backlogs("checkpoint", "raw", [batch]) == [37]
 
 
 def test_kafka_gets_records_keyed_by_device_in_time_order(spark, kafka, write_options, monkeypatch):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.functions.times import SECOND
-from millrace.operators.windows import SLIDING_MINUTES, Windows
+from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES, Windows
 from millrace.schemas import AGGREGATES, QUARANTINE, READINGS
 from millrace.sources.topics import FolderTopic
 from millrace.streaming import dashboards, ingest, jobs, queries, replay, silence_alerts, windows
@@ -53,6 +53,17 @@ def test_a_late_reading_is_stored_raw_but_reopens_no_window(producer, consumer,
     assert (raw.read().count(), quarantine.read().count()) == (4, 1)
 
 
+def test_a_clock_far_ahead_can_be_kept_from_closing_all_windows(producer, consumer, workspace):
+    aggregates = workspace.table("aggregates", AGGREGATES)
+    deliveries = {1: [measured(1, 2.0), measured(1e8)], 65: [measured(2), measured(65)]}
+    for arrival, texts in deliveries.items():
+        producer.send(arrival, *texts)
+        run_to_end(
+            windows.start_event_windows(consumer, TUMBLING_MINUTES, aggregates, skip_future=True)
+        )
+    assert_same_rows(levels(aggregates), [(at(0), 1.5, 1.0, 2.0, 2)])
+
+
 def test_strict_ingestion_stops_before_storing_a_bad_batch(producer, consumer, workspace):
     raw, quarantine = workspace.table("raw", READINGS), workspace.table("quarantine", QUARANTINE)
     producer.send(0, measured(0), "corrupted for the test")
@@ -160,6 +171,18 @@ def test_the_progress_log_shows_watermarks_and_late_drops(producer, consumer, wo
     assert_same_rows(logged, [(0, 2, None, 0), (1, 0, at(95), 0), (2, 1, at(95), 6)])
 
 
+def test_the_backlog_is_right_although_earlier_batches_went_unlogged(producer, consumer, workspace):
+    tally, log = workspace.table("tally", ingest.CONSUMPTION), workspace.table("log", PROGRESS)
+    producer.send(0, measured(0), measured(1))
+    run_to_end(ingest.start_consumption_tally(consumer, tally))
+    producer.send(2, measured(2))
+    query = ingest.start_consumption_tally(consumer, tally)
+    run_to_end(query)
+    producer.send(3, measured(3), measured(4), measured(5))
+    ProgressLog(consumer, log).record([query])
+    assert rows_of(log.read().select("batch_id", "input_rows", "backlog_rows")) == [(1, 1, 3)]
+
+
 def test_the_logged_backlog_shrinks_by_each_batch(spark, awkward_dir):
     log = queries.stream_progress_log(spark, awkward_dir, batches=3).orderBy("batch_id")
     waiting, batches = len(table_rows(awkward_dir, "machine_readings")), 0
