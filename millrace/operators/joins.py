@@ -29,6 +29,9 @@ def join_lookup(
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    blocks = split_groups(facts.withColumn("_salt", F.xxhash64(*facts.columns)), keys, ["_salt"])
+    salted = facts.withColumn("_salt", F.xxhash64(*facts.columns))
+    # Any evenly spread salt places the same cuts, so the search for them reads only the keys.
+    evenly_salted = facts.select(*keys, F.xxhash64(F.monotonically_increasing_id()).alias("_salt"))
+    blocks = split_groups(salted, keys, ["_salt"], like=evenly_salted)
     joined = blocks.rows.join(blocks.copy_to_blocks(lookup), [*keys, BLOCK], how)
     return joined.drop("_salt", BLOCK, FIRST_BLOCK)

@@ -53,7 +53,8 @@ def _changed_silences(batch: DataFrame, known: DataFrame, longest_pause: timedel
     slots = batch.groupBy("device_id", period_start("ingest_ts", longest_pause).alias("slot")).agg(
         F.min("ingest_ts").alias("first_heard"), F.max("ingest_ts").alias("last_heard")
     )
-    contacts = slots.drop("slot").unionByName(known.withColumn("first_heard", F.col("last_heard")))
+    earlier = known.withColumn("first_heard", F.col("last_heard"))
+    contacts = slots.unionByName(earlier, allowMissingColumns=True)
     in_order = Window.partitionBy("device_id").orderBy("last_heard", "first_heard")
 
     deadline = F.col("last_heard") + F.lit(longest_pause)
@@ -62,8 +63,11 @@ def _changed_silences(batch: DataFrame, known: DataFrame, longest_pause: timedel
     ended = F.col("heard_again") > deadline
     newly_overdue = (now > deadline) & (before.isNull() | (before <= deadline))
     began = F.col("heard_again").isNull() & newly_overdue
+    # A topic partition that is read late raises false alarms, and those must be closed too.
+    was_open = F.col("slot").isNull() & (before > deadline)
+    refuted = was_open & (F.col("heard_again") > F.col("last_heard"))
     return (
         contacts.withColumn("heard_again", F.lead("first_heard").over(in_order))
-        .where(ended | began)
+        .where(began | ended | refuted)
         .select(*SILENCES.columns)
     )

@@ -137,7 +137,8 @@ def test_a_session_spans_batches_and_is_stored_once_it_has_closed(producer, cons
     assert rows_of(sessions.read()) == [(1, at(0), at(60), 3, 1)]
 
 
-def test_a_silence_is_reported_while_it_lasts_and_closed_later(producer, consumer, workspace):
+@pytest.mark.parametrize("back", [50, 20], ids=["really_silent", "partition_read_late"])
+def test_a_silence_is_reported_at_once_and_closed_later(producer, consumer, workspace, back):
     heard = workspace.table("heard", silence_alerts.LAST_HEARD)
     silences = workspace.table("silences", silence_alerts.SILENCES)
 
@@ -148,7 +149,7 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_later(producer, consume
 
     assert after_hearing(0, 1, 2) == after_hearing(30, 2) == []
     assert after_hearing(31, 2) == [(1, at(0), None)]
-    assert after_hearing(50, 1) == [(1, at(0), at(50))]
+    assert after_hearing(back, 1) == [(1, at(0), at(back))]
 
 
 def test_a_replay_takes_each_file_once(spark, tmp_path, workspace):

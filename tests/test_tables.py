@@ -1,6 +1,7 @@
 """Keyed writes behave alike in Parquet folders and databases; folders survive a stop midway."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace.retry import Retry
-from millrace.schemas import LAKE, READINGS
+from millrace.schemas import AGGREGATES, LAKE, READINGS
 from millrace.sources import parquet, staging
 from millrace.sources.database import Database, DatabaseTable, embedded_database
 from millrace.sources.files import StoragePath
@@ -147,6 +148,22 @@ def test_a_run_leaves_none_of_its_own_replaced_files_behind(spark, folder):
     assert folder.root.glob("_*/*") == []
 
 
+def test_two_jobs_can_write_different_partitions_at_once(spark, workspace):
+    def window(family, minute, count):
+        return at(60 * minute), family, 1, "Lathe", "probe", 1.0, 1.0, 1.0, count
+
+    def keep_upserting(family):
+        table = workspace.table("aggregates", AGGREGATES)
+        for minute in range(6):
+            rows = [window(family, minute, 2), window(family, minute + 1, 1)]
+            table.upsert(frame(spark, AGGREGATES, rows))
+        return [window(family, minute, 2 if minute < 6 else 1) for minute in range(7)]
+
+    with ThreadPoolExecutor() as pool:
+        sliding, tumbling = pool.map(keep_upserting, ["sliding", "tumbling"])
+    assert_same_rows(workspace.table("aggregates", AGGREGATES).read(), sliding + tumbling)
+
+
 @pytest.mark.parametrize("failing_move", [1, 2, 3, 4, 5])
 def test_a_stop_at_any_move_leaves_the_old_or_the_new_rows(
     spark, folder, monkeypatch, failing_move
