@@ -45,7 +45,7 @@ def defining_sql(query: Query) -> str | None:
 
     It reads the snapshot's tables as views of the same names.
     """
-    package = query.__module__.split(".")[1]
+    package = query.__module__.rpartition(".")[0].rpartition(".")[2]
     path = f"{package}/sql/{query.__name__}.sql"
     return _read_sql(path) if resources.files("millrace").joinpath(path).is_file() else None
 
