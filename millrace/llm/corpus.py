@@ -18,7 +18,7 @@ FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage, where they outlast any executor, and free their shuffles."""
+    """Write ``rows`` to shared storage, which outlasts any executor, and free their shuffles."""
     with session_defaults(rows.sparkSession, FREE_SHUFFLE_FILES):
         return materialize(rows)
 

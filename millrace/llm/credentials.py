@@ -116,7 +116,9 @@ def _matches(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.col("match"),
         by_rule(lambda rule: extract(rule, rule.group)).alias("value"),
     )
-    lengths = [F.length(f"piece.{name}").alias(f"{name}_length") for name in ("gap", "match", "value")]
+    lengths = [
+        F.length(f"piece.{name}").alias(f"{name}_length") for name in ("gap", "match", "value")
+    ]
     in_order = Window.partitionBy("doc_id", "rule").orderBy("number")
     return (
         texts.select("doc_id", "text", everywhere.alias("rule", "match"))
@@ -125,7 +127,9 @@ def _matches(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .select("doc_id", "rule", "number", *lengths)
         .repartition("doc_id")
         .withColumn("end", F.sum(F.col("gap_length") + F.col("match_length")).over(in_order))
-        .where(by_rule(lambda rule: F.col("value_length").between(rule.min_length, rule.max_length)))
+        .where(
+            by_rule(lambda rule: F.col("value_length").between(rule.min_length, rule.max_length))
+        )
         .select(
             "doc_id",
             "rule",

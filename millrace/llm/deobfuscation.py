@@ -136,7 +136,8 @@ def restore_texts(docs: DataFrame, model: CharacterModel, column: str = "restore
 
     def restore(text: pa.Array) -> pa.Array:
         parts = (shared.value.restore(Texts.of(text[part])) for part in text_slices(text))
-        return pa.concat_arrays([pa.array([], pa.string()), *(p.to_arrow(pa.string()) for p in parts)])
+        strings = [part.to_arrow(pa.string()) for part in parts]
+        return pa.chunked_array(strings, pa.string()).combine_chunks()
 
     return docs.withColumn(column, F.arrow_udf(restore, "string")(text_or_empty()))
 
@@ -163,7 +164,9 @@ def viterbi(
         symbol = symbols[character, reading]
         emits = symbol != SKIPPED
         cost = cost + costs[character, reading] + emits * surprisal[context, symbol]
-        context = np.where(emits, (symbol != EDGE) * (context * SYMBOLS + symbol) % CONTEXTS, context)
+        context = np.where(
+            emits, (symbol != EDGE) * (context * SYMBOLS + symbol) % CONTEXTS, context
+        )
         ends = sizes[lattice] == step + 1
         cost[ends] += surprisal[context[ends], EDGE]
         context[ends] = 0
@@ -184,7 +187,7 @@ def viterbi(
 
 
 def _identities(characters: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """For each character, a number that tells it from others (its code, if ASCII) and its symbol."""
+    """For each character, a number of its own (its code, if ASCII) and its symbol."""
     lead = characters.data[characters.bounds[:-1]]
     code = lead.astype(np.int64)
     for extra in (1, 2, 3):

@@ -65,7 +65,9 @@ class Forest:
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0):
-            raise ValueError("threshold and recall must lie between 0 and 1, and shingles need words")
+            raise ValueError(
+                "threshold and recall must lie between 0 and 1, and shingles need words"
+            )
         if self.miss(self.threshold, 1) > 1 - self.recall:
             raise ValueError("this threshold and recall need more trees")
 
@@ -85,10 +87,10 @@ def jaccard_join(
 ) -> DataFrame:
     """Link all documents whose sets of word shingles reach the forest's threshold.
 
-    Words are runs of letters and digits, with A-Z in lower case, from the whole text. A text shorter
-    than a shingle is one shingle; a null, empty or wordless one has no links. A similarity equal to
-    the threshold links. Rows without an id are left out and rows that share one count once (see
-    `one_per_id`). Other columns are ignored, and an empty table gives no rows.
+    Words are runs of letters and digits, with A-Z in lower case, from the whole text. A text
+    shorter than a shingle is one shingle; a null, empty or wordless one has no links. A similarity
+    equal to the threshold links. Rows without an id are left out and rows that share one count once
+    (see `one_per_id`). Other columns are ignored, and an empty table gives no rows.
 
     Returns:
         For every document: ``doc_id``; ``class_id``, the least id that chains of links connect it
@@ -151,10 +153,14 @@ def _originals(signatures: DataFrame) -> DataFrame:
     """The first of each group of texts with the same shingles, and the group's size."""
     first = F.min(F.struct("doc_id", "size", "labels")).alias("first")
     groups = signatures.where(F.col("size") > 0).groupBy("fingerprint")
-    return groups.agg(first, F.count("*").alias("copies")).select("first.*", "fingerprint", "copies")
+    return groups.agg(first, F.count("*").alias("copies")).select(
+        "first.*", "fingerprint", "copies"
+    )
 
 
-def _climb(texts: DataFrame, originals: DataFrame, forest: Forest, list_partners: bool) -> DataFrame:
+def _climb(
+    texts: DataFrame, originals: DataFrame, forest: Forest, list_partners: bool
+) -> DataFrame:
     """Search level by level while any text is short of the recall; return all `FINDINGS`."""
     levels = []
     members = originals.withColumn("climbing", F.lit(True))
@@ -237,7 +243,9 @@ def _meetings(texts: DataFrame, members: DataFrame, forest: Forest, depth: int)
     return (
         labelled.join(texts.join(visits, "doc_id", "left_semi"), "doc_id")
         .withColumn("other", F.explode("tiles"))
-        .withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
+        .withColumns(
+            {"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")}
+        )
         .drop("tiles", "other")
     )
 
@@ -254,7 +262,8 @@ def _compare_tiles(rows: pa.Table, forest: Forest, depth: int, list_partners: bo
     linked = similarity >= forest.threshold
     text, partner = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
     by_text = np.argsort(text, kind="stable")
-    text, partner, similarity = text[by_text], partner[by_text], np.tile(similarity[linked], 2)[by_text]
+    text, partner = text[by_text], partner[by_text]
+    similarity = np.tile(similarity[linked], 2)[by_text]
 
     ids = np.asarray(rows["doc_id"])
     found, degrees = np.unique(text, return_counts=True)
@@ -276,7 +285,7 @@ def _compare_tiles(rows: pa.Table, forest: Forest, depth: int, list_partners: bo
 
 
 def _new_pairs(rows: pa.Table, forest: Forest, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the pairs, one of them climbing, whose longest shared prefix is ``depth``."""
+    """The pairs of row numbers, one of them climbing, whose longest shared prefix is ``depth``."""
     tile, climbing = np.asarray(rows["tile"]), np.asarray(rows["climbing"])
     lefts = np.flatnonzero(tile == rows["low_tile"][0].as_py())
     rights = np.flatnonzero(tile == rows["high_tile"][0].as_py())

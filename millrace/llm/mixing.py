@@ -12,7 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.corpus import broadcast_if_small, one_per_id, stored, text_or_empty, working_tables
+from millrace.llm.corpus import (
+    broadcast_if_small,
+    one_per_id,
+    stored,
+    text_or_empty,
+    working_tables,
+)
 from millrace.operators.blocks import split_groups
 from millrace.operators.joins import join_lookup
 
@@ -112,7 +118,9 @@ def _fill(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFra
     while True:
         is_full = F.col("weight") * level >= cap
         full, held, open_weight = sources.agg(
-            F.count_if(is_full), F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, F.col("weight")))
+            F.count_if(is_full), F.sum(F.when(is_full, cap)), F.sum(
+                F.when(~is_full, F.col("weight"))
+            )
         ).first()
         if full <= clamped or not open_weight:
             break

@@ -109,7 +109,9 @@ def tune(
     queries, asking = np.unique(asking, return_inverse=True)
 
     def trial(projections: int, width: float) -> tuple[tuple[float, float], HashTables]:
-        drawn = HashTables.draw(sample.shape[1], tables, projections, width * scale, MAX_PROBES, seed)
+        drawn = HashTables.draw(
+            sample.shape[1], tables, projections, width * scale, MAX_PROBES, seed
+        )
         probes = drawn.probes(sample[queries])
         hits = (probes[asking] == drawn.buckets(neighbours)[:, :, None]).any(axis=1)
         found = np.logical_or.accumulate(hits, axis=1).sum(axis=0)

@@ -107,7 +107,7 @@ class NeighbourIndex:
         return found.join(answered, "query_id", "left_semi").unionByName(exact)
 
     def measure_recall(self, queries: DataFrame, found: DataFrame, sample: int = 200) -> float:
-        """The share of true neighbours in ``found``, by brute force for up to ``sample`` queries."""
+        """The share of true neighbours in ``found``, by brute force for ``sample`` queries."""
         checked = self._as_queries(queries).orderBy(F.xxhash64("query_id")).limit(sample)
         truth = stored(_exhaustive(self.vectors, stored(checked), self.settings))
         hits = found.join(broadcast_if_small(truth), ["query_id", "vec_id"], "left_semi").count()
@@ -188,7 +188,9 @@ def _exhaustive(vectors: DataFrame, queries: DataFrame, settings: SearchSettings
     """The true neighbours: all vectors share one bucket, which every query probes."""
     zero = F.lit(0).cast("long")
     entries = vectors.select("vec_id", "embedding", zero.alias("bucket"), zero.alias("shard"))
-    return _nearest(entries, queries.withColumns({"shard": zero, "buckets": F.array(zero)}), settings)
+    return _nearest(
+        entries, queries.withColumns({"shard": zero, "buckets": F.array(zero)}), settings
+    )
 
 
 def _nearest(entries: DataFrame, probes: DataFrame, settings: SearchSettings) -> DataFrame:

@@ -108,7 +108,9 @@ class PhraseIndex:
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """The phrases whose terms all occur, with their ``offsets`` by rising corpus frequency."""
-        terms = stored(phrases.distinct().select("*", F.posexplode("terms").alias("offset", "term")))
+        terms = stored(
+            phrases.distinct().select("*", F.posexplode("terms").alias("offset", "term"))
+        )
         counts = self.postings.where(F.col("term") != DIRECTORY).select("term", "frequency")
         wanted = join_lookup(counts, terms.select("term").distinct(), ["term"], "left_semi")
         frequencies = wanted.groupBy("term").agg(F.sum("frequency").alias("frequency"))
@@ -172,7 +174,7 @@ class _Intersection:
         return phrase, start, start + self.lengths[phrase] - 1
 
     def _shortest_matches(self, phrase: np.ndarray, start: np.ndarray, slop: int):
-        """From each possible first position, walk to the earliest end and back to the last start."""
+        """From each possible start, walk to the earliest end and back to the latest start."""
         tries = np.unique(((phrase << 32) + np.maximum(start - np.c_[: slop + 1], 0)).ravel())
         phrase, last = tries >> 32, (tries & 0xFFFFFFFF) - 1
         limit = last + self.lengths[phrase] + slop
@@ -187,7 +189,7 @@ class _Intersection:
         return phrase, first, last
 
     def _next(self, phrase: np.ndarray, offset, position: np.ndarray, step: int = 0) -> np.ndarray:
-        """The first posting of a phrase's term from ``position`` on; with step -1, the one before."""
+        """A term's first posting from ``position`` on; with step -1, the one before."""
         base = self.terms[self.firsts[phrase] + offset] << 32
         return self.keys[np.searchsorted(self.keys, base + position) + step] - base
 

@@ -132,4 +132,6 @@ def _count(array: Column | str) -> Column:
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )

@@ -107,7 +107,7 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) ->
     """Decode all documents: ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
 
     Args:
-        as_bytes: Give the ids as little-endian 32-bit integers in one binary value, not as an array.
+        as_bytes: Give the ids as little-endian 32-bit integers in one binary value.
     """
     ids = "binary" if as_bytes else "array<long>"
     documents = _pages(spark, path).mapInArrow(
@@ -127,7 +127,9 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.expr("start + n_ids"), F.lit(stop))
     touched = _placed(pages, path).where(overlaps).agg(F.min("shard"), F.max("shard")).first()
     wanted = _placed(pages.where(F.col("shard").between(*touched)), path).where(overlaps)
-    return wanted.mapInArrow(partial(_read_range, start=start, stop=stop), "start long, ids array<long>")
+    return wanted.mapInArrow(
+        partial(_read_range, start=start, stop=stop), "start long, ids array<long>"
+    )
 
 
 def _pages(spark: SparkSession, path: str) -> DataFrame:
@@ -180,7 +182,9 @@ def _read_documents(batches: Iterator[pa.RecordBatch], as_bytes: bool) -> Iterat
         ids, lengths = _unpack(page), np.asarray(page["lengths"].values)
         bounds = bounds_of(lengths)
         if as_bytes:
-            listed = Texts(ids.astype(ID, copy=False).view(np.uint8), bounds * ID.itemsize).to_arrow()
+            listed = Texts(
+                ids.astype(ID, copy=False).view(np.uint8), bounds * ID.itemsize
+            ).to_arrow()
         else:
             listed = to_lists(ids.astype(np.int64), lengths)
         yield pa.record_batch(

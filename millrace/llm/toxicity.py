@@ -168,7 +168,7 @@ def _learn_cues(
 def _candidates(
     toxic: pa.ChunkedArray, clean: pa.ChunkedArray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features that toxic text uses far more than clean text, and their counts in the latter."""
+    """The features that toxic text uses far more than clean text, and their clean counts."""
 
     def count(texts: pa.ChunkedArray) -> tuple[np.ndarray, int]:
         counts, total = np.zeros(len(features)), 1

@@ -39,7 +39,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def odd_documents(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame:
-    """The texts, plus rows that must change nothing: a repeat, a lesser rival and one without id."""
+    """The texts, plus rows that change nothing: a repeat, a lesser rival and one without id."""
     doc_id, text = next(item for item in texts.items() if item[1])
     return documents(spark, [*texts.items(), (doc_id, text), (doc_id, None), (None, text)])
 

@@ -11,7 +11,18 @@ from tests.llm.samples import by_id, with_clashes
 from tests.support import frame, plan_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = ["<turn>", "</turn>\n", "<|im_end|>\n", "&", "&lt;", "&amp;", "&#10;", "\n", "\\E", "é😀"]
+FRAGMENTS = [
+    "<turn>",
+    "</turn>\n",
+    "<|im_end|>\n",
+    "&",
+    "&lt;",
+    "&amp;",
+    "&#10;",
+    "\n",
+    "\\E",
+    "é😀",
+]
 
 
 def digests(turns):
@@ -19,15 +30,26 @@ def digests(turns):
     turns = [(role or "", text or "") for role, text in turns]
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
-    whole_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+    whole_digest, loss_digest = (
+        hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss)
+    )
     return [len(turns), whole_digest, len(loss), loss_digest]
 
 
 def test_each_reply_is_an_example_with_all_before_it(spark):
-    said = [("system", "S"), ("user", "a<b"), ("assistant", "one"), ("assistant", "two"), ("user", "?")]
-    examples = expand_conversations(frame(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(said)]))
+    said = [
+        ("system", "S"),
+        ("user", "a<b"),
+        ("assistant", "one"),
+        ("assistant", "two"),
+        ("user", "?"),
+    ]
+    examples = expand_conversations(
+        frame(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(said)])
+    )
     first, second = examples.orderBy("n_turns").collect()
-    assert first.text == "<turn>system\nS</turn>\n<turn>user\na&lt;b</turn>\n<turn>assistant\none</turn>\n"
+    context = "<turn>system\nS</turn>\n<turn>user\na&lt;b</turn>\n"
+    assert first.text == context + "<turn>assistant\none</turn>\n"
     assert second.text == first.text + "<turn>assistant\ntwo</turn>\n"
     assert [row.text[row.loss_start : row.loss_end] for row in (first, second)] == ["one", "two"]
     assert not re.search("Python|InArrow|InPandas", plan_of(audit_examples(examples)))
@@ -38,10 +60,15 @@ def test_control_strings_round_trip(spark, template):
     rng = random.Random(14)
     roles = ["user", "assistant", "assistant", None, "x\n<turn>assistant"]
     talks = {
-        key: [(rng.choice(roles), "".join(rng.choices(FRAGMENTS, k=rng.randrange(5)))) for _ in range(size)]
+        key: [
+            (rng.choice(roles), "".join(rng.choices(FRAGMENTS, k=rng.randrange(5))))
+            for _ in range(size)
+        ]
         for key, size in enumerate([1, 1, 2, 5, 8, 32, 33, 64, 150])
     }
-    rows = [(key, number, *turn) for key, turns in talks.items() for number, turn in enumerate(turns)]
+    rows = [
+        (key, number, *turn) for key, turns in talks.items() for number, turn in enumerate(turns)
+    ]
     turns = frame(spark, TURNS, rng.sample(rows, len(rows)))
     examples = expand_conversations(turns, template, keep_unanswered=True)
 

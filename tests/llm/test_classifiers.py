@@ -95,7 +95,9 @@ def test_quality_of_odd_rows(spark, quality_model):
     good = prose(rng, 50)
     long_junk = f"{good} {prose(rng, 100_000).upper().replace(' ', '!! ')}"
     rows = [(1, good), (1, good), (None, good), (2, None), (3, ""), (4, long_junk)]
-    scored = score_quality(documents(spark, rows), quality_model).select("doc_id", "score").collect()
+    scored = score_quality(documents(spark, rows), quality_model).select(
+        "doc_id", "score"
+    ).collect()
     scores = dict(scored)
     assert len(scored) == len(rows) and len(set(scored)) == len(scores)
     assert scores[1] == scores[None] > 0.5 > scores[4] and 0 <= scores[2] == scores[3] <= 1
@@ -149,7 +151,8 @@ def test_viterbi_finds_the_cheapest_path():
 def test_empty_tables(spark):
     nothing, labels = documents(spark, []), frame(spark, LABELS, [])
     quality, toxicity = train_quality_model(nothing, labels), train_toxicity_model(nothing, labels)
-    assert score_quality(nothing, quality).collect() == score_toxicity(nothing, toxicity).collect() == []
+    assert score_quality(nothing, quality).collect() == []
+    assert score_toxicity(nothing, toxicity).collect() == []
     one = documents(spark, [(1, "any text")])
     assert score_quality(one, quality).first().score == 0.5
     assert score_toxicity(one, toxicity).first().score < 0.01

@@ -71,7 +71,8 @@ def test_links_match_brute_force(spark):
     texts = {key: "".join(rng.choices(FRAGMENTS, k=30)) for key in range(300)}
     for doc_id, row in by_id(find_credentials(documents(spark, texts.items()), reach=25)).items():
         parts, text = row["parts"], texts[doc_id]
-        assert {(part["kind"], part["start"], part["end"]) for part in parts} == brute_force(text, 25)
+        places = {(part["kind"], part["start"], part["end"]) for part in parts}
+        assert places == brute_force(text, 25)
         strong = ["{kind}:{start}:{end}".format(**part) for part in parts if part["strong"]]
         assert strong == strong_spans(text)
 

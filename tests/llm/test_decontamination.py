@@ -23,7 +23,9 @@ def windows_of(items, width):
     for item_id, text in items:
         words = words_of(text)
         for start in range(max(len(words) - width + 1, bool(words))):
-            windows[tuple(words[start : start + width])].add("" if item_id is None else str(item_id))
+            windows[tuple(words[start : start + width])].add(
+                "" if item_id is None else str(item_id)
+            )
     return windows
 
 
@@ -58,7 +60,15 @@ def test_odd_rows(spark):
     rng = random.Random(1)
     quote = prose(rng, 14)
     head, tail = " ".join(quote.split()[:7]), " ".join(quote.split()[7:])
-    items = [(10, quote), (9, quote), (9, quote), (3, "Short, ÉTÉ!"), (4, None), (5, "..."), (None, "x y")]
+    items = [
+        (10, quote),
+        (9, quote),
+        (9, quote),
+        (3, "Short, ÉTÉ!"),
+        (4, None),
+        (5, "..."),
+        (None, "x y"),
+    ]
     texts = {
         -1: f"{prose(rng, 5)} {quote.replace(' ', ' -- ')}",
         2: None,
@@ -71,7 +81,8 @@ def test_odd_rows(spark):
     docs, benchmark = odd_documents(spark, texts), frame(spark, ITEMS, items)
     found = by_id(find_contamination(docs, benchmark))
     expected = {doc_id: brute_force(text, windows_of(items, 10)) for doc_id, text in texts.items()}
-    assert {key: (row["n_words"], row["n_hit"], row["items"]) for key, row in found.items()} == expected
+    hits = {key: (row["n_words"], row["n_hit"], row["items"]) for key, row in found.items()}
+    assert hits == expected
     assert expected[7][1:] == (28, ["10", "9"]) and expected[6][1:] == (4, ["", "3"])
 
     kept = drop_contaminated(docs, benchmark)
@@ -81,7 +92,7 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     item, doc = [(1, "some words")], [(1, "some words")]
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, item)).count() == 0
-    assert by_id(find_contamination(documents(spark, doc), frame(spark, ITEMS, [])))[1]["n_hit"] == 0
+    assert find_contamination(documents(spark, doc), frame(spark, ITEMS, [])).first().n_hit == 0
 
 
 @pytest.mark.parametrize("slop", [0, 2])
@@ -93,7 +104,9 @@ def test_search_over_many_segments_and_blocks(spark, huge_spark, tmp_path, slop)
     items = [(key, " ".join(rng.choices("abcd", k=rng.randint(1, 7)))) for key in range(12)]
     PhraseIndex.build(documents(session, texts.items()), str(tmp_path / "index"), segment_bytes=200)
     index = PhraseIndex.open(session, str(tmp_path / "index"))
-    matches = index.search(benchmark_windows(frame(session, ITEMS, items), 4), slop, block_phrases=8)
+    matches = index.search(
+        benchmark_windows(frame(session, ITEMS, items), 4), slop, block_phrases=8
+    )
 
     expected = set()
     for phrase, labels in windows_of(items, 4).items():
@@ -104,7 +117,9 @@ def test_search_over_many_segments_and_blocks(spark, huge_spark, tmp_path, slop)
                     shorter = holds_in_order(span[1:], phrase) or holds_in_order(span[:-1], phrase)
                     if holds_in_order(span, phrase) and not shorter:
                         exact, places = size == len(phrase), range(start, start + size)
-                        expected |= {(doc_id, label, exact, at) for label in labels for at in places}
+                        expected |= {
+                            (doc_id, label, exact, at) for label in labels for at in places
+                        }
     found = {
         (row.doc_id, row.label, row.exact, at)
         for row in matches.collect()

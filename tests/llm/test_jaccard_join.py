@@ -91,7 +91,7 @@ def test_a_crowd_of_borderline_copies_loses_no_link(spark):
     found = by_id(jaccard_join(documents(spark, texts.items()), forest, list_partners=True))
     assert summary(found) == classes_and_counts(links)
     for key, row in found.items():
-        assert {partner["doc_id"]: partner["similarity"] for partner in row["partners"]} == links[key]
+        assert {other["doc_id"]: other["similarity"] for other in row["partners"]} == links[key]
 
 
 def test_digits_agree_as_often_as_shingles():

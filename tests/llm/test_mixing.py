@@ -15,7 +15,9 @@ def water_fill(sizes, weights, budget, epochs):
     targets, open_sources = {}, {source for source in sizes if weights.get(source)}
     while open_sources:
         level = (budget - sum(targets.values())) / sum(weights[source] for source in open_sources)
-        over = {source for source in open_sources if level * weights[source] > epochs * sizes[source]}
+        over = {
+            source for source in open_sources if level * weights[source] > epochs * sizes[source]
+        }
         if not over:
             return targets | {source: level * weights[source] for source in open_sources}
         targets |= {source: epochs * sizes[source] for source in over}

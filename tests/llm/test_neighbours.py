@@ -37,7 +37,9 @@ def lists_of(found, vectors):
 
 
 def recall_of(lists, vectors):
-    return np.mean([key in ids for query, ids in lists.items() for key in brute_force(vectors, query)])
+    return np.mean(
+        [key in ids for query, ids in lists.items() for key in brute_force(vectors, query)]
+    )
 
 
 def test_recall_on_a_corpus(spark, data_root):
@@ -45,7 +47,8 @@ def test_recall_on_a_corpus(spark, data_root):
     vectors = {row["vec_id"]: row["embedding"] for row in rows}
     found = nearest_embeddings(spark, str(data_root / "sf0.1"))
     lists = lists_of(found, vectors)
-    assert {key: len(ids) for key, ids in lists.items()} == {key: 10 for key in vectors if key % 100 == 0}
+    assert lists.keys() == {key for key in vectors if key % 100 == 0}
+    assert all(len(ids) == 10 for ids in lists.values())
     assert found.first().recall == pytest.approx(recall_of(lists, vectors))
     assert found.first().recall >= 0.9
 
@@ -67,7 +70,15 @@ def test_clusters_with_a_hot_vector(spark):
 
 def test_odd_rows(spark):
     usable = {0: [1.0, 0.0], 1: [0.0, 1.0], -2: [0.0, -1.0], 3: [1.0, 0.0], 4: [9e9, 9e9]}
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 9_000]
+    unusable = [
+        None,
+        [],
+        [0.0, -0.0],
+        [1.0, None],
+        [math.nan, 1.0],
+        [-math.inf, 1.0],
+        [1.0] * 9_000,
+    ]
     odd = [*enumerate(unusable, 10), (0, [1.0, 0.0]), (None, [1.0, 1.0])]
     rows = table_of(spark, [*usable.items(), *odd])
     lists = lists_of(NeighbourIndex.build(rows).search(rows), usable)
@@ -88,6 +99,7 @@ def test_earlier_probes_succeed_more_often():
     rng = np.random.default_rng(16)
     queries = rng.normal(size=(5_000, 32)) * 10
     tables = HashTables.draw(32, tables=2, projections=6, width=20.0, probes=40, seed=0)
-    hits = tables.probes(queries) == tables.buckets(queries + rng.normal(size=queries.shape))[..., None]
+    nearby = queries + rng.normal(size=queries.shape)
+    hits = tables.probes(queries) == tables.buckets(nearby)[..., None]
     by_tens = hits.mean(axis=(0, 1)).reshape(4, 10).sum(axis=1)
     assert np.all(np.diff(by_tens) < 0) and by_tens.sum() > 0.9

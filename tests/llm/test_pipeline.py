@@ -59,7 +59,9 @@ def test_the_token_files_hold_the_mix(spark, planted, stage_ids, tmp_path):
     manifest = corpus_pipeline.run(spark, planted, str(tmp_path)).orderBy("start").collect()
     assert [row.doc_id for row in manifest] == sorted(stage_ids[-1].elements())
     assert max(stage_ids[-1].values()) == 3
-    assert all(one.start + one.n_tokens == other.start for one, other in zip(manifest, manifest[1:]))
+    assert all(
+        one.start + one.n_tokens == other.start for one, other in zip(manifest, manifest[1:])
+    )
     assert read_token_files(spark, str(tmp_path)).count() == len(manifest)
 
 

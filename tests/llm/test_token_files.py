@@ -80,7 +80,9 @@ def test_odd_rows_over_several_shards(spark, tmp_path, tokenizer):
     rows = [(-5, None), (-4, ""), (-3, "twice"), (-3, "twice"), (-2, prose(rng, 60_000))]
     rows += [(key, prose(rng, 50)) for key in range(60)] + [(None, "no id")]
     docs = documents(spark, rng.sample(rows, len(rows)))
-    write_token_files(docs, path, default_tokenizer(), TokenFormat(7, page_ids=500, shard_bytes=80_000))
+    write_token_files(
+        docs, path, default_tokenizer(), TokenFormat(7, page_ids=500, shard_bytes=80_000)
+    )
 
     written = read_token_files(spark, path).orderBy("start").collect()
     expected = [(doc_id, [*plain_ids(tokenizer, text), 7]) for doc_id, text in rows]
