@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import text_or_empty
+from millrace.operators.sizes import shuffle_tasks
 
 # What stands for each control character inside a text. The first starts all the others.
 TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;"}
 ROLE_ESCAPES = TEXT_ESCAPES | {"\n": "&#10;"}
-# The examples of a longer conversation are made by several tasks, each for this many turns.
+# The examples of a conversation with more turns are made by several tasks, up to this many.
 TURNS_PER_TASK = 32
+MAX_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -74,32 +76,35 @@ def expand_conversations(
             empty mask, so that the output holds every turn.
 
     Returns:
-        ``conv_id``, the example's ``n_turns``, its ``text``, and the loss mask as the code points
-        from ``loss_start`` to before ``loss_end``.
+        ``conv_id``, the example's ``n_turns``, its ``text``, the loss mask as the code points from
+        ``loss_start`` to before ``loss_end``, and whether it ``is_last`` in its conversation.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     ordered = F.struct(F.isnull("turn"), "turn", role, text_or_empty().alias("text"))
     conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(ordered)).alias("all"))
+    places = F.transform("all", lambda turn, index: F.when(turn.role == trained_role, index + 1))
+    ends = F.array_compact(places)
     rendered = conversations.select(
         "conv_id",
         F.transform("all", lambda turn: template.render(turn.role, turn.text)).alias("turns"),
-        F.transform("all", lambda turn: turn.role == trained_role).alias("is_reply"),
+        (F.array_union(ends, F.array(F.size("all"))) if keep_unanswered else ends).alias("ends"),
+        F.least(F.ceil(F.size("all") / TURNS_PER_TASK), F.lit(MAX_TASKS)).alias("tasks"),
     )
-
-    is_reply = F.element_at("is_reply", F.col("n_turns"))
-    is_last = F.col("n_turns") == F.size("is_reply")
     examples = (
-        _spread(rendered)
-        .withColumn("n_turns", F.explode(F.sequence("first", F.size("turns"))))
-        .where(is_reply | (is_last & F.lit(keep_unanswered)))
+        _spread(rendered.withColumn("last", F.array_max("ends")))
+        .withColumn("n_turns", F.explode("ends"))
         .withColumn("text", F.array_join(F.slice("turns", 1, "n_turns"), ""))
     )
-    markup = F.length(template.header(F.lit(trained_role))) + len(template.closing)
-    reply_length = F.length(F.element_at("turns", F.col("n_turns"))) - markup
-    loss_end = F.length("text") - len(template.closing)
-    loss_start = loss_end - F.when(is_reply, reply_length).otherwise(0)
-    return examples.select(
-        "conv_id", "n_turns", "text", loss_start.alias("loss_start"), loss_end.alias("loss_end")
+    header, final_turn = template.header(F.lit(trained_role)), F.get("turns", F.col("n_turns") - 1)
+    reply_length = F.length(final_turn) - F.length(header) - len(template.closing)
+    masked = F.when(final_turn.startswith(header), reply_length).otherwise(0)
+    return examples.withColumn("loss_end", F.length("text") - len(template.closing)).select(
+        "conv_id",
+        "n_turns",
+        "text",
+        (F.col("loss_end") - masked).alias("loss_start"),
+        "loss_end",
+        (F.col("n_turns") == F.col("last")).alias("is_last"),
     )
 
 
@@ -114,14 +119,20 @@ def audit_examples(examples: DataFrame, template: Template = Template()) -> Data
 
     Returns:
         ``conv_id``; ``n_turns`` and ``turns_sha256`` (role and text, each followed by a line break)
-        of its longest example; ``loss_chars`` and ``loss_sha256`` of all masked text in order; and
+        of its last example; ``loss_chars`` and ``loss_sha256`` of all masked text in order; and
         ``formatted_chars`` and ``n_examples`` over all its examples.
     """
-    target = F.struct("n_turns", masked_text().alias("text"))
-    totals = examples.groupBy("conv_id").agg(
-        template.parse(F.max_by("text", "n_turns")).alias("turns"),
-        F.array_join(F.sort_array(F.collect_list(target))["text"], "").alias("loss"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    # Only the last example's text goes on, so this shuffles each turn twice at most.
+    read = examples.select(
+        "conv_id",
+        F.when(F.col("is_last"), F.col("text")).alias("whole"),
+        F.struct("n_turns", masked_text().alias("text")).alias("target"),
+        F.length("text").alias("chars"),
+    )
+    totals = read.groupBy("conv_id").agg(
+        template.parse(F.first("whole", ignorenulls=True)).alias("turns"),
+        F.array_join(F.sort_array(F.collect_list("target"))["text"], "").alias("loss"),
+        F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -137,16 +148,15 @@ def audit_examples(examples: DataFrame, template: Template = Template()) -> Data
 
 
 def _spread(conversations: DataFrame) -> DataFrame:
-    """Deal out long conversations, as the ``turns`` that the examples from ``first`` on need."""
-    is_long = F.size("is_reply") > TURNS_PER_TASK
-    firsts = F.sequence(F.lit(1), F.size("turns"), F.lit(TURNS_PER_TASK))
+    """Copy each long conversation to its ``tasks``, and deal out its example ``ends`` in turn."""
+    own = F.filter("ends", lambda _, index: index % F.col("tasks") == F.col("task"))
     shares = (
-        conversations.where(is_long)
-        .withColumn("first", F.explode(firsts))
-        .withColumn("turns", F.slice("turns", 1, F.col("first") + TURNS_PER_TASK - 1))
-        .repartition("conv_id", "first")
+        conversations.where(F.col("tasks") > 1)
+        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+        .withColumn("ends", own)
+        .repartition(shuffle_tasks(conversations.sparkSession), "conv_id", "task")
     )
-    return conversations.where(~is_long).withColumn("first", F.lit(1)).unionByName(shares)
+    return conversations.where(F.col("tasks") == 1).unionByName(shares.drop("task"))
 
 
 def _escape(text: Column, escapes: dict[str, str]) -> Column:
