@@ -43,6 +43,7 @@ class ToxicitySettings:
         max_bytes: The most text that training reads. Both bounds apply to a seeded sample.
         min_lift: How many times more often toxic text than clean text must use a cue.
         penalty: The clean occurrences that every cue is assumed to have beyond those seen.
+        gain: The penalty makes the weights too timid on new text, so they are scaled by this.
         min_weight: Cues that end up weaker than this are forgotten.
     """
 
@@ -50,7 +51,8 @@ class ToxicitySettings:
     max_bytes: int = 48 * 1024 * 1024
     min_lift: float = 8.0
     penalty: float = 1.0
-    iterations: int = 50
+    gain: float = 1.6
+    iterations: int = 100
     min_weight: float = 0.001
     seed: int = 0
 
@@ -162,7 +164,8 @@ def _learn_cues(
         evidence = times * weights[cue]
         chance = -np.expm1(-BASE_EVIDENCE - np.bincount(doc, evidence, len(toxic)))
         weights = np.bincount(cue, evidence / chance[doc], len(cues)) / exposure
-    return cues[weights > settings.min_weight], weights[weights > settings.min_weight]
+    strong = weights > settings.min_weight
+    return cues[strong], settings.gain * weights[strong]
 
 
 def _candidates(
