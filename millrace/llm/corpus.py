@@ -15,11 +15,17 @@ from millrace.session import session_defaults
 
 # Once a step is written out, nothing reads its shuffle files again.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_SETTINGS = FREE_SHUFFLE_FILES | {
+    # What a task emits can depend on how its rows fall into batches. If it emits other rows when it
+    # is redone after the loss of an executor, Spark must redo the tasks that read the old ones.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage, which outlasts any executor, and free their shuffles."""
-    with session_defaults(rows.sparkSession, FREE_SHUFFLE_FILES):
+    with session_defaults(rows.sparkSession, STEP_SETTINGS):
         return materialize(rows)
 
 
@@ -32,7 +38,7 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 def _written(location: str, rows: DataFrame) -> DataFrame:
-    with session_defaults(rows.sparkSession, FREE_SHUFFLE_FILES):
+    with session_defaults(rows.sparkSession, STEP_SETTINGS):
         rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
