@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# Names and seals the wrapper around a text. No sender knows it, so no text can imitate the wrapper.
+_SEAL = f"items_{secrets.token_hex(8)}"
+
 # A JSON string literal, with everything after its opening quote as the first group.
 STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
@@ -20,19 +25,25 @@ STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: Column, shape: str, field: str) -> DataFrame:
     """Add ``text`` parsed as the struct or map type ``shape``, as the column ``name``.
 
     The column is null unless the text is exactly one standard JSON object. ``from_json`` alone
     stops after the first value and keeps what it could read of a broken one. So the text is put
-    inside a wrapper whose end is reached only if nothing is broken, missing or left over.
+    into an array before a sealed object, which comes second and last only if nothing is broken,
+    missing or left over.
+
+    Args:
+        field: Any string field of ``shape``, to carry the seal.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
-    schema = f"items array<{shape}>, closed boolean, corrupt string"
-    wrapper = F.col(name)
-    intact = wrapper["corrupt"].isNull() & wrapper["closed"] & (F.size(wrapper["items"]) == 2)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{field}":"{_SEAL}"}}]}}'))
+    schema = f"{_SEAL} array<{shape}>, corrupt string"
+    items = F.col(name)[_SEAL]
+    sealed = (F.size(items) == 2) & (F.get(items, 1)[field] == _SEAL)
     parsed = rows.withColumn(name, computed_once(F.from_json(wrapped, schema, STANDARD_JSON)))
-    return parsed.withColumn(name, F.when(intact, F.get(wrapper["items"], 0)))
+    return parsed.withColumn(
+        name, F.when(F.col(name)["corrupt"].isNull() & sealed, F.get(items, 0))
+    )
 
 
 def if_json_string(value: Column, field: str, text: Column) -> Column:
@@ -51,7 +62,7 @@ def explode_json_fields(rows: DataFrame, text: Column) -> DataFrame:
 
     The last of a repeated name counts.
     """
-    objects = with_json_object(rows, "fields", _mark_strings(text), "map<string,string>")
+    objects = with_json_object(rows, "fields", _mark_strings(text), "map<string,string>", "seal")
     names, entries = F.map_keys("fields"), F.map_entries("fields")
     last_entries = F.transform(
         F.array_distinct(names),

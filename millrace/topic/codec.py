@@ -62,7 +62,7 @@ def decode(messages: DataFrame, *, repair: bool = False) -> DataFrame:
         .when(reading["sensor_val"].isNull(), "sensor_val is not a finite number")
     )
     return (
-        with_json_object(messages, "_sent", text, _SHAPE)
+        with_json_object(messages, "_sent", text, _SHAPE, "time")
         .withColumns(strings)
         .withColumn("_reading", computed_once(typed))
         .select(*messages.columns, "_reading.*", reason.alias("reason"))

@@ -7,6 +7,7 @@ from itertools import groupby
 
 import pytest
 
+from millrace.operators.json_objects import explode_json_fields
 from millrace.plans.queries import history_publish_job
 from millrace.schemas import MESSAGES, QUARANTINE, READINGS
 from millrace.sources.topics import FolderTopic
@@ -42,6 +43,23 @@ def test_bad_messages_get_a_reason(spark, repair):
     assert [text for text, reason in found.items() if reason in (None, codec.NO_VALUE)] == []
 
 
+@pytest.mark.parametrize(
+    "forgery",
+    [
+        '%s,null],"x":[1',
+        '%s,null],"closed":true} any junk',
+        '],"items":[%s',
+        '%s,{"time":"items","seal":"items"}]} any junk',
+        '%s,{"x":[1',
+    ],
+)
+def test_a_text_cannot_pass_by_closing_the_parsers_wrapper(spark, forgery):
+    text = forgery % awkward.GOOD
+    assert reasons(spark, [text]) == {text: "not exactly one standard JSON object"}
+    messages = as_messages(spark, [text])
+    assert explode_json_fields(messages, messages["msg_value"]).isEmpty()
+
+
 def test_loose_spellings_are_accepted_only_on_repair(spark):
     texts = awkward.edited(awkward.REPAIRABLE_EDITS)
     assert all(reasons(spark, texts).values())
