@@ -30,6 +30,8 @@ class Layout:
         date_column: The name of that partition column.
         subpartitions: Further partition columns below the date, as SQL expressions whose
             values are safe as folder names.
+        device_column: An integer key column by which files are sorted before the time, so that a
+            lookup for a few of its values skips the pages of all others.
     """
 
     columns: Mapping[str, str]
@@ -38,6 +40,7 @@ class Layout:
     time_column: str | None = None
     date_column: str = "reading_date"
     subpartitions: Mapping[str, str] = field(default_factory=dict)
+    device_column: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -78,10 +81,12 @@ READINGS = Layout(
     key=READING_KEY,
     required=("event_time", *TYPED_SERIES),
     time_column="event_time",
+    device_column="device_id",
 )
 
 # The lake accepts any row, so that a damaged copy can be loaded, inspected and repaired.
-LAKE = replace(READINGS, required=())
+# It is read by time rather than by key.
+LAKE = replace(READINGS, required=(), device_column=None)
 
 AGGREGATES = Layout(
     columns={

@@ -13,6 +13,8 @@ PREVIEW_ROWS = 20
 
 def log_preview(rows: DataFrame) -> None:
     """Log the first rows, as many as Spark's console sink would print."""
+    if not log.isEnabledFor(logging.INFO):
+        return
     texts = rows.selectExpr(*(f"CAST({name} AS STRING)" for name in rows.columns))
     lines = [rows.columns, *texts.take(PREVIEW_ROWS)]
     log.info("\n%s", "\n".join(" | ".join(map(str, line)) for line in lines))

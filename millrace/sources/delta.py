@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import in_range, on_dates
+from millrace.functions.times import MICROSECOND, in_range, on_dates
 from millrace.operators.keys import conform
 from millrace.schemas import Layout
 from millrace.scratch import materialize
@@ -36,13 +36,16 @@ class DeltaTable:
         self._write(self.spark.createDataFrame([], self.layout.ddl), "ignore")
 
     def read(self) -> DataFrame:
-        return self.spark.read.format("delta").load(str(self.root)).select(*self.layout.columns)
+        return self._load().select(*self.layout.columns)
 
     def extract(self) -> DataFrame:
-        return materialize(self.read())
+        version = self.spark.sql(f"DESCRIBE HISTORY {self} LIMIT 1").first()["version"]
+        return self._load(versionAsOf=str(version)).select(*self.layout.columns)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
-        return self.read().where(in_range(self.layout.time_column, start, end))
+        dates = F.col(self.layout.date_column).between(start.date(), (end - MICROSECOND).date())
+        rows = self._load().where(dates & in_range(self.layout.time_column, start, end))
+        return rows.select(*self.layout.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite")
@@ -64,6 +67,9 @@ class DeltaTable:
         expired = f"{self.layout.time_column} < TIMESTAMP_NTZ'{cutoff.isoformat(' ')}'"
         self.spark.sql(f"DELETE FROM {self} WHERE {expired}")
 
+    def _load(self, **options: str) -> DataFrame:
+        return self.spark.read.format("delta").load(str(self.root), **options)
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         partitions = list(self.layout.partitions)
         writer = conform(rows, self.layout).hint("rebalance", *partitions).write.options(**options)

@@ -1,15 +1,20 @@
-"""Tables kept as ordinary date-partitioned Parquet folders, which any engine can read."""
+"""Tables kept as ordinary date-partitioned Parquet folders.
+
+Any engine can read them between writes. Only this module's readers wait for a write that is moving
+its files, or finish one that was killed; others may see a row twice or miss a date meanwhile.
+"""
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, MICROSECOND, in_range, on_dates
+from millrace.operators.footprints import footprint_filter, hourly_footprint
 from millrace.operators.joins import join_lookup
 from millrace.operators.keys import conform
 from millrace.operators.sizes import MIB, estimated_bytes, fits_broadcast
@@ -17,11 +22,11 @@ from millrace.schemas import Layout
 from millrace.scratch import materialize, scratch_scope
 from millrace.session import session_defaults
 from millrace.sources.files import StoragePath
-from millrace.sources.staging import Change, StagedFolder
+from millrace.sources.staging import Change, ConcurrentChangeError, StagedFolder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Beyond this many partitions a lookup prunes by folder only, to keep its filter small.
-MAX_TIME_RANGES = 64
+# How often a keyed write starts over when other writers get in ahead of it.
+WRITE_ATTEMPTS = 10
 # Files below this size are worth merging, and a write below it needs no care for busy dates.
 SMALL_BYTES = 8 * MIB
 # Rows are written without a shuffle if that leaves at least this many in the average file.
@@ -31,14 +36,16 @@ GOOD_FILE_ROWS = 250_000
 class ParquetTable:
     """A table with keyed, repeatable writes that touch as few files as they can.
 
-    Several jobs may write at once as long as they write to different partitions.
+    Several jobs may write at once. A keyed write that meets another in a partition starts over.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, run_time: datetime | None = None
+    ):
         self.spark = spark
         self.layout = layout
         self.root = StoragePath.of(spark, path)
-        self._folder = StagedFolder(self.root, depth=len(layout.partitions))
+        self._folder = StagedFolder(self.root, len(layout.partitions), run_time)
 
     def __str__(self) -> str:
         return str(self.root)
@@ -58,6 +65,10 @@ class ParquetTable:
         values = (entry.partition("=")[2] for entry in self._entries())
         return [date.fromisoformat(value) for value in values if value not in ("", NULL_PARTITION)]
 
+    def retirements(self) -> list[tuple[datetime, Change]]:
+        """The changes whose removed files are still kept, each with its time."""
+        return self._folder.retirements()
+
     def read(self) -> DataFrame:
         return self._scan([""] if self._entries() else []).select(*self.layout.columns)
 
@@ -74,7 +85,9 @@ class ParquetTable:
 
     def read_near(self, rows: DataFrame, margin: timedelta) -> DataFrame:
         """At least the stored rows whose time is within ``margin`` of that of one of ``rows``."""
-        return self._scan_near(rows, margin).select(*self.layout.columns)
+        folders, near = self._footprint(rows, None, margin)
+        stored = self._scan([folder for folder in folders if (self.root / folder).exists()])
+        return stored.where(near).select(*self.layout.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all contents. Nothing moves before the new files are complete."""
@@ -94,27 +107,34 @@ class ParquetTable:
             self._write(rows, change)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Append the rows with a new key. Only the stored keys near their times are read."""
-        if self._entries():
-            key = list(self.layout.key)
-            stored = self._scan_near(rows).select(key)
+        """Append the rows with a new key. Only the stored keys in their footprint are read."""
+        key = list(self.layout.key)
+
+        def prepare(change: Change) -> None:
+            if (stored := self._consult(rows, change)) is None:
+                self._write(rows, change)
+                return
+            stored = stored.select(key)
             if estimated_bytes(stored) > SMALL_BYTES and fits_broadcast(rows):
                 # A small batch thins out the stored keys first, so those are never shuffled.
                 stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
-            rows = rows.join(stored, key, "left_anti")
-        self.append(rows)
+            self._write(rows.join(stored, key, "left_anti"), change)
+
+        self._keyed_change(prepare)
 
     def upsert(self, rows: DataFrame) -> None:
         """Append the rows, and rewrite just the files that held one of their keys."""
-        with self._folder.change() as change:
+
+        def prepare(change: Change) -> None:
             self._write(rows, change)
             if self._entries():
                 self._remove_keys(self._scan([""], root=change.incoming), change)
 
+        self._keyed_change(prepare)
+
     def delete_keys(self, rows: DataFrame) -> None:
         """Remove the stored rows that have the key and time of one of ``rows``."""
-        with self._folder.change() as change:
-            self._remove_keys(rows, change)
+        self._keyed_change(lambda change: self._remove_keys(rows, change))
 
     def drop_dates(self, days: Sequence[date]) -> None:
         """Remove whole partitions, without reading or writing any rows."""
@@ -144,11 +164,33 @@ class ParquetTable:
                 self._write(self._scan(files), change)
                 change.outgoing = files
 
+    def _keyed_change(self, prepare: Callable[[Change], None]) -> None:
+        for attempts_left in reversed(range(WRITE_ATTEMPTS)):
+            try:
+                with self._folder.change() as change:
+                    change.consulted = set()
+                    prepare(change)
+                return
+            except ConcurrentChangeError:
+                if not attempts_left:
+                    raise
+
+    def _consult(self, rows: DataFrame, change: Change) -> DataFrame | None:
+        """At least the stored rows with a key of ``rows``; None if no file can hold one."""
+        if not self._entries():
+            return None
+        folders, near = self._footprint(rows, self.layout.device_column)
+        change.consulted = self._folder.files_in(folders)
+        filled = sorted(set(map(posixpath.dirname, change.consulted)))
+        return self._scan(filled).where(near) if filled else None
+
     def _remove_keys(self, rows: DataFrame, change: Change) -> None:
         """Make ``change`` rewrite the files that hold a key of ``rows``, without those keys."""
         key = list(self.layout.key)
+        if (stored := self._consult(rows, change)) is None:
+            return
         with scratch_scope():
-            stored = self._scan_near(rows).select("*", "_metadata.file_name")
+            stored = stored.select("*", "_metadata.file_name")
             matches = materialize(stored.join(rows.select(key), key))
             change.outgoing = _file_names(self._files_of(matches))
             if change.outgoing:
@@ -177,9 +219,9 @@ class ParquetTable:
         elif shuffle:
             # A quiet date gets one file, and a busy one is cut into files of even size.
             arranged = arranged.hint("rebalance", *partitions)
-        # Sorting lets the statistics in each file prune reads by time.
-        order = self.layout.time_column or self.layout.key[0]
-        writer = arranged.sortWithinPartitions(*partitions, order).write
+        # Sorting lets the statistics of each page prune reads.
+        order = [self.layout.device_column, self.layout.time_column or self.layout.key[0]]
+        writer = arranged.sortWithinPartitions(*partitions, *filter(None, order)).write
         writer.partitionBy(partitions).parquet(str(change.incoming), mode="append")
 
     @property
@@ -218,34 +260,16 @@ class ParquetTable:
         with session_defaults(self.spark, listing):
             return reader.parquet(*(((root or self.root) / entry).as_glob() for entry in entries))
 
-    def _scan_near(self, rows: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
-        """Scan the partitions that ``rows`` touch, each over the span of time that they touch."""
-        entries, column = self._entries(), self.layout.time_column
-        if not entries or column is None:
-            return self._scan(entries)
-        ranges = {
-            folder: f"{column} >= TIMESTAMP_NTZ'{start}' AND {column} <= TIMESTAMP_NTZ'{end}'"
-            for folder, start, end in self._spans(rows, margin).collect()
-            if (self.root / folder).exists()
-        }
-        stored = self._scan(list(ranges))
-        if 0 < len(ranges) <= MAX_TIME_RANGES:
-            return stored.where(" OR ".join(ranges.values()))
-        return stored
-
-    def _spans(self, rows: DataFrame, margin: timedelta) -> DataFrame:
-        """One row per partition within ``margin`` of a row: its folder, first and last time."""
+    def _footprint(
+        self, rows: DataFrame, device: str | None, margin: timedelta = timedelta(0)
+    ) -> tuple[set[str], Column]:
+        """The partitions within ``margin`` of one of ``rows``, and a filter for scanning them."""
         column = self.layout.time_column
-        stamp, ends = F.col(column), ("_from", "_to")
-        reaches = rows.where(stamp.isNotNull()).withColumns(dict.fromkeys(ends, stamp))
-        if margin:
-            widened = {"_from": stamp - F.lit(margin), "_to": stamp + F.lit(margin)}
-            reaches = reaches.withColumns(widened).withColumn(column, F.explode(F.array(*ends)))
-        return (
-            reaches.groupBy(self._partition_values())
-            .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
-            .select(self._partition_folder(), *(F.col(end).cast("string") for end in ends))
-        )
+        if column is None or not self._entries():
+            return {""}, F.lit(True)
+        hours = hourly_footprint(rows, column, device, *self._partition_values(), margin=margin)
+        hours = hours.select(self._partition_folder(), "first", "last", "devices").collect()
+        return {hour.folder for hour in hours}, footprint_filter(hours, column, device)
 
 
 def _file_names(files: DataFrame) -> list[str]:

@@ -16,7 +16,6 @@ from millrace import schemas
 from millrace.functions.times import DAY, HOUR, MINUTE
 from millrace.schemas import Layout
 from millrace.scratch import scratch_folder
-from millrace.session import TUNING, set_defaults
 from millrace.sources.parquet import ParquetTable
 from millrace.sources.tables import Table
 from millrace.sources.topics import FolderTopic, Topic
@@ -66,14 +65,11 @@ class ParquetSource:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of ``data``. Opening them gives the session the library's tuning."""
+    """The tables of ``data``."""
 
     spark: SparkSession
     data: Data
 
-    def __post_init__(self) -> None:
-        set_defaults(self.spark, TUNING)
-
     def source(self, name: str) -> Table:
         if isinstance(self.data, Mapping):
             return self.data[name]
@@ -130,3 +126,13 @@ class Workspace:
         if rows is not None:
             table.overwrite(rows)
         return table
+
+    def reopen(self, table: ParquetTable, run_time: datetime) -> ParquetTable:
+        """One of the tables, as a separate run at ``run_time`` would find it."""
+        return ParquetTable(self.spark, str(table.root), table.layout, run_time)
+
+    def discard(self, folder: StoragePath) -> None:
+        """Delete a folder inside the workspace, all of which this run has made."""
+        if not str(folder).startswith(f"{self.root}/") or ".." in str(folder).split("/"):
+            raise ValueError(f"{folder} is not inside this run's workspace")
+        folder.delete()

@@ -1,8 +1,8 @@
 """Changing the files of a table so that a stop at any point loses nothing.
 
-New files are first written to a staging folder inside the table, where readers do not look. A
-note then lists what moves in and out, and only after that is anything moved. A change without a
-note never happened; one with a note is finished by whoever opens the table next.
+New files are first written to a staging folder inside the table, where readers do not look. The
+writer then waits for its turn, notes what moves in and out, and moves it. A move that fails is
+undone. If the writer is killed instead, whoever opens the table next finishes the noted moves.
 
 Files that leave the table are deleted only if this run wrote them. All others are kept below
 ``_retired``, from where a mistaken overwrite or retention period can be undone.
@@ -11,23 +11,35 @@ Files that leave the table are deleted only if this run wrote them. All others a
 from __future__ import annotations
 
 import json
+import posixpath
+import random
 import threading
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 from millrace.sources.files import StoragePath
 
 STAGING = "_staging"
 RETIRED = "_retired"
+CLAIM = "claim"
 NOTE = "moves.json"
+# The name of a retired folder starts with the time of its retirement, in UTC.
+RETIRED_AT = "%Y%m%dT%H%M%S"
 # Another job's change counts as abandoned once nothing has moved for this long.
 ABANDONED_SECONDS = 30
 POLL_SECONDS = 0.2
 
+Move = tuple[StoragePath, StoragePath]
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another writer changed the files that a change was prepared from. Nothing was moved."""
+
 
 @dataclass
 class Change:
@@ -35,10 +47,13 @@ class Change:
 
     Attributes:
         outgoing: The table's files and top-level folders that the change removes.
+        consulted: For a keyed write, the files in which it looked for its keys. It is refused if
+            the partitions that it writes to have gained another.
     """
 
     folder: StoragePath
     outgoing: list[str] = field(default_factory=list)
+    consulted: set[str] | None = None
 
     @property
     def incoming(self) -> StoragePath:
@@ -49,16 +64,24 @@ class Change:
     def removed(self) -> StoragePath:
         return self.folder / "out"
 
+    @property
+    def claim(self) -> StoragePath:
+        return self.folder / CLAIM
+
     @property
     def note(self) -> StoragePath:
         return self.folder / NOTE
 
 
 class StagedFolder:
-    """A folder of Parquet files, ``depth`` levels of partition folders deep."""
+    """A folder of Parquet files, ``depth`` levels of partition folders deep.
+
+    What it retires is dated ``run_time``, or else by the clock.
+    """
 
-    def __init__(self, root: StoragePath, depth: int):
+    def __init__(self, root: StoragePath, depth: int, run_time: datetime | None = None):
         self.root = root
+        self._run_time = run_time
         self._file_pattern = "*=*/" * depth + "[^_.]*"
         self._own_files: set[str] = set()
         self._lock = threading.RLock()
@@ -66,6 +89,22 @@ class StagedFolder:
     def files(self) -> list[str]:
         return self.root.glob(self._file_pattern)
 
+    def files_in(self, partitions: Collection[str]) -> set[str]:
+        """The files of some partitions, without listing the others."""
+        if not partitions:
+            return set()
+        top_levels = ",".join(set(map(_top_level, partitions)))
+        listed = self.root.glob(self._file_pattern.replace("*=*", f"{{{top_levels}}}", 1))
+        return {file for file in listed if posixpath.dirname(file) in partitions}
+
+    def retirements(self) -> list[tuple[datetime, Change]]:
+        """The changes whose outgoing files are still kept, each with its time."""
+        folders = [self.root / entry for entry in self.root.glob(f"{RETIRED}/*-*")]
+        return [
+            (datetime.strptime(folder.name.partition("-")[0], RETIRED_AT), Change(folder))
+            for folder in folders
+        ]
+
     @contextmanager
     def change(self, *, whole_folders: bool = False) -> Iterator[Change]:
         """Prepare a change in the block, and carry it out if the block ends without an error.
@@ -77,33 +116,41 @@ class StagedFolder:
         change = Change(self.root / STAGING / uuid.uuid4().hex)
         try:
             yield change
+            with self._lock:
+                self._commit(change, whole_folders)
         except Exception:
-            change.folder.delete()
+            if not change.note.exists():
+                change.folder.delete()
             raise
-        with self._lock:
-            self._commit(change, whole_folders)
 
     def settle(self) -> None:
         """Wait for the moves that another job is making, and finish those that it abandoned."""
         with self._lock:
-            for note in self.root.glob(f"{STAGING}/*/{NOTE}"):
-                change = Change((self.root / note).parent)
-                if self._is_abandoned(change):
-                    moves = json.loads(change.note.read_text())
+            for change in self._claimants():
+                if not self._is_abandoned(change):
+                    continue
+                if change.note.exists():
+                    noted = json.loads(change.note.read_text())
                     moved_out = set(change.removed.glob("*"))
-                    self._move(
-                        change,
-                        [entry for entry in moves["in"] if (change.incoming / entry).exists()],
-                        [entry for entry in moves["out"] if _flat(entry) not in moved_out],
-                    )
-                    self._retire(change)
+                    change.outgoing = [
+                        name for name in noted["out"] if _flat(name) not in moved_out
+                    ]
+                    incoming = [name for name in noted["in"] if (change.incoming / name).exists()]
+                    for source, target in self._moves(change, incoming):
+                        source.rename(target)
+                self._retire(change)
 
     def _commit(self, change: Change, whole_folders: bool) -> None:
         files = change.incoming.glob(self._file_pattern)
         incoming = sorted(set(map(_top_level, files))) if whole_folders else files
+        self._take_turn(change)
         leaving = self._files_among(change.outgoing)
+        if change.consulted is not None:
+            present = self.files_in({posixpath.dirname(file) for file in [*files, *leaving]})
+            if not leaving <= present <= change.consulted:
+                raise ConcurrentChangeError(f"another job has just written to {self.root}")
         change.note.write_text(json.dumps({"in": incoming, "out": change.outgoing}))
-        self._move(change, incoming, change.outgoing)
+        self._move_or_undo(change, incoming)
         if leaving <= self._own_files:
             change.note.delete()
             change.folder.delete()
@@ -111,24 +158,57 @@ class StagedFolder:
             self._retire(change)
         self._own_files = (self._own_files - leaving) | set(files)
 
-    def _move(self, change: Change, incoming: Sequence[str], outgoing: Sequence[str]) -> None:
-        if outgoing:
+    def _take_turn(self, change: Change) -> None:
+        """Claim the table. Of two writers that do so at once, at least one sees the other."""
+        change.claim.make_folder()
+        while len(self._claimants()) > 1:
+            change.claim.delete()
+            time.sleep(random.uniform(0, POLL_SECONDS))
+            self.settle()
+            change.claim.make_folder()
+
+    def _claimants(self) -> list[Change]:
+        marks = self.root.glob(f"{STAGING}/*/{{{CLAIM},{NOTE}}}")
+        return [Change(self.root / folder) for folder in set(map(posixpath.dirname, marks))]
+
+    def _move_or_undo(self, change: Change, incoming: Sequence[str]) -> None:
+        done: list[Move] = []
+        try:
+            for source, target in self._moves(change, incoming):
+                source.rename(target)
+                done.append((source, target))
+        except Exception:
+            for source, target in reversed(done):
+                target.rename(source)
+            # A rename can take effect and still fail. The note then stays, to be finished later.
+            all_back = all((change.incoming / name).exists() for name in incoming)
+            if all_back and not change.removed.glob("*"):
+                change.note.delete()
+            raise
+
+    def _moves(self, change: Change, incoming: Sequence[str]) -> list[Move]:
+        """Make the target folders, and order the moves so that old entries leave last."""
+        if change.outgoing:
             change.removed.make_folder()
-        for entry in outgoing:
-            (self.root / entry).rename(change.removed / _flat(entry))
-        for folder in {entry.rpartition("/")[0] for entry in incoming}:
+        for folder in set(map(posixpath.dirname, incoming)):
             (self.root / folder).make_folder()
-        for entry in incoming:
-            (change.incoming / entry).rename(self.root / entry)
+        out = {name: (self.root / name, change.removed / _flat(name)) for name in change.outgoing}
+        moves = []
+        for name in incoming:
+            if name in out:
+                moves.append(out.pop(name))
+            moves.append((change.incoming / name, self.root / name))
+        return [*moves, *out.values()]
 
     def _retire(self, change: Change) -> None:
+        now = self._run_time or datetime.now(UTC)
         (self.root / RETIRED).make_folder()
-        change.folder.rename(self.root / RETIRED / change.folder.name)
+        change.folder.rename(self.root / RETIRED / f"{now:{RETIRED_AT}}-{change.folder.name}")
 
     def _is_abandoned(self, change: Change) -> bool:
-        """Watch a noted change until it is done, or has stood still for `ABANDONED_SECONDS`."""
+        """Watch a change until it is done, or has stood still for `ABANDONED_SECONDS`."""
         progress, since = None, time.monotonic()
-        while change.note.exists():
+        while change.claim.exists() or change.note.exists():
             seen = change.incoming.glob(self._file_pattern), change.removed.glob("*")
             if seen != progress:
                 progress, since = seen, time.monotonic()

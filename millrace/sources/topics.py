@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import EPOCH, MICROSECOND, MILLISECOND, from_instant, moment
-from millrace.operators.blocks import split_groups
+from millrace.operators.blocks import BLOCK, FIRST_BLOCK, split_groups
 from millrace.operators.sizes import use_idle_cores
 from millrace.schemas import ARRIVAL_ORDER, MESSAGES, READING_KEY, TOPIC_POSITION
+from millrace.scratch import scratch_folder, scratch_scope
 from millrace.sources.files import StoragePath
 from millrace.sources.staging import StagedFolder
 from millrace.topic.codec import encode
@@ -176,7 +177,23 @@ class KafkaTopic:
         return [waiting(batch) for batch in batches]
 
     def publish(self, readings: DataFrame) -> None:
-        # Kafka keeps the order only of what one producer sends, so a device needs one sender.
+        """Kafka keeps the order only of what one producer sends, so a device has one at a time.
+
+        A device with too many readings for one task is sent in successive slices of time.
+        """
+        blocks = split_groups(readings, ["device_id"], ["event_time"])
+        if not blocks.any_split:
+            self._send(readings)
+            return
+        with scratch_scope():
+            folder = str(scratch_folder(self.spark, "slices") / "rows")
+            sliced = blocks.rows.withColumn("slice", F.col(BLOCK) - F.col(FIRST_BLOCK))
+            sliced.write.partitionBy("slice").parquet(folder)
+            stored = self.spark.read.schema(sliced.schema).parquet(folder)
+            for number in range(blocks.most_cuts + 1):
+                self._send(stored.where(F.col("slice") == number))
+
+    def _send(self, readings: DataFrame) -> None:
         ordered = readings.repartition("device_id").sortWithinPartitions(*READING_KEY)
         records = encode(ordered).selectExpr("msg_key AS key", "msg_value AS value")
         delivery = {"kafka.acks": "all", "kafka.compression.type": "gzip", "kafka.linger.ms": "10"}

@@ -93,13 +93,15 @@ class Producer:
         pq.write_table(arrow_table(MESSAGES, rows), f"{self.path}/{rows[0][1]}.parquet")
 
 
-def failing(function: Callable, *failing_calls: int) -> Callable:
+def failing(
+    function: Callable, *failing_calls: int, error: type[BaseException] = OSError
+) -> Callable:
     """``function``, except that the calls with the given numbers raise an error instead."""
     calls = count(1)
 
     def unreliable(*args, **kwargs):
         if next(calls) in failing_calls:
-            raise OSError("a failure made up for the test")
+            raise error("a failure made up for the test")
         return function(*args, **kwargs)
 
     return unreliable

@@ -1,6 +1,7 @@
 """What is asked of Kafka and Delta. Their connectors are replaced by stand-ins here."""
 
 import json
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from millrace.schemas import READINGS
 from millrace.sources.delta import DeltaTable
 from millrace.sources.topics import KafkaTopic, kafka_messages
-from tests.support import assert_same_rows, at, frame, reading, rows_of
+from tests.support import MAX_GROUP_ROWS, assert_same_rows, at, frame, plan_of, reading, rows_of
 
 DAY = 86_400
 
@@ -64,11 +65,25 @@ def test_kafka_gets_records_keyed_by_device_in_time_order(spark, kafka, write_op
     assert (write_options["topic"], write_options["kafka.acks"]) == (kafka.name, "all")
 
 
+def test_a_busy_device_is_published_in_successive_slices(huge_spark, monkeypatch):
+    sends = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: sends.append(rows_of(self._df)))
+    times = [at(second) for second in range(100)]
+    readings = frame(
+        huge_spark, READINGS, [reading(at(0), 8), *(reading(time, 7) for time in times)]
+    )
+    KafkaTopic(huge_spark, "broker.example.com:9092").publish(readings)
+    busy = [json.loads(value)["time"] for sent in sends for key, value in sent if key == "7"]
+    assert busy == [time.isoformat() for time in times]
+    assert sum(map(len, sends)) == 101 and max(map(len, sends)) <= MAX_GROUP_ROWS
+
+
 def test_a_delta_table_is_partitioned_and_replaced_by_date(spark, delta, write_options):
     rows = [reading(at(0)), reading(at(DAY))]
     delta.overwrite(frame(spark, READINGS, rows))
     assert delta.root.glob("*=*") == ["reading_date=2025-06-09", "reading_date=2025-06-10"]
     assert_same_rows(delta.read_between(at(1), at(2 * DAY)), rows[1:])
+    assert re.search(r"PartitionFilters: .*reading_date", plan_of(delta.read_between(at(1), at(2))))
 
     delta.replace_dates([date(2025, 6, 9), None], frame(spark, READINGS, rows))
     replaced = "reading_date = DATE'2025-06-09' OR reading_date IS NULL"

@@ -4,6 +4,8 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import count
+from threading import Barrier
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -170,8 +172,9 @@ def test_a_stop_at_any_move_leaves_the_old_or_the_new_rows(
 ):
     changes = [reading(at(0), value=2.0), reading(at(DAY), value=2.0)]
     monkeypatch.setattr(staging, "ABANDONED_SECONDS", 0)
-    monkeypatch.setattr(StoragePath, "rename", failing(StoragePath.rename, failing_move))
-    with pytest.raises(OSError):
+    killed = failing(StoragePath.rename, failing_move, error=SystemExit)
+    monkeypatch.setattr(StoragePath, "rename", killed)
+    with pytest.raises(SystemExit):
         folder.upsert(frame(spark, READINGS, changes))
 
     # The first move puts the note in place that commits the change.
@@ -179,6 +182,55 @@ def test_a_stop_at_any_move_leaves_the_old_or_the_new_rows(
     assert_same_rows(reopened(folder).read(), STORED if failing_move == 1 else merged)
 
 
+@pytest.mark.parametrize("write", ["upsert", "overwrite"])
+@pytest.mark.parametrize("failing_move", [1, 2, 3, 4, 5])
+def test_a_failed_move_leaves_any_reader_all_rows(spark, folder, monkeypatch, write, failing_move):
+    changes = frame(spark, READINGS, [reading(at(0), value=2.0), reading(at(DAY), value=2.0)])
+    monkeypatch.setattr(StoragePath, "rename", failing(StoragePath.rename, failing_move))
+    with pytest.raises(OSError):
+        getattr(folder, write)(changes)
+    assert_same_rows(spark.read.parquet(folder.root.as_glob()).drop("reading_date"), STORED)
+    assert folder.root.glob("_*/*") == []
+
+
+@pytest.mark.parametrize("write", ["insert_new", "upsert"])
+def test_two_writers_cannot_repeat_a_key(spark, folder, monkeypatch, write):
+    both_prepared, take_turn, turns = Barrier(2), staging.StagedFolder._take_turn, count()
+
+    def meet_first(staged, change):
+        if next(turns) < 2:
+            both_prepared.wait(timeout=120)
+        take_turn(staged, change)
+
+    monkeypatch.setattr(staging.StagedFolder, "_take_turn", meet_first)
+    rows = frame(spark, READINGS, [STORED[0], reading(at(5))])
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda _: getattr(reopened(folder), write)(rows), range(2)))
+    assert_same_rows(folder.read(), [*STORED, reading(at(5))])
+
+
+def test_a_replay_looks_up_only_the_history_of_its_own_machine(spark, workspace, monkeypatch):
+    fleet, hours = range(300), [at(3600 * hour) for hour in range(48)]
+    history = [reading(time, device) for time in hours for device in fleet]
+    raw = workspace.table("raw", READINGS, frame(spark, READINGS, history))
+    consult, scans = raw._consult, []
+    monkeypatch.setattr(raw, "_consult", lambda *args: scans.append(consult(*args)) or scans[-1])
+
+    live = [reading(at(2 * DAY - 1), device) for device in fleet]
+    raw.insert_new(frame(spark, READINGS, [*live, *(reading(time, 7) for time in hours)]))
+    assert raw.read().count() == len(history) + len(live)
+    assert scans[0].count() == len(fleet) + len(hours) - 1
+    scan = scans[0]._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "EqualTo(device_id,7)" in scan.metadata().apply("PushedFilters")
+
+
+def test_an_insert_fetches_no_stored_keys_from_a_database(spark, relation, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(DatabaseTable, "_read_where")
+        relation.insert_new(frame(spark, READINGS, [reading(at(0), value=9.0), reading(at(5))]))
+    assert_same_rows(relation.read(), [*STORED, reading(at(5))])
+
+
 def test_a_database_is_read_in_balanced_parallel_ranges(spark, relation):
     burst = [reading(at(DAY + 10 + second)) for second in range(0, 7000, 7)]
     relation.insert_new(frame(spark, READINGS, burst))
@@ -188,8 +240,12 @@ def test_a_database_is_read_in_balanced_parallel_ranges(spark, relation):
     assert_same_rows(relation.read(), STORED + burst)
 
 
-def test_a_retried_insert_adds_only_what_the_failed_attempt_left_out(spark, relation, monkeypatch):
+@pytest.mark.parametrize("kept", [0, len(STORED)], ids=["direct", "through_staging"])
+def test_a_retried_insert_adds_only_what_the_failed_attempt_left_out(
+    spark, relation, monkeypatch, kept
+):
     insert, attempts = DatabaseTable._insert, []
+    relation.delete_before(at(0 if kept else 3 * DAY))
 
     def break_off_once(table, rows):
         attempts.append(rows.count())
@@ -200,8 +256,8 @@ def test_a_retried_insert_adds_only_what_the_failed_attempt_left_out(spark, rela
     monkeypatch.setattr(DatabaseTable, "_insert", break_off_once)
     new = [reading(at(5), device) for device in (2, 3, 4)]
     relation.insert_new(frame(spark, READINGS, new))
-    assert attempts == [3, 2]
-    assert_same_rows(relation.read(), STORED + new)
+    assert attempts == [3, 3]
+    assert_same_rows(relation.read(), STORED[:kept] + new)
 
 
 def test_a_database_stores_values_that_are_not_finite_as_null(spark, relation):
