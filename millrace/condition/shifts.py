@@ -24,6 +24,9 @@ ship_with_tasks(__name__)
 # alarm. The threshold lies just above 5, so that rounding cannot decide a sum of exactly 5.
 CUSUM_SLACK = 1
 CUSUM_THRESHOLD = 5.000001
+ROUNDING_MARGIN = 1e-6
+# With fewer stretches than this, a NumPy call per step costs more than it saves.
+LOCKSTEP_STRETCHES = 32
 
 # A level must last this many observed hours, and a split must gain this many nominal variances.
 MIN_SEGMENT_HOURS = 24
@@ -51,16 +54,53 @@ def cusum_alarms(readings: DataFrame, specs: DataFrame) -> DataFrame:
 
 def _accumulate(offsets: np.ndarray, state: State) -> tuple[np.ndarray, State]:
     """At each alarm the high sum, or the low sum with a minus sign; NaN elsewhere."""
-    high, low = state or (0.0, 0.0)
     signals = np.full(len(offsets), np.nan)
+    place, ends = _eventful_stretches(offsets, state or (0.0, 0.0))
+    high, low = np.where(place == 0, np.c_[list(state or (0.0, 0.0))], 0.0)
+    final = (0.0, 0.0)
+    # The stretches do not depend on one another, so all of them advance together.
+    while len(place) > LOCKSTEP_STRETCHES:
+        high = np.maximum(0.0, high + offsets[place] - CUSUM_SLACK)
+        low = np.maximum(0.0, low - offsets[place] - CUSUM_SLACK)
+        alarm = np.maximum(high, low) > CUSUM_THRESHOLD
+        signals[place[alarm]] = np.where(high > low, high, -low)[alarm]
+        high[alarm] = low[alarm] = 0.0
+        place += 1
+        if place[-1] == len(offsets):
+            final = high[-1].item(), low[-1].item()
+        high, low, place, ends = (values[place < ends] for values in (high, low, place, ends))
+    for start, end, *sums in zip(place, ends, high.tolist(), low.tolist()):
+        reached = _walk(offsets[start:end], *sums, signals[start:end])
+        final = reached if end == len(offsets) else final
+    return signals, final
+
+
+def _eventful_stretches(offsets: np.ndarray, state: State) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the stretches that may hold an alarm, and of the last one.
+
+    Sums that never restart have a closed form and are upper bounds. Where both lie clearly at zero,
+    so do the real ones, and a new stretch begins.
+    """
+    # An offset of this size raises an alarm from any state, so a larger one changes no bound.
+    largest = 2 * (CUSUM_THRESHOLD + CUSUM_SLACK)
+    steps = np.outer([1, -1], offsets.clip(-largest, largest)) - CUSUM_SLACK + ROUNDING_MARGIN
+    walks = np.cumsum(steps, axis=1) + np.c_[list(state)]
+    bound = (walks - np.minimum.accumulate(np.minimum(walks, 0), axis=1)).max(axis=0)
+    starts = np.append(0, np.flatnonzero(bound[:-1] == 0) + 1)
+    eventful = np.maximum.reduceat(bound, starts) > CUSUM_THRESHOLD
+    eventful[-1] = True
+    return starts[eventful], np.append(starts[1:], len(offsets))[eventful]
+
+
+def _walk(offsets: np.ndarray, high: float, low: float, signals: np.ndarray) -> State:
+    """Follow one of the few stretches that are too long to share their steps with others."""
     for index, offset in enumerate(offsets.tolist()):
-        if high or low or abs(offset) > CUSUM_SLACK:
-            high = max(0.0, high + offset - CUSUM_SLACK)
-            low = max(0.0, low - offset - CUSUM_SLACK)
-            if max(high, low) > CUSUM_THRESHOLD:
-                signals[index] = high if high > low else -low
-                high = low = 0.0
-    return signals, (high, low)
+        high = max(0.0, high + offset - CUSUM_SLACK)
+        low = max(0.0, low - offset - CUSUM_SLACK)
+        if max(high, low) > CUSUM_THRESHOLD:
+            signals[index] = high if high > low else -low
+            high = low = 0.0
+    return high, low
 
 
 def distribution_distances(readings: DataFrame, split: datetime, min_values: int = 20) -> DataFrame:

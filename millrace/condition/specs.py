@@ -11,11 +11,11 @@ from millrace.operators.joins import join_lookup
 RANGE_SDS = 3
 
 
-def with_spec(rows: DataFrame, specs: DataFrame) -> DataFrame:
-    """Add ``nominal_mean`` and ``nominal_sd``, leaving out sensor types without a usable spec."""
+def with_spec(rows: DataFrame, specs: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``nominal_mean`` and ``nominal_sd``; a left join keeps rows without a usable spec."""
     usable = is_finite("nominal_mean") & is_finite("nominal_sd") & (F.col("nominal_sd") > 0)
     nominal = specs.where(usable).select("sensor_type", "nominal_mean", "nominal_sd")
-    return join_lookup(rows, nominal, ["sensor_type"])
+    return join_lookup(rows, nominal, ["sensor_type"], how)
 
 
 def deviation() -> Column:

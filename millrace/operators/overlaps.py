@@ -3,7 +3,8 @@
 Joining members on their items yields a row for every pair under every common item, and one
 plant-wide event makes that quadratic. Here members are packed into tiles of bounded size. Two tiles
 with common items are compared by one matrix product, which returns only one row per member: how
-many links it found, and which linked member it leads to.
+many links it found, and which linked member it leads to. Members with exactly the same items,
+as after such an event, take part as a single node that weighs as much as all of them.
 """
 
 from __future__ import annotations
@@ -50,27 +51,54 @@ def overlap_groups(
         ``group_size`` and ``direct_links``.
     """
     holdings = materialize(holdings.select(F.col(member).alias("node"), *item).distinct())
-    tiled = join_lookup(holdings, _tiles(holdings, item[0], min_shared, tile_size), ["node"])
-    cells = materialize(tiled.groupBy(*item, "tile").agg(F.collect_list("node").alias("holders")))
+    members = materialize(_members(holdings, item, min_shared))
+    nodes = materialize(_tiled_nodes(members, tile_size))
+    tiled = join_lookup(holdings, nodes.drop("signature"), ["node"])
+    holders = F.collect_list(F.struct("node", "weight")).alias("holders")
+    cells = materialize(tiled.groupBy(*item, "tile").agg(holders))
     found = materialize(_compare_tiles(cells, item, min_shared))
 
-    links = found.groupBy("node").agg(F.sum("links").alias("direct_links"))
-    groups = connected_components(found.select("node", "leader")).toDF("node", "group_id")
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    linked = join_lookup(groups, sizes, ["group_id"]).join(links, "node")
-    return linked.select(F.col("node").alias(member), "group_id", "group_size", "direct_links")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    components = connected_components(found.select("node", "leader"))
+    linked = materialize(
+        nodes.join(links.join(components, "node"), "node", "left")
+        .withColumn("group_id", F.coalesce("component", "node"))
+        .withColumn("direct_links", F.zeroifnull("links") + F.col("weight") - 1)
+        .where(F.col("direct_links") > 0)
+    )
+    sizes = linked.groupBy("group_id").agg(F.sum("weight").alias("group_size"))
+    results = join_lookup(linked.drop("node"), sizes, ["group_id"])
+    return join_lookup(members, results, ["signature"]).select(
+        F.col("node").alias(member), "group_id", "group_size", "direct_links"
+    )
 
 
-def _tiles(holdings: DataFrame, place: str, min_shared: int, tile_size: int) -> DataFrame:
-    """The ``tile`` of each member that has enough items for a link. All tiles but one are full."""
-    members = materialize(
+def _members(holdings: DataFrame, item: Sequence[str], min_shared: int) -> DataFrame:
+    """The members that have enough items for a link, each with a 128-bit ``signature`` of them."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *item)) for half in range(2)]
+    return (
         holdings.groupBy("node")
-        .agg(F.count("*").alias("items"), F.xxhash64(F.mode(place)).alias("home"))
+        .agg(
+            F.count("*").alias("items"),
+            F.xxhash64(F.mode(item[0])).alias("home"),
+            F.concat_ws("/", *halves).alias("signature"),
+        )
         .where(F.col("items") >= min_shared)
     )
-    in_order = split_groups(members, keys=[], order=["home", "node"])
-    ranked = in_order.running({"rank": ("sum", F.lit(1))})
-    return ranked.select("node", floor_divide(F.col("rank") - 1, tile_size).alias("tile"))
+
+
+def _tiled_nodes(members: DataFrame, tile_size: int) -> DataFrame:
+    """Each signature's least member, ``weight`` and ``tile``. All tiles but one are full."""
+    nodes = materialize(
+        members.groupBy("signature").agg(
+            F.min("node").alias("node"), F.min("home").alias("home"), F.count("*").alias("weight")
+        )
+    )
+    ranked = split_groups(nodes, keys=[], order=["home", "node"]).running(
+        {"rank": ("sum", F.lit(1))}
+    )
+    tile = floor_divide(F.col("rank") - 1, tile_size).alias("tile")
+    return ranked.select("signature", "node", "weight", tile)
 
 
 def _compare_tiles(cells: DataFrame, item: Sequence[str], min_shared: int) -> DataFrame:
@@ -100,19 +128,20 @@ def _compare_tiles(cells: DataFrame, item: Sequence[str], min_shared: int) -> Da
 
 def _links_between(left: pa.ListArray, right: pa.ListArray, min_shared: int) -> pa.Table:
     """Compare two tiles, or one with itself, given their holders of the same items in order."""
-    left_nodes, right_nodes = np.unique(left.flatten()), np.unique(right.flatten())
+    left_nodes, right_nodes = (np.unique(side.flatten().field("node")) for side in (left, right))
     shared = sum(
         _incidence(left.slice(start, ITEMS_PER_PRODUCT), left_nodes).T
         @ _incidence(right.slice(start, ITEMS_PER_PRODUCT), right_nodes)
         for start in range(0, len(left), ITEMS_PER_PRODUCT)
     )
-    nodes = np.union1d(left_nodes, right_nodes)
+    holders = pa.concat_arrays([left.flatten(), right.flatten()])
+    nodes, firsts = np.unique(holders.field("node"), return_index=True)
     places = np.ix_(nodes.searchsorted(left_nodes), nodes.searchsorted(right_nodes))
     linked = np.zeros((len(nodes), len(nodes)), dtype=bool)
     linked[places] = shared >= min_shared
     linked = linked | linked.T
     np.fill_diagonal(linked, False)
-    links = linked.sum(axis=1)
+    links = linked @ holders.field("weight").to_numpy()[firsts]
     found = pa.table({"node": nodes, "links": links, "leader": nodes[_leaders(linked)]})
     return found.filter(links > 0)
 
@@ -121,7 +150,7 @@ def _incidence(holders: pa.ListArray, nodes: np.ndarray) -> np.ndarray:
     """A matrix with a row per item and a column per node, which is 1 where the node holds it."""
     items = np.repeat(np.arange(len(holders)), holders.value_lengths())
     matrix = np.zeros((len(holders), len(nodes)), dtype=np.float32)
-    matrix[items, nodes.searchsorted(holders.flatten())] = 1
+    matrix[items, nodes.searchsorted(holders.flatten().field("node"))] = 1
     return matrix
 
 

@@ -5,12 +5,12 @@ No window function expresses those, so a small NumPy step runs over sorted Arrow
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.blocks import BLOCK, FIRST_BLOCK, Blocks
@@ -25,43 +25,64 @@ State = tuple[float, ...] | None
 Step = Callable[[np.ndarray, State], tuple[np.ndarray, State]]
 
 
-def with_recurrence(blocks: Blocks, value: str, step: Step, name: str) -> DataFrame:
+def with_recurrence(blocks: Blocks, value: str | Sequence[str], step: Step, name: str) -> DataFrame:
     """Add the results of running ``step`` along each group as the double column ``name``.
 
     The results equal those of one sequential pass, although all blocks run in parallel. A NaN
-    result becomes null.
+    result becomes null. Given a list of ``value`` columns, the step gets a matrix of them.
     """
     entering = _entering_states(blocks, value, step) if blocks.any_split else {}
     rows = blocks.rows.drop(FIRST_BLOCK)
     shape = rows.drop(BLOCK).withColumn(name, F.lit(None).cast("double")).schema
-    ordered = rows.withColumn("_opens", F.row_number().over(blocks.window) == 1)
-    return ordered.sortWithinPartitions(*blocks.keys, BLOCK, *blocks.order).mapInArrow(
-        partial(_run_partition, value=value, step=step, name=name, entering=entering), shape
-    )
+    run = partial(_with_results, value=value, step=step, name=name, entering=entering)
+    return _in_order(rows, [*blocks.keys, BLOCK], blocks.order).mapInArrow(run, shape)
 
 
-def _run_partition(
+def _in_order(rows: DataFrame, block: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Bring each block together and sort it; ``_opens`` marks its first row."""
+    opens = F.row_number().over(Window.partitionBy(*block).orderBy(*order)) == 1
+    return rows.withColumn("_opens", opens).sortWithinPartitions(*block, *order)
+
+
+def _run(
     batches: Iterator[pa.RecordBatch],
-    value: str,
+    value: str | Sequence[str],
     step: Step,
-    name: str,
     entering: Mapping[int, State],
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict[int, State]]]:
+    """Each sorted batch with its results, and the state that each of its blocks has reached."""
     state = None
     for batch in batches:
-        values, block = batch[value].to_numpy(), batch[BLOCK].to_numpy()
-        opens = batch["_opens"].to_numpy(zero_copy_only=False)
+        if isinstance(value, str):
+            values = batch[value].to_numpy()
+        else:
+            values = np.column_stack([batch[name] for name in value])
+        block, opens = batch[BLOCK].to_numpy(), batch["_opens"].to_numpy(zero_copy_only=False)
         bounds = np.union1d(np.flatnonzero(opens), [0, len(values)])
-        results = np.empty(len(values))
+        results, reached = np.empty(len(values)), {}
         for start, end in zip(bounds, bounds[1:]):
             if opens[start]:
                 state = entering.get(block[start])
             results[start:end], state = step(values[start:end], state)
+            reached[int(block[start])] = state
+        yield batch, results, reached
+
+
+def _with_results(batches: Iterator[pa.RecordBatch], name: str, **how) -> Iterator[pa.RecordBatch]:
+    for batch, results, _ in _run(batches, **how):
         kept = batch.drop_columns([BLOCK, "_opens"])
         yield kept.append_column(name, pa.array(results, from_pandas=True))
 
 
-def _entering_states(blocks: Blocks, value: str, step: Step) -> dict[int, State]:
+def _final_states(batches: Iterator[pa.RecordBatch], **how) -> Iterator[pa.RecordBatch]:
+    states = {}
+    for *_, reached in _run(batches, **how):
+        states |= reached
+    if states:
+        yield pa.record_batch({"block": list(states), "state": list(map(list, states.values()))})
+
+
+def _entering_states(blocks: Blocks, value: str | Sequence[str], step: Step) -> dict[int, State]:
     """Find the state in which each block of a split group is entered.
 
     All blocks are run at once from a guessed state, then again wherever the guess differs from
@@ -69,8 +90,9 @@ def _entering_states(blocks: Blocks, value: str, step: Step) -> dict[int, State]
     leaves a long block in the same state from any start, so two passes usually settle everything.
     Each pass settles at least one more block per group, so the search always ends.
     """
+    columns = [value] if isinstance(value, str) else value
     with scratch_scope():
-        rows = materialize(blocks.split_rows.select(FIRST_BLOCK, BLOCK, *blocks.order, value))
+        rows = materialize(blocks.split_rows.select(FIRST_BLOCK, BLOCK, *blocks.order, *columns))
         chain = sorted(rows.select(FIRST_BLOCK, BLOCK).distinct().collect())
         leaving: dict[tuple[int, State], State] = {}
         latest: dict[int, State] = {}
@@ -87,20 +109,14 @@ def _entering_states(blocks: Blocks, value: str, step: Step) -> dict[int, State]
 
 
 def _run_blocks(
-    rows: DataFrame, blocks: Blocks, value: str, step: Step, entering: Mapping[int, State]
+    rows: DataFrame,
+    blocks: Blocks,
+    value: str | Sequence[str],
+    step: Step,
+    entering: Mapping[int, State],
 ) -> list:
     """Run the blocks named in ``entering``; return each with the state in which it ends."""
-    order = [(name, "ascending") for name in blocks.order]
-
-    def run(key: tuple, block_rows: pa.Table) -> pa.Table:
-        block = key[0].as_py()
-        _, state = step(block_rows.sort_by(order)[value].to_numpy(), entering[block])
-        return pa.table({"block": [block], "state": [list(state)]})
-
     wanted = rows.sparkSession.createDataFrame(pa.table({BLOCK: list(entering)}))
-    return (
-        rows.join(F.broadcast(wanted), BLOCK, "left_semi")
-        .groupBy(BLOCK)
-        .applyInArrow(run, "block bigint, state array<double>")
-        .collect()
-    )
+    ordered = _in_order(rows.join(F.broadcast(wanted), BLOCK, "left_semi"), [BLOCK], blocks.order)
+    run = partial(_final_states, value=value, step=step, entering=entering)
+    return ordered.mapInArrow(run, "block bigint, state array<double>").collect()

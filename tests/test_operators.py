@@ -206,6 +206,7 @@ def test_overlap_groups_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(0)
     items = {member: {0, *draw.sample(range(1, 22), 3)} for member in range(60)}
     items |= {member: {0, 50, 51} for member in range(60, 75)}
+    items |= {member: items[member % 4] for member in range(75, 85)}
     links = [(a, b) for a, b in combinations(items, 2) if len(items[a] & items[b]) >= 3]
     groups, degrees = components_of(links), Counter(member for link in links for member in link)
     sizes = Counter(groups.values())
