@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.scratch import materialize, scratch_scope
+from millrace.schemas import TOPIC_POSITION
+from millrace.scratch import scratch_folder, scratch_scope
 from millrace.session import session_defaults
 from millrace.sources.topics import Topic
 from millrace.topic import codec
@@ -18,6 +22,7 @@ from millrace.topic import codec
 # A sink may see a batch again after a restart, so writing the same rows twice must change nothing.
 Sink = Callable[[DataFrame], None]
 Watcher = Callable[[Sequence[StreamingQuery]], None]
+Mode = Literal["append", "update"]
 
 # Spark remembers only a query's last hundred batches, so a watcher must look more often than that.
 WATCH_SECONDS = 30
@@ -32,6 +37,29 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_batch_number: ContextVar[int] = ContextVar("batch_number")
+
+
+def batch_number() -> int:
+    """Inside a sink, the number of its batch. A batch that is repeated keeps its number."""
+    return _batch_number.get()
+
+
+@dataclass(frozen=True)
+class Branch:
+    """Some rows of a job, and the sinks that they go to in order."""
+
+    rows: DataFrame
+    sinks: Sequence[Sink]
+
+    def deliver(self) -> None:
+        for sink in self.sinks:
+            sink(self.rows)
+
+
+# What a job does with the decoded messages themselves, before it stores what it derives from them.
+Intake = Callable[[DataFrame], Branch]
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -54,26 +82,62 @@ class Consumer:
 
     def decoded(self) -> DataFrame:
         """The stream of all messages, each with its reading or the reason why it has none."""
-        return codec.decode(self.topic.stream(self.checkpoint))
+        # Only a quarantine needs the original text, which is most of a message's size.
+        bad_text = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+        return codec.decode(self.topic.stream(self.checkpoint)).withColumn("msg_value", bad_text)
 
     def readings(self, *, with_valueless: bool = False) -> DataFrame:
         """The stream of valid readings."""
         return codec.accepted(self.decoded(), with_valueless=with_valueless)
 
     def start(
-        self, name: str, rows: DataFrame, *sinks: Sink, mode: Literal["append", "update"] = "append"
+        self, name: str, rows: DataFrame, *sinks: Sink, mode: Mode = "append"
     ) -> StreamingQuery:
         """Compute each batch of ``rows`` once and hand it to all ``sinks``, in order.
 
         The query keeps its progress in the folder ``name`` below the consumer's checkpoint.
         """
+        return self.start_branches(name, [Branch(rows, sinks)], mode)
+
+    def start_derived(
+        self,
+        name: str,
+        derive: Callable[[DataFrame], DataFrame],
+        *sinks: Sink,
+        intake: Intake | None,
+        mode: Mode = "append",
+    ) -> StreamingQuery:
+        """Like `start` for rows derived from the decoded messages, after the ``intake`` of those.
 
-        def write(batch: DataFrame, _batch_id: int) -> None:
+        Both are one query, which reads and parses the topic once and records its progress once.
+        """
+        decoded = self.decoded()
+        if intake is None:
+            return self.start(name, derive(decoded), *sinks, mode=mode)
+        # Spark computes a shuffle once if both branches need the very same one. Counting every
+        # column, which also shows in the progress reports, keeps each branch from narrowing it.
+        filled = [F.count(column).alias(column) for column in decoded.columns]
+        shared = decoded.repartition(*TOPIC_POSITION).observe("decoded", *filled)
+        return self.start_branches(name, [intake(shared), Branch(derive(shared), sinks)], mode)
+
+    def start_branches(self, name: str, branches: Sequence[Branch], mode: Mode) -> StreamingQuery:
+        """Compute each batch of all ``branches`` in one job, and deliver those that have rows."""
+        renamed = [
+            branch.rows.toDF(*(f"_{number}_{place}" for place in range(len(branch.rows.columns))))
+            for number, branch in enumerate(branches)
+        ]
+        marked = [rows.withColumn("branch", F.lit(number)) for number, rows in enumerate(renamed)]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            _batch_number.set(batch_id)
             with scratch_scope():
-                stored = materialize(batch, reader=self.spark)
-                if not stored.isEmpty():
-                    for sink in sinks:
-                        sink(stored)
+                folder = scratch_folder(self.spark, "batch")
+                batch.write.partitionBy("branch").parquet(str(folder), mode="append")
+                for number, branch in enumerate(branches):
+                    if (own := folder / f"branch={number}").exists():
+                        stored = self.spark.read.schema(renamed[number].schema).parquet(str(own))
+                        Branch(stored.toDF(*branch.rows.columns), branch.sinks).deliver()
 
         location = f"{self.checkpoint}/{name}"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -5,6 +5,7 @@ Run it against new storage or a new Spark version to see that a restart loses an
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.errors import StreamingQueryException
@@ -14,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.schemas import SERIES
 from millrace.sources.tables import KeyedTable
+from millrace.streaming.arrival_minutes import start_arrival_windows
 from millrace.streaming.consumer import Consumer, Sink, run_to_end
 from millrace.streaming.ingest import start_raw_ingest
-from millrace.streaming.windows import start_arrival_windows
+from millrace.topic.quarantine import BadMessageError
 
 
 class PlannedStop(RuntimeError):
@@ -73,3 +75,34 @@ def restart_drill(
         F.max("max_val").alias("max_val"),
     )
     return stored.join(counted, list(SERIES), "full")
+
+
+def strict_drill(
+    start: Callable[..., StreamingQuery],
+    consumer: Consumer,
+    aggregates: KeyedTable,
+    quarantine: KeyedTable,
+) -> DataFrame:
+    """Run a job strictly until a bad message stops it, then resume it with its quarantine.
+
+    Returns:
+        The stored aggregates per minute and sensor type, beside the message that the failure named
+        and the size of the quarantine.
+    """
+    partition = offset = None
+    try:
+        run_to_end(start(consumer, aggregates, quarantine, strict=True))
+    except StreamingQueryException as error:
+        if not (position := BadMessageError.position_in(error)):
+            raise
+        partition, offset = position
+        run_to_end(start(consumer, aggregates, quarantine, strict=False))
+    minutes = aggregates.read().groupBy("window_start", "sensor_type")
+    return minutes.agg(
+        F.count("*").alias("window_rows"),
+        F.sum("reading_count").alias("counted_messages"),
+        F.max("max_val").alias("max_val"),
+        F.lit(partition).cast("int").alias("failed_partition"),
+        F.lit(offset).cast("bigint").alias("failed_offset"),
+        F.lit(quarantine.read().count()).cast("bigint").alias("quarantined_messages"),
+    )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.schemas import READINGS, Layout
 from millrace.sources.tables import KeyedTable
-from millrace.streaming.consumer import Consumer, Sink
+from millrace.streaming.consumer import Branch, Consumer, Intake, Sink
 from millrace.topic import codec
 from millrace.topic.quarantine import first_deliveries, set_aside
 
@@ -24,33 +26,44 @@ CONSUMPTION = Layout(
 )
 
 
-def start_raw_ingest(
-    consumer: Consumer,
-    raw: KeyedTable,
-    quarantine: KeyedTable,
-    *more_sinks: Sink,
-    strict: bool = False,
-) -> StreamingQuery:
+def raw_intake(
+    raw: KeyedTable, quarantine: KeyedTable, *more_sinks: Sink, strict: bool = False
+) -> Intake:
     """Insert the first reading sent for each key, however late it comes.
 
-    The table itself says which keys are known, so the stream keeps no state and needs no
-    watermark. With ``strict``, a bad message stops the job before its batch is stored.
+    The table itself says which keys are known, so this keeps no state and needs no watermark. With
+    ``strict``, a bad message stops the job before its batch is stored.
     """
 
     def store(batch: DataFrame) -> None:
         set_aside(codec.rejected(batch), quarantine, strict=strict)
         raw.insert_new(first_deliveries(codec.accepted(batch)).select(*READINGS.columns))
 
-    # Only the quarantine needs the original text, which is most of a message's size.
-    bad_text = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-    decoded = consumer.decoded().withColumn("msg_value", bad_text)
-    return consumer.start("raw", decoded, store, *more_sinks)
+    return lambda decoded: Branch(decoded, [store, *more_sinks])
 
 
-def start_quarantine(consumer: Consumer, quarantine: KeyedTable) -> StreamingQuery:
-    """Set aside the messages that are neither valid nor valueless."""
-    unusable = codec.rejected(consumer.decoded(), with_valueless=False)
-    return consumer.start("quarantine", unusable, quarantine.insert_new)
+def quarantine_intake(
+    quarantine: KeyedTable, *, needs_value: bool, strict: bool = False
+) -> Intake:
+    """Set aside the messages that a job cannot use or, with ``strict``, stop at the first of them.
+
+    Args:
+        needs_value: Whether a valueless message is among those.
+    """
+    store = partial(set_aside, quarantine=quarantine, strict=strict)
+    return lambda decoded: Branch(codec.rejected(decoded, with_valueless=needs_value), [store])
+
+
+def start_raw_ingest(
+    consumer: Consumer,
+    raw: KeyedTable,
+    quarantine: KeyedTable,
+    *more_sinks: Sink,
+    strict: bool = False,
+) -> StreamingQuery:
+    """Run `raw_intake` on its own."""
+    branch = raw_intake(raw, quarantine, *more_sinks, strict=strict)(consumer.decoded())
+    return consumer.start("raw", branch.rows, *branch.sinks)
 
 
 def start_consumption_tally(consumer: Consumer, tally: KeyedTable) -> StreamingQuery:

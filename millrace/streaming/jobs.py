@@ -1,15 +1,16 @@
-"""The two main stream jobs, each a set of queries that share one consumer."""
+"""The main stream jobs. Each is one query, which parses the topic once for all that it stores."""
 
 from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.windows import LEVELS, SLIDING_MINUTES, ZERO_SEEDED_LEVELS
-from millrace.sources.console import log_preview
+from millrace.operators.windows import LEVELS, SLIDING_MINUTES, TUMBLING_MINUTES, ZERO_SEEDED_LEVELS
 from millrace.sources.tables import KeyedTable
+from millrace.streaming.arrival_minutes import start_arrival_windows
+from millrace.streaming.batch_log import BatchLog
 from millrace.streaming.consumer import Consumer
-from millrace.streaming.ingest import start_quarantine, start_raw_ingest
-from millrace.streaming.windows import start_arrival_windows, start_event_windows
+from millrace.streaming.ingest import quarantine_intake, raw_intake
+from millrace.streaming.windows import start_event_windows
 
 
 def start_sliding_job(
@@ -21,37 +22,38 @@ def start_sliding_job(
     strict: bool = False,
     zero_seeded: bool = False,
     skip_future: bool = False,
-) -> list[StreamingQuery]:
-    """Store all raw readings, and 60-second aggregates that slide every 10 seconds.
+) -> StreamingQuery:
+    """Store all raw readings, and store and log 60-second aggregates that slide every 10 seconds.
 
-    The raw branch has its own query, so it keeps the readings that are too late for a window.
+    The raw branch has no watermark, so it keeps the readings that are too late for a window.
 
     Args:
         strict: Fail on a bad message instead of quarantining it.
         zero_seeded: Start minima and maxima from zero, as older stored rows did.
         skip_future: Keep readings from clocks that run far ahead out of the windows.
-
-    Returns:
-        The raw query and the window query.
     """
-    return [
-        start_raw_ingest(consumer, raw, quarantine, strict=strict),
-        start_event_windows(
-            consumer,
-            SLIDING_MINUTES,
-            aggregates,
-            log_preview,
-            levels=ZERO_SEEDED_LEVELS if zero_seeded else LEVELS,
-            skip_future=skip_future,
-        ),
-    ]
+    return start_event_windows(
+        consumer,
+        SLIDING_MINUTES,
+        aggregates,
+        BatchLog.of(consumer),
+        levels=ZERO_SEEDED_LEVELS if zero_seeded else LEVELS,
+        skip_future=skip_future,
+        intake=raw_intake(raw, quarantine, strict=strict),
+    )
 
 
 def start_tumbling_job(
-    consumer: Consumer, aggregates: KeyedTable, quarantine: KeyedTable
-) -> list[StreamingQuery]:
-    """Keep aggregates per minute of arrival up to date, and set unusable messages aside."""
-    return [
-        start_quarantine(consumer, quarantine),
-        start_arrival_windows(consumer, aggregates, log_preview),
-    ]
+    consumer: Consumer, aggregates: KeyedTable, quarantine: KeyedTable, *, strict: bool = False
+) -> StreamingQuery:
+    """Upsert and log aggregates per minute of arrival; messages without a value count too."""
+    intake = quarantine_intake(quarantine, needs_value=False, strict=strict)
+    return start_arrival_windows(consumer, aggregates, BatchLog.of(consumer), intake=intake)
+
+
+def start_event_minutes_job(
+    consumer: Consumer, aggregates: KeyedTable, quarantine: KeyedTable, *, strict: bool = False
+) -> StreamingQuery:
+    """Store aggregates per closed minute of event time."""
+    intake = quarantine_intake(quarantine, needs_value=True, strict=strict)
+    return start_event_windows(consumer, TUMBLING_MINUTES, aggregates, intake=intake)

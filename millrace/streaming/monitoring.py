@@ -25,7 +25,7 @@ PROGRESS = Layout(
         "input_rows": "bigint",
         "backlog_rows": "bigint",
         "watermark": "timestamp_ntz",
-        "late_rows_dropped": "bigint",
+        "late_windows_dropped": "bigint",
         "state_rows": "bigint",
     },
     key=("query_id", "batch_id"),
@@ -37,8 +37,8 @@ PROGRESS = Layout(
 class ProgressLog:
     """Copies the progress reports of a consumer's queries into a `PROGRESS` table.
 
-    Spark drops late data after combining it, so ``late_rows_dropped`` counts window summaries, not
-    messages. `millrace.topic.lateness` gives exact figures per message.
+    Spark drops late data after combining it, so ``late_windows_dropped`` counts window summaries,
+    not messages. `millrace.topic.lateness` gives exact figures per message.
     """
 
     def __init__(self, consumer: Consumer, table: KeyedTable):
@@ -84,6 +84,8 @@ def _entry(report: Mapping) -> dict:
         "duration_ms": report["durationMs"]["triggerExecution"],
         "input_rows": report["sources"][0]["numInputRows"],
         "watermark": report.get("eventTime", {}).get("watermark", "1970-01-01T00:00:00Z"),
-        "late_rows_dropped": sum(operator["numRowsDroppedByWatermark"] for operator in operators),
+        "late_windows_dropped": sum(
+            operator["numRowsDroppedByWatermark"] for operator in operators
+        ),
         "state_rows": sum(operator["numRowsTotal"] for operator in operators),
     }

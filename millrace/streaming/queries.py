@@ -6,11 +6,13 @@ what it stored. `millrace.commands` runs the same jobs on a live topic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.condition.baselines import BASELINES, history_baselines
 from millrace.functions.times import moment
@@ -24,14 +26,17 @@ from millrace.streaming import (
     ingest,
     jobs,
     limit_alerts,
+    live_sql,
     replay,
     scoring,
     silence_alerts,
     trace,
     windows,
 )
+from millrace.streaming.arrival_minutes import start_arrival_windows
+from millrace.streaming.batch_log import BatchLog
 from millrace.streaming.consumer import Consumer, run_to_end
-from millrace.streaming.drill import restart_drill
+from millrace.streaming.drill import restart_drill, strict_drill
 from millrace.streaming.monitoring import PROGRESS, ProgressLog
 
 
@@ -44,7 +49,7 @@ def sliding_window_job(spark: SparkSession, data: Data) -> DataFrame:
     _, work, consumer = _trial(spark, data)
     raw, aggregates = work.table("raw", READINGS), work.table("aggregates", AGGREGATES)
     quarantine = work.table("quarantine", QUARANTINE)
-    run_to_end(*jobs.start_sliding_job(consumer, raw, aggregates, quarantine))
+    run_to_end(jobs.start_sliding_job(consumer, raw, aggregates, quarantine))
     return aggregates.read()
 
 
@@ -68,7 +73,7 @@ def arrival_tumbling_upsert_job(spark: SparkSession, data: Data) -> DataFrame:
     """
     snapshot, work, consumer = _trial(spark, data)
     aggregates = work.table("aggregates", AGGREGATES, snapshot.aggregates)
-    run_to_end(*jobs.start_tumbling_job(consumer, aggregates, work.table("quarantine", QUARANTINE)))
+    run_to_end(jobs.start_tumbling_job(consumer, aggregates, work.table("quarantine", QUARANTINE)))
     return aggregates.read()
 
 
@@ -76,10 +81,42 @@ def event_tumbling_job(spark: SparkSession, data: Data) -> DataFrame:
     """Store one aggregate per machine, sensor and closed minute of event time."""
     _, work, consumer = _trial(spark, data)
     aggregates = work.table("aggregates", AGGREGATES)
-    run_to_end(windows.start_event_windows(consumer, TUMBLING_MINUTES, aggregates))
+    quarantine = work.table("quarantine", QUARANTINE)
+    run_to_end(jobs.start_event_minutes_job(consumer, aggregates, quarantine))
     return aggregates.read()
 
 
+def live_sql_window_job(
+    spark: SparkSession, data: Data, *, statement: str = live_sql.FLEET_LEVELS
+) -> DataFrame:
+    """Run a SQL window query over the live topic, and emit each window once, when it has closed.
+
+    By default it follows the levels of each machine type in 10-second windows. Unusable messages go
+    to a quarantine table. Returns all emitted rows.
+    """
+    _, work, consumer = _trial(spark, data)
+    emitted = BatchLog(spark, work.path("emitted"), "parquet")
+    intake = ingest.quarantine_intake(work.table("quarantine", QUARANTINE), needs_value=False)
+    run_to_end(live_sql.start_live_sql(consumer, statement, emitted, intake=intake))
+    return emitted.read(live_sql.live_result(consumer.decoded(), statement).schema)
+
+
+def strict_stop_resume_job(spark: SparkSession, data: Data) -> DataFrame:
+    """Let both per-minute jobs fail on their first bad message, then resume with a quarantine.
+
+    This shows that no message vanishes unnoticed. Returns each job's totals per minute and sensor
+    type, the message that stopped it, and how many it then set aside.
+    """
+
+    def drill(name: str, start: Callable[..., StreamingQuery]) -> DataFrame:
+        _, work, consumer = _trial(spark, data)
+        tables = work.table("aggregates", AGGREGATES), work.table("quarantine", QUARANTINE)
+        return strict_drill(start, consumer, *tables).select(F.lit(name).alias("job_name"), "*")
+
+    by_event_time = drill("event", jobs.start_event_minutes_job)
+    return by_event_time.unionByName(drill("arrival", jobs.start_tumbling_job))
+
+
 def both_window_families(spark: SparkSession, data: Data) -> DataFrame:
     """Fill one aggregate table with sliding and arrival-minute rows at the same time.
 
@@ -89,7 +126,7 @@ def both_window_families(spark: SparkSession, data: Data) -> DataFrame:
     aggregates = work.table("aggregates", AGGREGATES)
     run_to_end(
         windows.start_event_windows(consumer, SLIDING_MINUTES, aggregates),
-        windows.start_arrival_windows(consumer, aggregates),
+        start_arrival_windows(consumer, aggregates),
     )
     return aggregates.read()
 
@@ -140,17 +177,19 @@ def start_from_latest_offsets(
     return report.fillna(0, ["consumed_messages", "valid_readings"])
 
 
-def json_file_replay(spark: SparkSession, data: Data) -> DataFrame:
+def json_file_replay(
+    spark: SparkSession, data: Data, *, files_per_batch: int | None = None
+) -> DataFrame:
     """Record the topic as JSON-lines files and replay them, a few files at a time, into a table.
 
-    Returns each distinct reading with the number of lines that gave it.
+    By default a batch takes one file for every two cores. Returns each distinct reading with the
+    number of lines that gave it.
     """
     work = Workspace(spark)
     recording, target = work.root / "recording", work.path("replayed")
-    replay.record_lines(Snapshot(spark, data).topic.read(), str(recording))
-    half_of_the_files = (len(recording.glob("part-*")) + 1) // 2
-    checkpoint = work.path("checkpoint")
-    run_to_end(replay.start_replay(spark, str(recording), target, checkpoint, half_of_the_files))
+    files = files_per_batch or max(1, spark.sparkContext.defaultParallelism // 2)
+    replay.record_lines(Snapshot(spark, data).messages, str(recording), min_files=2 * files)
+    run_to_end(replay.start_replay(spark, str(recording), target, work.path("checkpoint"), files))
     readings = replay.replayed_readings(spark, target)
     return readings.groupBy(*readings.columns).agg(F.count("*").alias("copies"))
 

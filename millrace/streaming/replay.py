@@ -11,10 +11,11 @@ from millrace.schemas import READINGS
 from millrace.topic import codec
 
 
-def record_lines(messages: DataFrame, folder: str) -> None:
+def record_lines(messages: DataFrame, folder: str, min_files: int = 1) -> None:
     """Write one line per message text to a new folder; line breaks within it become spaces."""
-    lines = messages.select(F.regexp_replace("msg_value", r"[\r\n]", " ").alias("value"))
-    lines.dropna().write.text(folder)
+    texts = messages.select("msg_value").dropna()
+    lines = texts.select(F.regexp_replace("msg_value", r"[\r\n]", " "))
+    lines.write.option("maxRecordsPerFile", max(1, -(-texts.count() // min_files))).text(folder)
 
 
 def start_replay(

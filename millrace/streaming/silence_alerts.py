@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import SECOND, period_start
 from millrace.schemas import Layout
+from millrace.scratch import materialize
+from millrace.sources.parquet import ParquetTable
 from millrace.sources.tables import KeyedTable
 from millrace.streaming.consumer import Consumer
 
@@ -31,16 +33,20 @@ SILENCES = Layout(
 def start_silence_alerts(
     consumer: Consumer,
     last_heard: KeyedTable,
-    silences: KeyedTable,
+    silences: ParquetTable,
     longest_pause: timedelta = LONGEST_PAUSE,
 ) -> StreamingQuery:
     """Open a silence as soon as other machines' messages show it, and close it when it ends.
 
+    A topic partition that is read late can raise a false alarm, which is removed again.
     Silences are written before ``last_heard``, so a repeated batch loses none and invents none.
     """
 
     def advance(batch: DataFrame) -> None:
-        silences.upsert(_changed_silences(batch, last_heard.read(), longest_pause))
+        changed = materialize(_changed_silences(batch, last_heard.read(), longest_pause))
+        silences.upsert(changed.where(~F.col("refuted")))
+        if not (refuted := changed.where("refuted")).isEmpty():
+            silences.delete_keys(refuted)
         last_heard.upsert(batch.groupBy("device_id").agg(F.max("ingest_ts").alias("last_heard")))
 
     arrivals = consumer.readings().select("device_id", "ingest_ts")
@@ -63,11 +69,10 @@ def _changed_silences(batch: DataFrame, known: DataFrame, longest_pause: timedel
     ended = F.col("heard_again") > deadline
     newly_overdue = (now > deadline) & (before.isNull() | (before <= deadline))
     began = F.col("heard_again").isNull() & newly_overdue
-    # A topic partition that is read late raises false alarms, and those must be closed too.
     was_open = F.col("slot").isNull() & (before > deadline)
-    refuted = was_open & (F.col("heard_again") > F.col("last_heard"))
+    refuted = was_open & (F.col("heard_again") > F.col("last_heard")) & ~ended
     return (
         contacts.withColumn("heard_again", F.lead("first_heard").over(in_order))
         .where(began | ended | refuted)
-        .select(*SILENCES.columns)
+        .select(*SILENCES.columns, refuted.eqNullSafe(True).alias("refuted"))
     )

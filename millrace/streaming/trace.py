@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.windows import ALLOWED_DISORDER
 from millrace.schemas import TOPIC_POSITION, Layout
 from millrace.scratch import materialize
-from millrace.sources.console import log_preview
 from millrace.sources.tables import KeyedTable
+from millrace.streaming.batch_log import BatchLog
 from millrace.streaming.consumer import Consumer
 from millrace.topic import lateness
 
@@ -42,13 +42,14 @@ def start_watermark_trace(
     The watermark moves with every message, so the trace does not depend on where batches end. Rows
     are stored before the watermark that they lead to, so a repeated batch cannot change them.
     """
+    echo = BatchLog.of(consumer)
 
     def advance(batch: DataFrame) -> None:
         carried = reached.read().select(F.max("watermark")).scalar()
         current = F.greatest("current_watermark", carried)
         rows = materialize(lateness.trace(batch).withColumn("current_watermark", current))
         traced.insert_new(rows)
-        log_preview(rows)
+        echo(rows)
         after = F.greatest("current_watermark", F.col("event_time") - F.lit(ALLOWED_DISORDER))
         reached.upsert(rows.select(F.lit(0).alias("id"), F.max(after).alias("watermark")))
 

@@ -1,14 +1,14 @@
-"""Window aggregates of the live topic: by event time, by arrival time and by the wall clock."""
+"""Window aggregates of the live topic: by event time and by the wall clock."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import EPOCH, HOUR, MINUTE, duration, from_instant, to_instant
+from millrace.functions.times import EPOCH, MINUTE, from_instant
 from millrace.operators.windows import (
     ALLOWED_DISORDER,
     LEVELS,
@@ -20,11 +20,9 @@ from millrace.operators.windows import (
 from millrace.schemas import TYPED_SERIES
 from millrace.sources.tables import KeyedTable
 from millrace.streaming.clock import clock_windows, event_time_at, with_event_clock
-from millrace.streaming.consumer import Consumer, Sink
+from millrace.streaming.consumer import Consumer, Intake, Sink
+from millrace.topic import codec
 
-LIVE_VIEW = "live_readings"
-# How long an arrival minute stays open for topic partitions that are read later than others.
-PARTITION_LAG = HOUR
 LONGEST_CLOCK_LEAD = MINUTE
 
 
@@ -36,58 +34,29 @@ def start_event_windows(
     allowed_disorder: timedelta = ALLOWED_DISORDER,
     levels: Aggregate = LEVELS,
     skip_future: bool = False,
+    intake: Intake | None = None,
 ) -> StreamingQuery:
     """Insert each event-time window once, when the watermark has passed its end.
 
     One reading dated next year would make all others late until then. ``skip_future`` prevents that
     by leaving out readings that are more than `LONGEST_CLOCK_LEAD` ahead of their own arrival.
     """
-    readings = consumer.readings()
-    if skip_future:
-        latest_credible = F.col("ingest_ts") + F.lit(LONGEST_CLOCK_LEAD)
-        readings = readings.where(F.col("event_time") <= latest_credible)
-    summaries = (
-        with_event_clock(readings, allowed_disorder)
-        .groupBy(clock_windows(windows), *TYPED_SERIES)
-        .agg(*levels.summarize())
-        .withColumn("window_start", event_time_at(F.col("window.start")))
-    )
-    rows = _finish(summaries, windows, levels)
-    return consumer.start(f"event-{windows.label}", rows, aggregates.insert_new, *more_sinks)
-
-
-def register_live_view(consumer: Consumer, name: str = LIVE_VIEW) -> DataFrame:
-    """Offer the valid and valueless messages to SQL as a streaming table, and return it.
-
-    Its ``arrived`` column is the arrival time as a ``timestamp``, with a watermark.
-    """
-    view = (
-        consumer.readings(with_valueless=True)
-        .withColumn("arrived", to_instant(F.col("ingest_ts")))
-        .withWatermark("arrived", duration(PARTITION_LAG))
-    )
-    view.createOrReplaceTempView(name)
-    return view
 
+    def aggregate(decoded: DataFrame) -> DataFrame:
+        readings = codec.accepted(decoded)
+        if skip_future:
+            latest_credible = F.col("ingest_ts") + F.lit(LONGEST_CLOCK_LEAD)
+            readings = readings.where(F.col("event_time") <= latest_credible)
+        summaries = (
+            with_event_clock(readings, allowed_disorder)
+            .groupBy(clock_windows(windows), *TYPED_SERIES)
+            .agg(*levels.summarize())
+            .withColumn("window_start", event_time_at(F.col("window.start")))
+        )
+        return _finish(summaries, windows, levels)
 
-def start_live_sql(consumer: Consumer, sql: str, *sinks: Sink) -> StreamingQuery:
-    """Run SQL over `LIVE_VIEW`, and hand the new and changed rows of each batch to ``sinks``."""
-    register_live_view(consumer)
-    return consumer.start("live-sql", consumer.spark.sql(sql), *sinks, mode="update")
-
-
-def start_arrival_windows(
-    consumer: Consumer,
-    aggregates: KeyedTable,
-    *more_sinks: Sink,
-    with_valueless: bool = True,
-) -> StreamingQuery:
-    """Upsert the running totals of each minute of arrival time after every batch."""
-    readings = register_live_view(consumer)
-    if not with_valueless:
-        readings = readings.where(F.col("sensor_val").isNotNull())
-    rows = _finish(_summarize_by(readings, "arrived", TUMBLING_MINUTES), TUMBLING_MINUTES)
-    return consumer.start("arrival-tumbling", rows, aggregates.upsert, *more_sinks, mode="update")
+    sinks = aggregates.insert_new, *more_sinks
+    return consumer.start_derived(f"event-{windows.label}", aggregate, *sinks, intake=intake)
 
 
 def start_wall_clock_windows(
@@ -95,6 +64,7 @@ def start_wall_clock_windows(
     aggregates: KeyedTable,
     *more_sinks: Sink,
     windows: Windows = TUMBLING_MINUTES,
+    intake: Intake | None = None,
 ) -> StreamingQuery:
     """Group readings by when they are processed, and insert each window once, when it ends.
 
@@ -103,17 +73,25 @@ def start_wall_clock_windows(
     """
     if consumer.interval is None:
         raise ValueError("windows of the wall clock need a consumer that keeps running")
-    readings = consumer.readings(with_valueless=True).select(*TYPED_SERIES, "sensor_val")
-    heartbeats = consumer.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-    stamped = (
-        readings.unionByName(heartbeats.option("numPartitions", 1).load(), allowMissingColumns=True)
-        .withColumn("processed", F.current_timestamp())
-        .withWatermark("processed", "0 seconds")
-    )
-    # A filter on a grouping column would be pushed down and remove the heartbeats too early.
-    summaries = _summarize_by(stamped, "processed", windows, F.count("device_id").alias("real"))
-    rows = _finish(summaries.where(F.col("real") > 0), windows)
-    return consumer.start("wall-clock", rows, aggregates.insert_new, *more_sinks)
+    ticks = consumer.spark.readStream.format("rate-micro-batch")
+    heartbeats = ticks.options(rowsPerBatch=1, numPartitions=1).load()
+
+    def aggregate(decoded: DataFrame) -> DataFrame:
+        summaries = (
+            codec.accepted(decoded, with_valueless=True)
+            .select(*TYPED_SERIES, "sensor_val")
+            .unionByName(heartbeats, allowMissingColumns=True)
+            .withColumn("processed", F.current_timestamp())
+            .withWatermark("processed", "0 seconds")
+            .groupBy(windows.containing("processed"), *TYPED_SERIES)
+            .agg(*LEVELS.summarize(), F.count("device_id").alias("real"))
+            .withColumn("window_start", from_instant(F.col("window.start")))
+        )
+        # A filter on a grouping column would be pushed down and remove the heartbeats too early.
+        return _finish(summaries.where(F.col("real") > 0), windows)
+
+    sinks = aggregates.insert_new, *more_sinks
+    return consumer.start_derived("wall-clock", aggregate, *sinks, intake=intake)
 
 
 def stop_when_drained(query: StreamingQuery, windows: Windows = TUMBLING_MINUTES) -> None:
@@ -135,13 +113,5 @@ def _since_epoch(utc_text: str) -> timedelta:
     return datetime.fromisoformat(utc_text.removesuffix("Z")) - EPOCH
 
 
-def _summarize_by(readings: DataFrame, instant: str, windows: Windows, *extra: Column) -> DataFrame:
-    return (
-        readings.groupBy(windows.containing(instant), *TYPED_SERIES)
-        .agg(*LEVELS.summarize(), *extra)
-        .withColumn("window_start", from_instant(F.col("window.start")))
-    )
-
-
 def _finish(summaries: DataFrame, windows: Windows, levels: Aggregate = LEVELS) -> DataFrame:
     return as_aggregate_rows(summaries.select("*", *levels.finish()), windows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from millrace.operators.keys import first_per_key
@@ -15,6 +17,12 @@ from millrace.topic import codec
 class BadMessageError(ValueError):
     """A message cannot become a reading, and strict mode forbids setting it aside."""
 
+    @classmethod
+    def position_in(cls, error: Exception) -> tuple[int, int] | None:
+        """The partition and offset of the bad message, if a stream failed because of one."""
+        named = re.search(rf"{cls.__name__}: partition (-?\d+), offset (-?\d+)", str(error))
+        return (int(named[1]), int(named[2])) if named else None
+
 
 def set_aside(rejected: DataFrame, quarantine: KeyedTable, *, strict: bool = False) -> None:
     """Store rejected messages once each or, in strict mode, fail on the first of them."""

@@ -12,9 +12,21 @@ from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES, Window
 from millrace.schemas import AGGREGATES, QUARANTINE, READINGS
 from millrace.sources.topics import FolderTopic
 from millrace.streaming import dashboards, ingest, jobs, queries, replay, silence_alerts, windows
+from millrace.streaming.batch_log import BatchLog
 from millrace.streaming.consumer import Consumer, run_to_end
+from millrace.streaming.drill import await_planned_stop, stop_after
+from millrace.streaming.live_sql import FLEET_LEVELS, start_live_sql
 from millrace.streaming.monitoring import PROGRESS, ProgressLog
-from tests.support import Producer, assert_same_rows, at, message_text, reading, rows_of, table_rows
+from tests.support import (
+    Producer,
+    assert_same_rows,
+    at,
+    message_text,
+    reading,
+    rows_of,
+    table_rows,
+    write_snapshot,
+)
 
 
 @pytest.fixture
@@ -42,12 +54,12 @@ def test_a_late_reading_is_stored_raw_but_reopens_no_window(producer, consumer,
 
     caplog.set_level(logging.INFO, "millrace")
     producer.send(35, measured(1, 2.0), measured(35, 4.0), "corrupted for the test")
-    run_to_end(*jobs.start_sliding_job(consumer, raw, aggregates, quarantine))
+    run_to_end(jobs.start_sliding_job(consumer, raw, aggregates, quarantine))
     assert_same_rows(levels(aggregates), closed)
     assert "2025-06-08 23:59:10 | sliding | 1 | Lathe | probe | 2.0" in caplog.text
 
     producer.send(65, measured(2, 6.0), measured(64.999, 8.0))
-    run_to_end(*jobs.start_sliding_job(consumer, raw, aggregates, quarantine))
+    run_to_end(jobs.start_sliding_job(consumer, raw, aggregates, quarantine))
     still_open = [(at(start), 4.0, 2.0, 6.0, 3) for start in (-20, -10)]
     assert_same_rows(levels(aggregates), closed + still_open)
     assert (raw.read().count(), quarantine.read().count()) == (4, 1)
@@ -79,12 +91,12 @@ def test_an_arrival_minute_grows_across_restarts(producer, consumer, workspace):
     aggregates = workspace.table("aggregates", AGGREGATES)
     quarantine = workspace.table("quarantine", QUARANTINE)
     producer.send(10, measured(-9999, None), "corrupted for the test")
-    run_to_end(*jobs.start_tumbling_job(consumer, aggregates, quarantine))
+    run_to_end(jobs.start_tumbling_job(consumer, aggregates, quarantine))
     assert_same_rows(levels(aggregates), [(at(0), None, None, None, 1)])
 
     producer.send(59.999, measured(0, 2.0), measured(0, 4.0))
     producer.send(60, measured(0, 9.0))
-    run_to_end(*jobs.start_tumbling_job(consumer, aggregates, quarantine))
+    run_to_end(jobs.start_tumbling_job(consumer, aggregates, quarantine))
     assert_same_rows(levels(aggregates), [(at(0), 3.0, 2.0, 4.0, 3), (at(60), 9.0, 9.0, 9.0, 1)])
     assert rows_of(quarantine.read().select("msg_value")) == [("corrupted for the test",)]
 
@@ -122,10 +134,75 @@ def test_sql_runs_over_the_live_topic(producer, consumer):
     producer.send(0, measured(0, 2.0), measured(1, 4.0), measured(1, 7.0, device=2))
     statement = "SELECT device_id, max(sensor_val) AS peak FROM live_readings GROUP BY device_id"
     seen = []
-    run_to_end(windows.start_live_sql(consumer, statement, lambda rows: seen.extend(rows_of(rows))))
+    run_to_end(
+        start_live_sql(consumer, statement, lambda rows: seen.extend(rows_of(rows)), mode="update")
+    )
     assert_same_rows(seen, [(1, 4.0), (2, 7.0)])
 
 
+def test_a_sql_window_is_emitted_once_and_then_forgotten(producer, consumer):
+    log, columns = BatchLog.of(consumer), "window_start timestamp_ntz, message_count bigint"
+    producer.send(0, measured(1), measured(2, None), measured(15))
+    await_planned_stop(start_live_sql(consumer, FLEET_LEVELS, log, stop_after(1)))
+    producer.send(1, measured(24.9999))
+    run_to_end(start_live_sql(consumer, FLEET_LEVELS, log))
+    assert rows_of(log.read(columns)) == [(at(0), 2)]
+
+    producer.send(2, measured(3), measured(25))
+    run_to_end(query := start_live_sql(consumer, FLEET_LEVELS, log))
+    assert_same_rows(log.read(columns), [(at(0), 2), (at(10), 1)])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+@pytest.mark.parametrize("job", ["sliding", "arrival"])
+def test_a_job_parses_the_topic_once_and_logs_all_it_stores(producer, consumer, workspace, job):
+    tables = [workspace.table("aggregates", AGGREGATES), workspace.table("quarantine", QUARANTINE)]
+    fleet = [measured(0, 1 / 3, device) for device in range(30)]
+    producer.send(0, *fleet, measured(99), "corrupted for the test")
+    if job == "sliding":
+        query = jobs.start_sliding_job(consumer, workspace.table("raw", READINGS), *tables)
+    else:
+        query = jobs.start_tumbling_job(consumer, *tables)
+    run_to_end(query)
+    assert sum(report.numInputRows for report in query.recentProgress) == 32
+    assert tables[0].read().count() >= 30
+    assert_same_rows(BatchLog.of(consumer).read(AGGREGATES.ddl), tables[0].read())
+
+
+def test_a_message_read_hours_late_counts_in_its_arrival_minute(producer, consumer, workspace):
+    tables = workspace.table("aggregates", AGGREGATES), workspace.table("quarantine", QUARANTINE)
+    for arrival, value in ((10, 2.0), (7200, 9.0), (7201, 9.0), (20, 4.0)):
+        producer.send(arrival, measured(0, value))
+        run_to_end(jobs.start_tumbling_job(consumer, *tables))
+    assert_same_rows(levels(tables[0]), [(at(0), 3.0, 2.0, 4.0, 2), (at(7200), 9.0, 9.0, 9.0, 2)])
+
+
+@pytest.mark.parametrize("start", [jobs.start_event_minutes_job, jobs.start_tumbling_job])
+def test_a_strict_minute_job_stops_and_resumes_with_a_quarantine(
+    producer, consumer, workspace, start
+):
+    tables = workspace.table("aggregates", AGGREGATES), workspace.table("quarantine", QUARANTINE)
+    producer.send(0, measured(0), "corrupted for the test")
+    producer.send(70, measured(70))
+    with pytest.raises(StreamingQueryException, match="partition 0, offset 1"):
+        run_to_end(start(consumer, *tables, strict=True))
+    assert all(table.read().isEmpty() for table in tables)
+
+    run_to_end(start(consumer, *tables))
+    assert (at(0), 1.0, 1.0, 1.0, 1) in rows_of(levels(tables[0]))
+    assert rows_of(tables[1].read().select("msg_value")) == [("corrupted for the test",)]
+
+
+def test_the_wall_clock_query_counts_every_usable_message(spark, tmp_path):
+    texts = [measured(0, 2.0), measured(900, 4.0), measured(5, None), "corrupted for the test"]
+    messages = [(0, offset, at(0), None, text) for offset, text in enumerate(texts)]
+    folder = write_snapshot(tmp_path, machine_readings=messages)
+    minutes = queries.wall_clock_tumbling(spark, folder, periods=Windows(2 * SECOND, 2 * SECOND))
+    assert rows_of(minutes.drop("window_start")) == [
+        ("tumbling", 1, "Lathe", "probe", 3.0, 2.0, 4.0, 3)
+    ]
+
+
 def test_a_session_spans_batches_and_is_stored_once_it_has_closed(producer, consumer, workspace):
     sessions = workspace.table("sessions", dashboards.SESSIONS)
     producer.send(0, measured(0), measured(30))
@@ -137,8 +214,10 @@ def test_a_session_spans_batches_and_is_stored_once_it_has_closed(producer, cons
     assert rows_of(sessions.read()) == [(1, at(0), at(60), 3, 1)]
 
 
-@pytest.mark.parametrize("back", [50, 20], ids=["really_silent", "partition_read_late"])
-def test_a_silence_is_reported_at_once_and_closed_later(producer, consumer, workspace, back):
+@pytest.mark.parametrize(
+    ("back", "left"), [(50, [(1, at(0), at(50))]), (20, [])], ids=["silent", "partition_read_late"]
+)
+def test_a_silence_is_reported_at_once_and_settled_later(producer, consumer, workspace, back, left):
     heard = workspace.table("heard", silence_alerts.LAST_HEARD)
     silences = workspace.table("silences", silence_alerts.SILENCES)
 
@@ -149,7 +228,7 @@ def test_a_silence_is_reported_at_once_and_closed_later(producer, consumer, work
 
     assert after_hearing(0, 1, 2) == after_hearing(30, 2) == []
     assert after_hearing(31, 2) == [(1, at(0), None)]
-    assert after_hearing(back, 1) == [(1, at(0), at(back))]
+    assert after_hearing(back, 1) == left
 
 
 def test_a_replay_takes_each_file_once(spark, tmp_path, workspace):
@@ -162,13 +241,19 @@ def test_a_replay_takes_each_file_once(spark, tmp_path, workspace):
     assert_same_rows(files, [("0.jsonl",), ("1.jsonl",)])
 
 
+def test_even_a_short_recording_has_several_files(spark, tmp_path):
+    messages = spark.range(9).coalesce(1).selectExpr("CAST(id AS STRING) AS msg_value")
+    replay.record_lines(messages, str(tmp_path / "recording"), min_files=3)
+    assert len(list(tmp_path.glob("recording/part-*"))) == 3
+
+
 def test_the_progress_log_shows_watermarks_and_late_drops(producer, consumer, workspace):
     aggregates, log = workspace.table("aggregates", AGGREGATES), workspace.table("log", PROGRESS)
     for texts in ([measured(1), measured(100)], [measured(2)]):
         producer.send(100, *texts)
         query = windows.start_event_windows(consumer, SLIDING_MINUTES, aggregates)
         run_to_end(query, watch=ProgressLog(consumer, log).record)
-    logged = log.read().select("batch_id", "input_rows", "watermark", "late_rows_dropped")
+    logged = log.read().select("batch_id", "input_rows", "watermark", "late_windows_dropped")
     assert_same_rows(logged, [(0, 2, None, 0), (1, 0, at(95), 0), (2, 1, at(95), 6)])
 
 
