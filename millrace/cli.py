@@ -25,6 +25,7 @@ OPTION_HELP = {
     "strict": "fail on a bad message instead of quarantining it",
     "zero_seeded": "start minima and maxima from zero",
     "statement": "the SQL to run",
+    "updates": "emit every change of a row, instead of each row once it is final",
     "skip_future": "keep readings dated over a minute after their arrival out of the windows",
     "model": "the model's folder; training needs a new one",
     "recording": "the folder of JSON-lines files",

@@ -4,7 +4,7 @@ A job's keyword arguments become its command-line options, and its docstring its
 stream job starts its queries and returns them; a batch job runs to its end.
 """
 
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,20 +13,33 @@ from millrace.config import ConfigError
 from millrace.functions.times import DAY
 from millrace.models import breakdowns
 from millrace.models.machine_hours import FEATURE_REACH, machine_hours
-from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES
-from millrace.plans import compaction, lake, nightly, publish, retention, rollups
+from millrace.operators.windows import SLIDING_MINUTES
+from millrace.plans import (
+    compaction,
+    deadband,
+    lake,
+    nightly,
+    publish,
+    purge,
+    retention,
+    rollups,
+    window_repair,
+)
 from millrace.plant import TABLES, Plant
 from millrace.scratch import materialize
 from millrace.sources.console import log_preview
 from millrace.sources.parquet import ParquetTable
 from millrace.streaming import dashboards, ingest, jobs, replay, windows
+from millrace.streaming.arrival_minutes import totals_table
+from millrace.streaming.batch_log import BatchLog
 from millrace.streaming.consumer import Consumer, run_to_end
 from millrace.streaming.heat_alerts import start_heat_alerts
 from millrace.streaming.limit_alerts import start_limit_alerts
+from millrace.streaming.live_sql import start_live_sql
 from millrace.streaming.scoring import start_baseline_scoring
 from millrace.streaming.silence_alerts import start_silence_alerts
 from millrace.streaming.trace import start_watermark_trace
-from millrace.topic import codec, lateness, quarantine
+from millrace.topic import codec, quarantine
 
 Queries = list[StreamingQuery]
 
@@ -52,27 +65,29 @@ def sliding_windows(
 ) -> Queries:
     """Store raw readings, and 60-second aggregates that slide every 10 seconds."""
     tables = map(plant.target, ("raw", "aggregates", "quarantine"))
-    return jobs.start_sliding_job(
-        consumer, *tables, strict=strict, zero_seeded=zero_seeded, skip_future=skip_future
-    )
+    options = {"strict": strict, "zero_seeded": zero_seeded, "skip_future": skip_future}
+    return [jobs.start_sliding_job(consumer, *tables, **options)]
 
 
-def arrival_windows(plant: Plant, consumer: Consumer) -> Queries:
+def arrival_windows(plant: Plant, consumer: Consumer, *, strict: bool = False) -> Queries:
     """Upsert aggregates per minute of arrival time."""
     aggregates, rejects = plant.target("aggregates"), plant.target("arrival_quarantine")
-    return jobs.start_tumbling_job(consumer, aggregates, rejects)
+    return [jobs.start_tumbling_job(consumer, aggregates, rejects, strict=strict)]
 
 
-def event_minutes(plant: Plant, consumer: Consumer) -> Queries:
+def event_minutes(plant: Plant, consumer: Consumer, *, strict: bool = False) -> Queries:
     """Store aggregates per minute of event time."""
-    return [windows.start_event_windows(consumer, TUMBLING_MINUTES, plant.target("event_minutes"))]
+    minutes, rejects = plant.target("event_minutes"), plant.target("event_quarantine")
+    return [jobs.start_event_minutes_job(consumer, minutes, rejects, strict=strict)]
 
 
-def wall_clock_minutes(plant: Plant, consumer: Consumer) -> Queries:
+def wall_clock_minutes(plant: Plant, consumer: Consumer, *, strict: bool = False) -> Queries:
     """Store aggregates per minute of the real clock, each when its minute ends."""
     if consumer.interval is None:
         raise ConfigError("this job waits for the clock, so it cannot run with --once")
-    return [windows.start_wall_clock_windows(consumer, plant.target("wall_clock_minutes"))]
+    minutes, rejects = plant.target("wall_clock_minutes"), plant.target("wall_clock_quarantine")
+    intake = ingest.quarantine_intake(rejects, needs_value=False, strict=strict)
+    return [windows.start_wall_clock_windows(consumer, minutes, intake=intake)]
 
 
 def raw_ingest(plant: Plant, consumer: Consumer, *, strict: bool = False) -> Queries:
@@ -97,15 +112,19 @@ def live_alerts(plant: Plant, consumer: Consumer) -> Queries:
     specs, table = plant.listed("specs"), plant.target
     return [
         start_limit_alerts(consumer, specs, table("limit_states"), table("limit_alerts")),
-        start_silence_alerts(consumer, table("last_heard"), table("silences")),
+        start_silence_alerts(consumer, table("last_heard"), plant.folder("silences")),
         start_heat_alerts(consumer, specs, plant.folder("high_readings"), table("heat_alerts")),
         start_baseline_scoring(consumer, table("baselines"), table("flagged_readings")),
     ]
 
 
-def live_sql(plant: Plant, consumer: Consumer, *, statement: str) -> Queries:
-    """Run SQL over the streaming table live_readings, and log what each batch changes."""
-    return [windows.start_live_sql(consumer, statement, log_preview)]
+def live_sql(
+    plant: Plant, consumer: Consumer, *, statement: str, updates: bool = False, strict: bool = False
+) -> Queries:
+    """Run SQL over the streaming table live_readings, and log every row that it emits."""
+    rejects, mode = plant.target("live_sql_quarantine"), "update" if updates else "append"
+    intake = ingest.quarantine_intake(rejects, needs_value=False, strict=strict)
+    return [start_live_sql(consumer, statement, BatchLog.of(consumer), mode=mode, intake=intake)]
 
 
 def watermark_trace(plant: Plant, consumer: Consumer) -> Queries:
@@ -152,13 +171,41 @@ def repair_lake(plant: Plant) -> None:
 
 def apply_retention(plant: Plant, *, now: datetime, days: int = retention.RETENTION_DAYS) -> None:
     """Drop the expired dates of all tables of readings and windows, except for the lake."""
-    for table in plant.existing(EXPIRING_TABLES):
+    tables = plant.existing(EXPIRING_TABLES)
+    if {"topic", "checkpoints"} <= plant.settings.keys():
+        tables.append(totals_table(plant.consumer("arrival-windows", keep_running=False)))
+    for table in tables:
         retention.drop_expired_dates(table, now, days)
 
 
 def archive_expired(plant: Plant, *, now: datetime, days: int = retention.RETENTION_DAYS) -> None:
     """Replace the expired raw readings by hourly summaries."""
-    retention.archive_and_expire(plant.table("raw"), plant.target("hourly_archive"), now, days)
+    archive, journal = plant.target("hourly_archive"), plant.folder("archive_journal")
+    retention.archive_and_expire(plant.table("raw"), archive, journal, now, days)
+
+
+def nightly_upkeep(plant: Plant, *, now: datetime, days: int = retention.RETENTION_DAYS) -> None:
+    """Archive and delete the expired raw readings, then export the rest and verify the lake."""
+    archive, journal = plant.target("hourly_archive"), plant.folder("archive_journal")
+    dates = nightly.upkeep_night(
+        plant.table("raw"), archive, journal, plant.table("lake"), now, days
+    )
+    log_preview(dates.where("action != 'unchanged'"))
+
+
+def list_purgeable(plant: Plant, *, now: datetime, days: int = purge.GRACE_DAYS) -> None:
+    """Print the retired folders whose grace period has passed, one to a line, for removal."""
+    for table in plant.existing(TABLES):
+        if isinstance(table, ParquetTable):
+            for folder in purge.due_for_purge(table, now, days):
+                print(folder)
+
+
+def compress_history(plant: Plant, *, now: datetime, days: int = publish.HISTORY_DAYS) -> None:
+    """Store, for the last whole dates, only the raw readings that changed noticeably."""
+    end = datetime.combine(now.date(), time.min)
+    readings = plant.table("raw").read_between(end - days * DAY, end)
+    deadband.store(readings, plant.listed("specs"), plant.folder("compressed_history"))
 
 
 def compact_tables(plant: Plant, *, now: datetime) -> None:
@@ -185,8 +232,8 @@ def backfill_windows(plant: Plant, *, now: datetime, days: int = publish.HISTORY
 
 def repair_late_windows(plant: Plant) -> None:
     """Correct the sliding windows that closed before all their readings had arrived."""
-    corrected = lateness.corrected_windows(codec.valid_readings(plant.topic.read()))
-    plant.target("aggregates").upsert(corrected)
+    sent = codec.valid_readings(plant.topic.read())
+    window_repair.repair_late_windows(sent, plant.target("raw"), plant.target("aggregates"))
 
 
 def redrive_quarantine(plant: Plant) -> None:
@@ -251,6 +298,9 @@ BATCH_JOBS = (
     repair_lake,
     apply_retention,
     archive_expired,
+    nightly_upkeep,
+    list_purgeable,
+    compress_history,
     compact_tables,
     publish_history,
     backfill_windows,

@@ -73,5 +73,7 @@ def repair_lake(damaged: DataFrame, lake: ReplaceableTable, quarantine: ParquetT
     )
     judged = join_lookup(versions, materialize(contested), READING_KEY, "left")
     judged = judged.withColumn("reason", reason)
-    quarantine.append(judged.where(F.col("reason").isNotNull()))
+    # A run that stopped before replacing the lake has set the same rows aside already.
+    rejected = judged.dropna(subset="reason").select(*LAKE_QUARANTINE.columns)
+    quarantine.append(rejected.subtract(quarantine.read()))
     lake.overwrite(judged.where(F.col("reason").isNull()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import date_of
 from millrace.plans.reconcile import compare_checksums, dates_where, mismatches_by_date
-from millrace.plans.retention import RETENTION_DAYS, drop_expired_dates
+from millrace.plans.retention import RETENTION_DAYS, archive_and_expire, drop_expired_dates
 from millrace.retry import Retry
 from millrace.scratch import materialize
 from millrace.sources.console import log_preview
@@ -119,3 +119,19 @@ def topic_to_lake(
     readings = raw.extract()
     export(readings, lake)
     return verify(readings, lake)
+
+
+def upkeep_night(
+    raw: KeyedTable,
+    archive: KeyedTable,
+    journal: ReplaceableTable,
+    lake: ReplaceableTable,
+    now: datetime,
+    days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Archive and delete the expired readings, make the lake equal to the rest, and verify it.
+
+    Afterwards each reading is in the archive or the lake, once. A night is safe to repeat.
+    """
+    archive_and_expire(raw, archive, journal, now, days)
+    return export_changed_dates(raw, lake)

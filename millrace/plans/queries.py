@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import date_of
 from millrace.functions.values import finite_or_null
-from millrace.plans import lake, nightly, reconcile, retention, rollups
+from millrace.plans import deadband, lake, nightly, reconcile, retention, rollups
 from millrace.plans.publish import publish_history
-from millrace.schemas import AGGREGATES, LAKE, QUARANTINE, READING_KEY, READINGS
+from millrace.schemas import AGGREGATES, LAKE, QUARANTINE, READINGS
 from millrace.sources.database import Database, DatabaseTable, embedded_database
 from millrace.sources.snapshot import AS_OF, HISTORY_START, NIGHTLY_RUN, Data, Snapshot, Workspace
 from millrace.sources.topics import FolderTopic
@@ -62,17 +62,17 @@ def topic_to_lake_job(
     raw, table = work.table("raw", READINGS, snapshot.readings), work.table("lake", LAKE)
     consumer = Consumer(snapshot.topic, work.path("checkpoint"))
     nightly.topic_to_lake(consumer, raw, work.table("quarantine", QUARANTINE), table, now)
-    known = snapshot.readings.select(*READING_KEY, F.lit(True).alias("known"))
-    return (
-        table.read()
-        .join(known, list(READING_KEY), "left")
-        .groupBy(date_of("event_time").alias("reading_date"), "sensor_type")
-        .agg(
-            F.count("*").alias("lake_rows"),
-            F.count_if(F.col("known").isNull()).alias("new_rows"),
-            F.count_distinct("device_id").alias("device_count"),
-            F.avg(finite_or_null("sensor_val")).alias("average_val"),
-        )
+    group = date_of("event_time").alias("reading_date"), "sensor_type"
+    # Stored rows never change and dates expire whole, so what a date has gained is new.
+    known = snapshot.readings.groupBy(*group).agg(F.count("*").alias("known_rows"))
+    summary = table.read().groupBy(*group).agg(
+        F.count("*").alias("lake_rows"),
+        F.count_distinct("device_id").alias("device_count"),
+        F.avg(finite_or_null("sensor_val")).alias("average_val"),
+    )
+    new_rows = (F.col("lake_rows") - F.zeroifnull("known_rows")).alias("new_rows")
+    return summary.join(known, ["reading_date", "sensor_type"], "left").select(
+        "reading_date", "sensor_type", "lake_rows", new_rows, "device_count", "average_val"
     )
 
 
@@ -118,10 +118,22 @@ def downsample_before_expiry(
     work = Workspace(spark)
     raw = work.table("raw", READINGS, Snapshot(spark, data).readings)
     archive = work.table("archive", retention.HOURLY_ARCHIVE)
-    retention.archive_and_expire(raw, archive, now)
+    journal = work.table("journal", retention.ARCHIVE_JOURNAL)
+    retention.archive_and_expire(raw, archive, journal, now)
     return archive.read()
 
 
+def deadband_compression(spark: SparkSession, data: Data) -> DataFrame:
+    """Store only the readings that moved over half a nominal deviation from the last one kept.
+
+    Returns the stored table, in which each row tells how many readings it stands for.
+    """
+    snapshot = Snapshot(spark, data)
+    table = Workspace(spark).table("compressed", deadband.COMPRESSED)
+    deadband.store(snapshot.readings, snapshot.specs, table)
+    return table.read()
+
+
 def database_round_trip(spark: SparkSession, data: Data) -> DataFrame:
     """Insert the raw readings into a new database table, and extract it in parallel time ranges.
 

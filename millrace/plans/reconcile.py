@@ -64,26 +64,27 @@ def compare_keys(source: DataFrame, lake: DataFrame) -> DataFrame:
     The status is 'null_key', 'missing' (not in the lake), 'extra' (only there), 'changed' (some
     lake row differs), 'repeated' (several equal lake rows) or 'same'.
     """
-    in_source = F.col("source_copies") > 0
+    in_source = F.col("in_source")
+    version = F.struct(*(name for name in READINGS.columns if name not in READING_KEY))
     keys = (
-        compare_rows(source, lake)
+        _stacked(source, lake)
         .groupBy(*READING_KEY)
         .agg(
-            F.sum("source_copies").alias("source_copies"),
-            F.sum("lake_copies").alias("lake_copies"),
-            F.count("*").alias("versions"),
+            F.count_if(in_source).alias("source_copies"),
+            F.count_if(~in_source).alias("lake_copies"),
+            (F.min(version) != F.max(version)).alias("has_rivals"),
             F.max(F.when(in_source, F.col("sensor_val"))).alias("source_val"),
         )
     )
     status = (
         F.when(any_null(READING_KEY), "null_key")
         .when(F.col("lake_copies") == 0, "missing")
-        .when(~in_source, "extra")
-        .when(F.col("versions") > 1, "changed")
+        .when(F.col("source_copies") == 0, "extra")
+        .when(F.col("has_rivals"), "changed")
         .when(F.col("lake_copies") > 1, "repeated")
         .otherwise("same")
     )
-    return keys.withColumn("status", status).drop("versions")
+    return keys.withColumn("status", status).drop("has_rivals")
 
 
 def differences(source: DataFrame, lake: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, HOUR, date_of, period_start
 from millrace.functions.values import finite_or_null
-from millrace.schemas import TYPED_SERIES, Layout
+from millrace.schemas import READING_KEY, TYPED_SERIES, Layout
 from millrace.scratch import materialize
-from millrace.sources.tables import KeyedTable
+from millrace.sources.tables import KeyedTable, ReplaceableTable
 
 RETENTION_DAYS = 90
 
@@ -30,6 +31,14 @@ HOURLY_ARCHIVE = Layout(
     key=("hour_start", *TYPED_SERIES),
     time_column="hour_start",
 )
+# While a run is under way: what each hour that it touches held before, and the time of the last
+# reading that it adds there.
+ARCHIVE_JOURNAL = replace(
+    HOURLY_ARCHIVE,
+    columns={**HOURLY_ARCHIVE.columns, "event_time": "timestamp_ntz"},
+    time_column=None,
+)
+HOUR_KEY = list(HOURLY_ARCHIVE.key)
 
 
 def drop_expired_dates(table: KeyedTable, now: datetime, days: int = RETENTION_DAYS) -> None:
@@ -50,26 +59,69 @@ def audited_retention(table: KeyedTable, now: datetime, days: int = RETENTION_DA
     return report.withColumn("dropped", F.col("rows_after").isNull()).fillna({"rows_after": 0})
 
 
+def hourly_summaries(readings: DataFrame, *extra: Column) -> DataFrame:
+    """The rows of the archive: per hour and sensor, all readings and their finite values."""
+    value = finite_or_null("sensor_val")
+    hours = readings.groupBy(period_start("event_time", HOUR).alias("hour_start"), *TYPED_SERIES)
+    return hours.agg(
+        F.count("*").alias("row_count"),
+        F.count(value).alias("value_count"),
+        F.avg(value).alias("average_val"),
+        F.min(value).alias("min_val"),
+        F.max(value).alias("max_val"),
+        *extra,
+    )
+
+
 def archive_and_expire(
-    raw: KeyedTable, archive: KeyedTable, now: datetime, days: int = RETENTION_DAYS
+    raw: KeyedTable,
+    archive: KeyedTable,
+    journal: ReplaceableTable,
+    now: datetime,
+    days: int = RETENTION_DAYS,
 ) -> None:
-    """Summarize the whole hours that lie more than ``days`` back, then delete their readings.
+    """Add the whole hours that lie more than ``days`` back to the archive, then delete them.
 
-    An archived hour is final. If the job stops between its two steps, the next run finds the
-    summaries in place and only finishes the deletion.
+    Late readings are merged into hours that are archived already. The ``journal`` keeps what those
+    held before, so a run that is repeated after a stop adds no reading twice.
     """
     cutoff = (now - days * DAY).replace(minute=0, second=0, microsecond=0)
-    value = finite_or_null("sensor_val")
-    hours = raw.read_between(datetime.min, cutoff).groupBy(
-        period_start("event_time", HOUR).alias("hour_start"), *TYPED_SERIES
-    )
-    archive.insert_new(
-        hours.agg(
-            F.count("*").alias("row_count"),
-            F.count(value).alias("value_count"),
-            F.avg(value).alias("average_val"),
-            F.min(value).alias("min_val"),
-            F.max(value).alias("max_val"),
+    if unfinished := journal.read().agg(F.max("hour_start")).first()[0]:
+        cutoff = max(cutoff, unfinished + HOUR)
+    # A stream may store old readings meanwhile, and those must be archived before they go too.
+    while _archive(raw, archive, journal, cutoff) != raw.read_between(datetime.min, cutoff).count():
+        continue
+    raw.delete_before(cutoff)
+    journal.overwrite(journal.read().limit(0))
+
+
+def _archive(
+    raw: KeyedTable, archive: KeyedTable, journal: ReplaceableTable, cutoff: datetime
+) -> int:
+    """Make the archive include the raw readings before ``cutoff``, and return their number."""
+    expired = raw.read_between(datetime.min, cutoff)
+    fresh = materialize(hourly_summaries(expired, F.max("event_time").alias("event_time")))
+    first_hour, readings = fresh.agg(F.min("hour_start"), F.sum("row_count")).first()
+    if not readings:
+        return 0
+    before = archive.read_between(first_hour, cutoff)
+
+    # If the journal's readings are all still there, its run never deleted them and starts over.
+    noted = journal.read()
+    if not noted.isEmpty() and noted.join(expired, list(READING_KEY), "left_anti").isEmpty():
+        before = before.join(noted, HOUR_KEY, "left_anti").unionByName(noted.drop("event_time"))
+    before = materialize(fresh.select(*HOUR_KEY, "event_time").join(before, HOUR_KEY, "left"))
+    journal.overwrite(before)
+
+    values = F.sum("value_count")
+    merged = fresh.unionByName(before).groupBy(HOUR_KEY)
+    archive.upsert(
+        merged.agg(
+            F.sum("row_count").alias("row_count"),
+            values.alias("value_count"),
+            F.try_divide(F.sum(F.expr("average_val * value_count")), values).alias("average_val"),
+            F.min("min_val").alias("min_val"),
+            F.max("max_val").alias("max_val"),
         )
     )
-    raw.delete_before(cutoff)
+    return readings

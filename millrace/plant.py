@@ -12,8 +12,9 @@ from millrace import schemas
 from millrace.condition.baselines import BASELINES
 from millrace.config import ConfigError
 from millrace.models.breakdowns import RISKS
+from millrace.plans.deadband import COMPRESSED
 from millrace.plans.lake import LAKE_QUARANTINE
-from millrace.plans.retention import HOURLY_ARCHIVE
+from millrace.plans.retention import ARCHIVE_JOURNAL, HOURLY_ARCHIVE
 from millrace.sources.database import Database, DatabaseTable
 from millrace.sources.delta import DeltaTable
 from millrace.sources.parquet import ParquetTable
@@ -32,9 +33,14 @@ TABLES = {
     "wall_clock_minutes": schemas.AGGREGATES,
     "quarantine": schemas.QUARANTINE,
     "arrival_quarantine": schemas.QUARANTINE,
+    "event_quarantine": schemas.QUARANTINE,
+    "wall_clock_quarantine": schemas.QUARANTINE,
+    "live_sql_quarantine": schemas.QUARANTINE,
     "lake": schemas.LAKE,
     "lake_quarantine": LAKE_QUARANTINE,
     "hourly_archive": HOURLY_ARCHIVE,
+    "archive_journal": ARCHIVE_JOURNAL,
+    "compressed_history": COMPRESSED,
     "progress": PROGRESS,
     "latest_readings": dashboards.LATEST_READINGS,
     "sessions": dashboards.SESSIONS,

@@ -2,15 +2,17 @@
 
 import logging
 import math
+from contextlib import nullcontext
 from datetime import date, datetime
 
 import pytest
 
 from millrace.plans import lake as upkeep
-from millrace.plans import nightly, reconcile, retention, rollups
+from millrace.plans import nightly, purge, reconcile, retention, rollups, window_repair
 from millrace.plans.compaction import audited_compaction
 from millrace.retry import Retry
 from millrace.schemas import AGGREGATES, LAKE, READINGS
+from millrace.sources.snapshot import Workspace
 from tests.support import assert_same_rows, at, data_files, failing, frame, reading, rows_of
 
 DAY = 86_400
@@ -136,17 +138,107 @@ def test_retention_drops_whole_dates_and_touches_no_others(raw):
 
 def test_an_archive_run_that_stopped_before_deleting_can_be_repeated(workspace, raw):
     archive, now = workspace.table("archive", retention.HOURLY_ARCHIVE), at(DAY + 3600)
+    journal = workspace.table("journal", retention.ARCHIVE_JOURNAL)
     raw.delete_before = failing(raw.delete_before, 1)
     with pytest.raises(OSError):
-        retention.archive_and_expire(raw, archive, now, days=1)
+        retention.archive_and_expire(raw, archive, journal, now, days=1)
     assert_same_rows(raw.read(), SOURCE)
 
     for _ in range(2):
-        retention.archive_and_expire(raw, archive, now, days=1)
+        retention.archive_and_expire(raw, archive, journal, now, days=1)
         assert_same_rows(archive.read(), [(at(0), 1, "Lathe", "probe", 2, 1, 1.0, 1.0, 1.0)])
         assert_same_rows(raw.read(), SOURCE[2:])
 
 
+@pytest.mark.parametrize(
+    "stop",
+    [None, ("archive", "upsert", 1), ("raw", "delete_before", 1), ("journal", "overwrite", 2)],
+    ids=["never", "before_archiving", "before_deleting", "after_deleting"],
+)
+def test_late_readings_reach_an_archived_hour_once(spark, workspace, stop):
+    layouts = {
+        "raw": READINGS,
+        "archive": retention.HOURLY_ARCHIVE,
+        "journal": retention.ARCHIVE_JOURNAL,
+    }
+
+    def run(second, value, stop=None):
+        tables = {name: workspace.table(name, layout) for name, layout in layouts.items()}
+        tables["raw"].insert_new(frame(spark, READINGS, [reading(at(second), value=value)]))
+        if stop:
+            name, step, call = stop
+            setattr(tables[name], step, failing(getattr(tables[name], step), call))
+        with pytest.raises(OSError) if stop else nullcontext():
+            retention.archive_and_expire(*tables.values(), at(2 * DAY), days=1)
+        return tables
+
+    run(0, 1.0)
+    run(1, 2.0, stop)
+    tables = run(2, 6.0)
+    assert_same_rows(tables["archive"].read(), [(at(0), 1, "Lathe", "probe", 3, 3, 3.0, 1.0, 6.0)])
+    assert tables["raw"].read().isEmpty() and tables["journal"].read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("still_raw", "repaired"), [(30, (11.0, 10.0, 41.0, 31)), (5, (10.0, 10.0, 10.0, 30))]
+)
+def test_a_trimmed_topic_never_shrinks_a_stored_window(spark, workspace, still_raw, repaired):
+    window = (at(0), "sliding", 1, "Lathe", "probe")
+    originals = [reading(at(2 * step), value=10.0) for step in range(still_raw)]
+    raw = workspace.table("raw", READINGS, frame(spark, READINGS, originals))
+    workspace.table(
+        "windows", AGGREGATES, frame(spark, AGGREGATES, [(*window, 10.0, 10.0, 10.0, 30)])
+    )
+    arrivals = [(at(900), 0, 0, *reading(at(900))), (at(901), 0, 1, *reading(at(1), value=41.0))]
+    positions = "ingest_ts timestamp_ntz, topic_partition int, topic_offset bigint"
+
+    aggregates = workspace.table("windows", AGGREGATES)
+    sent = frame(spark, f"{positions}, {READINGS.ddl}", arrivals)
+    window_repair.repair_late_windows(sent, raw, aggregates)
+    assert_same_rows(aggregates.read_between(at(0), at(10)), [(*window, *repaired)])
+
+
+def test_an_audit_repairs_what_it_can_recompute(spark, workspace):
+    def minute(number, level, count=1):
+        return at(60 * number), "tumbling", 1, "Lathe", "probe", level, level, level, count
+
+    stored = [minute(0, 1.0000005), minute(1, 1.0, 2), minute(2, 1.1), minute(4, 7.0)]
+    minutes = workspace.table("minutes", AGGREGATES, frame(spark, AGGREGATES, stored))
+    readings = frame(spark, READINGS, [reading(at(60 * number)) for number in range(4)])
+    findings = window_repair.audit_and_repair(readings, minutes).orderBy("window_start")
+    assert [row.finding for row in findings.collect()] == [
+        "count_differs",
+        "values_differ",
+        "missing",
+        "unbacked",
+    ]
+    assert_same_rows(minutes.read(), [stored[0], *(minute(n, 1.0) for n in (1, 2, 3)), stored[3]])
+    again = window_repair.audit_minutes(readings, minutes.read())
+    assert rows_of(again.select("finding")) == [("unbacked",)]
+
+
+def test_a_retried_repair_quarantines_each_row_once(workspace, lake):
+    quarantine = workspace.table("quarantine", upkeep.LAKE_QUARANTINE)
+    lake.overwrite = failing(lake.overwrite, 1)
+    with pytest.raises(OSError):
+        upkeep.repair_lake(lake.read(), lake, quarantine)
+    upkeep.repair_lake(lake.read(), lake, workspace.reopen(quarantine, at(DAY)))
+    assert (lake.read().count(), quarantine.read().count()) == (3, 1)
+
+
+def test_a_purge_takes_only_what_was_retired_before_the_grace_period(spark, workspace, raw):
+    workspace.reopen(raw, at(10 * DAY)).delete_before(at(DAY))
+    assert purge.due_for_purge(raw, at(17 * DAY - 1)) == []
+    assert_same_rows(purge.retired_rows(raw).drop("retired_on"), SOURCE[:2])
+    with pytest.raises(ValueError, match="not inside this run's workspace"):
+        purge.audited_purge(raw, Workspace(spark), at(17 * DAY))
+
+    purged = (date(2025, 6, 9), 2, date(2025, 6, 19), "purged", 0)
+    live = (date(2025, 6, 10), 1, None, "live", 1)
+    assert_same_rows(purge.audited_purge(raw, workspace, at(17 * DAY)), [purged, live])
+    assert_same_rows(purge.audited_purge(raw, workspace, at(17 * DAY)), [live])
+
+
 def test_a_backfill_leaves_tumbling_rows_and_other_times_alone(spark, workspace, raw):
     def window(second, family, level):
         return at(second), family, 1, "Lathe", "probe", level, level, level, 1

@@ -75,7 +75,7 @@ def test_messages_flow_through_a_database_into_the_lake(spark, tmp_path, capsys)
         assert "1006" in capsys.readouterr().out
     assert site.count("lake") == 4
     logged = site.plant.table("progress").read().groupBy("query_name").sum("input_rows")
-    names = ["raw", "event-sliding", "quarantine", "arrival-tumbling"]
+    names = ["event-sliding", "arrival-minutes"]
     assert dict(rows_of(logged)) == dict.fromkeys(names, 4)
 
 
@@ -113,14 +113,34 @@ def test_upkeep_jobs_work_on_the_configured_tables(site):
         (["train-risk-model", *next_day, *model], "raw", 6),
         (["score-risk", *next_day, *model], "risks", 1),
         (["publish-history", *next_day], "../topic", 12),
+        (["compress-history", *next_day], "compressed_history", 5),
         (["archive-expired", *next_day, "--days", "1"], "hourly_archive", 2),
         (["export-changed-dates"], "lake", 0),
+        (["nightly-upkeep", *next_day, "--days", "1"], "hourly_archive", 2),
     ]
     for command, table, rows in steps:
         site.run(*command)
         assert site.count(table) == rows, command
 
 
+def test_live_sql_logs_every_row(site, tmp_path):
+    statement = "SELECT device_id, explode(sequence(1, 10)) AS copy FROM live_readings"
+    site.run("live-sql", "--once", "--statement", statement)
+    files = tmp_path.glob("checkpoints/live-sql/log/*/*.json")
+    assert sum(len(file.read_text().splitlines()) for file in files) == 40
+
+
+def test_retired_folders_are_listed_after_their_grace_period(site, capsys):
+    site.run("raw-ingest", "--once")
+    site.run("apply-retention", "--now", "2026-01-01")
+    site.run("list-purgeable")
+    assert capsys.readouterr().out == ""
+    site.run("list-purgeable", "--now", "9000-01-01")
+    [listed] = capsys.readouterr().out.splitlines()
+    [retired] = site.warehouse.glob("raw/_retired/*")
+    assert listed == f"file:{retired}"
+
+
 def test_a_recording_is_replayed_once(site, tmp_path):
     recording = tmp_path / "recording"
     recording.mkdir()
