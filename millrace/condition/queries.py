@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.condition import alarms, baselines, faults, outliers, shifts
+from millrace.condition import alarms, baselines, faults, oscillations, outliers, shifts
 from millrace.sources.snapshot import HOLDOUT_START, Data, Snapshot
 
 
@@ -95,6 +95,11 @@ def level_change_points(spark: SparkSession, data: Data) -> DataFrame:
     return shifts.level_changes(snapshot.readings, snapshot.specs)
 
 
+def oscillation_periods(spark: SparkSession, data: Data) -> DataFrame:
+    """The dominant cycle of 10 to 200 seconds in each sensor's hour, to expose periodic load."""
+    return oscillations.dominant_periods(Snapshot(spark, data).readings)
+
+
 def fault_lead_up(spark: SparkSession, data: Data) -> DataFrame:
     """What each sensor of a machine read in the six hours before each reported breakdown."""
     snapshot = Snapshot(spark, data)

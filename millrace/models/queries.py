@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, moment
-from millrace.models import breakdowns, clusters, sensor_relations, trends
+from millrace.models import breakdowns, clusters, diagnosis, sensor_relations, trends
 from millrace.models.machine_hours import machine_hours
 from millrace.scratch import materialize
 from millrace.sources.snapshot import AS_OF, HOLDOUT_START, Data, Snapshot, Workspace
@@ -77,6 +77,23 @@ def fault_risk_model(
     return scored
 
 
+def fault_kind_diagnosis(
+    spark: SparkSession, data: Data, *, split: datetime = HOLDOUT_START
+) -> DataFrame:
+    """Name the likely kind of each new or unlabelled breakdown from the readings before it.
+
+    A model is trained on the labelled reports before ``split`` and stored. Returns the stored
+    model's diagnosis of all other reports, and logs its accuracy on those that have a kind.
+    """
+    snapshot, model_path = Snapshot(spark, data), Workspace(spark).path("model")
+    examples = materialize(diagnosis.fault_examples(snapshot.faults, snapshot.readings))
+    is_known = F.col("fault_kind").isNotNull() & (F.col("fault_time") < moment(split))
+    diagnosis.train_diagnosis(examples.where(is_known), model_path)
+    diagnosed = diagnosis.diagnose(examples.where(~is_known), model_path)
+    diagnosis.report_accuracy(diagnosed)
+    return diagnosed
+
+
 def remaining_life_estimate(
     spark: SparkSession, data: Data, *, now: datetime = AS_OF
 ) -> DataFrame:

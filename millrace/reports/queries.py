@@ -75,7 +75,7 @@ def window_family_agreement(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def stored_window_gaps(spark: SparkSession, data: Data) -> DataFrame:
-    """Where the aggregate table lacks windows in the middle of a run, to know what to backfill."""
+    """Every gap between a series' stored windows, to know what to backfill; pauses are marked."""
     return stored_windows.window_gaps(Snapshot(spark, data).aggregates)
 
 

@@ -8,6 +8,8 @@ WITH neighbours AS (
 )
 SELECT *,
        (epoch_us(window_after) - epoch_us(window_before) - 1)
-           // if(window_type = 'sliding', 10000000, 60000000) AS missing_windows
+           // if(window_type = 'sliding', 10000000, 60000000) AS missing_windows,
+       (epoch_us(window_after) - epoch_us(window_before)) / 1e6 AS gap_seconds,
+       gap_seconds > 900 AS likely_pause
 FROM neighbours
-WHERE missing_windows > 0 AND window_after <= window_before + INTERVAL 15 MINUTE
+WHERE missing_windows > 0

@@ -7,15 +7,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import HOUR, MINUTE, micros, period_start
+from millrace.functions.times import HOUR, MINUTE, SECOND, length_in, micros, period_start
 from millrace.functions.values import finite_or_null, is_finite, nearly_equal
 from millrace.operators.blocks import split_groups
 from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES
 from millrace.schemas import AGGREGATES, TYPED_SERIES
 
 AGREEMENT_TOLERANCE = 1e-6
-# A longer stretch without windows means that the machine was off, not that rows were lost.
-LONGEST_WINDOW_GAP = 15 * MINUTE
+# A longer stretch without windows probably means that the machine was off.
+LIKELY_PAUSE = 15 * MINUTE
 
 
 def hourly_from_minutes(aggregates: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def family_agreement(aggregates: DataFrame) -> DataFrame:
     )
 
 
-def window_gaps(aggregates: DataFrame, longest: timedelta = LONGEST_WINDOW_GAP) -> DataFrame:
-    """Where a series skips windows: neighbours over a slide but at most ``longest`` apart."""
+def window_gaps(aggregates: DataFrame, pause: timedelta = LIKELY_PAUSE) -> DataFrame:
+    """Every place where a series skips windows; a gap longer than ``pause`` is marked as one."""
     family = F.col("window_type")
     slide = F.when(family == SLIDING_MINUTES.label, SLIDING_MINUTES.slide).when(
         family == TUMBLING_MINUTES.label, TUMBLING_MINUTES.slide
@@ -78,11 +78,13 @@ def window_gaps(aggregates: DataFrame, longest: timedelta = LONGEST_WINDOW_GAP)
     distance = F.col("window_after") - F.col("window_start")
     return (
         windows.with_neighbours({"window_after": following}, reach=1)
-        .where((distance > slide) & (distance <= F.lit(longest)))
+        .where(distance > slide)
         .select(
             *keys,
             F.col("window_start").alias("window_before"),
             "window_after",
             (F.ceil(micros(distance) / micros(slide)) - 1).alias("missing_windows"),
+            length_in(distance, SECOND).alias("gap_seconds"),
+            (distance > F.lit(pause)).alias("likely_pause"),
         )
     )

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE, SECOND, micros, period_start
 from millrace.operators.blocks import split_groups
+from millrace.operators.footprints import footprint_filter, hourly_footprint
 from millrace.operators.json_objects import explode_json_fields
+from millrace.operators.sizes import fits_broadcast
 from millrace.schemas import ARRIVAL_ORDER, READING_KEY
+from millrace.scratch import materialize
 from millrace.topic import codec
 from millrace.topic.quarantine import first_deliveries
 
@@ -95,8 +98,12 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 def store_completeness(sent: DataFrame, stored: DataFrame) -> DataFrame:
     """Per arrival minute and partition, how many of the sent readings the raw table holds."""
-    firsts = first_deliveries(sent.select(*ARRIVAL_ORDER, *READING_KEY, "sensor_val"))
-    kept = stored.select(*READING_KEY, F.struct("sensor_val").alias("stored"))
+    firsts = materialize(first_deliveries(sent.select(*ARRIVAL_ORDER, *READING_KEY, "sensor_val")))
+    hours = hourly_footprint(firsts, "event_time", "device_id").collect()
+    near = stored.where(footprint_filter(hours, "event_time", "device_id"))
+    if fits_broadcast(firsts):
+        near = near.join(F.broadcast(firsts.select(*READING_KEY)), list(READING_KEY), "left_semi")
+    kept = near.select(*READING_KEY, F.struct("sensor_val").alias("stored"))
     is_stored = F.col("stored").isNotNull()
     is_same = F.col("sensor_val").eqNullSafe(F.col("stored.sensor_val"))
     return (

@@ -18,7 +18,7 @@ from millrace.schemas import AGGREGATES, QUARANTINE, READINGS
 from millrace.scratch import materialize
 from millrace.sources.parquet import ParquetTable
 from millrace.sources.snapshot import Data, Snapshot, Workspace
-from millrace.topic import audit, codec, lateness
+from millrace.topic import audit, clocks, codec, lateness
 from millrace.topic.quarantine import redrive, set_aside
 
 
@@ -122,6 +122,14 @@ def approx_arrival_delays(spark: SparkSession, data: Data) -> DataFrame:
     return audit.arrival_delays(_readings(spark, data))
 
 
+def clock_skew_correction(spark: SparkSession, data: Data) -> DataFrame:
+    """Re-time each machine's readings by its clock error, so that they fall into the right windows.
+
+    The error is the delay that a twentieth of the machine's messages keep, if over a second.
+    """
+    return clocks.correct_clocks(_readings(spark, data))
+
+
 def approx_chatty_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The message keys that hold at least a hundredth of the topic, and so skew its partitions."""
     return audit.chatty_keys(Snapshot(spark, data).messages)

@@ -49,6 +49,28 @@ def test_samples_are_thinned_before_they_are_shuffled(spark, awkward_dir):
 
 
 def test_time_ranges_reach_the_scan(spark, awkward_dir):
-    for query in (reports.missing_hourly_readings, plans.lake_time_range_read):
+    for query in (
+        reports.missing_hourly_readings,
+        plans.lake_time_range_read,
+        topic.topic_store_completeness,
+    ):
         pushed = re.findall(r"PushedFilters: (.*)", plan_of(query(spark, awkward_dir)))
         assert any("GreaterThanOrEqual(event_time" in filters for filters in pushed)
+
+
+def test_the_lake_audit_shuffles_its_rows_once(spark, awkward_dir):
+    assert steps(plans.lake_row_differences(spark, awkward_dir)).count("Exchange") == 1
+
+
+def test_new_lake_rows_are_counted_without_shuffling_readings(spark, awkward_dir):
+    shuffles = re.findall(
+        r"hashpartitioning\((.*)", plan_of(plans.topic_to_lake_job(spark, awkward_dir))
+    )
+    assert len(shuffles) == 3 and not any("event_time" in keys for keys in shuffles)
+
+
+def test_a_query_leaves_the_sessions_settings_alone(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    plans.lake_time_range_read(session, awkward_dir).count()
+    assert session.conf.getAll == before
