@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, changes, from_lists, ranges, to_lists
@@ -97,7 +97,9 @@ class NeighbourIndex:
         entries = entries.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
         entries = entries.withColumn("shard", F.pmod("bucket", F.lit(shards)))
         probes = queries.mapInArrow(partial(_probe, tables=self.tables, shards=shards), PROBES)
-        found = stored(_nearest(entries, probes, self.settings))
+        layout = stored(_layout(entries, probes, self.settings))
+        entries, probes = (join_lookup(rows, layout, ["shard"]) for rows in (entries, probes))
+        found = stored(_nearest(entries, probes, wanted))
 
         answered = found.where(F.col("rank") == wanted).select("query_id")
         short = stored(queries.join(answered, "query_id", "left_anti"))
@@ -187,34 +189,37 @@ def _probe(
 def _exhaustive(vectors: DataFrame, queries: DataFrame, settings: SearchSettings) -> DataFrame:
     """The true neighbours: all vectors share one bucket, which every query probes."""
     zero = F.lit(0).cast("long")
-    entries = vectors.select("vec_id", "embedding", zero.alias("bucket"), zero.alias("shard"))
-    return _nearest(
-        entries, queries.withColumns({"shard": zero, "buckets": F.array(zero)}), settings
-    )
+    slices, blocks = (rows.count() // settings.group_rows + 1 for rows in (vectors, queries))
+    layout = {"shard": zero, "slice": F.lit(slices), "block": F.lit(blocks)}
+    entries = vectors.select("vec_id", "embedding").withColumns(layout | {"bucket": zero})
+    probes = queries.withColumns(layout | {"buckets": F.array(zero)})
+    return _nearest(entries, probes, settings.neighbours)
 
 
-def _nearest(entries: DataFrame, probes: DataFrame, settings: SearchSettings) -> DataFrame:
-    """Rank, for each query, the entries of the buckets that it probes.
-
-    A shard with too many entries is cut into slices, one with too many queries into blocks, and
-    each slice meets each block.
-    """
+def _layout(entries: DataFrame, probes: DataFrame, settings: SearchSettings) -> DataFrame:
+    """For each shard, how many parts its entries (``slice``) and its queries (``block``) need."""
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("shard").agg(F.ceil(F.count("*") / settings.group_rows).alias(name))
 
-    def dealt(rows: DataFrame, key: str, own: str, other: str):
+    return parts(entries, "slice").join(parts(probes, "block"), "shard")
+
+
+def _nearest(entries: DataFrame, probes: DataFrame, wanted: int) -> DataFrame:
+    """Rank, for each query, the entries of the buckets that it probes.
+
+    Both sides carry the `_layout` of their shard, in which each slice meets each block.
+    """
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         return (
-            join_lookup(rows, layout, ["shard"])
-            .withColumn(own, F.pmod(F.xxhash64(key), own))
+            rows.withColumn(own, F.pmod(F.xxhash64(key), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .withColumn("group", F.concat_ws("/", "shard", "slice", "block"))
             .drop("shard", "slice", "block")
             .groupBy("group")
         )
 
-    wanted = settings.neighbours
-    layout = stored(parts(entries, "slice").join(parts(probes, "block"), "shard"))
     candidates = (
         dealt(entries, "vec_id", "slice", "block")
         .cogroup(dealt(probes, "query_id", "block", "slice"))
