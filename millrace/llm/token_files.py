@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from millrace.llm import pfor
 from millrace.llm.arrays import bounds_of, chunks, to_lists
-from millrace.llm.corpus import broadcast_if_small, text_or_empty
+from millrace.llm.corpus import FREE_SHUFFLE_FILES, broadcast_if_small, text_or_empty
 from millrace.llm.texts import Texts, text_batches
 from millrace.llm.tokenizing import ID, Encoder
 from millrace.operators.shipping import ship_with_tasks
+from millrace.session import session_defaults
 
 ship_with_tasks(__name__)
 
@@ -43,6 +44,9 @@ ENVELOPE = {
     "parquet.block.size": str(16 * 1024 * 1024),
     "parquet.page.size.row.check.min": "1",
 }
+# Encoding needs some forty times the memory of its text, so it gets little text at a time.
+BATCH_BYTES = 2 * 1024 * 1024
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 # Idle cores get a shard too, if it has at least this much text.
 MIN_SHARD_BYTES = 1024 * 1024
 
@@ -63,7 +67,7 @@ class TokenFormat:
     special_as_text: bool = False
     percentile: float = pfor.PERCENTILE
     page_ids: int = 2**17
-    shard_bytes: int = 160 * 1024 * 1024
+    shard_bytes: int = 96 * 1024 * 1024
 
     def __post_init__(self) -> None:
         if not 0 < self.percentile <= 100:
@@ -91,10 +95,11 @@ def write_token_files(
     pages = (
         rows.repartitionByRange(max(1, busy, -(-size // layout.shard_bytes)), *order)
         .sortWithinPartitions(*order)
-        .withColumn("shard", F.spark_partition_id())
+        .withColumns({"shard": F.spark_partition_id(), "text": F.make_valid_utf8("text")})
         .mapInArrow(partial(_write_pages, definition=definition, layout=layout), PAGES)
     )
-    pages.write.options(**ENVELOPE).parquet(f"{path}/pages")
+    with session_defaults(spark, SMALL_BATCHES | FREE_SHUFFLE_FILES):
+        pages.write.options(**ENVELOPE).parquet(f"{path}/pages")
 
     # This window sees one row for each file.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -165,6 +170,7 @@ def _write_pages(
                 }
             )
             offset += len(page_ids)
+        pa.default_memory_pool().release_unused()
 
 
 def _each_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:

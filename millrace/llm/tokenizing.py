@@ -8,9 +8,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from millrace.llm.arrays import bounds_of
+from millrace.llm.arrays import bounds_of, changes
 from millrace.llm.texts import VISIBLE_BYTES, Texts, Words, text_slices
 from millrace.operators.shipping import ship_with_tasks
 
@@ -18,9 +18,11 @@ ship_with_tasks(__name__)
 
 ID = np.dtype("<u4")
 # A task forgets the pieces that it has encoded when they take more memory than this.
-REMEMBERED_BYTES = 48 * 1024 * 1024
-# The library makes a large object for each text, so it gets only this much at a time.
-CALL_BYTES = 32 * 1024
+REMEMBERED_BYTES = 40 * 1024 * 1024
+# The library makes a large object for each text, so it gets only this much at a time. It is fastest
+# on strings of a few hundred bytes.
+CALL_BYTES = 128 * 1024
+STRING_BYTES = 512
 
 PUNCTUATION = b".,;:!?"
 PUNCTUATION_BYTES = bytes(byte in PUNCTUATION for byte in range(256))
@@ -43,10 +45,11 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_as_text
         self.may_cut = _encodes_piece_by_piece(self.tokenizer)
+        self.token_bytes = _token_bytes(self.tokenizer) if self.may_cut else None
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and their bounds by text."""
+        """The ids of all texts, which must be valid UTF-8, and their bounds by text."""
         cuts = _safe_cuts(texts) if self.may_cut else np.zeros(len(texts.data), bool)
         pieces = Words.of(*texts.split(cuts))
         encoded = pieces.respelled(self._ids_of(pieces.vocabulary.to_arrow()))
@@ -54,32 +57,50 @@ class Encoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The ids of each of some distinct pieces, as bytes."""
-        if self.known.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
+        if sum(part.nbytes for part in self.known + self.known_ids) > REMEMBERED_BYTES:
             self._forget()
         # Hashing the batch and probing with the known pieces is cheaper than the reverse.
-        in_batch = np.asarray(pc.index_in(self.known, pieces).fill_null(-1))
+        in_batch = np.asarray(pc.index_in(pa.chunked_array(self.known), pieces).fill_null(-1))
         entry = np.full(len(pieces), -1)
         entry[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         new = pieces.filter(entry < 0)
-        entry[entry < 0] = len(self.known) + np.arange(len(new))
-        encoded = [self._call_library(new[part]) for part in text_slices(new, CALL_BYTES)]
-        self.known = pa.concat_arrays([self.known, new])
-        self.known_ids = pa.concat_arrays([self.known_ids, *encoded])
-        return self.known_ids.take(entry)
-
-    def _call_library(self, pieces: pa.Array) -> pa.Array:
-        strings = [piece.decode(errors="replace") for piece in pieces.to_numpy(False)]
-        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), ID)
-        return Texts(flat.view(np.uint8), bounds_of(list(map(len, ids))) * ID.itemsize).to_arrow()
+        entry[entry < 0] = len(in_batch) + np.arange(len(new))
+        if len(new):
+            calls = (Texts.of(new[part]) for part in text_slices(new, CALL_BYTES))
+            self.known.append(new)
+            self.known_ids.append(pa.concat_arrays(list(map(self._call_library, calls))))
+        return pa.concat_arrays(self.known_ids).take(entry)
+
+    def _call_library(self, pieces: Texts) -> pa.Array:
+        opens = np.ones(len(pieces), bool)
+        if self.may_cut:
+            # Pieces go in together where no token can span their joint.
+            starts = pieces.bounds[:-1]
+            opens = changes(starts // STRING_BYTES) | ~_safe_cuts(pieces)[starts]
+        strings = Texts(pieces.data, pieces.bounds[np.append(opens, True)]).to_arrow(pa.string())
+        encodings = self.tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        ids, bounds = np.fromiter(chain.from_iterable(lists), ID), bounds_of(list(map(len, lists)))
+        if self.may_cut:
+            bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), pieces.bounds)
+        return Texts(ids.view(np.uint8), bounds * ID.itemsize).to_arrow()
 
     def _forget(self) -> None:
-        self.known = self.known_ids = pa.array([], pa.binary())
+        self.known, self.known_ids = [pa.array([], pa.binary())], [pa.array([], pa.binary())]
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text behind each id. A byte-level vocabulary has one character for each byte."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
 
 
 def _encodes_piece_by_piece(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = list(tokenizer.get_added_tokens_decoder().values())
     spelled = Texts.of(pa.array([token.content for token in added], pa.string()))
     return (
@@ -87,7 +108,9 @@ def _encodes_piece_by_piece(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not getattr(tokenizer.model, "dropout", None)
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and bool(np.all(spelled.marked(VISIBLE_BYTES) & ~spelled.marked(PUNCTUATION_BYTES)))
     )
