@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, changes, chunks, owners, ranges, sums
 from millrace.llm.corpus import text_or_empty
+from millrace.llm.inference import of_text
 from millrace.llm.texts import VISIBLE_BYTES, WORD_BYTES, Texts, Words, text_batches, text_slices
 from millrace.operators.shipping import ship_with_tasks
 
@@ -132,14 +133,11 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
 
 def restore_texts(docs: DataFrame, model: CharacterModel, column: str = "restored") -> DataFrame:
     """Add the undisguised reading of each row's whole ``text``; that of null is empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def restore(text: pa.Array) -> pa.Array:
-        parts = (shared.value.restore(Texts.of(text[part])) for part in text_slices(text))
-        strings = [part.to_arrow(pa.string()) for part in parts]
-        return pa.chunked_array(strings, pa.string()).combine_chunks()
+    def restore(texts: Texts) -> pa.Array:
+        return model.restore(texts).to_arrow(pa.string())
 
-    return docs.withColumn(column, F.arrow_udf(restore, "string")(text_or_empty()))
+    return docs.withColumn(column, of_text(docs.sparkSession, restore, "string"))
 
 
 def viterbi(

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, owners, ranges, scramble, sums
-from millrace.llm.corpus import text_or_empty, training_sample
+from millrace.llm.corpus import training_sample
+from millrace.llm.inference import of_text
 from millrace.llm.texts import VISIBLE_BYTES, Texts, Words, text_slices
 from millrace.operators.shipping import ship_with_tasks
 from millrace.scratch import scratch_scope
@@ -106,13 +106,8 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
     Only the text counts, so every row stays and equal texts tie, whatever their other columns
     hold. Null and empty texts have no features and get the score of the bias alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(text: pa.Array) -> pa.Array:
-        parts = [shared.value.scores(Texts.of(text[part])) for part in text_slices(text)]
-        return pa.array(np.concatenate([[], *parts]))
-
-    return docs.withColumn(column, F.arrow_udf(score, "double")(text_or_empty()))
+    score = of_text(docs.sparkSession, lambda texts: pa.array(model.scores(texts)), "double")
+    return docs.withColumn(column, score)
 
 
 def feature_bags(texts: Texts, settings: QualitySettings) -> list[tuple[np.ndarray, np.ndarray]]:

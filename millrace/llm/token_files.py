@@ -23,9 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm import pfor
 from millrace.llm.arrays import bounds_of, chunks, to_lists
 from millrace.llm.corpus import FREE_SHUFFLE_FILES, broadcast_if_small, text_or_empty
+from millrace.llm.pfor import BLOCK_IDS, PERCENTILE, pack, unpack
 from millrace.llm.texts import Texts, text_batches
 from millrace.llm.tokenizing import ID, Encoder
 from millrace.operators.shipping import ship_with_tasks
@@ -65,7 +65,7 @@ class TokenFormat:
 
     end_id: int = 0
     special_as_text: bool = False
-    percentile: float = pfor.PERCENTILE
+    percentile: float = PERCENTILE
     page_ids: int = 2**17
     shard_bytes: int = 96 * 1024 * 1024
 
@@ -157,7 +157,7 @@ def _write_pages(
         bounds = bounds_of(lengths)
         for page in chunks(lengths, layout.page_ids):
             page_ids = ids[bounds[page.start] : bounds[page.stop]]
-            blocks, starts = pfor.pack(page_ids, layout.percentile)
+            blocks, starts = pack(page_ids, layout.percentile)
             yield pa.record_batch(
                 {
                     "shard": batch["shard"][:1],
@@ -178,14 +178,14 @@ def _each_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
         yield from batch.to_struct_array()
 
 
-def _unpack(page: pa.StructScalar, blocks: slice = slice(None)) -> np.ndarray:
+def _ids_of(page: pa.StructScalar, blocks: slice = slice(None)) -> np.ndarray:
     payload = np.frombuffer(page["blocks"].as_buffer(), np.uint8)
-    return pfor.unpack(payload, np.asarray(page["block_starts"].values, np.int64)[blocks])
+    return unpack(payload, np.asarray(page["block_starts"].values, np.int64)[blocks])
 
 
 def _read_documents(batches: Iterator[pa.RecordBatch], as_bytes: bool) -> Iterator[pa.RecordBatch]:
     for page in _each_page(batches):
-        ids, lengths = _unpack(page), np.asarray(page["lengths"].values)
+        ids, lengths = _ids_of(page), np.asarray(page["lengths"].values)
         bounds = bounds_of(lengths)
         if as_bytes:
             listed = Texts(
@@ -210,6 +210,6 @@ def _read_range(
     for page in _each_page(batches):
         origin = page["start"].as_py()
         first, last = max(start - origin, 0), stop - origin
-        blocks = slice(first // pfor.BLOCK_IDS, -(-last // pfor.BLOCK_IDS))
-        ids = _unpack(page, blocks)[first % pfor.BLOCK_IDS :][: last - first].astype(np.int64)
+        blocks = slice(first // BLOCK_IDS, -(-last // BLOCK_IDS))
+        ids = _ids_of(page, blocks)[first % BLOCK_IDS :][: last - first].astype(np.int64)
         yield pa.record_batch({"start": [origin + first], "ids": to_lists(ids, [len(ids)])})

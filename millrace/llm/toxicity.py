@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, owners, ranges, scramble, sums
-from millrace.llm.corpus import text_or_empty, training_sample
+from millrace.llm.corpus import training_sample
 from millrace.llm.deobfuscation import CharacterModel, fit_character_model, restore_texts
+from millrace.llm.inference import of_text
 from millrace.llm.texts import Texts, Words, text_slices
 from millrace.operators.shipping import ship_with_tasks
 from millrace.scratch import scratch_scope
@@ -107,13 +107,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    shared = spark.sparkContext.broadcast(model)
-
-    def score(text: pa.Array) -> pa.Array:
-        parts = [shared.value.scores(Texts.of(text[part])) for part in text_slices(text)]
-        return pa.array(np.concatenate([[], *parts]))
-
-    return F.arrow_udf(score, "double")(text_or_empty())
+    return of_text(spark, lambda texts: pa.array(model.scores(texts)), "double")
 
 
 def _features(vocabulary: Texts) -> tuple[np.ndarray, np.ndarray]:
