@@ -23,6 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Workers cannot import the library from the current folder, as on a cluster.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving and a half-hour offset exposes any reliance on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
