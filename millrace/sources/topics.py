@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal, Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +82,16 @@ class FolderTopic:
             .groupBy(F.substring_index("path", "/", -1).alias("file_name"))
             .agg(F.min("batchId").alias("taken_by"))
         )
-        files = self._from_start(self._scan(), checkpoint).groupBy("_metadata.file_name").count()
-        sizes = files.join(taken, "file_name", "left").groupBy("taken_by").sum("count").collect()
         offsets = [(batch["endOffset"] or {}).get("logOffset", -1) for batch in batches]
+        messages = self._from_start(self._scan(), checkpoint)
+        names = pa.array([path.rpartition("/")[2] for path in messages.inputFiles()], pa.string())
+        done = taken.where(F.col("taken_by") <= min(offsets))
+        listed = self.spark.createDataFrame(pa.table({"file_name": names}))
+        waiting = [name for (name,) in listed.join(done, "file_name", "left_anti").collect()]
+        # Spark decides a filter on the name from its listing, so consumed files stay unopened.
+        name = F.col("_metadata.file_name")
+        files = messages.where(name.isin(waiting)).groupBy(name.alias("file_name")).count()
+        sizes = files.join(taken, "file_name", "left").groupBy("taken_by").sum("count").collect()
         return [sum(rows for by, rows in sizes if by is None or by > end) for end in offsets]
 
     def publish(self, readings: DataFrame) -> None:
