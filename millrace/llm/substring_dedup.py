@@ -59,9 +59,9 @@ def repeated_spans(
     with working_tables(docs.sparkSession) as keep:
         texts = texts_by_id(docs)
         suspects = stored(_runs_with_shared_anchors(texts, min_bytes))
-        pieces = texts.join(broadcast_if_small(suspects), "doc_id").mapInArrow(
-            partial(_cut_listed_runs, depth=min_bytes), PIECES
-        )
+        # Storing the pieces frees the shuffled texts before the pieces are shuffled in turn.
+        cut = partial(_cut_listed_runs, depth=min_bytes)
+        pieces = stored(texts.join(suspects, "doc_id").mapInArrow(cut, PIECES))
         firsts = _first_occurrences(_small_buckets(pieces, min_bytes, bucket_suffixes), min_bytes)
         return keep(_spans(suspects.select("doc_id", F.inline("runs")), firsts, min_bytes))
 
