@@ -242,7 +242,9 @@ def _spans(suspects: DataFrame, firsts: DataFrame, depth: int) -> DataFrame:
         .withColumn("end", F.lead("at").over(left_to_right))
         .where(F.col("step") > 0)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("at").alias("start"), "end"))).alias("spans"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct(F.col("at").alias("start"), "end"))).alias("spans")
+        )
     )
 
 
