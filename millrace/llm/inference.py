@@ -29,4 +29,4 @@ def of_text(spark: SparkSession, model: Callable[[Texts], pa.Array], kind: str)
         for text in batches:
             yield pa.concat_arrays([loaded(Texts.of(text[part])) for part in text_slices(text)])
 
-    return F.arrow_udf(apply, kind, F.ArrowUDFType.SCALAR_ITER)(text_or_empty())
+    return F.arrow_udf(apply, kind)(text_or_empty())
