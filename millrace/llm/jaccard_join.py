@@ -13,6 +13,7 @@ thousands of borderline copies climbs until hardly any of its links can be missi
 
 Pairs are never shuffled. Exact copies enter the forest once, the texts under a crowded node are
 dealt into tiles of bounded size, and a task compares two tiles and returns one row for each text.
+The texts in the core of a crowd (see `millrace.llm.cores`) need no comparing with one another.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, sums, to_lists
+from millrace.llm.cores import find_cores
 from millrace.llm.corpus import broadcast_if_small, stored, texts_by_id, without, working_tables
 from millrace.llm.minhash import DIGIT, Shingles
 from millrace.llm.texts import Texts, text_batches
@@ -38,10 +40,8 @@ ship_with_tasks(__name__)
 
 MAX_DEPTH = 8
 SIGNATURES = "doc_id long, size long, fingerprint binary, labels binary"
-FINDINGS = (
-    "doc_id long, root long, links long, hidden array<double>, "
-    "partners array<struct<doc_id: long, similarity: double>>"
-)
+PARTNERS = "array<struct<doc_id: long, similarity: double>>"
+FINDINGS = f"doc_id long, root long, links long, hidden array<double>, partners {PARTNERS}"
 
 
 @dataclass(frozen=True)
@@ -165,8 +165,18 @@ def _climb(
     levels = []
     members = originals.withColumn("climbing", F.lit(True))
     for depth in range(forest.depth, 0, -1):
+        forks = _forks(members, forest, depth)
+        crowds = stored(_crowds(forks, forest))
+        if depth == forest.depth:
+            # A core proves its links without measuring them, so it cannot list their similarities.
+            large = _with_tiles(crowds).where((F.col("tiles") > 1) & F.lit(not list_partners))
+            large = stored(large.select("doc_id", "crowd"))
+            cores = stored(find_cores(texts, large, forest.threshold, forest.shingle_words))
+            levels.append(stored(_links_in_cores(cores, originals, forest)))
+
+        visits = stored(_visits(forks, _seats(crowds, cores)))
+        meetings = _meetings(texts, members, visits).groupBy("low_tile", "high_tile")
         compare = partial(_compare_tiles, forest=forest, depth=depth, list_partners=list_partners)
-        meetings = _meetings(texts, members, forest, depth).groupBy("low_tile", "high_tile")
         levels.append(stored(meetings.applyInArrow(lambda rows: compare(rows), FINDINGS)))
         findings = reduce(DataFrame.union, levels)
 
@@ -202,7 +212,7 @@ def _forks(members: DataFrame, forest: Forest, depth: int) -> DataFrame:
         nodes.groupBy("node")
         .agg(
             (F.min("branch") != F.max("branch")).alias("is_fork"),
-            F.count("*").alias("crowd"),
+            F.count("*").alias("texts"),
             F.min("doc_id").alias("leader"),
         )
         .where("is_fork")
@@ -211,33 +221,76 @@ def _forks(members: DataFrame, forest: Forest, depth: int) -> DataFrame:
     return stored(join_lookup(nodes.drop("branch"), stored(forks), ["node"]))
 
 
-def _tiles(forks: DataFrame, forest: Forest) -> DataFrame:
-    """Put each text into one ``tile``.
+def _crowds(forks: DataFrame, forest: Forest) -> DataFrame:
+    """Put each text into one ``crowd``, and tell how much ``room`` it takes in a tile.
 
-    Any choice gives the same links. Following the leader of the most crowded node keeps the texts
-    that must be compared together, so that few have to travel to other tiles.
+    Any choice gives the same links. Following the least leader of its fullest nodes keeps the texts
+    that must be compared together, so that few have to travel to other crowds.
     """
-    home = F.min(F.struct(-F.floor(F.log(4.0, "crowd")), "leader"))["leader"]
     room = F.greatest(F.max("size") / forest.tile_bytes, F.lit(1 / forest.tile_texts))
-    homes = stored(forks.groupBy("doc_id").agg(home.alias("home"), room.alias("room")))
-    counts = homes.groupBy("home").agg(F.ceil(F.sum("room")).alias("tiles"))
-    placed = join_lookup(homes, stored(counts.where(F.col("tiles") > 1)), ["home"], "left")
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "tiles"))
-    return placed.select("doc_id", tile.alias("tile"))
-
-
-def _meetings(texts: DataFrame, members: DataFrame, forest: Forest, depth: int) -> DataFrame:
-    """Each text once for its own tile, and once for every other tile that shares a node with it."""
-    forks = _forks(members, forest, depth)
-    seated = stored(forks.select("doc_id", "node").join(_tiles(forks, forest), "doc_id"))
-    present = seated.groupBy("node").agg(F.collect_set("tile").alias("tiles"))
-    mixed = stored(present.where(F.size("tiles") > 1))
-    others = F.array_distinct(F.flatten(F.collect_list("tiles")))
-    visits = stored(
-        join_lookup(seated, mixed, ["node"], "left")
-        .groupBy("doc_id", "tile")
-        .agg(F.array_union(others, F.array("tile")).alias("tiles"))
+    listed = forks.groupBy("doc_id").agg(
+        F.collect_list(F.struct("texts", "leader")).alias("nodes"),
+        F.max("texts").alias("most"),
+        room.alias("room"),
     )
+    fullest = F.filter("nodes", lambda node: 4 * node.texts >= F.col("most"))
+    return listed.select("doc_id", F.array_min(fullest["leader"]).alias("crowd"), "room")
+
+
+def _with_tiles(crowds: DataFrame) -> DataFrame:
+    """Add the number of ``tiles`` that each text's crowd needs."""
+    counts = crowds.groupBy("crowd").agg(F.ceil(F.sum("room")).alias("tiles"))
+    large = stored(counts.where(F.col("tiles") > 1))
+    return join_lookup(crowds, large, ["crowd"], "left").fillna({"tiles": 1})
+
+
+def _links_in_cores(cores: DataFrame, originals: DataFrame, forest: Forest) -> DataFrame:
+    """The `FINDINGS` among the members of each core: every one is linked to all the others."""
+    members = originals.select("doc_id", "copies").join(broadcast_if_small(cores), "doc_id")
+    totals = members.groupBy("crowd").agg(
+        F.min("doc_id").alias("root"), F.sum("copies").alias("all")
+    )
+    return join_lookup(members, totals, ["crowd"]).select(
+        "doc_id",
+        "root",
+        (F.col("all") - F.col("copies")).alias("links"),
+        F.lit([0.0] * forest.depth).alias("hidden"),
+        F.array().cast(PARTNERS).alias("partners"),
+    )
+
+
+def _seats(crowds: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each text's ``tile`` and its ``group`` of tiles. A core is a group of its own."""
+    marked = crowds.join(broadcast_if_small(cores.toDF("doc_id", "core")), "doc_id", "left")
+    is_core = F.col("core").isNotNull().alias("is_core")
+    regrouped = marked.withColumn("crowd", F.concat_ws("/", F.coalesce("core", "crowd"), is_core))
+    tile = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), "tiles")).alias("tile")
+    group = F.struct("crowd", "tiles", is_core).alias("group")
+    return _with_tiles(regrouped).select("doc_id", tile, group)
+
+
+def _visits(forks: DataFrame, seats: DataFrame) -> DataFrame:
+    """For each text, the ``tiles`` of all groups that share a node with it, except its core."""
+
+    def tiles_of(group: Column) -> Column:
+        numbers = F.sequence(F.lit(0), group.tiles - 1)
+        return F.transform(numbers, lambda number: F.xxhash64(group.crowd, number))
+
+    seated = stored(forks.select("doc_id", "node").join(seats, "doc_id"))
+    present = seated.groupBy("node").agg(F.collect_set("group").alias("groups"))
+    met = F.array_union(F.flatten(F.collect_list("groups")), F.array("group"))
+    unproven = F.filter(met, lambda group: ~group.is_core | (group != F.col("group")))
+    return (
+        join_lookup(seated, stored(present.where(F.size("groups") > 1)), ["node"], "left")
+        .groupBy("doc_id", "tile", "group")
+        .agg(F.flatten(F.transform(unproven, tiles_of)).alias("tiles"))
+        .where(F.size("tiles") > 0)
+        .drop("group")
+    )
+
+
+def _meetings(texts: DataFrame, members: DataFrame, visits: DataFrame) -> DataFrame:
+    """A copy of each text and its labels for every pair of tiles that it is compared in."""
     visits = broadcast_if_small(visits)
     labelled = members.join(visits, "doc_id").drop("fingerprint", "size")
     return (

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from millrace.llm.cores import find_cores
 from millrace.llm.jaccard_join import Forest, drop_near_copies, jaccard_join
 from millrace.llm.minhash import Shingles
 from millrace.llm.queries import near_copy_classes
@@ -94,6 +95,21 @@ def test_a_crowd_of_borderline_copies_loses_no_link(spark):
         assert {other["doc_id"]: other["similarity"] for other in row["partners"]} == links[key]
 
 
+def test_a_tight_crowd_is_verified_against_its_centre(spark, monkeypatch):
+    rng = random.Random(18)
+    original = prose(rng, 200)
+    texts = {key: edited(rng, original, 1 if key < 150 else 4) for key in range(170)}
+    texts |= {170: texts[3], 171: texts[160]}
+    cores = []
+    monkeypatch.setattr(
+        "millrace.llm.jaccard_join.find_cores",
+        lambda *args: cores.extend(by_id(found := find_cores(*args))) or found,
+    )
+    found = by_id(jaccard_join(documents(spark, texts.items()), Forest(tile_texts=25)))
+    assert summary(found) == classes_and_counts(true_links(texts))
+    assert set(range(150)) <= set(cores) < texts.keys() - {170, 171}
+
+
 def test_digits_agree_as_often_as_shingles():
     rng = random.Random(12)
     text = prose(rng, 300)
