@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.llm.memory import arrow_batches
 from millrace.operators.sizes import fits_broadcast
 from millrace.scratch import materialize, scratch_folder, scratch_scope
 from millrace.session import session_defaults
 
-# Once a step is written out, nothing reads its shuffle files again.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-STEP_SETTINGS = FREE_SHUFFLE_FILES | {
+STEP_SETTINGS = arrow_batches() | {
+    # Once a step is written out, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # What a task emits can depend on how its rows fall into batches. If it emits other rows when it
     # is redone after the loss of an executor, Spark must redo the tasks that read the old ones.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, changes, chunks, owners, ranges, sums
-from millrace.llm.corpus import text_or_empty
+from millrace.llm.corpus import stored, text_or_empty
 from millrace.llm.inference import of_text
 from millrace.llm.texts import VISIBLE_BYTES, WORD_BYTES, Texts, Words, text_batches, text_slices
 from millrace.operators.shipping import ship_with_tasks
@@ -61,7 +61,7 @@ KEEP, SKIP, FIRST_LETTER = 0, 1, 2
 
 # A longer stretch without white space is decoded in sections of this many characters.
 SECTION_CHARACTERS = 128
-DECODED_BYTES_AT_ONCE = 128 * 1024
+DECODED_BYTES_AT_ONCE = 96 * 1024
 
 _SYMBOL_OF = np.zeros(256, np.int64)
 _SYMBOL_OF[ord("a") : ord("z") + 1] = range(1, DIGIT)
@@ -125,7 +125,7 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
     partial_counts = docs.select(text_or_empty().alias("text")).mapInArrow(
         _count_grams, "gram long, count double"
     )
-    totals = partial_counts.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
+    totals = stored(partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))).toArrow()
     counts = np.zeros(SYMBOLS**ORDER, np.float32)
     counts[np.asarray(totals["gram"])] = np.asarray(totals["count"])
     return CharacterModel.from_counts(counts)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import text_or_empty
+from millrace.llm.memory import release_memory
 from millrace.llm.texts import Texts, text_slices
 from millrace.operators.shipping import ship_with_tasks
 
@@ -25,8 +26,10 @@ def of_text(spark: SparkSession, model: Callable[[Texts], pa.Array], kind: str)
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         loaded = cloudpickle.loads(shared.value)
         for text in batches:
             yield pa.concat_arrays([loaded(Texts.of(text[part])) for part in text_slices(text)])
+        release_memory()
 
     return F.arrow_udf(apply, kind)(text_or_empty())

@@ -60,8 +60,8 @@ class Forest:
     recall: float = 0.9999
     trees: int = 32
     seed: int = 0
-    tile_texts: int = 1_000
-    tile_bytes: int = 2 * 1024 * 1024
+    tile_texts: int = 500
+    tile_bytes: int = 1024 * 1024
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0):

@@ -16,7 +16,7 @@ DIGIT = np.dtype("<u2")
 # The shingles permuted at once, few enough to stay in the processor's cache.
 CHUNK_SHINGLES = 65_536
 # The most cells of a text-by-shingle matrix that a comparison holds at once.
-MATRIX_CELLS = 4_000_000
+MATRIX_CELLS = 2_000_000
 
 
 @dataclass(frozen=True)

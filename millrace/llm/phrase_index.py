@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, changes, chunks, from_lists, owners, ranges, to_lists
 from millrace.llm.corpus import stored, texts_by_id
+from millrace.llm.memory import arrow_batches
 from millrace.llm.texts import WORD_PATTERN, text_batches
 from millrace.operators.joins import join_lookup
 from millrace.operators.shipping import ship_with_tasks
+from millrace.session import session_defaults
 
 ship_with_tasks(__name__)
 
-SEGMENT_BYTES = 8 * 1024 * 1024
+SEGMENT_BYTES = 4 * 1024 * 1024
 # A task meets a segment with about this many phrases at most, and holds this many starts at once.
 BLOCK_PHRASES = 200_000
 STARTS_AT_ONCE = 1_000_000
@@ -62,7 +64,8 @@ class PhraseIndex:
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> PhraseIndex:
         """Index every word of ``docs`` (``doc_id``, ``text``) into a new folder."""
         segments = texts_by_id(docs).mapInArrow(lambda rows: _invert(rows, segment_bytes), POSTINGS)
-        segments.write.options(**DELTA_ENCODING).parquet(path)
+        with session_defaults(docs.sparkSession, arrow_batches(segment_bytes)):
+            segments.write.options(**DELTA_ENCODING).parquet(path)
         return cls.open(docs.sparkSession, path)
 
     @classmethod

@@ -10,13 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from millrace.llm.arrays import bounds_of, chunks, ranges, scramble, sums
+from millrace.llm.memory import BATCH_BYTES, release_memory
 from millrace.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A task works on this much text at a time, or on one text if that is longer.
-BATCH_BYTES = 4 * 1024 * 1024
-
 # A word is a run of ASCII letters, ASCII digits and non-ASCII characters.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Tables with a 1 for each byte that belongs to a word, and for each that is not white space.
@@ -129,6 +127,8 @@ def text_batches(
     batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches to a bounded amount of text, and pair each with its column ``text``."""
+    release_memory()
     for batch in batches:
         for part in text_slices(batch["text"], limit):
             yield batch[part], Texts.of(batch["text"][part])
+    release_memory()

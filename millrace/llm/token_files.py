@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, chunks, to_lists
-from millrace.llm.corpus import FREE_SHUFFLE_FILES, broadcast_if_small, text_or_empty
+from millrace.llm.corpus import STEP_SETTINGS, broadcast_if_small, text_or_empty
 from millrace.llm.pfor import BLOCK_IDS, PERCENTILE, pack, unpack
 from millrace.llm.texts import Texts, text_batches
 from millrace.llm.tokenizing import ID, Encoder
@@ -44,9 +44,6 @@ ENVELOPE = {
     "parquet.block.size": str(16 * 1024 * 1024),
     "parquet.page.size.row.check.min": "1",
 }
-# Encoding needs some forty times the memory of its text, so it gets little text at a time.
-BATCH_BYTES = 2 * 1024 * 1024
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 # Idle cores get a shard too, if it has at least this much text.
 MIN_SHARD_BYTES = 1024 * 1024
 
@@ -98,7 +95,7 @@ def write_token_files(
         .withColumns({"shard": F.spark_partition_id(), "text": F.make_valid_utf8("text")})
         .mapInArrow(partial(_write_pages, definition=definition, layout=layout), PAGES)
     )
-    with session_defaults(spark, SMALL_BATCHES | FREE_SHUFFLE_FILES):
+    with session_defaults(spark, STEP_SETTINGS):
         pages.write.options(**ENVELOPE).parquet(f"{path}/pages")
 
     # This window sees one row for each file.

@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, owners, ranges, scramble, sums
-from millrace.llm.corpus import training_sample
+from millrace.llm.corpus import broadcast_if_small, stored, training_sample
 from millrace.llm.deobfuscation import CharacterModel, fit_character_model, restore_texts
 from millrace.llm.inference import of_text
 from millrace.llm.texts import Texts, Words, text_slices
@@ -82,11 +83,11 @@ def train_toxicity_model(
         labels: ``doc_id`` and ``label``, 1 for toxic documents and 0 for others; see
             `training_sample` for odd rows. Without toxic examples nothing is judged toxic.
     """
-    language = fit_character_model(docs)
     with scratch_scope():
+        language = fit_character_model(docs)
         bounds = settings.max_examples, settings.max_bytes
         sample = training_sample(docs, labels, *bounds, settings.seed)
-        restored = restore_texts(sample, language, "text").toArrow().sort_by("doc_id")
+        restored = stored(restore_texts(sample, language, "text")).toArrow().sort_by("doc_id")
     is_toxic = np.asarray(restored["label"]) == 1
     toxic, clean = (restored["text"].filter(chosen) for chosen in (is_toxic, ~is_toxic))
     return ToxicityModel(language, *_learn_cues(toxic, clean, settings))
@@ -103,7 +104,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that `score_toxicity` puts below ``threshold``, unchanged."""
-    return docs.where(_score(docs.sparkSession, model) < threshold)
+    # Rows are matched by their text too, since an id may be null or repeated.
+    row = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text"))
+    toxic = docs.where(_score(docs.sparkSession, model) >= threshold).select(row.alias("row"))
+    rejected = broadcast_if_small(stored(toxic))
+    return docs.join(rejected, row == rejected["row"], "left_anti")
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
