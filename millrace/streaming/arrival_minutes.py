@@ -19,7 +19,7 @@ from millrace.plans.rollups import PANES
 from millrace.scratch import materialize
 from millrace.sources.parquet import ParquetTable
 from millrace.sources.tables import KeyedTable
-from millrace.streaming.consumer import Consumer, Intake, Sink, batch_number
+from millrace.streaming.consumer import Branch, Consumer, Intake, Sink, batch_number, side_by_side
 from millrace.topic import codec
 
 # The last batch that added to a total, so that a repeated batch adds nothing.
@@ -42,14 +42,18 @@ def start_arrival_windows(
     totals = totals_table(consumer)
 
     def advance(decoded: DataFrame) -> None:
-        if intake:
-            intake(decoded).deliver()
         readings = codec.accepted(decoded, with_valueless=with_valueless)
-        changed = materialize(_changed_totals(readings, totals, batch_number()))
-        totals.upsert(changed)
+        changed, *_ = side_by_side(
+            consumer.spark,
+            lambda: materialize(_changed_totals(readings, totals, batch_number())),
+            *([intake(decoded).deliver] if intake else []),
+        )
         levels = changed.select("*", F.col("pane_start").alias("window_start"), *LEVELS.finish())
-        for sink in (aggregates.upsert, *more_sinks):
-            sink(as_aggregate_rows(levels, TUMBLING_MINUTES))
+        rows = as_aggregate_rows(levels, TUMBLING_MINUTES)
+        side_by_side(
+            consumer.spark, lambda: totals.upsert(changed), lambda: aggregates.upsert(rows)
+        )
+        Branch(rows, more_sinks).deliver()
 
     return consumer.start("arrival-minutes", consumer.decoded(), advance)
 

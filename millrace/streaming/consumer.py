@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
-from contextvars import ContextVar
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Literal
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +37,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Reduces a busy machine's readings to sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Lets a batch be written to the folders of its branches without sorting it.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 _batch_number: ContextVar[int] = ContextVar("batch_number")
@@ -45,6 +49,14 @@ def batch_number() -> int:
     return _batch_number.get()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps of a batch at once, since a small write leaves most cores idle."""
+    in_this_query = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, in_this_query(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @dataclass(frozen=True)
 class Branch:
     """Some rows of a job, and the sinks that they go to in order."""
@@ -114,10 +126,11 @@ class Consumer:
         decoded = self.decoded()
         if intake is None:
             return self.start(name, derive(decoded), *sinks, mode=mode)
-        # Spark computes a shuffle once if both branches need the very same one. Counting every
-        # column, which also shows in the progress reports, keeps each branch from narrowing it.
-        filled = [F.count(column).alias(column) for column in decoded.columns]
-        shared = decoded.repartition(*TOPIC_POSITION).observe("decoded", *filled)
+        # Spark computes a shuffle once if both branches need the very same one. A count for the
+        # progress reports that names every column keeps each branch from narrowing it.
+        defective = F.count(F.when(F.col("reason").isNotNull(), F.struct(*decoded.columns)))
+        shuffled = decoded.repartition(*TOPIC_POSITION)
+        shared = shuffled.observe("messages", defective.alias("defective"))
         return self.start_branches(name, [intake(shared), Branch(derive(shared), sinks)], mode)
 
     def start_branches(self, name: str, branches: Sequence[Branch], mode: Mode) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.schemas import READINGS, Layout
 from millrace.sources.tables import KeyedTable
-from millrace.streaming.consumer import Branch, Consumer, Intake, Sink
+from millrace.streaming.consumer import Branch, Consumer, Intake, Sink, side_by_side
 from millrace.topic import codec
 from millrace.topic.quarantine import first_deliveries, set_aside
 
@@ -36,8 +36,12 @@ def raw_intake(
     """
 
     def store(batch: DataFrame) -> None:
-        set_aside(codec.rejected(batch), quarantine, strict=strict)
-        raw.insert_new(first_deliveries(codec.accepted(batch)).select(*READINGS.columns))
+        rejected = codec.rejected(batch)
+        readings = first_deliveries(codec.accepted(batch)).select(*READINGS.columns)
+        if strict:
+            set_aside(rejected, quarantine, strict=True)
+        steps = partial(quarantine.insert_new, rejected), partial(raw.insert_new, readings)
+        side_by_side(batch.sparkSession, *steps)
 
     return lambda decoded: Branch(decoded, [store, *more_sinks])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from millrace.operators.windows import (
 from millrace.schemas import TYPED_SERIES
 from millrace.sources.tables import KeyedTable
 from millrace.streaming.clock import clock_windows, event_time_at, with_event_clock
-from millrace.streaming.consumer import Consumer, Intake, Sink
+from millrace.streaming.consumer import Consumer, Intake, Sink, side_by_side
 from millrace.topic import codec
 
 LONGEST_CLOCK_LEAD = MINUTE
@@ -55,8 +56,11 @@ def start_event_windows(
         )
         return _finish(summaries, windows, levels)
 
-    sinks = aggregates.insert_new, *more_sinks
-    return consumer.start_derived(f"event-{windows.label}", aggregate, *sinks, intake=intake)
+    def store(rows: DataFrame) -> None:
+        sinks = aggregates.insert_new, *more_sinks
+        side_by_side(consumer.spark, *(partial(sink, rows) for sink in sinks))
+
+    return consumer.start_derived(f"event-{windows.label}", aggregate, store, intake=intake)
 
 
 def start_wall_clock_windows(
