@@ -129,7 +129,8 @@ class Consumer:
         # Spark computes a shuffle once if both branches need the very same one. A count for the
         # progress reports that names every column keeps each branch from narrowing it.
         defective = F.count(F.when(F.col("reason").isNotNull(), F.struct(*decoded.columns)))
-        shuffled = decoded.repartition(*TOPIC_POSITION)
+        # Spark would skip a shuffle by the position itself if the topic is already spread that way.
+        shuffled = decoded.repartition(F.xxhash64(*TOPIC_POSITION))
         shared = shuffled.observe("messages", defective.alias("defective"))
         return self.start_branches(name, [intake(shared), Branch(derive(shared), sinks)], mode)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.functions.times import SECOND
+from millrace.operators import sizes
 from millrace.operators.windows import SLIDING_MINUTES, TUMBLING_MINUTES, Windows
 from millrace.schemas import AGGREGATES, QUARANTINE, READINGS
 from millrace.sources.topics import FolderTopic
@@ -169,6 +170,20 @@ def test_a_job_parses_the_topic_once_and_logs_all_it_stores(producer, consumer,
     assert_same_rows(BatchLog.of(consumer).read(AGGREGATES.ddl), tables[0].read())
 
 
+def test_both_branches_share_the_parsing_of_a_topic_that_is_spread_over_all_cores(
+    producer, consumer, workspace, monkeypatch, capsys
+):
+    monkeypatch.setattr(sizes, "WORTH_A_TASK_BYTES", 1)
+    tables = workspace.table("aggregates", AGGREGATES), workspace.table("quarantine", QUARANTINE)
+    producer.send(0, measured(0))
+    run_to_end(jobs.start_event_minutes_job(consumer, *tables))
+    # This batch leaves the watermark where it is, so no empty batch follows with a plan of its own.
+    producer.send(1, measured(0), "corrupted for the test")
+    run_to_end(query := jobs.start_event_minutes_job(consumer, *tables))
+    query.explain()
+    assert capsys.readouterr().out.count("from_json(StructField(items") == 1
+
+
 def test_a_message_read_hours_late_counts_in_its_arrival_minute(producer, consumer, workspace):
     tables = workspace.table("aggregates", AGGREGATES), workspace.table("quarantine", QUARANTINE)
     for arrival, value in ((10, 2.0), (7200, 9.0), (7201, 9.0), (20, 4.0)):
