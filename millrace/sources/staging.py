@@ -17,6 +17,7 @@ import threading
 import time
 import uuid
 from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -33,6 +34,8 @@ RETIRED_AT = "%Y%m%dT%H%M%S"
 # Another job's change counts as abandoned once nothing has moved for this long.
 ABANDONED_SECONDS = 30
 POLL_SECONDS = 0.2
+# A rename on an object store is a copy, which is mostly spent waiting.
+MOVES_AT_ONCE = 16
 
 Move = tuple[StoragePath, StoragePath]
 
@@ -136,8 +139,7 @@ class StagedFolder:
                         name for name in noted["out"] if _flat(name) not in moved_out
                     ]
                     incoming = [name for name in noted["in"] if (change.incoming / name).exists()]
-                    for source, target in self._moves(change, incoming):
-                        source.rename(target)
+                    self._move(change, incoming, done=[])
                 self._retire(change)
 
     def _commit(self, change: Change, whole_folders: bool) -> None:
@@ -174,9 +176,7 @@ class StagedFolder:
     def _move_or_undo(self, change: Change, incoming: Sequence[str]) -> None:
         done: list[Move] = []
         try:
-            for source, target in self._moves(change, incoming):
-                source.rename(target)
-                done.append((source, target))
+            self._move(change, incoming, done)
         except Exception:
             for source, target in reversed(done):
                 target.rename(source)
@@ -186,19 +186,29 @@ class StagedFolder:
                 change.note.delete()
             raise
 
-    def _moves(self, change: Change, incoming: Sequence[str]) -> list[Move]:
-        """Make the target folders, and order the moves so that old entries leave last."""
+    def _move(self, change: Change, incoming: Sequence[str], done: list[Move]) -> None:
+        """Move the entries side by side, the old ones last, and list each move in ``done``."""
+        replaced = set(change.outgoing) & set(incoming)
+
+        def move(source: StoragePath, target: StoragePath) -> None:
+            source.rename(target)
+            done.append((source, target))
+
+        def take_out(name: str) -> None:
+            move(self.root / name, change.removed / _flat(name))
+
+        def bring_in(name: str) -> None:
+            if name in replaced:
+                take_out(name)
+            move(change.incoming / name, self.root / name)
+
+        folders = [self.root / folder for folder in set(map(posixpath.dirname, incoming))]
         if change.outgoing:
-            change.removed.make_folder()
-        for folder in set(map(posixpath.dirname, incoming)):
-            (self.root / folder).make_folder()
-        out = {name: (self.root / name, change.removed / _flat(name)) for name in change.outgoing}
-        moves = []
-        for name in incoming:
-            if name in out:
-                moves.append(out.pop(name))
-            moves.append((change.incoming / name, self.root / name))
-        return [*moves, *out.values()]
+            folders.append(change.removed)
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(StoragePath.make_folder, folders))
+            list(pool.map(bring_in, incoming))
+            list(pool.map(take_out, set(change.outgoing) - replaced))
 
     def _retire(self, change: Change) -> None:
         now = self._run_time or datetime.now(UTC)

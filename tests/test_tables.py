@@ -193,6 +193,20 @@ def test_a_failed_move_leaves_any_reader_all_rows(spark, folder, monkeypatch, wr
     assert folder.root.glob("_*/*") == []
 
 
+def test_the_dates_of_an_overwrite_move_side_by_side(spark, folder, monkeypatch):
+    rename, both_moving = StoragePath.rename, Barrier(2)
+
+    def rename_together(source, target):
+        if source.parent.name == "in":
+            both_moving.wait(timeout=30)
+        rename(source, target)
+
+    monkeypatch.setattr(StoragePath, "rename", rename_together)
+    rows = [reading(at(0), value=2.0), reading(at(DAY), value=2.0)]
+    folder.overwrite(frame(spark, READINGS, rows))
+    assert_same_rows(folder.read(), rows)
+
+
 @pytest.mark.parametrize("write", ["insert_new", "upsert"])
 def test_two_writers_cannot_repeat_a_key(spark, folder, monkeypatch, write):
     both_prepared, take_turn, turns = Barrier(2), staging.StagedFolder._take_turn, count()
