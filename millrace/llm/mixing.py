@@ -118,9 +118,9 @@ def _fill(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFra
     while True:
         is_full = F.col("weight") * level >= cap
         full, held, open_weight = sources.agg(
-            F.count_if(is_full), F.sum(F.when(is_full, cap)), F.sum(
-                F.when(~is_full, F.col("weight"))
-            )
+            F.count_if(is_full),
+            F.sum(F.when(is_full, cap)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if full <= clamped or not open_weight:
             break

@@ -185,9 +185,8 @@ def _read_documents(batches: Iterator[pa.RecordBatch], as_bytes: bool) -> Iterat
         ids, lengths = _ids_of(page), np.asarray(page["lengths"].values)
         bounds = bounds_of(lengths)
         if as_bytes:
-            listed = Texts(
-                ids.astype(ID, copy=False).view(np.uint8), bounds * ID.itemsize
-            ).to_arrow()
+            data = ids.astype(ID, copy=False).view(np.uint8)
+            listed = Texts(data, bounds * ID.itemsize).to_arrow()
         else:
             listed = to_lists(ids.astype(np.int64), lengths)
         yield pa.record_batch(
