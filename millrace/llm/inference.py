@@ -20,7 +20,8 @@ ship_with_tasks(__name__)
 def of_text(spark: SparkSession, model: Callable[[Texts], pa.Array], kind: str) -> Column:
     """A column of the SQL type ``kind`` that ``model`` computes from bounded batches of ``text``.
 
-    The model must have a size that does not grow with the data, since it is broadcast.
+    The model must have a size that does not grow with the data, since it is broadcast. It sees
+    a replacement character wherever a text is not valid UTF-8.
     """
     # A broadcast would only name the model's classes, which executors need not have installed.
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
@@ -32,4 +33,4 @@ def of_text(spark: SparkSession, model: Callable[[Texts], pa.Array], kind: str)
             yield pa.concat_arrays([loaded(Texts.of(text[part])) for part in text_slices(text)])
         release_memory()
 
-    return F.arrow_udf(apply, kind)(text_or_empty())
+    return F.arrow_udf(apply, kind)(F.make_valid_utf8(text_or_empty()))

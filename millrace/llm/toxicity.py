@@ -45,15 +45,17 @@ class ToxicitySettings:
         min_lift: How many times more often toxic text than clean text must use a cue.
         penalty: The clean occurrences that every cue is assumed to have beyond those seen.
         gain: The penalty makes the weights too timid on new text, so they are scaled by this.
+        iterations: Fitting stops early on purpose. In the end the fewest cues that explain the
+            examples would take all blame from the insults that only ever appeared beside them.
         min_weight: Cues that end up weaker than this are forgotten.
     """
 
     max_examples: int = 50_000
     max_bytes: int = 48 * 1024 * 1024
     min_lift: float = 8.0
-    penalty: float = 1.0
-    gain: float = 1.6
-    iterations: int = 100
+    penalty: float = 2.0
+    gain: float = 2.6
+    iterations: int = 25
     min_weight: float = 0.001
     seed: int = 0
 
@@ -97,7 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     """Add the probability that each row's whole ``text`` is toxic, replacing any such ``column``.
 
     Only the text counts, so every row stays and equal texts tie, whatever their other columns
-    hold. Null and empty texts get the lowest score, and length never dilutes a cue.
+    hold. Null and empty texts get the lowest score, and length never dilutes a cue. Cues match in
+    either case, in any script.
     """
     return docs.withColumn(column, _score(docs.sparkSession, model))
 
@@ -117,9 +120,10 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 def _features(vocabulary: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word's number and the hash of the word, of one of its starts or of its ends."""
-    characters, bounds = vocabulary.characters()
+    caseless = Texts.of(pc.utf8_lower(vocabulary.to_arrow(pa.string())))
+    characters, bounds = caseless.characters()
     codes, lengths = characters.hashes(), np.diff(bounds)
-    words, hashes = [np.arange(len(vocabulary))], [vocabulary.hashes()]
+    words, hashes = [np.arange(len(vocabulary))], [caseless.hashes()]
     for edge, step in ((bounds[:-1], 1), (bounds[1:] - 1, -1)):
         word, affix = words[0], scramble(np.full(len(vocabulary), step))
         for length in range(1, AFFIX_LENGTHS.stop):

@@ -52,7 +52,7 @@ def toxicity_model(spark):
 
 @pytest.mark.parametrize(
     ("query", "label", "threshold", "least_f1"),
-    [(quality_scores, "quality", 0.5, 0.97), (toxicity_scores, "toxic", 0.7, 0.85)],
+    [(quality_scores, "quality", 0.5, 0.97), (toxicity_scores, "toxic", 0.7, 0.9)],
 )
 def test_held_out_accuracy(spark, data_root, query, label, threshold, least_f1):
     folder = data_root / "sf0.1"
@@ -95,9 +95,8 @@ def test_quality_of_odd_rows(spark, quality_model):
     good = prose(rng, 50)
     long_junk = f"{good} {prose(rng, 100_000).upper().replace(' ', '!! ')}"
     rows = [(1, good), (1, good), (None, good), (2, None), (3, ""), (4, long_junk)]
-    scored = score_quality(documents(spark, rows), quality_model).select(
-        "doc_id", "score"
-    ).collect()
+    docs = documents(spark, rows)
+    scored = score_quality(docs, quality_model).select("doc_id", "score").collect()
     scores = dict(scored)
     assert len(scored) == len(rows) and len(set(scored)) == len(scores)
     assert scores[1] == scores[None] > 0.5 > scores[4] and 0 <= scores[2] == scores[3] <= 1
@@ -115,6 +114,23 @@ def test_toxicity_of_disguised_and_odd_rows(spark, toxicity_model):
     assert kept.schema == docs.schema and kept.count() == len(clean) + 2
 
 
+def test_cues_match_in_either_case_of_any_script(spark):
+    rng = random.Random(8)
+    insults = ["", "crétin", "", "дурак"]
+    texts = {key: f"{prose(rng, 30)} {insults[key % 4]} good" for key in range(120)}
+    labels = frame(spark, LABELS, [(key, key % 2) for key in texts])
+    model = train_toxicity_model(documents(spark, texts.items()), labels)
+    lower, upper = (
+        model.scores(Texts.of(pa.array(words))) for words in (insults[1::2], ["CRÉTIN", "ДУРАК"])
+    )
+    assert upper == pytest.approx(lower) and min(upper) >= 0.7
+
+
+def test_text_that_is_not_valid_utf8_is_scored(spark, toxicity_model):
+    docs = spark.sql("SELECT concat('idiot ba', CAST(X'80C3FF' AS STRING)) AS text")
+    assert score_toxicity(docs, toxicity_model).select("score").first().score >= 0.7
+
+
 def test_restoring_leaves_plain_text_alone(spark, toxicity_model):
     expected = {
         "ba 1d10t,  de\ni.d.i.o.t": "ba idiot,  de\nidiot",
