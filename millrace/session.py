@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise each stream query gets a class loader of its own, which compiles all generated code
+    # anew and looks up its classes over the network. The library adds no classes to a session.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
