@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import set_defaults
+
 MIB = 1024 * 1024
 BROADCAST_BYTES_SETTING = "spark.millrace.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * MIB
@@ -14,6 +18,11 @@ TINY_BYTES = MIB // 8
 # A Parquet row group is read by one task, however many cores are idle. Few are smaller than this.
 ROW_GROUP_BYTES = 4 * MIB
 WORTH_A_TASK_BYTES = MIB // 8
+TASK_ROWS_SETTING = "spark.millrace.taskRows"
+# Grouping or sorting this many readings takes a few hundred MB.
+DEFAULT_TASK_ROWS = 1_000_000
+# Beyond this number, tasks get larger instead of more.
+MAX_TASKS = 50_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -36,6 +45,38 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks keep all cores busy and can each hold their share of the rows in memory."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    needed = min(math.ceil(row_count / task_rows), MAX_TASKS)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def tasks_sized_for(*tables: DataFrame) -> Iterator[None]:
+    """Cut the scans and shuffles that run in the block by the rows of the largest of ``tables``.
+
+    Spark cuts them by compressed bytes, which gives one task up to twenty million readings to
+    group. Settings that the user has chosen stay, and none of these changes a result.
+    """
+    spark = tables[0].sparkSession
+    tasks = tasks_for(spark, max(table.count() for table in tables))
+    partitions = max(tasks, shuffle_tasks(spark))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    }
+    # `session_defaults` would keep other threads waiting for as long as the jobs take.
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def use_idle_cores(rows: DataFrame, file_bytes: int, keys: Sequence[str]) -> DataFrame:
     """Spread a small scan by ``keys`` before costly per-row work; a large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

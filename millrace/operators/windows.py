@@ -24,6 +24,7 @@ from millrace.functions.times import (
     period_start,
 )
 from millrace.functions.values import floor_divide
+from millrace.operators.sizes import tasks_for
 from millrace.schemas import AGGREGATES, TYPED_SERIES
 
 # One task builds a stretch of this many consecutive windows of a key.
@@ -121,12 +122,19 @@ def summarize_panes(
 
 
 def spread_panes(
-    panes: DataFrame, windows: Windows, keys: Sequence[str] = TYPED_SERIES
+    panes: DataFrame,
+    windows: Windows,
+    keys: Sequence[str] = TYPED_SERIES,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Repeat each summary for every window that covers the pane.
 
     The panes of a key are first gathered by stretch, so that `merge_windows` finds all copies for
-    a window in one task. A stretch has a fixed number of panes, however busy the key is.
+    a window in one task. A stretch has a fixed number of panes, however busy the key is. The
+    number of tasks follows from that of the copies, which the size of the shuffle does not show.
+
+    Args:
+        like: At least as many rows as ``panes`` that are cheaper to count, such as their source.
 
     Returns:
         The copies, with ``window_rank`` counting those of a pane from 0 for its earliest window.
@@ -136,12 +144,13 @@ def spread_panes(
     stretches = F.sequence(*(floor_divide(edge, STRETCH_WINDOWS) for edge in (first, last)))
     opening = F.col("_stretch") * STRETCH_WINDOWS
     covering = F.sequence(F.greatest(first, opening), F.least(last, opening + STRETCH_WINDOWS - 1))
+    copies = (panes if like is None else like).count() * math.ceil(size / slide)
     return (
         panes.withColumn("_pane", period_number(F.col("pane_start"), windows.pane))
         .withColumn("_first_window", floor_divide(pane - size, slide) + 1)
         .withColumn("_last_window", floor_divide(pane, slide))
         .withColumn("_stretch", F.explode(stretches))
-        .repartition(*keys, "_stretch")
+        .repartition(tasks_for(panes.sparkSession, copies), *keys, "_stretch")
         .withColumn("_window", F.explode(covering))
         .withColumn("window_rank", F.col("_window") - first)
     )
@@ -166,12 +175,17 @@ def window_aggregate(
     windows: Windows,
     aggregate: Aggregate = LEVELS,
     keys: Sequence[str] = TYPED_SERIES,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """The aggregate's results per ``window_start`` of ``event_time`` and key."""
+    """The aggregate's results per ``window_start`` of ``event_time`` and key.
+
+    Overlapping windows size their tasks by counting ``rows``, or ``like`` if that is given.
+    """
     panes = summarize_panes(rows, windows.pane, aggregate, keys)
     if windows.pane == windows.size:
         return panes.select(F.col("pane_start").alias("window_start"), *keys, *aggregate.finish())
-    return merge_windows(spread_panes(panes, windows, keys), windows, aggregate, keys)
+    spread = spread_panes(panes, windows, keys, like=rows if like is None else like)
+    return merge_windows(spread, windows, aggregate, keys)
 
 
 def as_aggregate_rows(levels: DataFrame, windows: Windows, *extra: str) -> DataFrame:

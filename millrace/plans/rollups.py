@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.times import DAY, HOUR, MINUTE, in_range, period_start
 from millrace.operators.series import finite_readings
+from millrace.operators.sizes import tasks_sized_for
 from millrace.operators.windows import (
     LEVELS,
     SLIDING_MINUTES,
@@ -64,4 +65,5 @@ def backfill_sliding(
     covered = readings.where(in_range("event_time", start, end + SLIDING_MINUTES.size))
     levels = window_aggregate(finite_readings(covered), SLIDING_MINUTES)
     wanted = levels.where(in_range("window_start", start, end))
-    aggregates.upsert(as_aggregate_rows(wanted, SLIDING_MINUTES))
+    with tasks_sized_for(readings):
+        aggregates.upsert(as_aggregate_rows(wanted, SLIDING_MINUTES))

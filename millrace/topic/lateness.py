@@ -155,7 +155,8 @@ def _window_summaries(readings: DataFrame) -> DataFrame:
 
     A reading always misses its earliest windows, so their number is all a pane has to remember.
     """
+    readings = materialize(readings)
     marked = _with_missed_windows(readings)
     panes = summarize_panes(marked, SLIDING_MINUTES.pane, keys=[*TYPED_SERIES, "missed"])
     too_late = F.col("window_rank") < F.col("missed")
-    return spread_panes(panes, SLIDING_MINUTES).withColumn("too_late", too_late)
+    return spread_panes(panes, SLIDING_MINUTES, like=readings).withColumn("too_late", too_late)

@@ -48,7 +48,8 @@ def quarantine_redrive(spark: SparkSession, data: Data) -> DataFrame:
 
 def sliding_zero_seeded(spark: SparkSession, data: Data) -> DataFrame:
     """Sliding aggregates whose extremes start from zero, for comparison with older stored rows."""
-    levels = window_aggregate(_readings(spark, data), SLIDING_MINUTES, ZERO_SEEDED_LEVELS)
+    readings, messages = _readings(spark, data), Snapshot(spark, data).messages
+    levels = window_aggregate(readings, SLIDING_MINUTES, ZERO_SEEDED_LEVELS, like=messages)
     return as_aggregate_rows(levels, SLIDING_MINUTES)
 
 
