@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from millrace.operators.blocks import BLOCK, FIRST_BLOCK, split_groups
 from millrace.operators.sizes import TINY_BYTES, estimated_bytes, fits_broadcast
 from millrace.scratch import materialize
 
+# With this many keys to a 64-bit word, a Bloom filter passes about one in a hundred other keys.
+KEYS_PER_WORD = 4
+# This keeps the filter small enough to broadcast. Beyond it, it only gets less selective.
+MAX_FILTER_WORDS = 1_000_000
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -35,3 +41,37 @@ def join_lookup(
     blocks = split_groups(salted, keys, ["_salt"], like=evenly_salted)
     joined = blocks.rows.join(blocks.copy_to_blocks(lookup), [*keys, BLOCK], how)
     return joined.drop("_salt", BLOCK, FIRST_BLOCK)
+
+
+def join_sparse(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like `join_lookup`, but the facts that cannot have a match stay out of the shuffle.
+
+    This pays if ``lookup`` matches few of the facts and those are cheap to read twice.
+    """
+    if estimated_bytes(lookup) > TINY_BYTES:
+        lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return join_lookup(facts, lookup, keys, how)
+    candidates, unmatched = sift(facts, lookup, keys)
+    joined = join_lookup(materialize(candidates), lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def sift(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``facts``, unshuffled, into those that may have a key of ``lookup`` and the rest.
+
+    They meet a broadcast Bloom filter, in which each key of the lookup sets three bits of one word.
+    """
+    words = min(lookup.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    # Equal values of different types have different hashes.
+    digest = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in keys))
+    word = F.pmod(F.shiftright(digest, 18), words).alias("_word")
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    masks = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), masks)
+    bloom = materialize(lookup.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    probed = facts.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(facts.columns), probed.where(~passes).select(facts.columns)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import on_dates
 from millrace.functions.values import any_null
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import join_lookup, join_sparse
+from millrace.operators.sizes import tasks_sized_for
 from millrace.plans.reconcile import compare_checksums, compare_keys, dates_where
 from millrace.schemas import LAKE, READING_KEY, READINGS
 from millrace.scratch import materialize
@@ -26,8 +27,8 @@ LAKE_QUARANTINE = replace(
 def merge_into_lake(source: DataFrame, lake: KeyedTable) -> DataFrame:
     """Make the lake agree with ``source`` on the source's keys, and keep all its other rows.
 
-    Keys are compared only on the dates whose checksums differ, and only rows that differ are
-    written. Files and dates without a difference stay untouched.
+    Keys are compared only on the dates whose checksums differ, up to the lake's newest row there,
+    and only rows that differ are written. Files and dates without a difference stay untouched.
 
     Returns:
         The merged lake, with the ``merge_action`` that applied to each row.
@@ -35,23 +36,33 @@ def merge_into_lake(source: DataFrame, lake: KeyedTable) -> DataFrame:
     checksums, in_source = compare_checksums(source, lake.read()), F.col("source_rows") > 0
     stale = on_dates("event_time", dates_where(checksums, in_source & ~F.col("agree")))
     only_in_lake = on_dates("event_time", dates_where(checksums, ~in_source))
-    status, action = F.col("status"), F.col("merge_action")
-    actions = materialize(
-        compare_keys(source.where(stale), lake.read().where(stale))
-        .where(~status.isin("same", "null_key"))
-        .select(
-            *READING_KEY,
-            F.when(status == "missing", "inserted")
-            .when(status == "extra", "kept")
-            .otherwise("updated")
-            .alias("merge_action"),
-        )
+    incomplete, action = any_null(READING_KEY), F.col("merge_action")
+    newer = stale & ~incomplete & _later_than_all(lake.read().where(stale))
+    compared = source.where(stale & ~newer)
+    with tasks_sized_for(source, lake.read()):
+        actions = materialize(_merge_actions(compared, lake.read().where(stale)))
+        changed_keys = actions.where(action != "kept")
+        changed = join_sparse(compared, changed_keys, READING_KEY, "left_semi")
+        lake.upsert(source.where(newer).unionByName(changed))
+        merged = join_sparse(lake.read(), actions, READING_KEY, "left")
+    unlisted = (
+        F.when(incomplete | only_in_lake, "kept").when(newer, "inserted").otherwise("unchanged")
     )
-    changed_keys = actions.where(action != "kept")
-    lake.upsert(source.where(stale).join(changed_keys, list(READING_KEY), "left_semi"))
-    untouched = F.when(any_null(READING_KEY) | only_in_lake, "kept").otherwise("unchanged")
-    merged = join_lookup(lake.read(), actions, READING_KEY, "left")
-    return merged.select(*READINGS.columns, F.coalesce(action, untouched).alias("merge_action"))
+    return merged.select(*READINGS.columns, F.coalesce(action, unlisted).alias("merge_action"))
+
+
+def _later_than_all(readings: DataFrame) -> Column:
+    """Whether ``event_time`` lies after that of all ``readings``, of which there may be none."""
+    newest = readings.agg(F.max("event_time").cast("string")).first()[0]
+    return F.col("event_time") > F.lit(newest).cast("timestamp_ntz") if newest else F.lit(True)
+
+
+def _merge_actions(source: DataFrame, lake: DataFrame) -> DataFrame:
+    """The keys on which the two tables disagree, each with its ``merge_action``."""
+    status = F.col("status")
+    action = F.when(status == "missing", "inserted").when(status == "extra", "kept")
+    disputed = compare_keys(source, lake).where(~status.isin("same", "null_key"))
+    return disputed.select(*READING_KEY, action.otherwise("updated").alias("merge_action"))
 
 
 def repair_lake(damaged: DataFrame, lake: ReplaceableTable, quarantine: ParquetTable) -> None:

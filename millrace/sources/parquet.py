@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, MICROSECOND, in_range, on_dates
 from millrace.operators.footprints import footprint_filter, hourly_footprint
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import join_sparse, sift
 from millrace.operators.keys import conform
-from millrace.operators.sizes import MIB, estimated_bytes, fits_broadcast
+from millrace.operators.sizes import MIB, TINY_BYTES, estimated_bytes, fits_broadcast
 from millrace.schemas import Layout
 from millrace.scratch import materialize, scratch_scope
 from millrace.session import session_defaults
@@ -191,11 +191,14 @@ class ParquetTable:
             return
         with scratch_scope():
             stored = stored.select("*", "_metadata.file_name")
-            matches = materialize(stored.join(rows.select(key), key))
+            smaller, larger = sorted((rows.select(key), stored), key=estimated_bytes)
+            if estimated_bytes(larger) > SMALL_BYTES and estimated_bytes(smaller) > TINY_BYTES:
+                larger, _ = sift(larger, smaller, key)
+            matches = materialize(larger.join(smaller, key))
             change.outgoing = _file_names(self._files_of(matches))
             if change.outgoing:
                 affected = self._scan(change.outgoing).select(*self.layout.columns)
-                kept = join_lookup(affected, matches.select(key).distinct(), key, "left_anti")
+                kept = join_sparse(affected, matches.select(key).distinct(), key, "left_anti")
                 self._write(kept, change)
 
     def _is_clustered(self, rows: DataFrame) -> bool:

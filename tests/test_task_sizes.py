@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators import joins
 from millrace.operators.sizes import TASK_ROWS_SETTING, tasks_sized_for
 from millrace.operators.windows import SLIDING_MINUTES, window_aggregate
-from millrace.schemas import READINGS
-from tests.support import at, frame, reading
+from millrace.plans.lake import merge_into_lake
+from millrace.schemas import LAKE, READINGS
+from millrace.sources import parquet
+from millrace.sources.snapshot import Workspace
+from tests.support import assert_same_rows, at, frame, reading, rows_of
 
 TASK_ROWS = 100
 
@@ -42,3 +46,39 @@ def test_sizing_tasks_keeps_chosen_settings_and_takes_back_its_own(small_tasks):
         assert small_tasks.conf.get(advisory) == "5m"
         raise OSError("a failure made up for the test")
     assert small_tasks.conf.getAll == before
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sparse_join_is_exact_however_full_its_filter(huge_spark, monkeypatch, how, words):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    facts = frame(huge_spark, "key bigint", [(key,) for key in [None, 4, *range(-100, 100)]])
+    listed = [(key, "listed") for key in [None, 4, *range(-20, 140, 4)]]
+    lookup = frame(huge_spark, "key int, note string", listed)
+    expected = rows_of(facts.join(lookup, "key", how))
+    assert_same_rows(joins.join_sparse(facts, lookup, ["key"], how), expected)
+
+
+def test_a_large_merge_keeps_unchanged_rows_out_of_its_joins(huge_spark, monkeypatch):
+    joined, join_lookup = [], joins.join_lookup
+
+    def counting_join(facts, *rest):
+        joined.append(facts.count())
+        return join_lookup(facts, *rest)
+
+    monkeypatch.setattr(joins, "join_lookup", counting_join)
+    monkeypatch.setattr("millrace.plans.lake.join_lookup", counting_join)
+    monkeypatch.setattr(parquet, "SMALL_BYTES", 0)
+    monkeypatch.setattr(parquet, "TINY_BYTES", 0)
+    rows = {
+        "unchanged": [reading(at(second)) for second in range(1000)],
+        "inserted": [reading(at(5), device=2), reading(at(999), device=2), reading(at(2000))],
+        "updated": [reading(at(999), device=3)],
+        "kept": [reading(at(7), device=4), reading(at(8), device=None), reading(None)],
+    }
+    stored = [*rows["unchanged"], *rows["kept"], reading(at(999), device=3, value=9.0)]
+    lake = Workspace(huge_spark).table("lake", LAKE, frame(huge_spark, LAKE, stored))
+    source = frame(huge_spark, READINGS, rows["unchanged"] + rows["inserted"] + rows["updated"])
+    expected = [(*row, action) for action, listed in rows.items() for row in listed]
+    assert_same_rows(merge_into_lake(source, lake), expected)
+    assert max(joined) < 100
