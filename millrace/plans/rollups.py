@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.functions.times import DAY, HOUR, MINUTE, in_range, period_start
+from millrace.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    in_range,
+    period_number,
+    period_start,
+)
 from millrace.operators.series import finite_readings
-from millrace.operators.sizes import tasks_sized_for
+from millrace.operators.sizes import tasks_for, tasks_sized_for
 from millrace.operators.windows import (
     LEVELS,
     SLIDING_MINUTES,
@@ -42,17 +52,27 @@ PANES = Layout(
 
 def store_panes(readings: DataFrame, panes: KeyedTable) -> None:
     """Store the sum, extremes and count of every 10 seconds of finite readings."""
-    panes.upsert(summarize_panes(finite_readings(readings), SLIDING_MINUTES.pane))
+    with tasks_sized_for(readings):
+        panes.upsert(summarize_panes(finite_readings(readings), SLIDING_MINUTES.pane))
 
 
 def roll_up(panes: DataFrame, grains: Mapping[str, timedelta] = GRAINS) -> DataFrame:
-    """Aggregates at every grain, merged from the panes' sums in one scan and one shuffle."""
+    """Aggregates at every grain, merged from the panes' sums in one scan and one shuffle.
+
+    The panes of a series are gathered by stretches that cut no period, and only then repeated for
+    each grain. A stretch has a fixed number of panes, however busy the series is.
+    """
+    stretch = math.lcm(*(length // MICROSECOND for length in grains.values())) * MICROSECOND
+    tasks = tasks_for(panes.sparkSession, panes.count() * len(grains))
+    panes = panes.withColumn("_stretch", period_number(F.col("pane_start"), stretch))
+    panes = panes.repartition(tasks, *TYPED_SERIES, "_stretch")
     for grain, length in grains.items():
         panes = panes.withColumn(grain, period_start("pane_start", length))
+    starts = F.create_map(*(part for grain in grains for part in (F.lit(grain), F.col(grain))))
     keys = ["grain", "period_start", *TYPED_SERIES]
     return (
-        panes.unpivot([*TYPED_SERIES, *LEVELS.partials], list(grains), "grain", "period_start")
-        .groupBy(*keys)
+        panes.select("*", F.explode(starts).alias("grain", "period_start"))
+        .groupBy(*keys, "_stretch")
         .agg(*LEVELS.merge())
         .select(*keys, *LEVELS.finish())
     )

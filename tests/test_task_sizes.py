@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import MINUTE
 from millrace.operators import joins
 from millrace.operators.sizes import TASK_ROWS_SETTING, tasks_sized_for
 from millrace.operators.windows import SLIDING_MINUTES, window_aggregate
+from millrace.plans import rollups
 from millrace.plans.lake import merge_into_lake
 from millrace.schemas import LAKE, READINGS
 from millrace.sources import parquet
@@ -82,3 +84,20 @@ def test_a_large_merge_keeps_unchanged_rows_out_of_its_joins(huge_spark, monkeyp
     expected = [(*row, action) for action, listed in rows.items() for row in listed]
     assert_same_rows(merge_into_lake(source, lake), expected)
     assert max(joined) < 100
+
+
+def test_more_panes_are_rolled_up_by_more_tasks(small_tasks):
+    readings = frame(small_tasks, READINGS, [reading(at(0), device) for device in range(1000)])
+    panes = Workspace(small_tasks).table("panes", rollups.PANES)
+    rollups.store_panes(readings, panes)
+    rolled = rollups.roll_up(panes.read())
+    assert rolled.count() == 3000
+    assert fullest_task(rolled) <= 2 * TASK_ROWS
+
+
+def test_grains_that_do_not_nest_are_rolled_up_whole(spark, workspace):
+    readings = frame(spark, READINGS, [reading(at(60 * minute)) for minute in range(12)])
+    panes = workspace.table("panes", rollups.PANES)
+    rollups.store_panes(readings, panes)
+    rolled = rollups.roll_up(panes.read(), {"two": 2 * MINUTE, "three": 3 * MINUTE})
+    assert_same_rows(rolled.select("grain", "reading_count"), 6 * [("two", 2)] + 4 * [("three", 3)])
