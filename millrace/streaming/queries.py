@@ -190,8 +190,7 @@ def json_file_replay(
     files = files_per_batch or max(1, spark.sparkContext.defaultParallelism // 2)
     replay.record_lines(Snapshot(spark, data).messages, str(recording), min_files=2 * files)
     run_to_end(replay.start_replay(spark, str(recording), target, work.path("checkpoint"), files))
-    readings = replay.replayed_readings(spark, target)
-    return readings.groupBy(*readings.columns).agg(F.count("*").alias("copies"))
+    return replay.count_copies(replay.replayed_readings(spark, target))
 
 
 def stream_progress_log(spark: SparkSession, data: Data, *, batches: int = 4) -> DataFrame:

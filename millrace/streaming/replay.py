@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import date_of
+from millrace.operators.sizes import tasks_sized_for
 from millrace.schemas import READINGS
+from millrace.scratch import materialize
 from millrace.topic import codec
 
 
@@ -53,6 +55,15 @@ def replayed_readings(spark: SparkSession, target: str) -> DataFrame:
     return _outcome(spark, target, "reading").select(*READINGS.columns)
 
 
+def count_copies(readings: DataFrame) -> DataFrame:
+    """Each distinct reading with its number of ``copies``.
+
+    Most readings come once, so a task holds nearly all the rows that it scans.
+    """
+    with tasks_sized_for(readings):
+        return materialize(readings.groupBy(*readings.columns).agg(F.count("*").alias("copies")))
+
+
 def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
     return _outcome(spark, target, "quarantined").select("source_file", "msg_value", "reason")
 

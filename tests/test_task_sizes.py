@@ -1,5 +1,8 @@
 """Jobs meet more rows with more tasks, and shuffle only the rows that have to move."""
 
+import uuid
+from collections.abc import Callable
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from millrace.plans.lake import merge_into_lake
 from millrace.schemas import LAKE, READINGS
 from millrace.sources import parquet
 from millrace.sources.snapshot import Workspace
+from millrace.streaming import replay
 from tests.support import assert_same_rows, at, frame, reading, rows_of
 
 TASK_ROWS = 100
@@ -32,6 +36,24 @@ def fullest_task(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def widest_stage(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Run ``work``, and return the most tasks that any of its stages had."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def in_one_file(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return Workspace(spark).table("rows", LAKE, frame(spark, LAKE, rows)).read()
+
+
 def test_sliding_windows_get_tasks_for_the_rows_that_they_multiply(small_tasks):
     readings = frame(small_tasks, READINGS, [reading(at(0), device) for device in range(500)])
     windows = window_aggregate(readings, SLIDING_MINUTES)
@@ -101,3 +123,10 @@ def test_grains_that_do_not_nest_are_rolled_up_whole(spark, workspace):
     rollups.store_panes(readings, panes)
     rolled = rollups.roll_up(panes.read(), {"two": 2 * MINUTE, "three": 3 * MINUTE})
     assert_same_rows(rolled.select("grain", "reading_count"), 6 * [("two", 2)] + 4 * [("three", 3)])
+
+
+def test_more_replayed_readings_are_counted_by_more_tasks(small_tasks):
+    rows = [reading(at(second)) for second in range(30 * TASK_ROWS)]
+    readings, counted = in_one_file(small_tasks, [rows[0], *rows]), []
+    assert widest_stage(small_tasks, lambda: counted.append(replay.count_copies(readings))) >= 30
+    assert_same_rows(counted[0], [(*rows[0], 2), *((*row, 1) for row in rows[1:])])
