@@ -71,18 +71,20 @@ def repair_lake(damaged: DataFrame, lake: ReplaceableTable, quarantine: ParquetT
     Equal rows collapse into one. Rows that lack a required value go to ``quarantine``, and so do
     all rival versions of a key, since nothing says which of them is right.
     """
-    versions = materialize(damaged.groupBy(*READINGS.columns).agg(F.count("*").alias("copies")))
     incomplete = any_null(READINGS.required)
-    contested = (
-        versions.where(~incomplete)
-        .groupBy(*READING_KEY)
-        .agg(F.count("*").alias("rivals"))
-        .where(F.col("rivals") > 1)
-    )
+    # Most rows and keys come once, so a task holds nearly all the rows that it groups.
+    with tasks_sized_for(damaged):
+        versions = materialize(damaged.groupBy(*READINGS.columns).agg(F.count("*").alias("copies")))
+        contested = materialize(
+            versions.where(~incomplete)
+            .groupBy(*READING_KEY)
+            .agg(F.count("*").alias("rivals"))
+            .where(F.col("rivals") > 1)
+        )
     reason = F.when(incomplete, "a required column is null").when(
         F.col("rivals") > 1, "the key has several different rows"
     )
-    judged = join_lookup(versions, materialize(contested), READING_KEY, "left")
+    judged = join_lookup(versions, contested, READING_KEY, "left")
     judged = judged.withColumn("reason", reason)
     # A run that stopped before replacing the lake has set the same rows aside already.
     rejected = judged.dropna(subset="reason").select(*LAKE_QUARANTINE.columns)

@@ -12,12 +12,12 @@ from millrace.operators import joins
 from millrace.operators.sizes import TASK_ROWS_SETTING, tasks_sized_for
 from millrace.operators.windows import SLIDING_MINUTES, window_aggregate
 from millrace.plans import rollups
-from millrace.plans.lake import merge_into_lake
+from millrace.plans.lake import LAKE_QUARANTINE, REPAIRED_LAKE, merge_into_lake, repair_lake
 from millrace.schemas import LAKE, READINGS
 from millrace.sources import parquet
 from millrace.sources.snapshot import Workspace
 from millrace.streaming import replay
-from tests.support import assert_same_rows, at, frame, reading, rows_of
+from tests.support import assert_same_rows, at, data_files, frame, reading, rows_of
 
 TASK_ROWS = 100
 
@@ -130,3 +130,12 @@ def test_more_replayed_readings_are_counted_by_more_tasks(small_tasks):
     readings, counted = in_one_file(small_tasks, [rows[0], *rows]), []
     assert widest_stage(small_tasks, lambda: counted.append(replay.count_copies(readings))) >= 30
     assert_same_rows(counted[0], [(*rows[0], 2), *((*row, 1) for row in rows[1:])])
+
+
+def test_a_larger_lake_is_repaired_by_more_tasks_into_as_few_files(small_tasks):
+    rows = [reading(at(second)) for second in range(30 * TASK_ROWS)]
+    damaged, work = in_one_file(small_tasks, rows), Workspace(small_tasks)
+    lake, quarantine = work.table("lake", REPAIRED_LAKE), work.table("rejected", LAKE_QUARANTINE)
+    assert widest_stage(small_tasks, lambda: repair_lake(damaged, lake, quarantine)) >= 30
+    assert_same_rows(lake.read(), [(*row, 1) for row in rows])
+    assert len(data_files(lake)) == 1
