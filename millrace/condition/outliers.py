@@ -41,7 +41,8 @@ def sudden_jumps(readings: DataFrame, history: int = 30) -> DataFrame:
 
 def stuck_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
     """Runs in which a sensor kept reporting the same finite value."""
-    values = readings.select(*READING_KEY, finite_or_null("sensor_val").alias("stuck_val"))
+    # Adding zero turns -0.0 into 0.0, so that a run of both has one value.
+    values = readings.select(*READING_KEY, (finite_or_null("sensor_val") + 0.0).alias("stuck_val"))
     blocks = split_groups(values, SERIES, ["event_time"])
     return collapse_runs(blocks, "stuck_val", min_rows=min_length).select(
         *SERIES, "started_at", "ended_at", "stuck_val", F.col("row_count").alias("reading_count")

@@ -43,8 +43,7 @@ def collapse_runs(
         }
     )
     at_edge = (F.col(BLOCK) > 0) & (F.col("_opens") | F.col("_closes"))
-    numbered = _number_runs(rows, block).where(F.col(state).isNotNull() | at_edge)
-    runs = _merge(numbered, [*blocks.keys, BLOCK, state], [*maxima, "_opens", "_closes"])
+    runs = _merge(rows.where(F.col(state).isNotNull() | at_edge), block, maxima)
 
     long_enough = F.col("row_count") >= min_rows
     if blocks.any_split:
@@ -54,7 +53,7 @@ def collapse_runs(
         edges = Window.partitionBy(*blocks.keys, "_inner").orderBy("started_at")
         touching = F.col("_opens") & F.lag("_closes").over(edges)
         pieces = pieces.withColumn("_continues", touching & _continues(edges, state, max_gap))
-        runs = _merge(_number_runs(pieces, edges), [*blocks.keys, "_inner", state], maxima)
+        runs = _merge(pieces, edges, maxima)
 
     runs = runs.where(F.col(state).isNotNull() & long_enough)
     return runs.select(*blocks.keys, state, "started_at", "ended_at", "row_count", *maxima)
@@ -67,15 +66,28 @@ def _continues(window: WindowSpec, state: str, max_gap: timedelta | None) -> Col
     return same_state & (F.col("started_at") <= F.lag("ended_at").over(window) + F.lit(max_gap))
 
 
-def _number_runs(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    starts = F.count_if(~F.coalesce("_continues", F.lit(False)))
-    return rows.withColumn("_run", starts.over(window.rowsBetween(Window.unboundedPreceding, 0)))
+def _merge(pieces: DataFrame, window: WindowSpec, maxima: Sequence[str]) -> DataFrame:
+    """The last piece of each run, with the figures of the whole run.
 
-
-def _merge(pieces: DataFrame, keys: Sequence[str], maxima: Sequence[str]) -> DataFrame:
-    return pieces.groupBy(*keys, "_run").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("row_count").alias("row_count"),
-        *(F.max(name).alias(name) for name in maxima),
-    )
+    The figures are carried along the sorted pieces. Grouping would hold all of a task's runs in
+    memory, and a state that keeps changing has about as many runs as rows.
+    """
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    starts, size = ~F.coalesce("_continues", F.lit(False)), F.col("row_count")
+
+    def at_start(value: Column) -> Column:
+        return F.last(F.when(starts, value), ignorenulls=True).over(so_far)
+
+    positions = {
+        "_run": F.count_if(starts).over(so_far),
+        "_reached": F.sum(size).over(so_far),
+        "_ends": F.lead(starts, default=True).over(window),
+    }
+    figures = {
+        "started_at": at_start(F.col("started_at")),
+        "_opens": at_start(F.col("_opens")),
+        "row_count": F.col("_reached") - at_start(F.col("_reached") - size),
+        # The number of the current run outranks all earlier ones.
+        **{name: F.max(F.struct("_run", name)).over(so_far)[name] for name in maxima},
+    }
+    return pieces.withColumns(positions).withColumns(figures).where("_ends")

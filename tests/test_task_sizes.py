@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.condition.outliers import stuck_runs
 from millrace.functions.times import MINUTE
 from millrace.operators import joins
 from millrace.operators.sizes import TASK_ROWS_SETTING, tasks_sized_for
@@ -17,7 +18,7 @@ from millrace.schemas import LAKE, READINGS
 from millrace.sources import parquet
 from millrace.sources.snapshot import Workspace
 from millrace.streaming import replay
-from tests.support import assert_same_rows, at, data_files, frame, reading, rows_of
+from tests.support import assert_same_rows, at, data_files, frame, plan_of, reading, rows_of
 
 TASK_ROWS = 100
 
@@ -139,3 +140,13 @@ def test_a_larger_lake_is_repaired_by_more_tasks_into_as_few_files(small_tasks):
     assert widest_stage(small_tasks, lambda: repair_lake(damaged, lake, quarantine)) >= 30
     assert_same_rows(lake.read(), [(*row, 1) for row in rows])
     assert len(data_files(lake)) == 1
+
+
+def test_runs_are_collapsed_without_holding_them_all(huge_spark):
+    values = [*range(1, 51), *50 * [0.0, -0.0], None, *4 * [7], *5 * [8]]
+    rows = [reading(at(second), value=value) for second, value in enumerate(values)]
+    runs = stuck_runs(frame(huge_spark, READINGS, rows))
+    assert "HashAggregate" not in plan_of(runs)
+    expected = [(1, "probe", at(50), at(149), 0.0, 100), (1, "probe", at(155), at(159), 8.0, 5)]
+    assert_same_rows(runs, expected)
+    assert sorted(str(run.stuck_val) for run in runs.collect()) == ["0.0", "8.0"]
