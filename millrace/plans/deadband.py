@@ -13,6 +13,7 @@ from millrace.operators.blocks import split_groups
 from millrace.operators.recurrence import State, with_recurrence
 from millrace.operators.shipping import ship_with_tasks
 from millrace.schemas import READING_KEY, SERIES, Layout
+from millrace.scratch import materialize
 from millrace.sources.tables import ReplaceableTable
 
 ship_with_tasks(__name__)
@@ -72,7 +73,7 @@ def compress(readings: DataFrame, specs: DataFrame, band_sds: float = BAND_SDS)
 def store(readings: DataFrame, specs: DataFrame, table: ReplaceableTable) -> None:
     """Compress whole dates of ``readings`` into ``table``. Dates without any stay as they are."""
     days = [day for (day,) in readings.select(date_of("event_time")).distinct().collect()]
-    table.replace_dates(days, compress(readings, specs))
+    table.replace_dates(days, materialize(compress(readings, specs)))
 
 
 def _last_kept(rows: np.ndarray, state: State) -> tuple[np.ndarray, State]:

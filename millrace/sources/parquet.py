@@ -17,7 +17,13 @@ from millrace.functions.times import DAY, MICROSECOND, in_range, on_dates
 from millrace.operators.footprints import footprint_filter, hourly_footprint
 from millrace.operators.joins import join_sparse, sift
 from millrace.operators.keys import conform
-from millrace.operators.sizes import MIB, TINY_BYTES, estimated_bytes, fits_broadcast
+from millrace.operators.sizes import (
+    MIB,
+    TINY_BYTES,
+    estimated_bytes,
+    fits_broadcast,
+    tasks_sized_for,
+)
 from millrace.schemas import Layout
 from millrace.scratch import materialize, scratch_scope
 from millrace.session import session_defaults
@@ -97,8 +103,10 @@ class ParquetTable:
 
     def replace_dates(self, days: Sequence[date | None], rows: DataFrame) -> None:
         """Make the partitions of ``days`` hold exactly those of ``rows`` that belong in them."""
-        with self._folder.change(whole_folders=True) as change:
-            self._write(rows.where(on_dates(self.layout.time_column, days)), change)
+        chosen = rows.where(on_dates(self.layout.time_column, days))
+        # Without a shuffle, the tasks that scan the rows also sort them.
+        with self._folder.change(whole_folders=True) as change, tasks_sized_for(rows):
+            self._write(chosen, change, shuffle=not self._is_clustered(chosen))
             change.outgoing = sorted(set(self._date_folders(days)) & set(self._entries()))
 
     def append(self, rows: DataFrame) -> None:

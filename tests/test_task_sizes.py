@@ -150,3 +150,16 @@ def test_runs_are_collapsed_without_holding_them_all(huge_spark):
     expected = [(1, "probe", at(50), at(149), 0.0, 100), (1, "probe", at(155), at(159), 8.0, 5)]
     assert_same_rows(runs, expected)
     assert sorted(str(run.stuck_val) for run in runs.collect()) == ["0.0", "8.0"]
+
+
+def test_dates_that_arrive_together_are_replaced_without_a_shuffle(spark, workspace, monkeypatch):
+    monkeypatch.setattr(parquet, "SMALL_BYTES", 0)
+    monkeypatch.setattr(parquet, "GOOD_FILE_ROWS", 10)
+    rows = [reading(at(second)) for second in range(100)]
+    raw, lake = workspace.table("raw", READINGS), workspace.table("lake", LAKE)
+    for half in (rows[:50], rows[50:]):
+        raw.append(frame(spark, READINGS, half))
+    lake.replace_dates([at(0).date()], raw.read())
+    assert_same_rows(lake.read(), rows)
+    # A shuffle by date would have brought the two files together.
+    assert len(data_files(lake)) == 2
