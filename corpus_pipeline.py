@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.llm.corpus import working_tables
+from millrace.llm.corpus import read_in_pieces, working_tables
 from millrace.llm.decontamination import drop_contaminated
 from millrace.llm.jaccard_join import drop_near_copies
 from millrace.llm.mixing import apply_mix, cycling_weights, plan_mix
@@ -24,22 +24,26 @@ from millrace.session import build_session
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are toxic once their disguised words are restored."""
+    read_in_pieces(spark)
     corpus = CorpusFolder(spark, sf_dir)
     return drop_toxic(docs, train_toxicity_model(corpus.documents, corpus.training_labels("toxic")))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
+    read_in_pieces(spark)
     return drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten consecutive words of a benchmark item."""
+    read_in_pieces(spark)
     return drop_contaminated(docs, CorpusFolder(spark, sf_dir).read("benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its weight; copies keep their id."""
+    read_in_pieces(spark)
     return apply_mix(docs, plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS)))
 
 
@@ -47,6 +51,7 @@ def encode_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the token files, and return the place and checksum of every document in them."""
+    read_in_pieces(spark)
     return stream_manifest(docs, output)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.llm.memory import arrow_batches
 from millrace.operators.sizes import fits_broadcast
 from millrace.scratch import materialize, scratch_folder, scratch_scope
-from millrace.session import session_defaults
+from millrace.session import session_defaults, set_defaults
 
 STEP_SETTINGS = arrow_batches() | {
     # Once a step is written out, nothing reads its shuffle files again.
@@ -22,6 +22,21 @@ STEP_SETTINGS = arrow_batches() | {
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
+# Java reads a file through native memory of the size of the request, and each thread keeps its own.
+# A vectored request is a whole column of a row group, which here is nearly all of its bytes.
+READ_SETTINGS = {
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "parquet.read.allocation.size": str(256 * 1024),
+}
+
+
+def read_in_pieces(spark: SparkSession) -> None:
+    """Read Parquet files through small buffers, unless the user has chosen otherwise.
+
+    This lasts for the session, since the caller decides when a returned DataFrame is read.
+    """
+    chosen = {name for name in READ_SETTINGS if spark.conf.get(f"spark.hadoop.{name}", None)}
+    set_defaults(spark, {name: READ_SETTINGS[name] for name in READ_SETTINGS.keys() - chosen})
 
 
 def stored(rows: DataFrame) -> DataFrame:

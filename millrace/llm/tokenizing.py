@@ -44,6 +44,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_as_text
+        if isinstance(self.tokenizer.model, models.BPE):
+            # The library's cache of words outlives its tokenizer, so a worker would keep one for
+            # every task that it has run.
+            self.tokenizer.model._resize_cache(0)
         self.may_cut = _encodes_piece_by_piece(self.tokenizer)
         self.token_bytes = _token_bytes(self.tokenizer) if self.may_cut else None
         self._forget()
